@@ -1,0 +1,53 @@
+"""Ledgers: append-only tables that remember what has been seen, however long ago.
+
+They make exact deduplication and exact distinct counts possible one delivery at a time.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from edumart import schemas
+from edumart.functions.times import month_of
+from edumart.operators.joins import unseen
+from edumart.storage.layout import Layout
+from edumart.storage.table import Load
+from edumart.storage.warehouse import Layer
+
+MONTH = "month"
+
+
+class Ledger:
+    """A stored table that is only appended to.
+
+    With a `time` column it is partitioned by month. A resent row has the time of its original, so only the
+    months that a delivery mentions are searched.
+    """
+
+    def __init__(self, layer: Layer, name: str, schema: StructType, time: str | None = None):
+        self.time = time
+        if time:
+            self.table = layer.table(name, schemas.extended(schema, **{MONTH: schemas.DATE}), Layout(MONTH))
+        else:
+            self.table = layer.table(name, schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(MONTH)
+
+    def read_months_of(self, rows: DataFrame, *times: Column | str) -> DataFrame:
+        """The stored rows of every month into which one of the `times` of `rows` falls."""
+        if not self.time or not self.table.exists():
+            return self.read()
+        mentioned = rows.select(F.explode(F.array([month_of(time) for time in times]))).distinct()
+        months = [month for (month,) in mentioned.collect()]
+        wanted = F.col(MONTH).isin([month for month in months if month])
+        return self.table.read().where(wanted | F.col(MONTH).isNull() if None in months else wanted).drop(MONTH)
+
+    def new_among(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The distinct `rows` that match no stored row in `keys`, by default all their columns."""
+        return unseen(rows.distinct(), self.read_months_of(rows, self.time), keys or rows.columns)
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        self.table.append(rows.withColumn(MONTH, month_of(self.time)) if self.time else rows, load)

@@ -1,0 +1,82 @@
+"""Runs, overlaps and sliding totals of events in time."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from edumart.functions.times import HOUR, interval, time_block
+
+
+def number_runs(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, name: str
+) -> DataFrame:
+    """Number each key's runs from 1, where a span more than `gap` after all earlier ones opens a run.
+
+    One task takes all spans of a key. Where a key may be hot, first merge its events into one span per
+    `gap` of the calendar.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col(start) <= reached + interval(gap), 0).otherwise(1)
+    return spans.withColumn(name, opens).withColumn(name, F.sum(name).over(in_order))
+
+
+def peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per key, the most spans that are open at once (`peak`) and the earliest such instant (`peak_at`).
+
+    A span includes its start and excludes its end. Each hour finds its own peak relative to the level at
+    which it began; those levels are a running sum over the hours.
+    """
+    steps = (
+        spans.select(key, F.inline(F.array(_step(F.col(start), 1), _step(F.col(end), -1))))
+        .groupBy(key, "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("block", time_block("at"))
+    )
+    rise = F.sum("change").over(Window.partitionBy(key, "block").orderBy("at"))
+    blocks = (
+        steps.withColumn("depth", -rise)
+        .groupBy(key, "block")
+        .agg(F.sum("change").alias("change"), F.min(F.struct("depth", "at")).alias("best"))
+    )
+    level = F.sum("change").over(Window.partitionBy(key).orderBy("block")) - F.col("change")
+    return (
+        blocks.select(key, (F.col("best.depth") - level).alias("depth"), "best.at")
+        .groupBy(key)
+        .agg(F.min(F.struct("depth", "at")).alias("best"))
+        .select(key, (-F.col("best.depth")).alias("peak"), F.col("best.at").alias("peak_at"))
+    )
+
+
+def trailing_totals(instants: DataFrame, key: str, time: str, amount: str, width: timedelta) -> DataFrame:
+    """Add `total`: the key's sum of `amount` over the `width` that ends at `time`, its start excluded.
+
+    `instants` has one row per key and time. Every amount enters a running sum and leaves it `width` later,
+    which takes linear time where a sliding frame takes quadratic. An amount whose stay crosses into the
+    next hour enters that hour's sum too, so the hours are independent.
+    """
+    if not timedelta(0) < width <= HOUR:
+        raise ValueError("the width must be positive and at most an hour")
+    enters, leaves = F.col(time), F.col(time) + interval(width)
+
+    def move(at: Column, block: str, sign: int, own: bool) -> Column:
+        change = F.col(amount) * sign
+        return F.struct(at.alias(time), F.col(block).alias("block"), change.alias("change"), F.lit(own).alias("own"))
+
+    stay = [move(enters, "first", 1, True), move(leaves, "last", -1, False)]
+    moves = F.when(F.col("first") == F.col("last"), F.array(stay)).otherwise(
+        F.array(*stay, move(enters, "last", 1, False))
+    )
+    return (
+        instants.withColumns({"first": time_block(enters), "last": time_block(leaves)})
+        .select(key, F.inline(moves))
+        .withColumn("total", F.sum("change").over(Window.partitionBy(key, "block").orderBy(time)))
+        .where("own")
+        .select(key, time, F.col("change").alias(amount), "total")
+    )
+
+
+def _step(at: Column, change: int) -> Column:
+    return F.struct(at.alias("at"), F.lit(change).alias("change"))
