@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero
 from edumart.functions.times import month_of, whole_seconds
-from edumart.operators.frames import distinct_filled, filled, stack
+from edumart.operators.frames import distinct_filled, filled
 from edumart.operators.joins import salted_join
 from edumart.operators.ordering import number_rows
 from edumart.operators.sequences import Timeline, along_timelines
@@ -85,31 +85,33 @@ def approx_view_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return estimate_gap_percentiles(read_table(spark, data_dir, "lesson_views"))
 
 
-def estimate_heavy_values(rows: DataFrame, key: str, min_share: float) -> DataFrame:
-    """The non-null values of `key` that are estimated to hold at least `min_share` of all rows.
+def estimate_heavy_values(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
+    """For each of the `keys` columns, the non-null values estimated to hold `min_share` of all rows or more.
 
     Every task keeps a frequent-items summary. They are merged in two steps, so that no task receives the
     summaries of all others.
     """
     tracked = F.lit(TRACKED_KEYS)
-    partial = (
-        rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("group")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", key, tracked).alias("summary"))
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "summary", tracked).alias("summary")
-    )
+    summarize = F.call_function("approx_top_k_accumulate", "value", tracked)
+    combine = F.call_function("approx_top_k_combine", "summary", tracked)
     top = F.call_function("approx_top_k_estimate", "summary", F.lit(min(TRACKED_KEYS, int(2 / min_share))))
-    values = filled(merged, "rows").select("rows", F.inline(top).alias("key_value", "approx_rows"))
-    return filled(values, "key_value").where(F.col("approx_rows") >= F.col("rows") * min_share).drop("rows")
+    return (
+        rows.unpivot([], list(keys), "column_name", "value")
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("column_name", "group")
+        .agg(F.count("*").alias("rows"), summarize.alias("summary"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), combine.alias("summary"))
+        .select("column_name", "rows", F.inline(top).alias("key_value", "approx_rows"))
+        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("rows") * min_share))
+        .drop("rows")
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0045) -> DataFrame:
     """The lessons and accounts with an outsized share of the views: all from 0.5% on, none below 0.4%."""
     views = read_table(spark, data_dir, "lesson_views")
-    heavy = {key: estimate_heavy_values(views, key, min_share) for key in ("user_id", "lesson_id")}
-    return stack("column_name", heavy)
+    return estimate_heavy_values(views, ["user_id", "lesson_id"], min_share)
 
 
 def estimate_category_overlap(views: DataFrame, lessons: DataFrame, courses: DataFrame) -> DataFrame:
