@@ -1,4 +1,4 @@
-"""Counts and ratios."""
+"""Counts, ratios and the winners of counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,11 @@ def or_zero(count: str | Column) -> Column:
 def sum_if(condition: Column, amount: str) -> Column:
     """The sum of `amount` over the rows that meet `condition`; 0 if there are none."""
     return or_zero(F.sum(F.when(condition, F.col(amount))))
+
+
+def first_with_most(value: str, amount: str) -> Column:
+    """An aggregate: the non-null `value` with the greatest `amount`, and the smallest such one on ties.
+
+    `max_by` breaks ties by the order of the rows, so a recomputed task could give another answer.
+    """
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(amount), value)))[value]

@@ -4,13 +4,20 @@
 that fall into a daylight-saving gap. These expressions give the same answer in every zone.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
+
+def midnight(day: date) -> Column:
+    """The start of `day`. Comparing a time with it, rather than its date with `day`, reaches the scan."""
+    return F.lit(day).cast("timestamp_ntz")
+
 
 def interval(length: timedelta) -> Column:
     """A literal interval of whole seconds."""
@@ -22,16 +29,29 @@ def whole_seconds(length: Column) -> Column:
     return length.cast("long")
 
 
-def time_block(time: str | Column, width: timedelta = HOUR) -> Column:
-    """The number of the block that `time` falls into when all time is cut into blocks of `width`."""
-    time = F.col(time) if isinstance(time, str) else time
-    elapsed = whole_seconds(time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"))
-    return F.floor(elapsed / int(width.total_seconds()))
+def to_offset(time: str) -> Column:
+    """`time` as the interval since year 1. Spark adds intervals much faster than it shifts timestamps."""
+    return F.col(time) - F.expr(_ORIGIN)
+
+
+def from_offset(offset: Column) -> Column:
+    """The time that `to_offset` turned into `offset`."""
+    return F.expr(_ORIGIN) + offset
+
+
+def offset_block(offset: Column, width: timedelta = HOUR) -> Column:
+    """The number of the block that `offset` falls into when all time is cut into blocks of `width`."""
+    return F.floor(whole_seconds(offset) / int(width.total_seconds()))
+
+
+def time_block(time: str, width: timedelta = HOUR) -> Column:
+    """The `offset_block` of a time."""
+    return offset_block(to_offset(time), width)
 
 
 def hour_of(time: str) -> Column:
     """`time` cut to the full hour."""
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return from_offset(interval(HOUR) * time_block(time))
 
 
 def week_of(time: str) -> Column:

@@ -13,7 +13,8 @@ from edumart.operators.joins import lookup_join
 from edumart.operators.sequences import Timeline, along_timelines, as_of_join
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.changes import REMOVED
-from edumart.storage.table import Load, Table
+from edumart.storage.table import Table
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
 STATE = ("name", "age", "email", "registration_date")
@@ -43,8 +44,9 @@ def user_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     The copied account is the opening version and has no `valid_from`. A change that changes nothing opens
     no version, and a closing ends the open one.
     """
-    changes = union_all([_dated(updates), filled(users, "user_id")]).withColumnRenamed("updated_at", "valid_from")
-    return along_timelines(changes, ["user_id"], "valid_from", _versions)
+    changes = _dated(updates).withColumnRenamed("updated_at", "valid_from")
+    states = union_all([changes, filled(users, "user_id")])
+    return along_timelines(states, ["user_id"], "valid_from", _versions)
 
 
 def with_account_state(views: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def with_account_state(views: DataFrame, users: DataFrame, updates: DataFrame) -
     change = F.struct(_closes().alias("closes"), "age")
     changes = updates.select("user_id", F.col("updated_at").alias("viewed_at"), change.alias("change"))
     copied = users.groupBy("user_id").agg(F.struct(F.max("age").alias("age")).alias("copied"))
-    rows = lookup_join(as_of_join(views, changes, ["user_id"], "viewed_at", "change"), copied, "user_id", "left")
+    with_change = as_of_join(views, changes, ["user_id"], "viewed_at", "change")
+    rows = lookup_join(with_change, copied, "user_id", "left")
     state = (
         F.when(F.col("change.closes"), "deleted")
         .when(F.col("change").isNotNull(), "updated")
@@ -83,10 +86,12 @@ def views_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versions(changes: DataFrame, timeline: Timeline) -> DataFrame:
+    """A closing is an event with a null `state`. Events that differ from the one before are the turns."""
+    state = F.when(~F.col("winner.closes"), F.col("winner.state"))
     events = (
         changes.groupBy("user_id", "valid_from")
         .agg(F.max(F.struct(_closes().alias("closes"), F.struct(*STATE).alias("state"))).alias("winner"))
-        .select("user_id", "valid_from", F.when(~F.col("winner.closes"), F.col("winner.state")).alias("state"))
+        .select("user_id", "valid_from", state.alias("state"))
     )
     turns = timeline.previous(events, "state", "before").where(~F.col("state").eqNullSafe(F.col("before")))
     periods = filled(timeline.following(turns.drop("before"), "valid_from", "valid_to"), "state")

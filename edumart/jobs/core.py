@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from edumart import schemas
 from edumart.operators.frames import distinct_filled, filled, report_frame
 from edumart.operators.joins import lookup_join
-from edumart.plans.star import DIMENSIONS, FACTS, STAGED_AS, star_rows, view_fact
+from edumart.plans.star import DIMENSIONS, FACTS, STAGED_AS, VIEW_FACT, star_rows, view_fact
 from edumart.quality.profiles import column_profile
 from edumart.session import run_together
 from edumart.sources.base import Renamed, Source
 from edumart.sources.parquet import ParquetFolder, read_table
-from edumart.storage.table import Load, Table
+from edumart.storage.layout import ByPeriod
+from edumart.storage.table import Table
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,9 +24,10 @@ log = logging.getLogger(__name__)
 REPAIR_REPORT = schemas.columns(table_name=schemas.TEXT, rows_before=schemas.COUNT, rows_after=schemas.COUNT)
 
 
-def star_table(core: Layer, name: str) -> Table:
-    """A table of the star schema, with its declared columns."""
-    return core.table(name, schemas.STAR[name])
+def star_table(core: Layer, name: str, by_day: bool = False) -> Table:
+    """A table of the star schema. With `by_day`, a view fact that is new or replaced is stored by day."""
+    layout = ByPeriod("viewed_at", "day") if by_day and name == VIEW_FACT else None
+    return core.table(name, schemas.STAR[name], layout)
 
 
 def load_star(
@@ -33,20 +36,21 @@ def load_star(
     tables: Collection[str] = tuple(schemas.STAR),
     replace: bool = False,
     load: Load | None = None,
+    by_day: bool = False,
 ) -> None:
     """Cast staged tables into the star schema: all dimensions, then the facts.
 
     By default rows are appended, so loading the same data again repeats them, and the view fact then pairs
     each view with every stored copy of its lesson. Pass `replace` for a clean rebuild, or a `load` to make
     a rerun skip the tables that have it. A value that cannot be cast fails its table and the job; tables
-    that were finished stay.
+    that were finished stay. Storing the view fact `by_day` costs a shuffle and allows reloading single days.
     """
     pending = [name for name in tables if not star_table(core, name).has_taken(load)]
     staged = run_together(core.spark, lambda name: staging.read(STAGED_AS[name]), pending)
     core.check_reachable()
 
     def store(name: str) -> None:
-        table = star_table(core, name)
+        table = star_table(core, name, by_day)
         write = table.replace if replace else table.append
         write(star_rows(name, staged[name], core), load)
         log.info("loaded %s", name)
@@ -57,7 +61,7 @@ def load_star(
 
 def append_views(core: Layer, views: DataFrame, load: Load | None = None) -> None:
     """Append a delivery of views to the stored fact as it is, resent views included."""
-    star_table(core, "fact_lesson_views").append(view_fact(views, core.read("dim_lesson")), load)
+    star_table(core, VIEW_FACT).append(view_fact(views, core.read("dim_lesson")), load)
 
 
 def remove_duplicates(core: Layer, tables: Collection[str] = tuple(schemas.STAR)) -> DataFrame:
@@ -102,7 +106,7 @@ def dim_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_lesson_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the view fact, with each view's course from the stored lesson dimension, and return it."""
-    return loaded_warehouse(spark, data_dir, "dim_lesson", "fact_lesson_views").read("core.fact_lesson_views")
+    return loaded_warehouse(spark, data_dir, "dim_lesson", VIEW_FACT).read("core.fact_lesson_views")
 
 
 def fact_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +118,7 @@ def rebuild_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, rebuild it with the newer copy of the lessons and return the view fact."""
     core = loaded_warehouse(spark, data_dir).core
     load_star(Renamed(ParquetFolder(spark, data_dir), {"lessons": "lessons_next"}), core, replace=True)
-    return core.read("fact_lesson_views")
+    return core.read(VIEW_FACT)
 
 
 def core_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +130,9 @@ def core_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_next_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the view fact, append the next delivery to it and return all stored rows."""
-    core = loaded_warehouse(spark, data_dir, "dim_lesson", "fact_lesson_views").core
+    core = loaded_warehouse(spark, data_dir, "dim_lesson", VIEW_FACT).core
     append_views(core, read_table(spark, data_dir, "lesson_views_next"))
-    return core.read("fact_lesson_views")
+    return core.read(VIEW_FACT)
 
 
 def append_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:

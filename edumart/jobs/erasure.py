@@ -46,8 +46,8 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _erase(table: Table, ids: DataFrame) -> tuple[int, int, int, int]:
-    rows = table.read()
-    per_user = counted(rows, ["user_id"], "rows").join(ids.withColumn("erased", F.lit(True)), "user_id", "left")
+    rows, marked = table.read(), ids.withColumn("erased", F.lit(True))
+    per_user = counted(rows, ["user_id"], "rows").join(marked, "user_id", "left")
     totals = per_user.agg(or_zero(F.sum("rows")), sum_if(F.col("erased"), "rows"), F.count("erased"))
     before, removed, users = totals.first()
     # A pending change set may hide an account's rows while the files below it still hold them.

@@ -6,43 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edumart.jobs.core import load_star
 from edumart.jobs.marts import AMOUNTS, create_marts
-from edumart.jobs.staging import DEFAULT_MAPPING, stage_tables
+from edumart.jobs.staging import DEFAULT_MAPPING, open_sources, write_staging
 from edumart.operators.frames import stack
 from edumart.quality.profiles import table_totals
 from edumart.sources.base import Source
 from edumart.sources.parquet import ParquetFolder
-from edumart.storage.table import Load, MissingTable
+from edumart.storage.table import MissingTable
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Warehouse
 
 
+def run_load(run_id: str) -> Load:
+    """The name under which every table records a run."""
+    return Load(f"run:{run_id}")
+
+
 def run_warehouse(
     source: Source,
     warehouse: Warehouse,
     run_id: str,
     mapping: Mapping[str, str] = DEFAULT_MAPPING,
     replace: bool = False,
+    by_day: bool = False,
 ) -> None:
     """Load every layer from the stored layer before it. A failure stops the later layers.
 
+    Nothing is written unless every source and every layer can be reached. `replace` and `by_day` are
+    those of `load_star`.
+
     Each table records `run_id` in the same step that publishes its rows. Calling again with the same id
     therefore finishes a stopped run without loading any table twice, and leaves a finished one alone.
     """
-    load = Load(f"run:{run_id}")
+    load = run_load(run_id)
+    sources = open_sources(source, warehouse.staging, mapping, load)
     for layer in warehouse.layers().values():
         layer.check_reachable()
-    stage_tables(source, warehouse.staging, mapping, load)
-    load_star(warehouse.staging, warehouse.core, replace=replace, load=load)
+    write_staging(sources, warehouse.staging, load)
+    load_star(warehouse.staging, warehouse.core, replace=replace, load=load, by_day=by_day)
     create_marts(warehouse.core, warehouse.mart, load=load)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """One row per stored table with its layer, its rows and, for a standard mart, the sum of its measure."""
-    stored = {
-        label: {name: layer.read(name) for name in layer.names()} for label, layer in warehouse.layers().items()
+    totals = {
+        label: table_totals({name: layer.read(name) for name in names}, AMOUNTS)
+        for label, layer in warehouse.layers().items()
+        if (names := layer.names())
     }
-    if not any(stored.values()):
+    if not totals:
         raise MissingTable("the warehouse has no tables")
-    return stack("layer", {label: table_totals(tables, AMOUNTS) for label, tables in stored.items() if tables})
+    return stack("layer", totals)
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,71 +1,36 @@
-"""Update marts from one delivery of views at a time, without reading earlier deliveries.
+"""Update marts from one delivery at a time, without reading earlier deliveries.
 
-Each updater writes several tables under the delivery's `Load`. Whatever is computed from a table's earlier
-contents is written before that table is, so applying a delivery again, after a stop at any point or after
-success, ends in the same state. The dimensions are taken as fixed: when they change, refresh the mart.
+Each updater first stores what the delivery adds to its state, and then derives the mart's changes from those
+stored rows. Every write is made under the delivery's `Load`, so applying a delivery again, after a stop at
+any point or after success, ends in the same state. The dimensions are taken as fixed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from edumart import schemas
-from edumart.functions.numbers import or_zero, rounded_ratio
-from edumart.jobs.ledgers import Ledger
+from edumart.functions.numbers import or_zero
 from edumart.jobs.marts import COURSE_COMPLETION, INACTIVE_USERS, LESSON_POPULARITY, store_mart
-from edumart.operators.frames import counted, distinct_filled, empty_frame, filled, union_all
-from edumart.operators.joins import lookup_join, null_safe_join, unseen
+from edumart.jobs.tallies import ViewTally
+from edumart.operators.bitsets import set_size, unite_sets
+from edumart.operators.frames import distinct_filled, empty_frame, filled, union_all
+from edumart.operators.joins import lookup_join, null_safe_join
 from edumart.plans import marts as plans
-from edumart.plans.basics import ENROLLMENT, course_lessons, viewed_lessons
+from edumart.plans.basics import ENROLLMENT, viewed_sets
+from edumart.plans.star import of_listed_lessons
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.changes import removals
-from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
 NOTHING_YET = Load("nothing yet")
 
-
-class ViewTally:
-    """Running `views`, exact `unique_users`, `first_view` and `last_view` per key.
-
-    `time` names a key column by whose month the ledger of viewers is partitioned.
-    """
-
-    def __init__(self, layer: Layer, name: str, keys: StructType, time: str | None = None):
-        self.keys = keys.names
-        measures = {"views": schemas.COUNT, "unique_users": schemas.COUNT}
-        times = {"first_view": schemas.TIME, "last_view": schemas.TIME}
-        self.totals = layer.table(name, schemas.extended(keys, **measures, **times))
-        self.viewers = Ledger(layer, f"{name}_viewers", schemas.extended(keys, user_id=schemas.ID), time)
-
-    def add(self, views: DataFrame, load: Load, scratch: Scratch) -> DataFrame:
-        """Count `views` in, and return the new totals of the keys that they touch."""
-        viewer = [*self.keys, "user_id"]
-        times = F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view")
-        visits = scratch.keep(filled(views, *self.keys).groupBy(viewer).agg(F.count("*").alias("views"), *times))
-        known = self.viewers.read_months_of(visits, self.viewers.time)
-        newcomers = unseen(filled(visits, "user_id").select(viewer), known, viewer)
-
-        parts = [self._totals_of(visits), visits, newcomers.withColumn("unique_users", F.lit(1))]
-        totals = union_all(parts).groupBy(self.keys).agg(
-            F.sum("views").alias("views"),
-            or_zero(F.sum("unique_users")).alias("unique_users"),
-            F.min("first_view").alias("first_view"),
-            F.max("last_view").alias("last_view"),
-        )
-        self.totals.upsert(totals, self.keys, load)
-        self.viewers.append(newcomers, load)
-        return self._totals_of(visits)
-
-    def _totals_of(self, visits: DataFrame) -> DataFrame:
-        return _rows_of(self.totals.read(), visits.select(self.keys).distinct(), self.keys)
+LESSON_SETS = schemas.columns(user_id=schemas.ID, course_id=schemas.ID, word=schemas.ID, bits=schemas.ID)
+USER_ACTIVITY = schemas.columns(user_id=schemas.ID, enrollments=schemas.COUNT, views=schemas.COUNT)
 
 
 class PopularityUpdater:
-    """Keeps the lesson popularity mart current."""
+    """Keeps the lesson popularity mart current, from a tally of each lesson's views and viewers."""
 
     def __init__(self, marts: Layer, lessons: DataFrame, courses: DataFrame):
         self.marts, self.lessons, self.courses = marts, lessons, courses
@@ -73,9 +38,18 @@ class PopularityUpdater:
         self.tally = ViewTally(marts, "lesson_totals", schemas.columns(lesson_id=schemas.ID))
 
     def apply(self, views: DataFrame, load: Load) -> None:
-        if not self.mart.has_taken(load):
-            with Scratch(self.marts.spark) as scratch:
-                self.publish(self.tally.add(views, load, scratch), load)
+        """Write the mart rows of the lessons in `views`; the first time, those of all lessons."""
+        if self.mart.has_taken(load):
+            return
+        self.tally.add(views, load)
+        totals = self.tally.totals.written_by(load)
+        if self.mart.exists():
+            viewed = lookup_join(self.lessons, totals, "lesson_id", "left_semi")
+            rows = plans.lesson_popularity_from_totals(viewed, self.courses, totals)
+            self.mart.upsert(rows, ["lesson_id"], load)
+        else:
+            rows = plans.lesson_popularity_from_totals(self.lessons, self.courses, totals)
+            store_mart(self.marts, LESSON_POPULARITY, rows, load)
 
     def read(self) -> DataFrame:
         """The stored mart; before any delivery, that of a platform without views."""
@@ -83,49 +57,30 @@ class PopularityUpdater:
             self.apply(empty_frame(self.marts.spark, schemas.LESSON_VIEWS), NOTHING_YET)
         return self.mart.read()
 
-    def publish(self, totals: DataFrame, load: Load) -> None:
-        """Write the mart rows of the lessons in `totals`; the first time, those of all lessons."""
-        if self.mart.exists():
-            touched = lookup_join(self.lessons, totals.select("lesson_id"), "lesson_id", "left_semi")
-            rows = plans.lesson_popularity_from_totals(touched, self.courses, totals)
-            self.mart.upsert(rows, ["lesson_id"], load)
-        else:
-            rows = plans.lesson_popularity_from_totals(self.lessons, self.courses, totals)
-            store_mart(self.marts, LESSON_POPULARITY, rows, load)
-
 
 class CompletionUpdater:
-    """Keeps the course completion mart current, from a ledger of the lessons that each row has counted."""
+    """Keeps the course completion mart current, from the set of lessons that each of its rows has counted."""
 
     def __init__(
         self, marts: Layer, users: DataFrame, courses: DataFrame, lessons: DataFrame, enrollments: DataFrame
     ):
-        self.marts, self.dimensions = marts, (users, courses, lessons)
-        self.listed = course_lessons(lessons)
-        self.owners = marts.table("enrollment_owners")
-        if not self.owners.exists():
-            self.owners.replace(plans.enrollment_owners(users, enrollments))
+        self.marts, self.users, self.courses, self.lessons = marts, users, courses, lessons
+        self.enrollments = enrollments
         self.mart = marts.table(COURSE_COMPLETION.name)
-        counted_lesson = schemas.columns(user_id=schemas.ID, course_id=schemas.ID, lesson_id=schemas.ID)
-        self.counted = Ledger(marts, "counted_lessons", counted_lesson)
+        self.owners = marts.table("enrollment_owners")
+        self.counted = marts.table("counted_lessons", LESSON_SETS)
 
     def apply(self, views: DataFrame, load: Load) -> None:
-        if self.counted.table.has_taken(load):
+        """Write the mart rows that `views` advance; the first time, all rows."""
+        if self.mart.has_taken(load):
             return
-        owners = self.owners.read()
-        owned = lookup_join(viewed_lessons(views, self.listed), owners, ENROLLMENT)
-        viewed = owned.select(F.col("owner_id").alias("user_id"), "course_id", "lesson_id")
-        with Scratch(self.marts.spark) as scratch:
-            new = scratch.keep(self.counted.new_among(viewed))
-            gains = counted(new, ENROLLMENT, "gain")
-            if self.mart.exists():
-                self.mart.upsert(_advanced(self.mart.read(), gains), ENROLLMENT, load)
-            else:
-                started = union_all([owners.select(F.col("owner_id").alias("user_id"), "course_id"), new])
-                progress = started.groupBy(ENROLLMENT).agg(F.count("lesson_id").alias("lessons_viewed"))
-                rows = plans.course_completion_from_progress(*self.dimensions, progress)
-                store_mart(self.marts, COURSE_COMPLETION, rows, load)
-            self.counted.append(new, load)
+        if not self.owners.exists():
+            self.owners.replace(_owners(self.users, self.enrollments))
+        self.counted.append(self._uncounted(views), load)
+        if self.mart.exists():
+            self.mart.upsert(self._advanced_rows(load), ENROLLMENT, load)
+        else:
+            store_mart(self.marts, COURSE_COMPLETION, self._all_rows(), load)
 
     def read(self) -> DataFrame:
         """The stored mart; before any delivery, that of a platform without views."""
@@ -133,56 +88,83 @@ class CompletionUpdater:
             self.apply(empty_frame(self.marts.spark, schemas.LESSON_VIEWS), NOTHING_YET)
         return self.mart.read()
 
+    def advanced_by(self, load: Load) -> DataFrame:
+        """The mart rows that `load` advanced, before and after, and whether they are now `finished`."""
+        rows = null_safe_join(self.mart.written_by(load), self._gains(load), ENROLLMENT)
+        return rows.withColumn("old_viewed", F.col("lessons_viewed") - F.col("gain")).select(
+            "user_id",
+            "user_name",
+            "course_id",
+            "course_title",
+            "old_viewed",
+            F.col("lessons_viewed").alias("new_viewed"),
+            plans.completion_rate("old_viewed").alias("old_rate"),
+            F.col("completion_rate").alias("new_rate"),
+            (F.col("lessons_viewed") == F.col("lessons_in_course")).alias("finished"),
+        )
+
+    def _uncounted(self, views: DataFrame) -> DataFrame:
+        """Per mart row, the set of the lessons in `views` that the row has not counted yet."""
+        owned = lookup_join(viewed_sets(views, self.lessons), self.owners.read(), ENROLLMENT)
+        viewed = unite_sets(owned.withColumn("user_id", F.col("owner_id")), ENROLLMENT)
+        slot = [*ENROLLMENT, "word"]
+        counted = unite_sets(null_safe_join(self.counted.read(), viewed, slot, "left_semi"), ENROLLMENT)
+        both = null_safe_join(viewed, counted.withColumnRenamed("bits", "counted"), slot, "left")
+        new_bits = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted")))
+        return both.select(*slot, new_bits.alias("bits")).where(F.col("bits") != 0)
+
+    def _gains(self, load: Load) -> DataFrame:
+        return self.counted.written_by(load).groupBy(ENROLLMENT).agg(set_size().alias("gain"))
+
+    def _advanced_rows(self, load: Load) -> DataFrame:
+        return (
+            null_safe_join(self.mart.read(), self._gains(load), ENROLLMENT)
+            .withColumn("lessons_viewed", F.col("lessons_viewed") + F.col("gain"))
+            .withColumn("completion_rate", plans.completion_rate())
+            .drop("gain")
+        )
+
+    def _all_rows(self) -> DataFrame:
+        enrolled = self.owners.read().select(F.col("owner_id").alias("user_id"), "course_id")
+        per_row = union_all([enrolled, self.counted.read()]).groupBy(ENROLLMENT)
+        progress = per_row.agg(set_size().alias("lessons_viewed"))
+        named = lookup_join(progress, plans.user_names(self.users), "user_id", "left")
+        return plans.completion_rows(self.courses, self.lessons, named)
+
 
 class InactiveUsersUpdater:
     """Keeps the inactive users mart current: users enter when they enroll and leave with their first view."""
 
     def __init__(self, marts: Layer, users: DataFrame, lessons: DataFrame):
-        self.marts, self.users = marts, users
-        self.known_lessons = distinct_filled(lessons, "lesson_id")
+        self.marts, self.users, self.lessons = marts, users, lessons
         self.mart = marts.table(INACTIVE_USERS.name)
-        activity = schemas.columns(user_id=schemas.ID, enrollments=schemas.COUNT, viewed=schemas.FLAG)
-        self.activity = marts.table("user_activity", activity)
+        self.activity = marts.table("user_activity", USER_ACTIVITY)
 
     def apply(self, enrollments: DataFrame, views: DataFrame, load: Load) -> None:
-        if self.activity.has_taken(load):
+        """Write or remove the mart rows of the users in `enrollments` and `views`."""
+        if self.mart.has_taken(load):
             return
-        viewers = viewed_lessons(views, self.known_lessons).select("user_id", F.lit(True).alias("viewed"))
-        signups = filled(enrollments, "user_id").select("user_id", F.lit(1).alias("enrollments"))
-        with Scratch(self.marts.spark) as scratch:
-            activity = scratch.keep(_activity_totals([viewers, signups]))
-            if self.activity.exists():
-                earlier = _rows_of(self.activity.read(), activity, ["user_id"])
-                activity = scratch.keep(_activity_totals([earlier, activity]))
-            idle = plans.inactive_users_from_counts(self.users, activity.where(~F.col("viewed")))
-            if self.mart.exists():
-                leavers = _rows_of(self.mart.read(), activity.where("viewed"), ["user_id"]).select("user_id")
-                self.mart.upsert(union_all([idle, removals(leavers)]), ["user_id"], load)
-            else:
-                store_mart(self.marts, INACTIVE_USERS, idle, load)
-            self.activity.upsert(activity, ["user_id"], load)
+        new = plans.user_activity(enrollments, of_listed_lessons(views, self.lessons))
+        earlier = self.activity.read().join(new, "user_id", "left_semi")
+        self.activity.upsert(plans.total_activity(earlier.unionByName(new)), ["user_id"], load)
+
+        activity = self.activity.written_by(load)
+        idle = plans.inactive_users_from_activity(self.users, activity)
+        if self.mart.exists():
+            listed = self.mart.read().select("user_id")
+            leavers = lookup_join(listed, activity.where(F.col("views") > 0), "user_id", "left_semi")
+            self.mart.upsert(union_all([idle, removals(leavers)]), ["user_id"], load)
+        else:
+            store_mart(self.marts, INACTIVE_USERS, idle, load)
 
     def read(self) -> DataFrame:
         """The stored mart, which is empty before any delivery."""
         if not self.mart.exists():
-            nothing = (empty_frame(self.marts.spark, kind) for kind in (schemas.ENROLLMENTS, schemas.LESSON_VIEWS))
-            self.apply(*nothing, NOTHING_YET)
+            kinds = (schemas.ENROLLMENTS, schemas.LESSON_VIEWS)
+            self.apply(*(empty_frame(self.marts.spark, kind) for kind in kinds), NOTHING_YET)
         return self.mart.read()
 
 
-def completion_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of the completion mart that advanced between two of its versions, and whether they finished."""
-    row = ["user_id", "user_name", "course_id", "course_title"]
-    old = before.withColumnsRenamed({"lessons_viewed": "old_viewed", "completion_rate": "old_rate"})
-    new = after.withColumnsRenamed({"lessons_viewed": "new_viewed", "completion_rate": "new_rate"})
-    finished = F.col("new_viewed") == F.col("lessons_in_course")
-    return (
-        null_safe_join(old.drop("lessons_in_course"), new, row)
-        .where(F.col("old_viewed") != F.col("new_viewed"))
-        .select(*row, "old_viewed", "new_viewed", "old_rate", "new_rate", finished.alias("finished"))
-    )
-
-
 def lesson_popularity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the popularity mart over the first delivery of views, update it with the next and return it."""
     updater = PopularityUpdater(Layer.scratch(spark), *read_tables(spark, data_dir, "lessons", "courses"))
@@ -193,29 +175,15 @@ def lesson_popularity_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 def course_completion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the completion rows that the next delivery of views changes; return who advanced or finished."""
-    *fixed, views = read_tables(spark, data_dir, *schemas.OPERATIONAL_TABLES)
+    fixed = read_tables(spark, data_dir, "users", "courses", "lessons", "enrollments")
     updater = CompletionUpdater(Layer.scratch(spark), *fixed)
-    updater.apply(views, Load("lesson_views"))
-    before = updater.read()
-    updater.apply(read_table(spark, data_dir, "lesson_views_next"), Load("lesson_views_next"))
-    return completion_changes(before, updater.read())
-
-
-def _rows_of(stored: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup_join(stored, touched.select(*keys), keys, "left_semi")
-
-
-def _advanced(mart: DataFrame, gains: DataFrame) -> DataFrame:
-    return (
-        null_safe_join(mart, gains, ENROLLMENT)
-        .withColumn("lessons_viewed", F.col("lessons_viewed") + F.col("gain"))
-        .withColumn("completion_rate", rounded_ratio("lessons_viewed", "lessons_in_course"))
-        .drop("gain")
-    )
+    for delivery in ("lesson_views", "lesson_views_next"):
+        updater.apply(read_table(spark, data_dir, delivery), Load(delivery))
+    return updater.advanced_by(Load("lesson_views_next"))
 
 
-def _activity_totals(parts: Sequence[DataFrame]) -> DataFrame:
-    return union_all(parts).groupBy("user_id").agg(
-        or_zero(F.sum("enrollments")).alias("enrollments"),
-        F.bool_or(F.col("viewed").eqNullSafe(True)).alias("viewed"),
-    )
+def _owners(users: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Each enrolled `user_id` and `course_id` with the `owner_id` of its mart row: null for unknown users."""
+    known = distinct_filled(users, "user_id").withColumn("owner_id", F.col("user_id"))
+    enrolled = filled(enrollments, "course_id").select(ENROLLMENT).distinct()
+    return lookup_join(enrolled, known, "user_id", "left")

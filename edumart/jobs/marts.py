@@ -6,40 +6,35 @@ one, and the snapshot stays as it is until the mart is refreshed.
 
 import dataclasses
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumart import schemas
-from edumart.jobs.core import append_views, load_star, loaded_warehouse
-from edumart.operators.frames import counted, distinct_filled, stack
+from edumart.operators.frames import counted
 from edumart.plans import marts as plans
-from edumart.plans.basics import course_lessons, viewed_lessons
-from edumart.plans.star import with_course
 from edumart.quality.profiles import table_totals
 from edumart.session import run_together, shuffle_partitions
 from edumart.sources.base import Source
-from edumart.sources.parquet import ParquetFolder, read_table, read_tables
-from edumart.storage.layout import Layout, stored_bucket
-from edumart.storage.table import Load, MissingTable, Table
+from edumart.sources.statements import run_sql, tables_named
+from edumart.storage.layout import ByHash, stored_bucket
+from edumart.storage.table import MissingTable, Table
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
 log = logging.getLogger(__name__)
 
 _POPULARITY_INPUTS = ("dim_lesson", "dim_course", "fact_lesson_views")
+_COMPLETION_INPUTS = ("dim_user", "dim_course", "dim_lesson", "fact_enrollments", "fact_lesson_views")
 
+# Each plan that a stored definition can name, with the star tables that it takes.
 PLANS = {
     "lesson_popularity": (plans.lesson_popularity, _POPULARITY_INPUTS),
     "lesson_popularity_unpadded": (partial(plans.lesson_popularity, pad_unviewed=False), _POPULARITY_INPUTS),
     "inactive_users": (plans.inactive_users, ("dim_user", "fact_enrollments", "fact_lesson_views")),
-    "course_completion": (
-        plans.course_completion,
-        ("dim_user", "dim_course", "dim_lesson", "fact_enrollments", "fact_lesson_views"),
-    ),
+    "course_completion": (plans.course_completion, _COMPLETION_INPUTS),
 }
 
 
@@ -60,15 +55,16 @@ class Mart:
         if (self.plan in PLANS) == (self.sql is not None):
             raise ValueError(f"a mart needs either SQL or one of the plans {', '.join(PLANS)}")
 
+    def inputs(self) -> Sequence[str]:
+        """The star tables that the mart reads."""
+        return PLANS[self.plan][1] if self.sql is None else tables_named(self.sql)
+
     def rows(self, core: Source) -> DataFrame:
         """The mart's rows over the star schema as it is now."""
-        if self.sql is None:
-            plan, inputs = PLANS[self.plan]
-            return plan(*map(core.read, inputs))
-        tables = {name: core.read(name) for _, name, _, _ in Formatter().parse(self.sql) if name}
-        if not tables:
-            raise ValueError(f"the SQL of {self.name} names no table in braces")
-        return next(iter(tables.values())).sparkSession.sql(self.sql, **tables)
+        if self.sql is not None:
+            return run_sql(core, self.sql)
+        plan, inputs = PLANS[self.plan]
+        return plan(*map(core.read, inputs))
 
 
 LESSON_POPULARITY = Mart("lesson_popularity_summary", "lesson_id", "lesson_popularity")
@@ -76,42 +72,59 @@ INACTIVE_USERS = Mart("inactive_users_summary", "user_id", "inactive_users")
 COURSE_COMPLETION = Mart("course_completion_rate", "user_id", "course_completion")
 STANDARD_MARTS = (LESSON_POPULARITY, INACTIVE_USERS, COURSE_COMPLETION)
 
+# The main measure of each standard mart, whose sum the jobs report.
 AMOUNTS = {
     LESSON_POPULARITY.name: "total_views",
     INACTIVE_USERS.name: "enrollments_count",
     COURSE_COMPLETION.name: "lessons_viewed",
 }
 
-# The fact holds each view once per listing of its lesson; dividing by the listings undoes that.
-TRUE_VIEW_COUNTS = """
-SELECT lesson_id, coalesce(fact_rows DIV listings, 0) AS total_views,
-       coalesce(viewers, 0) AS unique_users, first_view, last_view
-FROM (SELECT lesson_id, count(*) AS listings FROM {dim_lesson} WHERE lesson_id IS NOT NULL GROUP BY ALL)
-LEFT JOIN (
-    SELECT lesson_id, count(*) AS fact_rows, count(DISTINCT user_id) AS viewers,
-           min(viewed_at) AS first_view, max(viewed_at) AS last_view
-    FROM {fact_lesson_views} GROUP BY ALL
-) USING (lesson_id)
-"""
 
+def store_mart(
+    marts: Layer,
+    mart: Mart,
+    rows: DataFrame,
+    load: Load | None = None,
+    built_from: Mapping[str, int] | None = None,
+) -> Table:
+    """Publish a definition and its rows, replacing any mart of that name.
 
-def store_mart(marts: Layer, mart: Mart, rows: DataFrame, load: Load | None = None) -> Table:
-    """Publish a definition and its rows, replacing any mart of that name."""
+    `built_from` gives the version of each star table that the rows reflect, if they were read from one.
+    """
     mart = dataclasses.replace(mart, buckets=mart.buckets or shuffle_partitions(marts.spark))
-    table = marts.table(mart.name, layout=Layout(bucket_by=mart.key, buckets=mart.buckets))
-    table.replace(rows, load, properties={"definition": dataclasses.asdict(mart)})
+    table = marts.table(mart.name, layout=ByHash([mart.key], mart.buckets))
+    table.replace(rows, load, properties={"definition": dataclasses.asdict(mart), "built_from": built_from})
     log.info("stored mart %s", mart.name)
     return table
 
 
 def create_marts(
-    core: Source, marts: Layer, definitions: Iterable[Mart] = STANDARD_MARTS, load: Load | None = None
+    core: Layer, marts: Layer, definitions: Iterable[Mart] = STANDARD_MARTS, load: Load | None = None
 ) -> None:
-    """Create marts, or replace those that exist. One that fails keeps its earlier version."""
+    """Create marts, or replace those that exist. One that fails keeps its earlier version.
+
+    Nothing is written unless all their star tables and the mart layer can be reached.
+    """
     pending = [mart for mart in definitions if not marts.table(mart.name).has_taken(load)]
+    # Noted before the tables are read, so that a load in between leaves the mart marked as stale.
+    versions = {mart: _input_versions(core, mart) for mart in pending}
     rows = run_together(marts.spark, lambda mart: mart.rows(core), pending)
     marts.check_reachable()
-    run_together(marts.spark, lambda mart: store_mart(marts, mart, rows[mart], load), pending)
+    run_together(marts.spark, lambda mart: store_mart(marts, mart, rows[mart], load, versions[mart]), pending)
+
+
+def refresh(core: Layer, marts: Layer, names: Iterable[str] = (), only_stale: bool = False) -> list[str]:
+    """Recompute the named marts, or all, in full from their stored definitions; return which were.
+
+    With `only_stale`, a mart is skipped if none of its star tables has changed since it was built.
+    """
+    names = list(names) or mart_names(marts)
+    if not names:
+        raise MissingTable(f"there is no mart in {marts.folder.path}")
+    definitions = [stored_definition(marts, name) for name in names]
+    due = [mart for mart in definitions if not only_stale or changed_inputs(core, marts, mart.name)]
+    create_marts(core, marts, due)
+    return [mart.name for mart in due]
 
 
 def stored_definition(marts: Layer, name: str) -> Mart:
@@ -122,16 +135,16 @@ def stored_definition(marts: Layer, name: str) -> Mart:
     return Mart(**properties["definition"])
 
 
-def mart_names(marts: Layer) -> list[str]:
-    return [name for name in marts.names() if "definition" in marts.table(name).version().properties]
+def changed_inputs(core: Layer, marts: Layer, name: str) -> list[str]:
+    """The star tables that have been written since a mart was built from them."""
+    current = _input_versions(core, stored_definition(marts, name))
+    built_from = marts.table(name).version().properties["built_from"] or {}
+    return [table for table, number in current.items() if built_from.get(table) != number]
 
 
-def refresh(core: Source, marts: Layer, names: Iterable[str] = ()) -> None:
-    """Recompute the named marts, or all stored ones, in full from their stored definitions."""
-    names = list(names) or mart_names(marts)
-    if not names:
-        raise MissingTable(f"there is no mart in {marts.folder.path}")
-    create_marts(core, marts, [stored_definition(marts, name) for name in names])
+def mart_names(marts: Layer) -> list[str]:
+    """The tables of a layer that are marts, as opposed to the state that updaters keep beside them."""
+    return [name for name in marts.names() if "definition" in marts.table(name).version().properties]
 
 
 def mart_totals(marts: Layer, amounts: Mapping[str, str] = AMOUNTS) -> DataFrame:
@@ -139,84 +152,6 @@ def mart_totals(marts: Layer, amounts: Mapping[str, str] = AMOUNTS) -> DataFrame
     return table_totals({name: marts.read(name) for name in amounts}, amounts)
 
 
-def lesson_popularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the mart of views, distinct viewers and first and last view of every lesson."""
-    lessons, courses, views = read_tables(spark, data_dir, "lessons", "courses", "lesson_views")
-    rows = plans.lesson_popularity_from_totals(lessons, courses, plans.lesson_totals(views))
-    return store_mart(Layer.scratch(spark), LESSON_POPULARITY, rows).read()
-
-
-def inactive_users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the mart of enrolled users who never viewed a known lesson."""
-    users, lessons, enrollments, views = read_tables(
-        spark, data_dir, "users", "lessons", "enrollments", "lesson_views"
-    )
-    rows = plans.inactive_users(users, enrollments, viewed_lessons(views, distinct_filled(lessons, "lesson_id")))
-    return store_mart(Layer.scratch(spark), INACTIVE_USERS, rows).read()
-
-
-def course_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the mart of the share of a course's lessons that each enrolled user has viewed."""
-    users, courses, lessons, enrollments, views = read_tables(spark, data_dir, *schemas.OPERATIONAL_TABLES)
-    course_views = with_course(views, course_lessons(lessons))
-    rows = plans.course_completion(users, courses, lessons, enrollments, course_views)
-    return store_mart(Layer.scratch(spark), COURSE_COMPLETION, rows).read()
-
-
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star schema, create the three marts and return the ids and main measure of every row."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    create_marts(warehouse.core, warehouse.mart)
-    rows = {name: warehouse.mart.read(name).withColumnRenamed(AMOUNTS[name], "amount") for name in AMOUNTS}
-    return stack("mart", rows).select("mart", "user_id", "course_id", "lesson_id", "amount")
-
-
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the marts' totals after new views reach the fact: first `stale`, then `refreshed`."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    create_marts(warehouse.core, warehouse.mart)
-    append_views(warehouse.core, read_table(spark, data_dir, "lesson_views_next"))
-    stale = mart_totals(warehouse.mart)
-    refresh(warehouse.core, warehouse.mart, AMOUNTS)
-    phases = stack("phase", {"stale": stale, "refreshed": mart_totals(warehouse.mart)})
-    return phases.withColumnRenamed("table_name", "mart")
-
-
-def refreshed_lesson_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the popularity mart, append the next views to the fact, refresh the mart and return it."""
-    warehouse = loaded_warehouse(spark, data_dir, *_POPULARITY_INPUTS)
-    create_marts(warehouse.core, warehouse.mart, [LESSON_POPULARITY])
-    append_views(warehouse.core, read_table(spark, data_dir, "lesson_views_next"))
-    refresh(warehouse.core, warehouse.mart, [LESSON_POPULARITY.name])
-    return warehouse.mart.read(LESSON_POPULARITY.name)
-
-
-def unpadded_lesson_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and return a popularity mart in which a lesson that nobody viewed has 0 views instead of 1."""
-    warehouse = loaded_warehouse(spark, data_dir, *_POPULARITY_INPUTS)
-    mart = Mart("unpadded_lesson_popularity", "lesson_id", "lesson_popularity_unpadded")
-    create_marts(warehouse.core, warehouse.mart, [mart])
-    return warehouse.mart.read(mart.name)
-
-
-def recreated_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the inactive users mart, append the next views to the fact, create it again and return it."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    create_marts(warehouse.core, warehouse.mart, [INACTIVE_USERS])
-    append_views(warehouse.core, read_table(spark, data_dir, "lesson_views_next"))
-    create_marts(warehouse.core, warehouse.mart, [INACTIVE_USERS])
-    return warehouse.mart.read(INACTIVE_USERS.name)
-
-
-def mart_redefine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate the popularity mart so that it counts every view once, refresh it and return it."""
-    warehouse, name = loaded_warehouse(spark, data_dir, *_POPULARITY_INPUTS), LESSON_POPULARITY.name
-    create_marts(warehouse.core, warehouse.mart, [LESSON_POPULARITY])
-    create_marts(warehouse.core, warehouse.mart, [Mart(name, "lesson_id", sql=TRUE_VIEW_COUNTS)])
-    refresh(warehouse.core, warehouse.mart, [name])
-    return warehouse.mart.read(name)
-
-
 def key_placement(marts: Layer, name: str) -> DataFrame:
     """For each `key_value` of a stored mart, its `row_count` and the `bucket` whose files hold it."""
     key = stored_definition(marts, name).key
@@ -224,31 +159,5 @@ def key_placement(marts: Layer, name: str) -> DataFrame:
     return counted(placed, ["key_value", "bucket"], "row_count").select("key_value", "row_count", "bucket")
 
 
-def mart_hash_distribution(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Store the three marts in hash buckets and report the bucket in which each key lies."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    definitions = [dataclasses.replace(mart, buckets=buckets) for mart in STANDARD_MARTS]
-    create_marts(warehouse.core, warehouse.mart, definitions)
-    return stack("mart", {mart.name: key_placement(warehouse.mart, mart.name) for mart in definitions})
-
-
-def courses_of_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The courses waiting for each inactive user. Both marts are bucketed by user, so nothing is shuffled."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    create_marts(warehouse.core, warehouse.mart, [INACTIVE_USERS, COURSE_COMPLETION])
-    inactive = warehouse.mart.read(INACTIVE_USERS.name)
-    waiting = warehouse.mart.read(COURSE_COMPLETION.name).join(inactive, "user_id", "left_semi")
-    return waiting.select("user_id", "user_name", "course_id", "course_title", "lessons_in_course")
-
-
-def load_core_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a rerun of the appending load does: the sizes of all tables and marts after each load."""
-    source, core, marts = ParquetFolder(spark, data_dir), Layer.scratch(spark), Layer.scratch(spark)
-    amounts = {**AMOUNTS, COURSE_COMPLETION.name: "lessons_in_course"}
-
-    def load_and_report() -> DataFrame:
-        load_star(source, core)
-        create_marts(core, marts)
-        return table_totals({name: core.read(name) for name in schemas.STAR}).union(mart_totals(marts, amounts))
-
-    return stack("load_number", {number: load_and_report() for number in (1, 2)})
+def _input_versions(core: Layer, mart: Mart) -> dict[str, int]:
+    return {name: core.table(name).version().number for name in mart.inputs()}

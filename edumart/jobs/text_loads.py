@@ -11,7 +11,7 @@ from edumart.plans.star import with_course
 from edumart.session import run_together
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
 ATTEMPT_REPORT = schemas.columns(
@@ -34,7 +34,8 @@ class RefusedLoad(ValueError):
 
 def append_strictly(core: Layer, name: str, rows: DataFrame, load: Load | None = None) -> int:
     """Append all of `rows` to a star table and return their number, or raise `RefusedLoad`."""
-    input_rows, invalid_rows = rows.agg(F.count("*"), F.count(invalid_columns(rows, schemas.STAR[name]))).first()
+    bad_columns = invalid_columns(rows, schemas.STAR[name])
+    input_rows, invalid_rows = rows.agg(F.count("*"), F.count(bad_columns)).first()
     if invalid_rows:
         raise RefusedLoad(input_rows, invalid_rows)
     star_table(core, name).append(rows, load)
@@ -81,7 +82,7 @@ def load_views_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report three strict loads of one dimension: typed accounts, text accounts and the valid ones of these."""
+    """Report three strict loads of one dimension: typed accounts, text accounts and the valid of these."""
     core, (users, text) = Layer.scratch(spark), read_tables(spark, data_dir, "users", "users_text")
     valid_text = text.where(invalid_columns(text, schemas.DIM_USER).isNull())
     lines = []

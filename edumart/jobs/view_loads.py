@@ -6,66 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart import schemas
+from edumart.functions.times import midnight
 from edumart.jobs.core import star_table
-from edumart.jobs.ledgers import Ledger
 from edumart.operators.frames import distinct_filled, stack
-from edumart.operators.joins import salted_join
-from edumart.plans.star import view_fact
+from edumart.operators.joins import salted_join, unseen
+from edumart.plans.star import VIEW_FACT, view_fact
 from edumart.session import run_together
 from edumart.sources.parquet import read_tables
-from edumart.storage.layout import Layout
-from edumart.storage.table import Load, Table
+from edumart.storage.layout import ByPeriod
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
-NUMBERED_FACT = schemas.extended(schemas.FACT_LESSON_VIEWS, load_number=schemas.INTEGER)
-DAILY_FACT = schemas.extended(schemas.FACT_LESSON_VIEWS, view_date=schemas.DATE)
 HELD_VIEWS = schemas.extended(schemas.FACT_LESSON_VIEWS, status=schemas.TEXT)
 
 
-def numbered_fact(core: Layer) -> Ledger:
-    """The view fact in which every row carries the number of the load that brought it."""
-    return Ledger(core, "fact_lesson_views_by_load", NUMBERED_FACT, "viewed_at")
-
-
 def load_delivery(core: Layer, views: DataFrame, lessons: DataFrame, load_number: int) -> None:
-    """Add a delivery to the numbered fact: the first one whole, later ones without the views it has.
+    """Add a delivery to the view fact: the first one whole, later ones without the views that it has.
 
     Deliveries overlap and may hold views of any age, so new views are found by comparison rather than by
-    a high-water mark. That also makes a rerun harmless.
+    a high-water mark, which also makes a rerun harmless. A resent view has the time of its original, so
+    only the days or months that the delivery mentions are searched. The added rows carry `load_number`.
     """
-    fact = numbered_fact(core)
-    new = fact.new_among(views.select(schemas.LESSON_VIEWS.names)) if fact.table.exists() else views
-    fact.append(view_fact(new, lessons).withColumn("load_number", F.lit(load_number)))
-
-
-def daily_fact(core: Layer) -> Table:
-    """The view fact partitioned by day. Views without a time have a partition of their own."""
-    return core.table("fact_lesson_views_by_day", DAILY_FACT, Layout("view_date"))
-
-
-def load_days(core: Layer, views: DataFrame, lessons: DataFrame) -> None:
-    """Load the daily fact in full."""
-    daily_fact(core).replace(_dated_fact(views, lessons))
+    numbered = schemas.extended(schemas.FACT_LESSON_VIEWS, load_number=schemas.INTEGER)
+    fact = core.table(VIEW_FACT, numbered, ByPeriod("viewed_at", "month"))
+    if fact.exists():
+        fact.add_columns(load_number=schemas.INTEGER)
+        view = schemas.LESSON_VIEWS.names
+        views = unseen(views.select(view).distinct(), fact.read_near(views, "viewed_at"), view)
+    fact.append(view_fact(views, lessons).withColumn("load_number", F.lit(load_number)))
 
 
 def reload_days(core: Layer, views: DataFrame, lessons: DataFrame, first: date, last: date) -> None:
-    """Load the days from `first` to `last` again. The files of all other days are not touched."""
-    start, stop = (F.lit(day).cast("timestamp_ntz") for day in (first, last + timedelta(days=1)))
-    in_range = views.where((F.col("viewed_at") >= start) & (F.col("viewed_at") < stop))
-    daily_fact(core).replace_dates(_dated_fact(in_range, lessons), first, last)
+    """Load the days from `first` to `last` of a fact stored by day again, leaving other days' files alone."""
+    if first > last:
+        raise ValueError(f"the first day, {first}, is after the last, {last}")
+    time = F.col("viewed_at")
+    in_range = views.where((time >= midnight(first)) & (time < midnight(last + timedelta(days=1))))
+    star_table(core, VIEW_FACT, by_day=True).replace_days(view_fact(in_range, lessons), first, last)
 
 
 class HeldViews:
     """Loads views into the fact, and holds those of unknown lessons until their lesson is listed."""
 
     def __init__(self, core: Layer):
-        self.fact = star_table(core, "fact_lesson_views")
+        self.fact = star_table(core, VIEW_FACT)
         self.held = core.table("held_lesson_views", HELD_VIEWS)
 
     def load(self, views: DataFrame, lessons: DataFrame, load: Load) -> None:
         """Load a delivery. After a stop, a call with the same `load` makes only the missing write."""
         self._release()
-        shares = {self.fact: view_fact(views, lessons), self.held: _waiting(views, lessons)}
+        waiting = _unmatched(views, lessons).withColumn("status", F.lit("waiting"))
+        shares = {self.fact: view_fact(views, lessons), self.held: waiting}
         run_together(self.fact.spark, lambda table: table.append(shares[table], load), shares)
 
     def retry(self, lessons: DataFrame) -> DataFrame:
@@ -76,14 +67,14 @@ class HeldViews:
         """
         self._release()
         views = self.held.read()
-        recovered = stack("status", {"recovered": view_fact(views, lessons)})
-        verdicts = recovered.unionByName(_waiting(views, lessons), allowMissingColumns=True)
-        self.held.replace(verdicts, properties={"releasing": True})
+        verdicts = {"recovered": view_fact(views, lessons), "waiting": _unmatched(views, lessons)}
+        self.held.replace(stack("status", verdicts), properties={"releasing": True})
         outcome = self.held.read()
         self._release()
         return outcome
 
     def _release(self) -> None:
+        """Move the views that are marked as recovered, if any, from the holding table to the fact."""
         version = self.held.version()
         if version.properties.get("releasing"):
             rows, recovered = self.held.read(), F.col("status") == "recovered"
@@ -93,11 +84,11 @@ class HeldViews:
 
 def fact_views_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both deliveries of views, the second without resent ones, and return the stored fact."""
-    views, next_views, lessons = read_tables(spark, data_dir, "lesson_views", "lesson_views_next", "lessons")
+    lessons, *deliveries = read_tables(spark, data_dir, "lessons", "lesson_views", "lesson_views_next")
     core = Layer.scratch(spark)
-    load_delivery(core, views, lessons, 1)
-    load_delivery(core, next_views, lessons, 2)
-    return numbered_fact(core).read()
+    for load_number, views in enumerate(deliveries, start=1):
+        load_delivery(core, views, lessons, load_number)
+    return core.read(VIEW_FACT)
 
 
 def fact_views_day_reload(
@@ -106,9 +97,9 @@ def fact_views_day_reload(
     """Reload a range of days with the newer lessons; report the stored fact per day and course."""
     views, lessons, corrected = read_tables(spark, data_dir, "lesson_views", "lessons", "lessons_next")
     core = Layer.scratch(spark)
-    load_days(core, views, lessons)
+    star_table(core, VIEW_FACT, by_day=True).append(view_fact(views, lessons))
     reload_days(core, views, corrected, first, last)
-    per_day = daily_fact(core).read().groupBy("view_date", "course_id")
+    per_day = core.read(VIEW_FACT).groupBy(F.to_date("viewed_at").alias("view_date"), "course_id")
     return per_day.agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("unique_users"))
 
 
@@ -120,11 +111,6 @@ def late_lesson_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.retry(newer)
 
 
-def _dated_fact(views: DataFrame, lessons: DataFrame) -> DataFrame:
-    return view_fact(views, lessons).withColumn("view_date", F.to_date("viewed_at"))
-
-
-def _waiting(views: DataFrame, lessons: DataFrame) -> DataFrame:
+def _unmatched(views: DataFrame, lessons: DataFrame) -> DataFrame:
     known = distinct_filled(lessons, "lesson_id")
-    unknown = salted_join(views.select(schemas.LESSON_VIEWS.names), known, "lesson_id", "left_anti")
-    return unknown.withColumn("status", F.lit("waiting"))
+    return salted_join(views.select(schemas.LESSON_VIEWS.names), known, "lesson_id", "left_anti")

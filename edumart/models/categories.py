@@ -7,6 +7,7 @@ vocabulary nor the titles of one course ever have to fit in one place.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edumart.functions.numbers import first_with_most
 from edumart.functions.text import folded, words
 from edumart.operators.frames import counted, filled
 from edumart.operators.joins import lookup_join
@@ -19,7 +20,8 @@ TEST_EVERY = 5
 
 def declared_categories(courses: DataFrame) -> DataFrame:
     """Each `course_id` with the smallest of its tidied categories as `known_category`, if it has any."""
-    return filled(courses, "course_id").groupBy("course_id").agg(F.min(folded("category")).alias("known_category"))
+    per_course = filled(courses, "course_id").groupBy("course_id")
+    return per_course.agg(F.min(folded("category")).alias("known_category"))
 
 
 def title_words(courses: DataFrame, lessons: DataFrame) -> DataFrame:
@@ -45,8 +47,12 @@ def classify(course_words: DataFrame, labels: DataFrame) -> DataFrame:
     )
     unseen_word = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary))
     score = F.log("courses") + F.col("words") * unseen_word + F.col("evidence")
-    best = F.min(F.struct(-score, "known_category"))["known_category"]
-    return lookup_join(evidence, classes, "known_category").groupBy("course_id").agg(best.alias("predicted_category"))
+    return (
+        lookup_join(evidence, classes, "known_category")
+        .withColumn("score", score)
+        .groupBy("course_id")
+        .agg(first_with_most("known_category", "score").alias("predicted_category"))
+    )
 
 
 def predict_categories(courses: DataFrame, lessons: DataFrame) -> DataFrame:
@@ -61,8 +67,8 @@ def predict_categories(courses: DataFrame, lessons: DataFrame) -> DataFrame:
     )
     catalog = declared_categories(courses).withColumn("split", split)
     train = catalog.where(F.col("split") == "train").drop("split")
-    commonest = counted(train, ["known_category"], "courses").orderBy(F.desc("courses"), "known_category").first()
-    fallback = F.lit(commonest.known_category if commonest else None)
+    sizes = counted(train, ["known_category"], "courses")
+    fallback = F.lit(sizes.agg(first_with_most("known_category", "courses")).first()[0])
     predicted = catalog.join(classify(materialize(title_words(courses, lessons)), train), "course_id", "left")
     return predicted.withColumn("predicted_category", F.coalesce("predicted_category", fallback))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edumart.functions.numbers import first_with_most
 from edumart.models.categories import declared_categories
 from edumart.operators.baskets import most_similar
 from edumart.operators.graphs import propagate_labels
@@ -22,14 +23,14 @@ def find_communities(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     so a course whose own `category` differs is a candidate for refiling.
     """
     similar = most_similar(enrollments, "user_id", "course_id", NEIGHBOURS, MIN_SHARED_USERS)
-    labels = propagate_labels(similar.select("item", "other", "similarity").toDF("source", "target", "weight"))
+    edges = similar.withColumnsRenamed({"item": "source", "other": "target", "similarity": "weight"})
     members = (
         declared_categories(courses)
-        .join(labels.withColumnRenamed("node", "course_id"), "course_id", "left")
-        .select("course_id", F.col("known_category").alias("category"), F.coalesce("label", "course_id").alias("label"))
+        .withColumnRenamed("known_category", "category")
+        .join(propagate_labels(edges).withColumnRenamed("node", "course_id"), "course_id", "left")
+        .withColumn("label", F.coalesce("label", "course_id"))
     )
-    has_category = F.col("category").isNotNull()
-    categorized = F.when(has_category, F.col("courses"))
+    categorized = F.when(F.col("category").isNotNull(), F.col("courses"))
     communities = (
         members.groupBy("label", "category")
         .agg(F.count("*").alias("courses"), F.min("course_id").alias("first_id"))
@@ -37,7 +38,7 @@ def find_communities(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
         .agg(
             F.min("first_id").alias("community_id"),
             F.sum("courses").alias("community_size"),
-            F.min(F.when(has_category, F.struct(-categorized, "category")))["category"].alias("community_category"),
+            first_with_most("category", "courses").alias("community_category"),
             (F.max(categorized) / F.sum(categorized)).alias("category_share"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumart.functions.times import interval, whole_seconds
+from edumart.functions.times import interval, midnight, whole_seconds
 from edumart.operators.joins import lookup_join
 from edumart.plans import basics
 from edumart.plans.basics import ENROLLMENT
@@ -33,8 +33,11 @@ def early_progress(enrollments: DataFrame, lessons: DataFrame, views: DataFrame)
             F.count_if(elapsed < interval(DEADLINE)).alias("timely_viewed"),
         )
     )
-    sized = lookup_join(progress, basics.lesson_counts(lessons), "course_id")
-    return sized.withColumn("completed", F.col("timely_viewed") == F.col("lesson_count")).drop("timely_viewed")
+    return (
+        lookup_join(progress, basics.lesson_counts(lessons), "course_id")
+        .withColumn("completed", F.col("timely_viewed") == F.col("lesson_count"))
+        .drop("timely_viewed")
+    )
 
 
 def fit_completion_chance(train: DataFrame) -> Column:
@@ -44,7 +47,8 @@ def fit_completion_chance(train: DataFrame) -> Column:
     """
     finished = F.col("early_viewed") == F.col("lesson_count")
     examples = train.where(~finished).select(
-        F.col("completed").cast("double").alias("label"), array_to_vector(F.array(_features())).alias("features")
+        F.col("completed").cast("double").alias("label"),
+        array_to_vector(F.array(_features())).alias("features"),
     )
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
@@ -54,20 +58,22 @@ def fit_completion_chance(train: DataFrame) -> Column:
     return F.when(finished, 1.0).otherwise(1 / (1 + F.exp(-(margin + model.intercept))))
 
 
-def predict_completion(enrollments: DataFrame, lessons: DataFrame, views: DataFrame, test_from: date) -> DataFrame:
+def predict_completion(
+    enrollments: DataFrame, lessons: DataFrame, views: DataFrame, test_from: date
+) -> DataFrame:
     """Each enrollment's `probability` of completion, learned from the enrollments before `test_from`."""
     split = F.when(F.to_date("enrolled_at") < test_from, "train").otherwise("test")
     rows = materialize(early_progress(enrollments, lessons, views).withColumn("split", split))
-    chance = fit_completion_chance(rows.where(F.col("split") == "train"))
-    return rows.select(*ENROLLMENT, "lesson_count", "early_viewed", "completed", "split", chance.alias("probability"))
+    chance = fit_completion_chance(rows.where(F.col("split") == "train")).alias("probability")
+    return rows.select(*ENROLLMENT, "lesson_count", "early_viewed", "completed", "split", chance)
 
 
 def completion_prediction(
     spark: SparkSession, data_dir: str, test_from: date = date(2025, 3, 1), before: date = date(2025, 6, 1)
 ) -> DataFrame:
-    """Predictions beside outcomes, for the enrollments made `before` a day early enough to know the outcome."""
+    """Predictions beside outcomes, for enrollments made `before` a day early enough to know the outcome."""
     enrollments, lessons, views = read_tables(spark, data_dir, "enrollments", "lessons", "lesson_views")
-    settled = enrollments.where(F.col("enrolled_at") < F.lit(before).cast("timestamp_ntz"))
+    settled = enrollments.where(F.col("enrolled_at") < midnight(before))
     return predict_completion(settled, lessons, views, test_from)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero
+from edumart.functions.times import midnight
 from edumart.operators.frames import counted, filled
 from edumart.operators.joins import salted_join
 from edumart.plans.basics import lesson_categories
@@ -46,8 +47,9 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     prior = F.lit(_weekday_shares(history))[F.col("weekday")] * PROFILE_PRIOR_VIEWS
     weekday_factor = 7 * (or_zero("on_weekday") + prior) / (F.col("recent") + PROFILE_PRIOR_VIEWS)
     level = F.greatest(F.col("recent") / (7 * TREND_WEEKS) + F.col("slope") * week, F.lit(0.0))
+    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
-        trends.withColumn("view_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
+        trends.withColumn("view_date", F.explode(horizon))
         .withColumn("weekday", F.weekday("view_date"))
         .join(profiles, ["category", "weekday"], "left")
         .select("category", "view_date", (level * weekday_factor).alias("forecast_views"))
@@ -55,10 +57,16 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def daily_views_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 8, 18), days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    history_from: date = date(2024, 9, 1),
+    start: date = date(2025, 8, 18),
+    days: int = 14,
 ) -> DataFrame:
     """Forecast two weeks of daily views for each course category, beside what really happened."""
-    daily = materialize(daily_category_views(*read_tables(spark, data_dir, "lesson_views", "lessons", "courses")))
+    views, lessons, courses = read_tables(spark, data_dir, "lesson_views", "lessons", "courses")
+    recorded = views.where(F.col("viewed_at") >= midnight(history_from))
+    daily = materialize(daily_category_views(recorded, lessons, courses))
     compared = forecast(daily, start, days).join(daily, ["category", "view_date"], "left")
     return compared.select("category", "view_date", or_zero("views").alias("actual_views"), "forecast_views")
 

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edumart.functions.times import midnight
 from edumart.operators.baskets import most_similar
-from edumart.operators.frames import counted, distinct_filled
+from edumart.operators.frames import counted, distinct_filled, union_all
 from edumart.operators.joins import lookup_join
-from edumart.operators.ordering import number_rows, top_per_key
+from edumart.operators.ordering import count_up, number_rows, top_per_key
 from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import materialize
@@ -30,21 +31,25 @@ def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
     by_taste = lookup_join(taken, similar.withColumnRenamed("item", "course_id"), "course_id").select(
         "user_id", F.col("other").alias("course_id"), F.col("similarity").alias("score")
     )
-    scores = by_taste.unionByName(_by_popularity(taken, k)).groupBy(ENROLLMENT).agg(F.sum("score").alias("score"))
-    best = top_per_key(scores.join(taken, ENROLLMENT, "left_anti"), "user_id", [F.desc("score"), "course_id"], k)
+    untaken = (
+        union_all([by_taste, _by_popularity(taken, k), taken.withColumn("taken", F.lit(True))])
+        .groupBy(ENROLLMENT)
+        .agg(F.sum("score").alias("score"), F.count("taken").alias("taken"))
+        .where(F.col("taken") == 0)
+    )
+    best = top_per_key(untaken, "user_id", [F.desc("score"), "course_id"], k)
     return best.select("user_id", "place", "course_id", "score")
 
 
 def course_recommendations(spark: SparkSession, data_dir: str, before: date = date(2025, 7, 1)) -> DataFrame:
     """Five courses to suggest to each learner, learned from the enrollments made `before` a day."""
     enrollments = read_table(spark, data_dir, "enrollments")
-    return recommend_courses(enrollments.where(F.col("enrolled_at") < F.lit(before).cast("timestamp_ntz")))
+    return recommend_courses(enrollments.where(F.col("enrolled_at") < midnight(before)))
 
 
 def _by_popularity(taken: DataFrame, k: int) -> DataFrame:
     """Per user, enough of the most popular courses that `k` remain whichever they have taken."""
     ranking = number_rows(counted(taken, ["course_id"], "users"), [F.desc("users"), "course_id"])
-    places = F.explode(F.sequence(F.lit(1), F.col("courses") + k))
-    wanted = counted(taken, ["user_id"], "courses").select("user_id", places.alias("position"))
+    wanted = count_up(counted(taken, ["user_id"], "courses"), F.col("courses") + k, "position")
     score = POPULARITY_WEIGHT / F.col("position")
     return lookup_join(wanted, ranking, "position").select(*ENROLLMENT, score.alias("score"))

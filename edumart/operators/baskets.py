@@ -2,10 +2,11 @@
 
 A basket of at most `narrow` items is paired in place, which costs a bounded amount per row. A wider one
 is only probed for pairs that something else has proposed, so an account that enrolled in the whole
-catalog adds linear work rather than quadratic.
+catalog adds linear work rather than quadratic. An item's `support` is its number of baskets, and a
+basket's `width` its number of items.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edumart.operators.frames import counted, distinct_filled, union_all
@@ -19,12 +20,14 @@ ITEMS_PER_LANE = 1024
 _PAIR = ["item", "support", "other", "other_support"]
 
 
-def most_similar(rows: DataFrame, basket: str, item: str, k: int, min_shared: int, narrow: int = NARROW_BASKET):
+def most_similar(
+    rows: DataFrame, basket: str, item: str, k: int, min_shared: int, narrow: int = NARROW_BASKET
+) -> DataFrame:
     """For each `item`, the `k` `other` items of highest Jaccard `similarity` with `min_shared` baskets.
 
     Also gives their `place` and the number of baskets `shared`. Ties go to the smaller id.
     """
-    pairs = _shared_baskets(materialize(_members(rows, basket, item)), min_shared, narrow, k)
+    pairs = _shared_baskets(materialize(_members(rows, basket, item)), min_shared, narrow, best=k)
     similarity = F.col("shared") / (F.col("support") + F.col("other_support") - F.col("shared"))
     reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     both_ways = pairs.select(
@@ -33,22 +36,29 @@ def most_similar(rows: DataFrame, basket: str, item: str, k: int, min_shared: in
     return top_per_key(both_ways, "item", [F.desc("similarity"), "other"], k)
 
 
-def frequent_sets(rows: DataFrame, basket: str, item: str, min_shared: int, narrow: int = NARROW_BASKET):
+def frequent_sets(
+    rows: DataFrame, basket: str, item: str, min_shared: int, narrow: int = NARROW_BASKET
+) -> DataFrame:
     """Every set of two or more `items` that at least `min_shared` `baskets` contain, as a sorted array.
 
     Sets grow one item per pass, from their rarest item. Each carries the `tail` of items that may still
-    join it, which holds only frequent partners of that rarest item, never a whole basket.
+    join it, which holds only commoner items that are frequent with that rarest one, never a whole basket.
+    Baskets that agree in both are carried as one row with a `weight`.
     """
     with Scratch(rows.sparkSession) as scratch:
         members = scratch.keep(_members(rows, basket, item))
         partners = scratch.keep(_shared_baskets(members, min_shared, narrow).select("item", "other"))
-        tails = _held_pairs(members, partners).groupBy("basket", "item").agg(F.collect_list("other").alias("tail"))
-        growing = counted(tails, [F.array("item").alias("items"), F.sort_array("tail").alias("tail")], "weight")
+        growing = (
+            _held_pairs(members, partners)
+            .groupBy("basket", "item")
+            .agg(F.sort_array(F.collect_list("other")).alias("tail"))
+            .transform(counted, [F.array("item").alias("items"), "tail"], "weight")
+        )
         levels = []
         while not levels or not growing.isEmpty():
             levels.append(materialize(_grow(growing, min_shared)))
             growing = levels[-1].where(F.size("tail") > 0)
-    return union_all(level.select(F.sort_array("items").alias("items"), "baskets") for level in levels).distinct()
+    return union_all(levels).select(F.sort_array("items").alias("items"), "baskets").distinct()
 
 
 def _members(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -63,15 +73,13 @@ def _shared_baskets(members: DataFrame, min_shared: int, narrow: int, best: int
 
     With `best`, pairs that provably are not among either item's `best` most similar may be missing.
     """
-    baskets = (
+    members = members.where(F.col("support") >= min_shared)
+    pairs = (
         members.where(F.col("width").between(2, narrow))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.struct("support", "item"))).alias("items"))
-    )
-    later = F.slice("items", F.col("pos") + 2, F.size("items"))
-    pairs = (
-        baskets.select("items", F.posexplode("items"))
-        .select("col.*", F.inline(later).alias("other_support", "other"))
+        .select("items", F.posexplode("items"))
+        .select("col.*", F.inline(_after_position("items")).alias("other_support", "other"))
         .transform(counted, _PAIR, "shared")
     )
     wide = members.where(F.col("width") > narrow)
@@ -97,12 +105,14 @@ def _wide_candidates(wide: DataFrame, min_shared: int, best: int | None) -> Data
         rarest = top_per_key(items, "signature", ["support", "item"], best + 1)
         offered = lookup_join(prefix, rarest.select("item"), "item", "left_semi")
 
+    # A basket's items are dealt over lanes and each offer goes to every lane, so many tasks share a basket.
     lanes, entry = F.ceil(F.col("width") / ITEMS_PER_LANE), F.struct("support", "item")
-    asking = prefix.select("basket", F.pmod(F.xxhash64("item"), lanes).alias("lane"), entry.alias("a"))
-    offers = offered.select("basket", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), entry.alias("b"))
-    first, second = F.least("a", "b"), F.greatest("a", "b")
-    matched = asking.join(offers, ["basket", "lane"]).where(F.col("a") != F.col("b"))
-    return matched.select(first["item"], first["support"], second["item"], second["support"]).toDF(*_PAIR)
+    own_lane, every_lane = F.pmod(F.xxhash64("item"), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    asking = prefix.select("basket", own_lane.alias("lane"), entry.alias("asking"))
+    offers = offered.select("basket", every_lane.alias("lane"), entry.alias("offer"))
+    matched = asking.join(offers, ["basket", "lane"]).where(F.col("asking") != F.col("offer"))
+    rarer, other = F.least("asking", "offer"), F.greatest("asking", "offer")
+    return matched.select(rarer["item"], rarer["support"], other["item"], other["support"]).toDF(*_PAIR)
 
 
 def _held_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -116,11 +126,13 @@ def _grow(sets: DataFrame, min_shared: int) -> DataFrame:
     """Extend every set by each item of its tail, and keep the frequent results."""
     grown = (
         sets.select("items", "tail", "weight", F.posexplode("tail"))
-        .groupBy(
-            F.array_append("items", F.col("col")).alias("items"),
-            F.slice("tail", F.col("pos") + 2, F.size("tail")).alias("tail"),
-        )
+        .groupBy(F.array_append("items", F.col("col")).alias("items"), _after_position("tail").alias("tail"))
         .agg(F.sum("weight").alias("weight"))
     )
-    frequent = grown.groupBy("items").agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_shared)
-    return lookup_join(grown, frequent, "items")
+    totals = grown.groupBy("items").agg(F.sum("weight").alias("baskets"))
+    return lookup_join(grown, totals.where(F.col("baskets") >= min_shared), "items")
+
+
+def _after_position(items: str) -> Column:
+    """The part of an array that follows the element at which `posexplode` stands."""
+    return F.slice(items, F.col("pos") + 2, F.size(items))

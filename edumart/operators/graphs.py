@@ -4,18 +4,19 @@ Every pass is stored in the shared scratch folder, so a lost executor costs one
 are only ever aggregated or joined, never collected, so a hub is no burden to a single task.
 """
 
-from itertools import count
+import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumart.operators.frames import union_all
+from edumart.functions.numbers import first_with_most
+from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.storage.scratch import Scratch, materialize
 
-EDGES_PER_LANE = 1_000_000
-LEVELS_PER_FILE_SET = 16
+EDGES_PER_LANE = 100_000
+# A search gathers what it has reached into one table after this many hops, to keep its plan small.
+HOPS_PER_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         nowhere = F.lit(None).cast(edges.schema["source"].dataType)
         frontier = scratch.keep(starts.select("node", F.lit(0).alias("hops"), nowhere.alias("previous")))
         reached = frontier
-        for hops in count(1):
+        for hops in itertools.count(1):
             frontier = scratch.keep(
                 lookup_join(edges, frontier.select(F.col("node").alias("source")), "source", "left_semi")
                 .groupBy(F.col("target").alias("node"))
@@ -55,10 +56,11 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 .join(reached, "node", "left_anti")
             )
             if frontier.isEmpty():
-                return materialize(reached)
+                break
             reached = reached.unionByName(frontier)
-            if hops % LEVELS_PER_FILE_SET == 0:
+            if hops % HOPS_PER_MERGE == 0:
                 reached = scratch.keep(reached)
+        return materialize(reached)
 
 
 def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame:
@@ -66,28 +68,20 @@ def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame
 
     Edges have a `weight`, and one with a null `source` only declares its target as a node. A node without
     outgoing edges shares its score among all nodes. The edges are partitioned once, with a hub's edges
-    dealt over several lanes, so that a pass moves only scores.
+    dealt over several lanes, so that a pass shuffles only scores.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
-        moves = edges.where(F.col("source").isNotNull())
-        ends = union_all([moves.select(F.col("source").alias("node"), "weight"), edges.select(F.col("target").alias("node"))])
-        lanes = F.greatest(F.ceil(F.count("weight") / EDGES_PER_LANE), F.lit(1))
-        nodes = scratch.keep(ends.groupBy("node").agg(F.sum("weight").alias("outflow"), lanes.alias("lanes")))
-        routes = _routes(moves, nodes).repartition("source", "lane").sortWithinPartitions("source", "lane")
-        routes.persist(StorageLevel.MEMORY_AND_DISK)
+        nodes = scratch.keep(_nodes(edges))
+        size = max(nodes.count(), 1)
+        scores = nodes.select("node", "lanes", F.lit(1 / size).alias("score"))
+        routes = _routes(edges, nodes).repartition("node", "lane").sortWithinPartitions("node", "lane")
+        routes.persist()
         try:
-            size = max(nodes.count(), 1)
-            scores = nodes.select("node", "lanes", F.lit(1 / size).alias("score"))
             for _ in range(passes):
-                lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-                received = scratch.keep(
-                    routes.join(scores.select(F.col("node").alias("source"), lane.alias("lane"), "score"), ["source", "lane"])
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(F.max("lanes").alias("lanes"), F.sum(F.col("score") * F.col("share") * damping).alias("score"))
-                )
+                received = scratch.keep(_received(routes, scores, damping))
                 # Whatever did not travel along an edge is spread evenly, which keeps the total at 1.
-                rest = 1 - (received.agg(F.sum("score")).first()[0] or 0)
+                rest = 1 - received.agg(F.sum("score")).scalar()
                 scores = received.withColumn("score", F.col("score") + rest / size)
             return materialize(scores.select("node", "score"))
         finally:
@@ -112,33 +106,12 @@ def propagate_labels(edges: DataFrame, max_passes: int = 15) -> DataFrame:
 
         labels = loops.select(F.col("source").alias("node"), F.col("source").alias("label"))
         for _ in range(max_passes):
-            tallies = (
-                lookup_join(votes, labels.select("node", "label"), "node")
-                .groupBy("target", "label")
-                .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("target")).alias("kept"))
-            )
-            winners = tallies.groupBy("target").agg(F.min(F.struct(-F.col("weight"), "label", "kept")).alias("best"))
-            labels = scratch.keep(winners.select(F.col("target").alias("node"), "best.label", "best.kept"))
-            if labels.where(~F.col("kept")).isEmpty():
+            labels = scratch.keep(_elected(votes, labels.select("node", "label")))
+            if labels.where(F.col("label") != F.col("label_before")).isEmpty():
                 break
         return materialize(labels.select("node", "label"))
 
 
-def _routes(moves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's `lane` and `share` of its source's score, and per node an idle loop with its `lanes`."""
-    sources = nodes.withColumnRenamed("node", "source")
-    edges = lookup_join(moves, sources, "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-        "target",
-        (F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    loops = sources.select("source", "lanes").withColumns(
-        {"lane": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)}
-    )
-    return union_all([edges, loops])
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
@@ -155,5 +128,50 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """`edges` with both ends replaced by their labels."""
     for end in ("source", "target"):
-        edges = lookup_join(edges, labels.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
+        labelled = lookup_join(edges, labels.toDF(end, "label"), end)
+        edges = labelled.withColumn(end, F.col("label")).drop("label")
     return edges
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with the weight of its `outflow` and the number of `lanes` that its edges need."""
+    sources = filled(edges, "source").select(F.col("source").alias("node"), "weight")
+    ends = union_all([sources, edges.select(F.col("target").alias("node"))])
+    lanes = F.greatest(F.ceil(F.count("weight") / EDGES_PER_LANE), F.lit(1))
+    return ends.groupBy("node").agg(F.sum("weight").alias("outflow"), lanes.alias("lanes"))
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge from a `node` with its `lane` and its `share` of the node's score.
+
+    Every node also gets a loop with no share. It keeps the node, and its `lanes`, in every pass's result.
+    """
+    moves = lookup_join(edges.withColumnRenamed("source", "node"), nodes, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        "target",
+        (F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    loop = {"lane": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)}
+    return union_all([moves, nodes.select("node", "lanes").withColumns(loop)])
+
+
+def _received(routes: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """The `score` that reaches each `node` along its incoming edges in one pass."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    sent = routes.join(scores.select("node", every_lane.alias("lane"), "score"), ["node", "lane"])
+    return sent.groupBy(F.col("target").alias("node")).agg(
+        F.max("lanes").alias("lanes"), (F.sum(F.col("score") * F.col("share")) * damping).alias("score")
+    )
+
+
+def _elected(votes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `node` with the `label` that has the most weight among its votes, and its `label_before`."""
+    own_label = F.max(F.when(F.col("node") == F.col("target"), F.col("label")))
+    return (
+        lookup_join(votes, labels, "node")
+        .groupBy("target", "label")
+        .agg(F.sum("weight").alias("weight"), own_label.alias("label_before"))
+        .groupBy(F.col("target").alias("node"))
+        .agg(first_with_most("label", "weight").alias("label"), F.max("label_before").alias("label_before"))
+    )

@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edumart.functions.times import HOUR, interval, time_block
+from edumart.functions.numbers import first_with_most
+from edumart.functions.times import HOUR, from_offset, interval, offset_block, to_offset
 
 
 def number_runs(
@@ -23,60 +24,55 @@ def number_runs(
     return spans.withColumn(name, opens).withColumn(name, F.sum(name).over(in_order))
 
 
-def peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def peak_overlap(spans: DataFrame, key: str, start: str, length: str) -> DataFrame:
     """Per key, the most spans that are open at once (`peak`) and the earliest such instant (`peak_at`).
 
-    A span includes its start and excludes its end. Each hour finds its own peak relative to the level at
-    which it began; those levels are a running sum over the hours.
+    A span includes its start and excludes its end. Each hour of a key finds its own peak relative to the
+    level at which it began. Those levels are a running sum over the hours, which the calendar bounds.
     """
-    steps = (
-        spans.select(key, F.inline(F.array(_step(F.col(start), 1), _step(F.col(end), -1))))
-        .groupBy(key, "at")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("block", time_block("at"))
+    at = F.col("at")
+    steps = spans.select(key, length, to_offset(start).alias("at")).select(
+        key, F.inline(F.array(_step(at, 1), _step(at + F.col(length), -1)))
     )
-    rise = F.sum("change").over(Window.partitionBy(key, "block").orderBy("at"))
-    blocks = (
-        steps.withColumn("depth", -rise)
-        .groupBy(key, "block")
-        .agg(F.sum("change").alias("change"), F.min(F.struct("depth", "at")).alias("best"))
+    highest = F.max("level").alias("level"), first_with_most("at", "level").alias("at")
+    hours = (
+        steps.withColumn("level", F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at")))
+        .groupBy(key, "hour")
+        .agg(F.sum("change").alias("change"), *highest)
     )
-    level = F.sum("change").over(Window.partitionBy(key).orderBy("block")) - F.col("change")
+    opening_level = F.sum("change").over(Window.partitionBy(key).orderBy("hour")) - F.col("change")
     return (
-        blocks.select(key, (F.col("best.depth") - level).alias("depth"), "best.at")
+        hours.withColumn("level", opening_level + F.col("level"))
         .groupBy(key)
-        .agg(F.min(F.struct("depth", "at")).alias("best"))
-        .select(key, (-F.col("best.depth")).alias("peak"), F.col("best.at").alias("peak_at"))
+        .agg(*highest)
+        .select(key, F.col("level").alias("peak"), from_offset(at).alias("peak_at"))
     )
 
 
-def trailing_totals(instants: DataFrame, key: str, time: str, amount: str, width: timedelta) -> DataFrame:
-    """Add `total`: the key's sum of `amount` over the `width` that ends at `time`, its start excluded.
+def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
+    """Each event's `key` and `time` with `recent`: the key's events in the `width` that ends at that time.
 
-    `instants` has one row per key and time. Every amount enters a running sum and leaves it `width` later,
-    which takes linear time where a sliding frame takes quadratic. An amount whose stay crosses into the
-    next hour enters that hour's sum too, so the hours are independent.
+    The start of that stretch is excluded and its end included. Every event enters a running count and
+    leaves it `width` later, which takes linear time where a sliding frame takes quadratic. An event whose
+    stay crosses into the next hour enters that hour's count too, so the hours are independent.
     """
     if not timedelta(0) < width <= HOUR:
         raise ValueError("the width must be positive and at most an hour")
-    enters, leaves = F.col(time), F.col(time) + interval(width)
-
-    def move(at: Column, block: str, sign: int, own: bool) -> Column:
-        change = F.col(amount) * sign
-        return F.struct(at.alias(time), F.col(block).alias("block"), change.alias("change"), F.lit(own).alias("own"))
-
-    stay = [move(enters, "first", 1, True), move(leaves, "last", -1, False)]
-    moves = F.when(F.col("first") == F.col("last"), F.array(stay)).otherwise(
-        F.array(*stay, move(enters, "last", 1, False))
-    )
+    enters, leaves = F.col("at"), F.col("at") + interval(width)
+    stay = [_step(enters, 1), _step(leaves, -1)]
+    carried_over = _step(enters, 1, hour=offset_block(leaves))
+    crosses = offset_block(enters) != offset_block(leaves)
+    steps = F.when(crosses, F.array(*stay, carried_over)).otherwise(F.array(stay))
     return (
-        instants.withColumns({"first": time_block(enters), "last": time_block(leaves)})
-        .select(key, F.inline(moves))
-        .withColumn("total", F.sum("change").over(Window.partitionBy(key, "block").orderBy(time)))
-        .where("own")
-        .select(key, time, F.col("change").alias(amount), "total")
+        events.select(key, to_offset(time).alias("at"))
+        .select(key, F.inline(steps))
+        .withColumn("recent", F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at")))
+        .where((F.col("change") == 1) & (F.col("hour") == offset_block(F.col("at"))))
+        .select(key, from_offset(F.col("at")).alias(time), "recent")
     )
 
 
-def _step(at: Column, change: int) -> Column:
-    return F.struct(at.alias("at"), F.lit(change).alias("change"))
+def _step(at: Column, change: int, hour: Column | None = None) -> Column:
+    """A `change` of a running count `at` an offset, booked in `hour`, by default the offset's own."""
+    hour = offset_block(at) if hour is None else hour
+    return F.struct(hour.alias("hour"), at.alias("at"), F.lit(change).alias("change"))

@@ -1,13 +1,13 @@
 """Equi-joins in which one key may hold a large share of the left side's rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side only when it has measured it to be small.
+Nothing here forces a broadcast: Spark broadcasts a side only when it has found it to be small.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edumart.operators.skew import fits_broadcast, hot_keys, key_hash
@@ -18,16 +18,26 @@ LANES_PER_PARTITION = 8
 _LANE = "_lane"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution can always split a hot key of `rows` over many tasks.
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join, with the further condition `where`, so that adaptive execution can split a hot key of `rows`.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream
     relies on its partitioning. A lookup that was just grouped by the key breaks the first condition, and
     a later grouping by the key the second. Joining on the key's hash as well restores both.
     """
     keys = _as_list(on)
-    lane = F.hash(*keys)
-    return _join_on_lanes(rows.withColumn(_LANE, lane), lookup.withColumn(_LANE, lane), keys, how)
+    lane = key_hash(_comparable(rows, lookup, keys))
+    rows, lookup, keys = rows.withColumn(_LANE, lane), lookup.withColumn(_LANE, lane), [*keys, _LANE]
+    if where is None:
+        return rows.join(lookup, keys, how).drop(_LANE)
+    equal = [F.col(key) == F.col(_aside(key)) for key in keys]
+    return _join_aside(rows, lookup, keys, [*equal, where], how).drop(_LANE)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,25 +53,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = _as_list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    heaviest = islice(hot_keys(rows, keys).items(), MAX_SALTED_KEYS)
+    values = _comparable(rows, lookup, keys)
+    heaviest = islice(hot_keys(rows, values).items(), MAX_SALTED_KEYS)
     hot = {key: math.ceil(load * LANES_PER_PARTITION) for key, load in heaviest}
     if not hot:
         return lookup_join(rows, lookup, keys, how)
     lanes_by_hash = F.create_map([F.lit(number).cast("long") for entry in hot.items() for number in entry])
-    lanes = F.when(key_hash(keys).isin(list(hot)), lanes_by_hash[key_hash(keys)]).otherwise(1)
-    return _join_on_lanes(
-        rows.withColumn(_LANE, F.pmod(F.xxhash64(*rows.columns), lanes)),
-        lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
-        keys,
-        how,
-    )
+    lanes = F.when(key_hash(values).isin(list(hot)), lanes_by_hash[key_hash(values)]).otherwise(1)
+    salted = rows.withColumn(_LANE, F.pmod(F.xxhash64(*rows.columns), lanes))
+    repeated = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(repeated, [*keys, _LANE], how).drop(_LANE)
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null equals null. Like `lookup_join`, it can be split when skewed."""
-    aliases = {key: f"_other_{key}" for key in on}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    return _join_aside(rows, other, on, [F.col(key).eqNullSafe(F.col(_aside(key))) for key in on], how)
 
 
 def unseen(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -74,8 +80,22 @@ def unseen(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFra
     return null_safe_join(arrivals, known, on, "left_anti")
 
 
-def _join_on_lanes(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return rows.join(lookup, [*keys, _LANE], how).drop(_LANE)
+def _comparable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in a form that hashes alike on both sides, also where an int is joined to a bigint."""
+    ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
+    return [F.col(key) if ours[key] == theirs[key] else F.col(key).try_cast("long") for key in keys]
+
+
+def _join_aside(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], conditions: list[Column], how: str
+) -> DataFrame:
+    """Join on `conditions`, in which the keys of `other` go by their `_aside` names."""
+    aliases = {key: _aside(key) for key in keys}
+    return rows.join(other.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def _aside(key: str) -> str:
+    return f"_other_{key}"
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

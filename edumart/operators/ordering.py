@@ -1,4 +1,4 @@
-"""Sorting, numbering and paging without a single task ever seeing a whole table or group."""
+"""Sorting, numbering and paging without a single task ever seeing a whole table or a hot group."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from edumart.functions.casts import column
 from edumart.operators.joins import lookup_join
+from edumart.operators.skew import split_hot
 from edumart.storage.scratch import materialize
 
 MAX_TOP_ROWS = 10_000
-BITS_PER_WORD = 62
+NUMBERS_PER_ROW = 10_000
+# Two bits short of a long, so that adding 1 to a full word cannot overflow.
+POSITIONS_PER_WORD = 62
 
 
 def column_order(rows: DataFrame) -> list[Column]:
@@ -41,17 +44,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
 
 
 def number_within(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each non-null `key` from 1, however many rows one key has."""
-    numbered = number_rows(rows, [key, *order], name)
-    starts = numbered.groupBy(key).agg(F.min(name).alias("_start"))
-    return lookup_join(numbered, starts, key).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    """Number the rows of each non-null `key` from 1: by a window, or for hot keys by a sort in ranges."""
+    ordinary, hot = split_hot(rows, [key])
+    in_order = Window.partitionBy(key).orderBy(*order)
+    numbered = ordinary.withColumn(name, F.row_number().over(in_order).cast("long"))
+    if hot is None:
+        return numbered
+    in_line = number_rows(hot, [key, *order], name)
+    earlier = in_line.groupBy(key).agg((F.min(name) - 1).alias("_earlier"))
+    restarted = lookup_join(in_line, earlier, key).withColumn(name, F.col(name) - F.col("_earlier"))
+    return numbered.unionByName(restarted.drop("_earlier"))
 
 
 def page(rows: DataFrame, offset: int, size: int) -> DataFrame:
     """The `size` rows after the first `offset` in column order, each with its `position`.
 
-    An early page is a top-k, which needs no shuffle. A deep one would pull all earlier rows through one
-    task that way, so it is cut from the numbered table instead.
+    An early page is a top-k, which needs no sort of the table. A deep one would pull all earlier rows
+    through one task that way, so it is cut from the numbered table instead.
     """
     if offset < 0 or size < 0:
         raise ValueError("offset and size cannot be negative")
@@ -65,23 +74,33 @@ def page(rows: DataFrame, offset: int, size: int) -> DataFrame:
 
 
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each key, with their `place`. Spark keeps only `k` per task before it shuffles."""
+    """The first `k` rows of each key, with their `place`. Each task keeps only `k` before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with every number from 1 to `last`. A long count is shared among many tasks."""
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(NUMBERS_PER_ROW)))
+    stretches = rows.where(last >= 1).withColumn(name, starts).hint("rebalance")
+    end = F.least(F.col(name) + NUMBERS_PER_ROW - 1, last)
+    return stretches.withColumn(name, F.explode(F.sequence(name, end)))
+
+
 def unbroken_run(
     rows: DataFrame, keys: Sequence[str], position: str, name: str, sums: Sequence[str] = ()
 ) -> DataFrame:
     """Per combination of `keys`, the largest n for which all positions 1 to n occur; 0 without position 1.
 
-    Positions are packed into bitmaps before the shuffle. The columns in `sums` are summed on the way.
+    Positions are packed into words of bits before the shuffle. The run reaches into a word only if all
+    earlier words are full. The columns in `sums` are summed on the way.
     """
     index, totals = F.col(position) - 1, [F.sum(amount).alias(amount) for amount in sums]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (index % BITS_PER_WORD).cast("int"))
-    word = F.floor(index / BITS_PER_WORD)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (index % POSITIONS_PER_WORD).cast("int"))
+    word = F.floor(index / POSITIONS_PER_WORD)
     words = rows.groupBy(*keys, word.alias("word")).agg(F.bit_or(bit).alias("bits"), *totals)
+
     low_ones = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(F.col("bits") + 1)))
     so_far = F.sum(low_ones).over(Window.partitionBy(*keys).orderBy("word"))
-    run = F.when(F.col(name) == F.col("word") * BITS_PER_WORD + low_ones, F.col(name)).otherwise(0)
+    run = F.when(F.col(name) == F.col("word") * POSITIONS_PER_WORD + low_ones, F.col(name)).otherwise(0)
     return words.withColumn(name, so_far).groupBy(*keys).agg(F.max(run).alias(name), *totals)

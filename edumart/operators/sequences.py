@@ -82,7 +82,8 @@ class HourlyTimeline(Timeline):
         instant, hour = [*self.keys, self.time], [*self.keys, "_hour"]
         instants = self._with_hour(filled(rows, *instant).groupBy(instant).agg(F.max(value).alias(value)))
 
-        closing = (F.min_by if forward else F.max_by)(value, F.when(F.col(value).isNotNull(), F.col(self.time)))
+        time_of_value = F.when(F.col(value).isNotNull(), F.col(self.time))
+        closing = (F.min_by if forward else F.max_by)(value, time_of_value)
         before = self._window(_directed("_hour", forward)).rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             instants.groupBy(hour)

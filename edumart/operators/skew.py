@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 from edumart.session import shuffle_partitions
 
 SAMPLE_BYTES = 32 * 1024 * 1024
+# Applies where Spark does not know the size of a frame and so assumes an enormous one.
+MIN_SAMPLE_FRACTION = 1e-4
 HOT_LOAD = 0.5
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """What identifies a hot key; a hash treats null and composite keys like any other."""
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, float]:
     """The `key_hash` of each hot key, heaviest first, with its load in average shuffle partitions.
 
     A key is hot from half a partition on, so there are at most twice as many as there are partitions.
     """
     hashes = rows.select(key_hash(keys).alias("key_hash"))
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(hashes), 1))
+    fraction = max(SAMPLE_BYTES / max(estimated_bytes(hashes), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
     partitions = shuffle_partitions(rows.sparkSession)
     # The rollup's grand total sorts first and gives the size of the sample.
     counts = hashes.sample(fraction, seed=0).rollup("key_hash").agg(F.count("*").alias("rows"))

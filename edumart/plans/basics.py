@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumart.functions.numbers import or_zero
-from edumart.operators.frames import counted, distinct_filled, filled
+from edumart.operators.bitsets import id_sets, intersect_sets, set_size
+from edumart.operators.frames import counted, distinct_filled, filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.ordering import number_within
-from edumart.operators.sequences import Timeline, along_timelines
 
 ENROLLMENT = ["user_id", "course_id"]
 
@@ -43,7 +42,7 @@ def registrations(users: DataFrame) -> DataFrame:
 def first_enrollments(enrollments: DataFrame) -> DataFrame:
     """Each enrolled `user_id` and `course_id` with the earliest `enrolled_at`."""
     timed = filled(enrollments, *ENROLLMENT, "enrolled_at")
-    return timed.groupBy(*ENROLLMENT).agg(F.min("enrolled_at").alias("enrolled_at"))
+    return timed.groupBy(ENROLLMENT).agg(F.min("enrolled_at").alias("enrolled_at"))
 
 
 def courses_per_user(enrollments: DataFrame) -> DataFrame:
@@ -52,6 +51,11 @@ def courses_per_user(enrollments: DataFrame) -> DataFrame:
     return enrolled.groupBy("user_id").agg(F.count_distinct("course_id").alias("courses_enrolled"))
 
 
+def complete_views(views: DataFrame) -> DataFrame:
+    """The views that have a user, a lesson and a time. Repeats stay."""
+    return filled(views.select("user_id", "lesson_id", "viewed_at"))
+
+
 def active_periods(views: DataFrame, period: Column) -> DataFrame:
     """Each `user_id` with every `period`, such as the day of `viewed_at`, in which they viewed anything."""
     return filled(views, "user_id", "viewed_at").select("user_id", period).distinct()
@@ -59,8 +63,7 @@ def active_periods(views: DataFrame, period: Column) -> DataFrame:
 
 def first_views(views: DataFrame) -> DataFrame:
     """Each `user_id` and `lesson_id` with the time of the `first_view`."""
-    timed = filled(views, "user_id", "lesson_id", "viewed_at")
-    return timed.groupBy("user_id", "lesson_id").agg(F.min("viewed_at").alias("first_view"))
+    return complete_views(views).groupBy("user_id", "lesson_id").agg(F.min("viewed_at").alias("first_view"))
 
 
 def lesson_viewers(views: DataFrame) -> DataFrame:
@@ -73,18 +76,22 @@ def viewed_lessons(views: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup_join(distinct_filled(views, "user_id", "lesson_id"), listed, "lesson_id")
 
 
-def enrollment_progress(enrollments: DataFrame, lessons: DataFrame, views: DataFrame) -> DataFrame:
-    """Each enrolled `user_id` and `course_id`, known or not, with the distinct `lessons_viewed`."""
-    viewed = counted(viewed_lessons(views, course_lessons(lessons)), ENROLLMENT, "lessons_viewed")
-    progress = distinct_filled(enrollments, *ENROLLMENT).join(viewed, ENROLLMENT, "left")
-    return progress.withColumn("lessons_viewed", or_zero("lessons_viewed"))
-
+def viewed_sets(views: DataFrame, lessons: DataFrame) -> DataFrame:
+    """Per `user_id` and `course_id`, the set of the course's lessons that the user has viewed.
 
-def view_sequence(views: DataFrame) -> DataFrame:
-    """The distinct views, each with the `previous_lesson_id` that its user opened; null for their first."""
+    Views are reduced to one set per user before they meet the lessons, so no join sees a single view.
+    """
+    viewed, listed = id_sets(views, ["user_id"], "lesson_id"), id_sets(lessons, ["course_id"], "lesson_id")
+    return intersect_sets(viewed, listed)
 
-    def sequence(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.previous(rows.distinct(), "lesson_id", "previous_lesson_id", ties=["lesson_id"])
 
-    complete = filled(views.select("user_id", "lesson_id", "viewed_at"))
-    return along_timelines(complete, ["user_id"], "viewed_at", sequence)
+def enrollment_progress(enrollments: DataFrame, viewed: DataFrame) -> DataFrame:
+    """Each enrolled `user_id` and `course_id`, known or not, with the `lessons_viewed` in its viewed set."""
+    enrolled = filled(enrollments.select(ENROLLMENT)).withColumn("enrolled", F.lit(True))
+    return (
+        union_all([enrolled, viewed])
+        .groupBy(ENROLLMENT)
+        .agg(F.bool_or("enrolled").alias("enrolled"), set_size().alias("lessons_viewed"))
+        .where("enrolled")
+        .drop("enrolled")
+    )

@@ -4,12 +4,14 @@ Each is defined as a join of the star's tables followed by a grouping, and repea
 its counts. The plans here give the same rows, but shrink the facts first and carry repeats as factors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, rounded_ratio
-from edumart.operators.frames import counted, distinct_filled, filled
+from edumart.operators.bitsets import id_sets, set_size, unite_sets
+from edumart.operators.frames import counted, distinct_filled, filled, union_all
 from edumart.operators.joins import lookup_join
+from edumart.plans.basics import ENROLLMENT, enrollment_progress
 
 
 def lesson_popularity(
@@ -23,14 +25,16 @@ def lesson_popularity(
     return _popularity(dim_lesson, dim_course, lesson_totals(fact_lesson_views), int(pad_unviewed))
 
 
-def lesson_popularity_from_totals(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame) -> DataFrame:
+def lesson_popularity_from_totals(
+    dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame
+) -> DataFrame:
     """`lesson_popularity` from the `lesson_totals` of raw views, without building the view fact.
 
     The fact holds a view once per listing of its lesson, so the totals are scaled by the listings.
     """
     listed = totals.join(counted(dim_lesson, ["lesson_id"], "listings"), "lesson_id")
     scaled = listed.withColumn("views", F.col("views") * F.col("listings"))
-    return _popularity(dim_lesson, dim_course, scaled, 1)
+    return _popularity(dim_lesson, dim_course, scaled, unviewed=1)
 
 
 def lesson_totals(views: DataFrame) -> DataFrame:
@@ -43,41 +47,30 @@ def lesson_totals(views: DataFrame) -> DataFrame:
     )
 
 
-def _popularity(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame, unviewed: int) -> DataFrame:
-    courses = counted(dim_course, ["course_id", F.col("title").alias("course_title")], "copies")
-    lessons = (
-        lookup_join(dim_lesson, courses, "course_id", "left")
-        .groupBy(
-            "lesson_id",
-            F.col("title").alias("lesson_title"),
-            F.when(F.col("copies").isNotNull(), F.col("course_id")).alias("course_id"),
-            "course_title",
-        )
-        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("copies"))
-    )
-    return lookup_join(lessons, totals, "lesson_id", "left").select(
-        "lesson_id",
-        "lesson_title",
-        "course_id",
-        "course_title",
-        (F.col("copies") * F.coalesce("views", F.lit(unviewed))).alias("total_views"),
-        or_zero("unique_users").alias("unique_users"),
-        "first_view",
-        "last_view",
-    )
+def inactive_users(
+    dim_user: DataFrame, fact_enrollments: DataFrame, fact_lesson_views: DataFrame
+) -> DataFrame:
+    """Enrolled users without any row in the view fact, with the number of their enrollment rows."""
+    activity = user_activity(fact_enrollments, fact_lesson_views)
+    return inactive_users_from_activity(dim_user, activity)
 
 
-def inactive_users(dim_user: DataFrame, fact_enrollments: DataFrame, fact_lesson_views: DataFrame) -> DataFrame:
-    """Enrolled users without any row in the view fact, with the number of their enrollment rows."""
-    enrolled = counted(filled(fact_enrollments, "user_id"), ["user_id"], "enrollments")
-    idle = enrolled.join(distinct_filled(fact_lesson_views, "user_id"), "user_id", "left_anti")
-    return inactive_users_from_counts(dim_user, idle)
+def user_activity(enrollments: DataFrame, views: DataFrame) -> DataFrame:
+    """Each `user_id` of either table with its number of `enrollments` and of `views`."""
+    marks = [enrollments.withColumn("enrollments", F.lit(1)), views.withColumn("views", F.lit(1))]
+    return total_activity(filled(union_all(marks), "user_id"))
+
 
+def total_activity(activity: DataFrame) -> DataFrame:
+    """Several rows of `user_activity` per user, added up."""
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("enrollments", "views")]
+    return activity.groupBy("user_id").agg(*totals)
 
-def inactive_users_from_counts(dim_user: DataFrame, idle: DataFrame) -> DataFrame:
-    """`inactive_users` from one row per inactive `user_id` with its number of `enrollments`."""
+
+def inactive_users_from_activity(dim_user: DataFrame, activity: DataFrame) -> DataFrame:
+    """`inactive_users` from the `user_activity` of the two facts."""
     return (
-        lookup_join(dim_user, idle, "user_id")
+        lookup_join(dim_user, activity.where(F.col("views") == 0), "user_id")
         .groupBy("user_id", F.col("name").alias("user_name"), "email", "age", "registration_date")
         .agg(F.sum("enrollments").alias("enrollments_count"))
     )
@@ -95,36 +88,75 @@ def course_completion(
     Courses that are unknown or have no lessons are left out. All unknown users of a course share one row
     with a null `user_id`, in which their views are pooled.
     """
-    seen = filled(fact_lesson_views, "user_id", "course_id").select("user_id", "course_id", "lesson_id")
-    progress = (
-        enrollment_owners(dim_user, fact_enrollments)
-        .join(seen.distinct(), ["user_id", "course_id"], "left")
-        .groupBy(F.col("owner_id").alias("user_id"), "course_id")
-        .agg(F.count_distinct("lesson_id").alias("lessons_viewed"))
-    )
-    return course_completion_from_progress(dim_user, dim_course, dim_lesson, progress)
+    viewed = id_sets(fact_lesson_views, ENROLLMENT, "lesson_id")
+    return course_completion_from_sets(dim_user, dim_course, dim_lesson, fact_enrollments, viewed)
 
 
-def enrollment_owners(dim_user: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Each enrolled `user_id` and `course_id`, with the `owner_id` of its mart row: null for unknown users."""
-    known = distinct_filled(dim_user, "user_id").withColumn("owner_id", F.col("user_id"))
-    enrolled = filled(enrollments, "course_id").select("user_id", "course_id").distinct()
-    return lookup_join(enrolled, known, "user_id", "left")
+def course_completion_from_sets(
+    dim_user: DataFrame,
+    dim_course: DataFrame,
+    dim_lesson: DataFrame,
+    fact_enrollments: DataFrame,
+    viewed: DataFrame,
+) -> DataFrame:
+    """`course_completion` from the set of lessons that each user has viewed in each course."""
+    known = lookup_join(enrollment_progress(fact_enrollments, viewed), user_names(dim_user), "user_id")
+    pooled = _pooled_progress(dim_user, fact_enrollments, viewed)
+    return completion_rows(dim_course, dim_lesson, union_all([known, pooled]))
 
 
-def course_completion_from_progress(
-    dim_user: DataFrame, dim_course: DataFrame, dim_lesson: DataFrame, progress: DataFrame
-) -> DataFrame:
-    """`course_completion` from one row per owning `user_id` and `course_id` with its `lessons_viewed`."""
-    names = filled(dim_user, "user_id").select("user_id", F.col("name").alias("user_name")).distinct()
+def user_names(dim_user: DataFrame) -> DataFrame:
+    """Each `user_id` with every `user_name` that it has."""
+    return filled(dim_user, "user_id").select("user_id", F.col("name").alias("user_name")).distinct()
+
+
+def completion_rows(dim_course: DataFrame, dim_lesson: DataFrame, progress: DataFrame) -> DataFrame:
+    """The completion mart's rows, from the `lessons_viewed` per `user_id`, `user_name` and `course_id`."""
     titles = dim_course.select("course_id", F.col("title").alias("course_title")).distinct()
     courses = lookup_join(titles, counted(dim_lesson, ["course_id"], "lessons_in_course"), "course_id")
-    return lookup_join(lookup_join(progress, names, "user_id", "left"), courses, "course_id").select(
+    return lookup_join(progress, courses, "course_id").select(
         "user_id",
         "user_name",
         "course_id",
         "course_title",
         "lessons_in_course",
         "lessons_viewed",
-        rounded_ratio("lessons_viewed", "lessons_in_course").alias("completion_rate"),
+        completion_rate().alias("completion_rate"),
+    )
+
+
+def completion_rate(viewed: str = "lessons_viewed") -> Column:
+    """The `viewed` lessons as a share of `lessons_in_course`, to two places."""
+    return rounded_ratio(viewed, "lessons_in_course")
+
+
+def _popularity(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame, unviewed: int) -> DataFrame:
+    courses = counted(dim_course, ["course_id", F.col("title").alias("course_title")], "copies")
+    lessons = (
+        lookup_join(dim_lesson, courses, "course_id", "left")
+        .groupBy(
+            "lesson_id",
+            F.col("title").alias("lesson_title"),
+            F.when(F.col("copies").isNotNull(), F.col("course_id")).alias("course_id"),
+            "course_title",
+        )
+        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("copies"))
+    )
+    return lookup_join(lessons, totals, "lesson_id", "left").select(
+        "lesson_id",
+        "lesson_title",
+        "course_id",
+        "course_title",
+        (F.col("copies") * F.coalesce("views", F.lit(unviewed))).alias("total_views"),
+        or_zero("unique_users").alias("unique_users"),
+        "first_view",
+        "last_view",
     )
+
+
+def _pooled_progress(dim_user: DataFrame, enrollments: DataFrame, viewed: DataFrame) -> DataFrame:
+    """Per course in which null or unknown users are enrolled, the `lessons_viewed` by any of them."""
+    enrolled = filled(enrollments, "course_id").select(ENROLLMENT)
+    strangers = lookup_join(enrolled, distinct_filled(dim_user, "user_id"), "user_id", "left_anti").distinct()
+    pooled = unite_sets(union_all([viewed.join(strangers, ENROLLMENT), strangers]), ["course_id"])
+    return pooled.groupBy("course_id").agg(set_size().alias("lessons_viewed"))

@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame
 
 from edumart import schemas
 from edumart.functions.casts import conform
+from edumart.operators.frames import distinct_filled
 from edumart.operators.joins import salted_join
 from edumart.sources.base import Source
 
+VIEW_FACT = "fact_lesson_views"
+
+# Each table of the star with the staged table that it is cast from.
 DIMENSIONS = {"dim_user": "users", "dim_course": "courses", "dim_lesson": "lessons"}
-FACTS = {"fact_lesson_views": "lesson_views", "fact_enrollments": "enrollments"}
+FACTS = {VIEW_FACT: "lesson_views", "fact_enrollments": "enrollments"}
 STAGED_AS = DIMENSIONS | FACTS
 
 
-def with_course(views: DataFrame, lessons: DataFrame, how: str = "inner") -> DataFrame:
+def of_listed_lessons(views: DataFrame, lessons: DataFrame) -> DataFrame:
+    """The views that the fact keeps, each once however often its lesson is listed."""
+    return salted_join(views, distinct_filled(lessons, "lesson_id"), "lesson_id", "left_semi")
+
+
+def with_course(views: DataFrame, lessons: DataFrame) -> DataFrame:
     """One row per view and lessons row of its `lesson_id`, with that row's `course_id`. Nothing is cast."""
     listed = lessons.select("lesson_id", "course_id")
-    paired = salted_join(views.select(schemas.LESSON_VIEWS.names), listed, "lesson_id", how)
+    paired = salted_join(views.select(schemas.LESSON_VIEWS.names), listed, "lesson_id")
     return paired.select(schemas.FACT_LESSON_VIEWS.names)
 
 
@@ -31,7 +40,7 @@ def view_fact(views: DataFrame, dim_lesson: DataFrame) -> DataFrame:
 
 def star_rows(name: str, staged: DataFrame, core: Source) -> DataFrame:
     """The rows that `staged` gives star table `name`. The view fact takes its lessons from `core`."""
-    if name == "fact_lesson_views":
+    if name == VIEW_FACT:
         return view_fact(staged, core.read("dim_lesson"))
     return conform(staged, schemas.STAR[name])
 

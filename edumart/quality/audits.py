@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, sum_if
 from edumart.operators.frames import counted, distinct_filled, filled, stack, union_all
-from edumart.sources.parquet import read_table
+from edumart.sources.parquet import read_table, read_tables
 
 INTENDED_KEYS = {
     "users": ["user_id"],
@@ -18,6 +18,7 @@ INTENDED_KEYS = {
     "lesson_views": ["user_id", "lesson_id", "viewed_at"],
 }
 
+# The table that lists each kind of id.
 HOME_OF = {"user_id": "users", "course_id": "courses", "lesson_id": "lessons"}
 
 FOREIGN_KEYS = (
@@ -78,7 +79,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that rows point to but that the user, course or lesson table lacks."""
 
     def orphans(name: str, key: str) -> DataFrame:
-        found = find_orphans(read_table(spark, data_dir, name), read_table(spark, data_dir, HOME_OF[key]), key)
+        found = find_orphans(*read_tables(spark, data_dir, name, HOME_OF[key]), key)
         return found.select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "*")
 
     return union_all(orphans(name, key) for name, key in FOREIGN_KEYS)
@@ -86,5 +87,5 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the user, course and lesson ids whose rows disagree; such ids split rows in the marts."""
-    conflicts = {name: find_conflicts(read_table(spark, data_dir, name), key) for key, name in HOME_OF.items()}
-    return stack("table_name", conflicts)
+    found = {name: find_conflicts(read_table(spark, data_dir, name), key) for key, name in HOME_OF.items()}
+    return stack("table_name", found)

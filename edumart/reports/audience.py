@@ -48,7 +48,8 @@ def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_lessons(views: DataFrame, lessons: DataFrame, courses: DataFrame, k: int = 10) -> DataFrame:
     """The `k` lessons with the most distinct viewers in each category, the smaller id first on ties."""
-    ranked = lookup_join(basics.lesson_categories(lessons, courses), basics.lesson_viewers(views), "lesson_id")
+    categories = basics.lesson_categories(lessons, courses)
+    ranked = lookup_join(categories, basics.lesson_viewers(views), "lesson_id")
     top = top_per_key(ranked, "category", [F.desc("unique_users"), "lesson_id"], k)
     return top.select("category", "place", "lesson_id", "unique_users")
 
@@ -59,15 +60,14 @@ def top_lessons_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrollment_growth(enrollments: DataFrame) -> DataFrame:
-    """Per course and month: first-time learners, their running total and the change from the month before."""
+    """Per course and month: new learners, their running total and the change from the month before."""
     month = month_of("enrolled_at").alias("enrollment_month")
     monthly = counted(basics.first_enrollments(enrollments), ["course_id", month], "new_users")
     in_order = Window.partitionBy("course_id").orderBy("enrollment_month")
     follows_on = F.lag("enrollment_month").over(in_order) == F.add_months("enrollment_month", -1)
     month_before = F.when(follows_on, F.lag("new_users").over(in_order)).otherwise(0)
-    return monthly.withColumns(
-        {"total_users": F.sum("new_users").over(in_order), "monthly_change": F.col("new_users") - month_before}
-    )
+    total = F.sum("new_users").over(in_order)
+    return monthly.withColumns({"total_users": total, "monthly_change": F.col("new_users") - month_before})
 
 
 def course_enrollment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def peak_playback(views: DataFrame, lessons: DataFrame) -> DataFrame:
         .agg(F.make_dt_interval(secs=F.max("duration_min") * 60).alias("length"))
     )
     distinct = filled(views, "lesson_id", "viewed_at").select("user_id", "lesson_id", "viewed_at").distinct()
-    plays = lookup_join(distinct, lengths, "lesson_id").withColumn("ends_at", F.col("viewed_at") + F.col("length"))
-    return peak_overlap(plays, "course_id", "viewed_at", "ends_at").withColumnRenamed("peak", "peak_views")
+    plays = lookup_join(distinct, lengths, "lesson_id")
+    return peak_overlap(plays, "course_id", "viewed_at", "length").withColumnRenamed("peak", "peak_views")
 
 
 def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:

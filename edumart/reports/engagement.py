@@ -20,8 +20,8 @@ FUNNEL_STAGES = ("registered", "enrolled", "started", "returned")
 
 
 def funnel(users: DataFrame, enrollments: DataFrame, views: DataFrame) -> DataFrame:
-    """Per month of registration, the users who went on to enroll, then to view, then to view on a later day."""
-    accounts = basics.registrations(users).withColumn("cohort_month", month_of("registration_date"))
+    """Per month of registration, the users who went on to enroll, to view, and to view on a later day."""
+    accounts = _cohorts(users)
     enrolled = materialize(
         lookup_join(filled(enrollments, "course_id"), accounts, "user_id")
         .where(F.to_date("enrolled_at") >= F.col("registration_date"))
@@ -47,7 +47,7 @@ def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_cohort(users: DataFrame, views: DataFrame) -> DataFrame:
     """Per month of registration and number of months since, the users with a view and their share."""
-    members = basics.registrations(users).select("user_id", month_of("registration_date").alias("cohort_month"))
+    members = _cohorts(users)
     months_since = F.months_between("month", "cohort_month").cast("int")
     active = (
         basics.active_periods(views, month_of("viewed_at").alias("month"))
@@ -76,12 +76,14 @@ def rolling_actives(views: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Data
     replace distinct counts. Days are counted by how long they stand before they are spread over the span.
     """
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
-    days = basics.active_periods(views, F.to_date("viewed_at").alias("day"))
-    standing = counted(days.withColumn("stands", F.least(until_next, F.lit(max(spans)))), ["day", "stands"], "users")
+    actives = [sum_if(F.col("age") < span, "users").alias(f"active_{span}d") for span in spans]
     return (
-        standing.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
+        basics.active_periods(views, F.to_date("viewed_at").alias("day"))
+        .withColumn("stands", F.least(until_next, F.lit(max(spans))))
+        .transform(counted, ["day", "stands"], "users")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
         .groupBy(F.date_add("day", "age").alias("view_date"))
-        .agg(F.min("age").alias("age"), *(sum_if(F.col("age") < n, "users").alias(f"active_{n}d") for n in spans))
+        .agg(F.min("age").alias("age"), *actives)
         .where(F.col("age") == 0)
         .drop("age")
     )
@@ -93,7 +95,7 @@ def rolling_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_flows(views: DataFrame) -> DataFrame:
-    """Per week from Monday: active users who are new, retained or returning, and those gone the week after."""
+    """Per week from Monday: active users who are new, retained or returning, and those gone a week later."""
     in_order = Window.partitionBy("user_id").orderBy("week_start")
     weeks = basics.active_periods(views, week_of("viewed_at").alias("week_start")).withColumns(
         {
@@ -112,3 +114,7 @@ def weekly_flows(views: DataFrame) -> DataFrame:
 def weekly_learner_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's active learners into new, retained and returning ones, and count those lost."""
     return weekly_flows(read_table(spark, data_dir, "lesson_views"))
+
+
+def _cohorts(users: DataFrame) -> DataFrame:
+    return basics.registrations(users).withColumn("cohort_month", month_of("registration_date"))

@@ -9,7 +9,7 @@ from edumart.functions.numbers import or_zero
 from edumart.functions.times import month_of, whole_seconds
 from edumart.operators.frames import distinct_filled, filled
 from edumart.operators.joins import salted_join
-from edumart.operators.ordering import number_rows
+from edumart.operators.ordering import count_up, number_rows
 from edumart.operators.sequences import Timeline, along_timelines
 from edumart.plans import basics
 from edumart.sources.parquet import read_table, read_tables
@@ -70,14 +70,15 @@ def estimate_gap_percentiles(views: DataFrame, percents: Sequence[int] = (25, 50
     def with_earlier(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return filled(timeline.previous(rows.distinct(), "viewed_at", "earlier"), "earlier")
 
-    instants = along_timelines(filled(views.select("user_id", "viewed_at")), ["user_id"], "viewed_at", with_earlier)
     gap = whole_seconds(F.col("viewed_at") - F.col("earlier"))
-    monthly = instants.groupBy(month_of("viewed_at").alias("view_month")).agg(
-        F.count("*").alias("gaps"),
-        F.percentile_approx(gap, [percent / 100 for percent in percents], PERCENTILE_ACCURACY).alias("values"),
+    values = F.percentile_approx(gap, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    return (
+        along_timelines(filled(views.select("user_id", "viewed_at")), ["user_id"], "viewed_at", with_earlier)
+        .groupBy(month_of("viewed_at").alias("view_month"))
+        .agg(F.count("*").alias("gaps"), values.alias("values"))
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "values")).alias("pct", "gap_seconds"))
+        .select("view_month", "pct", "gaps", "gap_seconds")
     )
-    lines = monthly.select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "values")).alias("pct", "gap_seconds"))
-    return lines.select("view_month", "pct", "gaps", "gap_seconds")
 
 
 def approx_view_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +125,13 @@ def estimate_category_overlap(views: DataFrame, lessons: DataFrame, courses: Dat
     )
     # The report has a row per two categories, but only their sketches meet, never their viewers.
     numbered = number_rows(audiences, ["category"])
-    earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
-    later = numbered.where(F.col("position") > 1).withColumn("position", earlier)
-    pairs = numbered.toDF("position", "category_a", "a").join(later.toDF("position", "category_b", "b"), "position")
-
-    size_a, size_b = F.hll_sketch_estimate("a"), F.hll_sketch_estimate("b")
-    either = F.least(F.greatest(F.hll_sketch_estimate(F.hll_union("a", "b")), size_a, size_b), size_a + size_b)
-    return pairs.select(
-        "category_a", "category_b", either.alias("approx_either"), (size_a + size_b - either).alias("approx_both")
-    )
+    later = count_up(numbered.toDF("position_b", "category_b", "b"), F.col("position_b") - 1, "position_a")
+    pairs = later.join(numbered.toDF("position_a", "category_a", "a"), "position_a")
+
+    size_a, size_b, united = map(F.hll_sketch_estimate, ("a", "b", F.hll_union("a", "b")))
+    either = F.least(F.greatest(united, size_a, size_b), size_a + size_b)
+    both = size_a + size_b - either
+    return pairs.select("category_a", "category_b", either.alias("approx_either"), both.alias("approx_both"))
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edumart.functions.numbers import or_zero, sum_if
+from edumart.functions.numbers import first_with_most, or_zero, sum_if
+from edumart.functions.times import midnight
+from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, distinct_filled, filled
-from edumart.operators.intervals import trailing_totals
+from edumart.operators.intervals import trailing_counts
 from edumart.operators.joins import salted_join
 from edumart.operators.sequences import Timeline, along_timelines
 from edumart.plans import basics
+from edumart.plans.star import of_listed_lessons
 from edumart.sources.parquet import read_table, read_tables
 
 SESSION_GAP = timedelta(minutes=30)
@@ -18,29 +21,16 @@ BURST_WINDOW = timedelta(minutes=5)
 BURST_VIEWS = 20
 
 
-def profile_learners(users: DataFrame, enrollments: DataFrame, lessons: DataFrame, views: DataFrame) -> DataFrame:
+def profile_learners(
+    users: DataFrame, enrollments: DataFrame, lessons: DataFrame, views: DataFrame
+) -> DataFrame:
     """Per account: its courses, and the views, lessons, days, last view and top course of its fact rows."""
-    listings = counted(filled(lessons, "lesson_id"), ["lesson_id", "course_id"], "copies")
-    fact = salted_join(filled(views, "user_id"), listings, "lesson_id").withColumn("day", F.to_date("viewed_at"))
-    facets = ["lesson_id", "day", "course_id"]
-    # One pass gives a row per user and lesson, per user and day, and per user and course.
-    tallies = fact.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
-        F.sum("copies").alias("views"), F.max("viewed_at").alias("last_view")
-    )
-    course_rank = F.when(F.col("course_id").isNotNull(), F.struct(-F.col("views"), "course_id"))
-    viewing = tallies.groupBy("user_id").agg(
-        sum_if(F.col("lesson_id").isNotNull(), "views").alias("views"),
-        F.count("lesson_id").alias("lessons_viewed"),
-        F.count("day").alias("active_days"),
-        F.max("last_view").alias("last_view"),
-        F.min(course_rank)["course_id"].alias("top_course_id"),
-    )
-    counts = [or_zero(name).alias(name) for name in ("courses_enrolled", "views", "lessons_viewed", "active_days")]
+    counts = ("courses_enrolled", "views", "lessons_viewed", "active_days")
     return (
         distinct_filled(users, "user_id")
         .join(basics.courses_per_user(enrollments), "user_id", "left")
-        .join(viewing, "user_id", "left")
-        .select("user_id", *counts, "last_view", "top_course_id")
+        .join(_viewing(views, lessons), "user_id", "left")
+        .select("user_id", *(or_zero(name).alias(name) for name in counts), "last_view", "top_course_id")
     )
 
 
@@ -50,12 +40,17 @@ def learner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_lapsed(
-    users: DataFrame, lessons: DataFrame, enrollments: DataFrame, views: DataFrame, today: date, days: int = 30
+    users: DataFrame,
+    lessons: DataFrame,
+    enrollments: DataFrame,
+    views: DataFrame,
+    today: date,
+    days: int = 30,
 ) -> DataFrame:
     """Known, enrolled users whose last view of a known lesson lies more than `days` before `today`."""
-    past = filled(views, "user_id").where(F.col("viewed_at") < F.lit(today).cast("timestamp_ntz"))
+    past = filled(views, "user_id").where(F.col("viewed_at") < midnight(today))
     return (
-        salted_join(past, distinct_filled(lessons, "lesson_id"), "lesson_id", "left_semi")
+        of_listed_lessons(past, lessons)
         .groupBy("user_id")
         .agg(F.max("viewed_at").alias("last_view"))
         .withColumn("idle_days", F.datediff(F.lit(today), F.to_date("last_view")))
@@ -67,7 +62,8 @@ def find_lapsed(
 
 def lapsed_learners(spark: SparkSession, data_dir: str, today: date = date(2025, 9, 1)) -> DataFrame:
     """Enrolled users who once viewed lessons but have not for 30 days, whom the inactive mart misses."""
-    return find_lapsed(*read_tables(spark, data_dir, "users", "lessons", "enrollments", "lesson_views"), today)
+    tables = read_tables(spark, data_dir, "users", "lessons", "enrollments", "lesson_views")
+    return find_lapsed(*tables, today)
 
 
 def sessionize(views: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -95,7 +91,7 @@ def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_streaks(views: DataFrame) -> DataFrame:
     """Per user: active days, runs of consecutive ones, and the longest run, the earliest on ties."""
-    # A day minus its rank is the same throughout a streak.
+    # A day minus its rank is the same throughout a streak. The calendar bounds the window.
     anchor = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
     streaks = (
         basics.active_periods(views, F.to_date("viewed_at").alias("day"))
@@ -107,7 +103,7 @@ def longest_streaks(views: DataFrame) -> DataFrame:
         F.sum("days").alias("active_days"),
         F.count("*").alias("streak_count"),
         F.max("days").alias("longest_days"),
-        F.min(F.struct(-F.col("days"), "start"))["start"].alias("longest_start"),
+        first_with_most("start", "days").alias("longest_start"),
     )
 
 
@@ -117,25 +113,47 @@ def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_bursts(views: DataFrame, window: timedelta = BURST_WINDOW, limit: int = BURST_VIEWS) -> DataFrame:
-    """Users with at least `limit` distinct views within one `window`: their peak, and the views at such times."""
+    """Users with at least `limit` distinct views in one `window`: their peak, and the views at such times."""
 
-    def bursts(rows: DataFrame, _: Timeline) -> DataFrame:
-        instants = counted(rows.distinct(), ["user_id", "viewed_at"], "views")
-        totals = trailing_totals(instants, "user_id", "viewed_at", "views", window)
+    def bursts(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            totals.where(F.col("total") >= limit)
+            trailing_counts(rows.distinct(), "user_id", timeline.time, window)
+            .where(F.col("recent") >= limit)
             .groupBy("user_id")
             .agg(
-                F.max("total").alias("peak_views"),
-                F.min(F.struct(-F.col("total"), "viewed_at"))["viewed_at"].alias("peak_at"),
-                F.sum("views").alias("burst_views"),
+                F.max("recent").alias("peak_views"),
+                first_with_most("viewed_at", "recent").alias("peak_at"),
+                F.count("*").alias("burst_views"),
             )
         )
 
-    complete = filled(views.select("user_id", "lesson_id", "viewed_at"))
-    return along_timelines(complete, ["user_id"], "viewed_at", bursts)
+    return along_timelines(basics.complete_views(views), ["user_id"], "viewed_at", bursts)
 
 
 def burst_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that open lessons faster than anyone can watch them, which inflates the marts."""
     return find_bursts(read_table(spark, data_dir, "lesson_views"))
+
+
+def _viewing(views: DataFrame, lessons: DataFrame) -> DataFrame:
+    """What each user's fact rows add up to. One pass gives their lessons, their days and their courses."""
+    listings = counted(filled(lessons, "lesson_id"), ["lesson_id", "course_id"], "copies")
+    lesson, day = F.col("lesson_id"), F.unix_date(F.to_date("viewed_at"))
+    fact = salted_join(filled(views, "user_id"), listings, "lesson_id").withColumns(
+        {"lesson_word": word_of(lesson), "day_word": word_of(day), "day_bit": bit_of(day)}
+    )
+    facets = ["lesson_word", "day_word", "course_id"]
+    tallies = fact.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.bit_or(bit_of(lesson)).alias("lessons"),
+        F.bit_or("day_bit").alias("days"),
+        F.sum("copies").alias("views"),
+        F.max("viewed_at").alias("last_view"),
+    )
+    of_lessons, of_days = F.col("lesson_word").isNotNull(), F.col("day_word").isNotNull()
+    return tallies.groupBy("user_id").agg(
+        sum_if(of_lessons, "views").alias("views"),
+        set_size(F.when(of_lessons, F.col("lessons"))).alias("lessons_viewed"),
+        set_size(F.when(of_days, F.col("days"))).alias("active_days"),
+        F.max("last_view").alias("last_view"),
+        first_with_most("course_id", "views").alias("top_course_id"),
+    )

@@ -17,7 +17,8 @@ from edumart.sources.parquet import ParquetFolder
 
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and display name of every account."""
-    return _star(spark, data_dir).read("dim_user").select("email", F.col("name").alias("user_name"), "user_id")
+    users = _star(spark, data_dir).read("dim_user")
+    return users.select("email", F.col("name").alias("user_name"), "user_id")
 
 
 def anonymous_views(spark: SparkSession, data_dir: str) -> DataFrame:

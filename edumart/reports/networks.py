@@ -73,14 +73,15 @@ def course_path_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_transitions(views: DataFrame) -> DataFrame:
-    """Per lesson and next lesson: the moves, the users who made them, and their share of the lesson's moves."""
-    sequence = basics.view_sequence(views).withColumnsRenamed(
-        {"previous_lesson_id": "from_lesson_id", "lesson_id": "to_lesson_id"}
-    )
+    """Per lesson and next lesson: the moves, their users, and their share of the moves from the lesson."""
+    pair = ["from_lesson_id", "to_lesson_id"]
+
+    def moves_per_user(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return counted(filled(_moves(rows, timeline)), ["user_id", *pair], "moves")
+
+    per_user = along_timelines(basics.complete_views(views), ["user_id"], "viewed_at", moves_per_user)
     pairs = materialize(
-        filled(sequence, "from_lesson_id")
-        .groupBy("from_lesson_id", "to_lesson_id")
-        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("unique_users"))
+        per_user.groupBy(pair).agg(F.sum("moves").alias("moves"), F.count("*").alias("unique_users"))
     )
     totals = pairs.groupBy("from_lesson_id").agg(F.sum("moves").alias("all_moves"))
     share = F.col("moves") / F.col("all_moves")
@@ -94,8 +95,10 @@ def lesson_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_lessons(views: DataFrame, passes: int = 20) -> DataFrame:
     """The PageRank of every viewed lesson in the graph of learners' moves between different lessons."""
-    left = F.nullif(F.col("previous_lesson_id"), F.col("lesson_id"))
-    edges = counted(basics.view_sequence(views), [left.alias("source"), F.col("lesson_id").alias("target")], "weight")
+    moves = along_timelines(basics.complete_views(views), ["user_id"], "viewed_at", _moves)
+    target = F.col("to_lesson_id")
+    source = F.nullif(F.col("from_lesson_id"), target)
+    edges = counted(moves, [source.alias("source"), target.alias("target")], "weight")
     return page_rank(edges, passes).withColumnRenamed("node", "lesson_id")
 
 
@@ -125,5 +128,11 @@ def link_accounts(*accounts: DataFrame) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that share an address, past or present, so that one learner is not counted as several."""
+    """Group accounts that share an address, past or present, so that one learner is counted once."""
     return link_accounts(*read_tables(spark, data_dir, "users", "user_updates"))
+
+
+def _moves(views: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each distinct view as its user's move from the lesson before, which is null for their first view."""
+    moves = timeline.previous(views.distinct(), "lesson_id", "from_lesson_id", ties=["lesson_id"])
+    return moves.select("user_id", "from_lesson_id", F.col("lesson_id").alias("to_lesson_id"))

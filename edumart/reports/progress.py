@@ -7,7 +7,7 @@ from edumart import schemas
 from edumart.functions.numbers import or_zero, rounded_ratio, sum_if
 from edumart.operators.frames import counted, distinct_filled, filled
 from edumart.operators.joins import lookup_join
-from edumart.operators.ordering import unbroken_run
+from edumart.operators.ordering import count_up, unbroken_run
 from edumart.plans import basics
 from edumart.plans.basics import ENROLLMENT
 from edumart.plans.star import with_course
@@ -19,9 +19,9 @@ PLAUSIBLE_AGES = (0, 119)
 
 def enrollment_completion(enrollments: DataFrame, lessons: DataFrame, views: DataFrame) -> DataFrame:
     """Completion per enrolled user and course, by distinct lessons; no rate for a course without any."""
-    sizes = basics.lesson_counts(lessons)
+    progress = basics.enrollment_progress(enrollments, basics.viewed_sets(views, lessons))
     return (
-        lookup_join(basics.enrollment_progress(enrollments, lessons, views), sizes, "course_id", "left")
+        lookup_join(progress, basics.lesson_counts(lessons), "course_id", "left")
         .select(*ENROLLMENT, or_zero("lesson_count").alias("lessons_in_course"), "lessons_viewed")
         .withColumn("completion_rate", rounded_ratio("lessons_viewed", "lessons_in_course"))
     )
@@ -35,8 +35,8 @@ def completion_all_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_courses(
     courses: DataFrame, lessons: DataFrame, enrollments: DataFrame, views: DataFrame
 ) -> DataFrame:
-    """Per course in the catalog: its lessons, the users who enrolled, started and finished, and their mean."""
-    progress = basics.enrollment_progress(enrollments, lessons, views)
+    """Per listed course: its lessons, the users who enrolled, started and finished, and their progress."""
+    progress = basics.enrollment_progress(enrollments, basics.viewed_sets(views, lessons))
     levels = counted(progress, ["course_id", "lessons_viewed"], "users")
     viewed, size = F.col("lessons_viewed"), F.col("lesson_count")
     return (
@@ -56,7 +56,8 @@ def summarize_courses(
 
 def course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every course, how many users enrolled, started and finished, and their mean progress."""
-    return summarize_courses(*read_tables(spark, data_dir, "courses", "lessons", "enrollments", "lesson_views"))
+    tables = read_tables(spark, data_dir, "courses", "lessons", "enrollments", "lesson_views")
+    return summarize_courses(*tables)
 
 
 def completion_by_group(
@@ -72,10 +73,10 @@ def completion_by_group(
     categories = courses.groupBy("course_id").agg(F.min("category").alias("category"))
     catalog = categories.join(counted(lessons, ["course_id"], "lesson_rows"), "course_id")
 
-    progress = lookup_join(basics.enrollment_progress(enrollments, lessons, views), decades, "user_id")
+    progress = basics.enrollment_progress(enrollments, basics.viewed_sets(views, lessons))
     viewed, size = F.col("lessons_viewed"), F.col("lesson_rows")
     return (
-        lookup_join(progress, catalog, "course_id")
+        lookup_join(lookup_join(progress, decades, "user_id"), catalog, "course_id")
         .groupBy("category", "age_decade")
         .agg(
             F.count("*").alias("enrolled"),
@@ -129,12 +130,8 @@ def dropoff(lessons: DataFrame, views: DataFrame) -> DataFrame:
     """Per lesson of a course: its viewers, those who saw all earlier lessons too, and their share."""
     ordered = materialize(basics.in_teaching_order(basics.course_lessons(lessons)))
     runs = unbroken_run(basics.viewed_lessons(views, ordered), ENROLLMENT, "position", "run")
-    unbroken = materialize(
-        counted(runs.where(F.col("run") > 0), ["course_id", "run"], "users")
-        .select("course_id", "users", F.explode(F.sequence(F.lit(1), "run")).alias("position"))
-        .groupBy("course_id", "position")
-        .agg(F.sum("users").alias("unbroken"))
-    )
+    reached = count_up(counted(runs, ["course_id", "run"], "users"), F.col("run"), "position")
+    unbroken = materialize(reached.groupBy("course_id", "position").agg(F.sum("users").alias("unbroken")))
     starters = unbroken.where(F.col("position") == 1).select("course_id", F.col("unbroken").alias("starters"))
     rows = lookup_join(ordered, basics.lesson_viewers(views), "lesson_id", "left")
     rows = lookup_join(rows.join(unbroken, ["course_id", "position"], "left"), starters, "course_id", "left")
@@ -184,21 +181,36 @@ def remaining_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_views(views: DataFrame, lessons: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Each complete view of the fact with the day it was `enrolled_on` by then, and a `status`."""
-    # A user has at most one sign-up day per course and day of the calendar, so the set stays small.
-    signups = enrollments.groupBy(ENROLLMENT).agg(F.collect_set(F.to_date("enrolled_at")).alias("days"))
-    enrolled_on = F.array_max(F.filter("days", lambda day: day <= F.to_date("viewed_at")))
-    status = (
-        F.when(F.col("enrolled_on").isNotNull(), "enrolled")
-        .when(F.size("days") > 0, "before_enrollment")
-        .otherwise("not_enrolled")
-    )
-    return (
-        lookup_join(with_course(filled(views, *schemas.LESSON_VIEWS.names), lessons), signups, ENROLLMENT, "left")
-        .withColumn("enrolled_on", enrolled_on)
-        .select(*schemas.FACT_LESSON_VIEWS.names, "enrolled_on", status.alias("status"))
-    )
+    day, start, end = F.col("day"), F.col("enrolled_on"), F.col("until")
+    in_force = (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
+    fact = with_course(basics.complete_views(views), lessons).withColumn("day", F.to_date("viewed_at"))
+    attributed = lookup_join(fact, _enrollment_periods(enrollments), ENROLLMENT, "left", where=in_force)
+    status = F.coalesce("status", F.lit("not_enrolled"))
+    return attributed.select(*schemas.FACT_LESSON_VIEWS.names, "enrolled_on", status.alias("status"))
 
 
 def view_enrollment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each view to the enrollment in force on its day, exposing views before or without one."""
     return attribute_views(*read_tables(spark, data_dir, "lesson_views", "lessons", "enrollments"))
+
+
+def _enrollment_periods(enrollments: DataFrame) -> DataFrame:
+    """All time, cut at each user's days of sign-up to a course. The calendar bounds the periods of one pair.
+
+    A period runs from `enrolled_on` to just before `until`; a null leaves that end open.
+    """
+    days = filled(enrollments.select(*ENROLLMENT, F.to_date("enrolled_at").alias("day"))).distinct()
+    in_order = Window.partitionBy(ENROLLMENT).orderBy("day")
+    starts = F.when(F.col("is_first"), F.array(F.lit(None), "day")).otherwise(F.array("day"))
+    before = F.col("enrolled_on").isNull()
+    return (
+        days.withColumn("next_day", F.lead("day").over(in_order))
+        .withColumn("is_first", F.lag("day").over(in_order).isNull())
+        .withColumn("enrolled_on", F.explode(starts))
+        .select(
+            *ENROLLMENT,
+            "enrolled_on",
+            F.when(before, F.col("day")).otherwise(F.col("next_day")).alias("until"),
+            F.when(before, "before_enrollment").otherwise("enrolled").alias("status"),
+        )
+    )

@@ -41,7 +41,7 @@ class ExtractFolder:
     def write(self, name: str, rows: DataFrame) -> None:
         """Write a new extract; an existing one is never replaced."""
         options = {**_TIMES, **_CSV} if self.file_format == "csv" else _TIMES
-        rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **options).save(self._path(name), self.file_format)
+        rows.write.save(self._path(name), self.file_format, maxRecordsPerFile=ROWS_PER_FILE, **options)
 
     def read(self, name: str) -> DataFrame:
         """The rows of an extract. A malformed record or a wrong CSV header fails the query."""

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from edumart import schemas
+from edumart.session import shuffle_partitions
+
+BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -25,16 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several deliveries, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_tables(
     spark: SparkSession, data_dir: str, *names: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of one or more deliveries of the same kind as a stream, with their declared schema."""
-    reader = spark.readStream.schema(schemas.DELIVERIES[names[0]])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """The files of one or more deliveries of the same kind as a stream, with their declared schema.
+
+    A backlog is worked off in batches of `max_bytes_per_batch`, which by default grows with the cluster.
+    """
+    batch_bytes = max_bytes_per_batch or BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    reader = spark.readStream.schema(schemas.DELIVERIES[names[0]]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only when a pattern names it.
     return reader.parquet(_table_path(data_dir, "{" + ",".join(names) + "}"))
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
@@ -18,6 +19,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    def absolute(self) -> "Folder":
+        """The same folder by a full path, which Spark's catalog and its file readers resolve alike."""
+        if posixpath.isabs(self.path) or urlparse(self.path).scheme:
+            return self
+        file_system, path = self._locate()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def new_child(self, prefix: str) -> "NewFolder":
         """A subfolder under a name that nothing else has."""
         return NewFolder(self, prefix)

@@ -1,73 +1,139 @@
-"""How a table's rows are spread over Parquet files: as they come, by a date, or by the hash of a key."""
+"""How a table's rows are spread over Parquet files: as they come, by day or month, or by a hash of keys."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edumart.functions.casts import column, quoted
+from edumart.functions.casts import quoted
 from edumart.operators.frames import empty_frame
 from edumart.storage.files import Folder, NewFolder
 
+_PERIOD = "stored_period"
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Either a date column to partition by, or a key and a number of buckets, or neither."""
+    """The plain layout: every task writes its rows to one file, and nothing is shuffled."""
+
+    def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
+        """Write `rows` to `folder` and return the folders that hold the files, relative to its parent."""
+        rows.write.parquet(folder.path)
+        return [folder.name]
+
+    def read(self, root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in the named subfolders of `root`."""
+        if not folders:
+            return empty_frame(root.spark, schema)
+        paths = [(root / name).path for name in folders]
+        return root.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def to_dict(self) -> dict:
+        return {"kind": type(self).__name__, **asdict(self)}
+
+    @staticmethod
+    def from_dict(stored: dict) -> "Layout":
+        kinds = {kind.__name__: kind for kind in (Layout, ByPeriod, ByHash)}
+        return kinds[stored["kind"]](**{name: value for name, value in stored.items() if name != "kind"})
+
+
+@dataclass(frozen=True)
+class ByPeriod(Layout):
+    """One folder per day or month of the column `time`, and one for the rows without a time.
+
+    A period is known by its first day, written as a number such as 20250801.
+    """
+
+    time: str
+    period: Literal["day", "month"]
 
-    partition_by: str | None = None
-    bucket_by: str | None = None
-    buckets: int = 0
+    def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
+        dated = rows.withColumn(_PERIOD, self._period_of(self.time))
+        if self.period == "day":
+            # Else each task would write a small file per day. Rebalancing also splits a heavy day.
+            dated = dated.hint("rebalance", _PERIOD)
+        dated.write.partitionBy(_PERIOD).parquet(folder.path)
+        return [f"{folder.name}/{name}" for name in folder.names()]
+
+    def folders_near(
+        self, folders: Sequence[str], rows: DataFrame, times: Sequence[Column | str], onwards: bool
+    ) -> list[str]:
+        """The folders of the periods in which `rows` has one of its `times`; if `onwards`, later ones too."""
+        periods = rows.select(F.explode(F.array([self._period_of(time) for time in times]))).distinct()
+        wanted = {period for (period,) in periods.collect()}
+        if onwards and wanted - {None}:
+            earliest = min(wanted - {None})
+            wanted |= {period for period in map(_folder_period, folders) if period and period > earliest}
+        return [name for name in folders if _folder_period(name) in wanted]
+
+    def folders_outside(self, folders: Sequence[str], first: date, last: date) -> list[str]:
+        """The folders other than those of the periods that begin from `first` to `last`."""
+        low, high = (day.year * 10_000 + day.month * 100 + day.day for day in (first, last))
+        periods = {name: _folder_period(name) for name in folders}
+        return [name for name, period in periods.items() if period is None or not low <= period <= high]
+
+    def _period_of(self, time: Column | str) -> Column:
+        day = F.to_date(time)
+        first_day = F.day(day) if self.period == "day" else 1
+        return F.year(day).cast("long") * 10_000 + F.month(day) * 100 + first_day
+
+
+@dataclass(frozen=True)
+class ByHash(Layout):
+    """Spark's bucketing, so that joining or grouping the table by its `keys` does not shuffle it.
+
+    Several tasks share the writing of a heavy bucket. If keys are `unique` within a write, no bucket is
+    heavy, and rows that were just grouped by the keys are written without another shuffle.
+    """
+
+    keys: Sequence[str]
+    buckets: int
+    unique: bool = False
 
     def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        """Write `rows` to `folder` and return the leaf folders, relative to its parent.
-
-        Rebalancing, unlike `repartition`, lets Spark give a heavy day or bucket to many tasks.
-        """
-        if self.partition_by:
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.path)
-            return [f"{folder.name}/{name}" for name in folder.names()]
-        if self.bucket_by:
-            bucket = F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
-            writer = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket").write
-            with _catalog_entry(rows.sparkSession) as name:
-                writer = writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
-                writer.saveAsTable(name, format="parquet", path=folder.path)
-        else:
-            rows.write.parquet(folder.path)
+        spread = [self.buckets, *self.keys]
+        placed = rows.repartition(*spread) if self.unique else rows.hint("rebalance", *spread)
+        with _catalog_entry(rows.sparkSession) as name:
+            placed.write.bucketBy(*spread).saveAsTable(name, format="parquet", path=folder.path)
         return [folder.name]
 
-    def read(self, root: Folder, folders: list[str], schema: StructType) -> DataFrame:
-        """Read leaf folders of `root` so that Spark can prune their partitions or use their buckets."""
-        spark, paths = root.spark, [(root / name).path for name in folders]
-        if not paths:
-            return empty_frame(spark, schema)
-        if self.bucket_by and len(paths) == 1:
-            with _catalog_entry(spark) as name:
-                key = quoted(self.bucket_by)
-                location = paths[0].replace("\\", "\\\\").replace("'", "\\'")
-                spark.sql(
-                    f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                    f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-                )
-                return spark.table(name)
-        reader = spark.read.schema(schema)
-        if self.partition_by:
-            return reader.option("basePath", root.path).parquet(*paths).select(*map(column, schema.names))
-        return reader.parquet(*paths)
+    def read(self, root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(root.spark, schema)
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        location = (root / pattern).path.replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_entry(root.spark) as name:
+            root.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS "
+                f"LOCATION '{location}'"
+            )
+            return root.spark.table(name)
 
 
 def stored_bucket() -> Column:
-    """The bucket of the file that a row of a bucketed table was read from."""
+    """The bucket of the file that a row of a `ByHash` table was read from."""
     return F.regexp_extract(F.input_file_name(), r"_([0-9]+)\.[^/]*$", 1).cast("int")
 
 
+def _folder_period(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NO_PERIOD else int(value)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """A passing name for an external table, since Spark knows of buckets only through its catalog."""
+    """A passing name for an external table, since Spark knows of buckets only through its catalog.
+
+    Dropping an external table leaves its files, and any frame that reads them, as they are.
+    """
     name = f"edumart_{uuid.uuid4().hex}"
     try:
         yield name

@@ -1,74 +1,38 @@
 """Parquet tables whose every write is all or nothing.
 
 Spark's `overwrite` empties a folder before it writes, so a failure leaves readers with nothing, and its
-`append` cannot tell whether a load has run before. Here each write goes to a new folder and is then
-published by one small JSON file, which lists the table's current folders and the loads it has taken.
-A table has one writer at a time. A reader keeps the version that it started with.
+`append` cannot tell whether a load has run before. So Spark writes each load to a new folder, and one small
+JSON file then publishes it. A table has one writer at a time. A reader keeps the version it started with.
 """
 
 import dataclasses
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from edumart import schemas
 from edumart.functions.casts import align_by_name
-from edumart.operators.frames import empty_frame
 from edumart.storage import changes
 from edumart.storage.files import Folder, NewFolder
-from edumart.storage.layout import Layout
+from edumart.storage.layout import ByPeriod, Layout
+from edumart.storage.versions import Load, Version
 
-MAX_CHANGE_SETS = 12
+MAX_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.25
 
 
 class MissingTable(LookupError):
-    """The table has never been written."""
-
-
-@dataclass(frozen=True)
-class Load:
-    """Names a write so that repeating it changes nothing. Loads of one name come in rising sequence."""
-
-    name: str
-    sequence: int = 0
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Version 0 is the table before its first write."""
-
-    number: int = 0
-    schema: StructType | None = None
-    layout: Layout = Layout()
-    folders: list[str] = field(default_factory=list)
-    change_sets: list[str] = field(default_factory=list)
-    change_keys: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
-
-    def has_taken(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.name, -1) >= load.sequence
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "layout": vars(self.layout)})
-
-    @classmethod
-    def from_json(cls, text: str) -> "Version":
-        stored = json.loads(text)
-        schema, layout = StructType.fromJson(stored.pop("schema")), Layout(**stored.pop("layout"))
-        return cls(schema=schema, layout=layout, **stored)
+    """The table has never been written, or has been dropped."""
 
 
 class Table:
     """A stored table. With a declared `schema` it reads as empty until its first write.
 
-    Rows are matched to columns by name. Every write takes an optional `load` and is skipped if the table
-    has taken that load already.
+    Rows are matched to columns by name. The declared `schema` and `layout` apply when the table is created
+    or replaced. A write that names a `load` is skipped if the table has taken that load already.
     """
 
     def __init__(self, folder: Folder, schema: StructType | None = None, layout: Layout | None = None):
@@ -77,129 +41,171 @@ class Table:
         self._schema = schema
         self._layout = layout
         self._versions = folder / "_versions"
-        self._latest = Version(schema=schema, layout=layout or Layout())
-        self._written: dict[str, NewFolder] = {}
+        self._latest = Version()
 
     def version(self) -> Version:
         """The latest published version."""
         known = self._latest.number
-        if self._versions.contains(_version_file(known + 1)):
-            self._latest = Version.from_json(self._versions.read_text(self._versions.names()[-1]))
+        may_be_behind = not known or self._versions.contains(_version_file(known + 1))
+        if may_be_behind and (published := self._versions.names()):
+            self._latest = Version.from_json(self._versions.read_text(published[-1]))
         return self._latest
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.version().schema is not None
 
     def has_taken(self, load: Load | None) -> bool:
-        return self.version().has_taken(load)
+        return load is not None and self.version().has_taken(load)
 
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes do not affect the returned frame."""
-        version = self.version()
-        if version.schema is None:
-            raise MissingTable(f"there is no table at {self.folder.path}")
-        rows = version.layout.read(self.folder, version.folders, version.schema)
-        if version.change_sets:
-            return changes.apply(rows, self._pending_changes(version), version.change_keys)
-        return rows
+        return self._rows(self._current())
+
+    def read_near(self, rows: DataFrame, *times: Column | str, onwards: bool = False) -> DataFrame:
+        """Like `read`, but may skip the days or months in which `rows` has none of its `times`.
+
+        With `onwards`, only those before the earliest time may be skipped.
+        """
+        version = self._current()
+        if isinstance(version.layout, ByPeriod) and version.folders:
+            near = version.layout.folders_near(version.folders, rows, times, onwards)
+            version = dataclasses.replace(version, folders=near)
+        return self._rows(version)
+
+    def written_by(self, load: Load) -> DataFrame:
+        """The rows that `load` wrote, for a next step that must see the same rows after a restart."""
+        version = self._current()
+        schema = changes.schema_for(version.schema)
+        return changes.surviving(Layout().read(self.folder, [version.folder_of(load)], schema))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows. Columns that they lack are null; a column that the table lacks is refused."""
         if self.has_taken(load):
             return
-        if self._latest.change_sets:
-            self.compact()
-        old = self._latest
-        schema = old.schema or rows.schema
-        added = self._write(align_by_name(rows, schema), old.layout)
-        self._publish(old, load, schema=schema, folders=old.folders + added)
+        old, folder = self._without_change_sets(rows.schema), self._new_folder()
+        added = old.layout.write(align_by_name(rows, old.schema), folder)
+        self._publish(_having_taken(old, load, folder), folders=old.folders + added)
 
     def replace(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
-        """Replace all rows, and `properties` with them. Without a declared schema, that of `rows` is taken."""
-        old = self.version()
+        """Replace all rows, and `properties` with them. Without a declared schema, theirs is taken."""
+        old, folder = self._current(rows.schema), self._new_folder()
         if old.has_taken(load):
             return
-        schema, layout = self._schema or rows.schema, self._layout or old.layout
-        folders = self._write(align_by_name(rows, schema), layout)
-        kept = old.properties if properties is None else dict(properties)
-        self._publish(old, load, schema=schema, layout=layout, folders=folders, change_sets=[], properties=kept)
-
-    def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
-        """Replace the partitions from `first` to `last`, both included, by those of `rows`."""
-        if self.version().change_sets:
-            self.compact()
-        old = self._latest
-        if not old.layout.partition_by:
-            raise ValueError(f"{self.folder.path} is not partitioned by date")
-        schema = old.schema or rows.schema
-        in_range = rows.where(F.col(old.layout.partition_by).between(first, last))
-        added = self._write(align_by_name(in_range, schema), old.layout)
-        kept = [name for name in old.folders if not str(first) <= name.rpartition("=")[2] <= str(last)]
-        self._publish(old, None, schema=schema, folders=kept + added)
+        schema, layout = self._schema or rows.schema.toNullable(), self._layout or old.layout
+        self._publish(
+            _having_taken(old, load, folder),
+            schema=schema,
+            layout=layout,
+            folders=layout.write(align_by_name(rows, schema), folder),
+            change_sets=[],
+            properties=old.properties if properties is None else dict(properties),
+        )
+
+    def replace_days(self, rows: DataFrame, first: date, last: date) -> None:
+        """Replace the days from `first` to `last`, both included, by those days of `rows`."""
+        old = self._without_change_sets(rows.schema)
+        if not (isinstance(old.layout, ByPeriod) and old.layout.period == "day"):
+            raise ValueError(f"{self.folder.path} is not stored by day")
+        in_range = align_by_name(rows, old.schema).where(F.to_date(old.layout.time).between(first, last))
+        added = old.layout.write(in_range, self._new_folder())
+        self._publish(old, folders=old.layout.folders_outside(old.folders, first, last) + added)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Replace all stored rows of the keys in `rows`, nulls being equal, and insert those of new keys.
 
-        A row whose optional `changes.REMOVED` column is true only deletes its key. Just the change set is
-        written; readers apply it until enough has changed to be worth rewriting the table.
+        Rows made by `changes.removals` only delete their key. Just the change set is written; readers
+        apply it until enough has changed to be worth rewriting the table.
         """
-        if self.has_taken(load):
+        old = self._current(changes.surviving(rows).schema)
+        if old.has_taken(load):
             return
-        if self._latest.change_sets and self._latest.change_keys != list(keys):
-            self.compact()
-        elif len(self._latest.change_sets) >= MAX_CHANGE_SETS:
-            self._consolidate()
-        old = self._latest
         if not old.folders and not old.change_sets:
             self.append(changes.surviving(rows), load)
             return
-        added = self._write(align_by_name(rows, changes.schema_for(old.schema)), Layout())
-        self._publish(old, load, change_sets=old.change_sets + added, change_keys=list(keys))
+        old, folder = self._make_room_for_changes(list(keys)), self._new_folder()
+        added = Layout().write(align_by_name(rows, changes.schema_for(old.schema)), folder)
+        pending = old.change_sets + added
+        self._publish(_having_taken(old, load, folder), change_sets=pending, change_keys=list(keys))
+
+    def add_columns(self, **types: DataType) -> None:
+        """Add those of the columns that the table lacks. They are null in the rows that it has."""
+        old = self._current()
+        if missing := {name: kind for name, kind in types.items() if name not in old.schema.names}:
+            self._publish(old, schema=schemas.extended(old.schema, **missing))
 
     def compact(self) -> None:
         """Rewrite the table into one folder, with all pending changes applied."""
-        self.replace(self.read())
+        Table(self.folder).replace(self.read())
+
+    def drop(self) -> None:
+        """Withdraw the table, if it exists. All its folders become retired."""
+        if self.exists():
+            self._publish(Version(self._latest.number))
 
     def retired_folders(self) -> list[str]:
-        """Folders that the latest version does not read, for the storage's retention policy to expire."""
+        """Paths that the latest version does not read, for the storage's retention policy to expire.
+
+        A write in progress is among them, and a running reader may still use one, so expire only old ones.
+        """
         version = self.version()
         live = {name.partition("/")[0] for name in version.folders + version.change_sets}
-        return [name for name in self.folder.names() if name not in live]
+        return [(self.folder / name).path for name in self.folder.names() if name not in live]
+
+    def _current(self, fallback: StructType | None = None) -> Version:
+        """The latest version or, if the table does not exist, an empty one as declared."""
+        version, schema = self.version(), self._schema or fallback
+        if version.schema is not None:
+            return version
+        if schema is None:
+            raise MissingTable(f"there is no table at {self.folder.path}")
+        return Version(version.number, schema.toNullable(), self._layout or Layout())
 
-    def discard_retired(self) -> None:
-        """Remove those retired folders that this very object wrote. Frames read before may then fail."""
-        for name in self.retired_folders():
-            if name in self._written:
-                self._written.pop(name).remove()
+    def _without_change_sets(self, fallback: StructType) -> Version:
+        """The current version, compacted if need be, since pending changes would hide rows added later."""
+        if self.version().change_sets:
+            self.compact()
+        return self._current(fallback)
+
+    def _rows(self, version: Version) -> DataFrame:
+        rows = version.layout.read(self.folder, version.folders, version.schema)
+        if version.change_sets:
+            return changes.apply(rows, self._pending_changes(version), version.change_keys)
+        return rows
 
     def _pending_changes(self, version: Version) -> DataFrame:
         schema = changes.schema_for(version.schema)
         change_sets = [Layout().read(self.folder, [name], schema) for name in version.change_sets]
         return changes.combine(change_sets, version.change_keys)
 
-    def _consolidate(self) -> None:
-        """Merge the change sets into one, or into the table once they are a fair share of its size."""
-        old = self._latest
-        if self._size(old.change_sets) > MAX_CHANGED_SHARE * self._size(old.folders):
+    def _make_room_for_changes(self, keys: list[str]) -> Version:
+        """Merge too many change sets into one, or into the table once they are a fair share of its size."""
+        old = self.version()
+        if old.change_sets and old.change_keys != keys:
             self.compact()
-        else:
-            self._publish(old, None, change_sets=self._write(self._pending_changes(old), Layout()))
+        elif len(old.change_sets) >= MAX_CHANGE_SETS:
+            if self._size(old.change_sets) > MAX_CHANGED_SHARE * self._size(old.folders):
+                self.compact()
+            else:
+                self._publish(old, change_sets=Layout().write(self._pending_changes(old), self._new_folder()))
+        return self.version()
 
     def _size(self, folders: list[str]) -> int:
         return sum((self.folder / name).size() for name in folders)
 
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
-        # Named like a partition, so that Spark accepts date partitions from several writes as one table.
-        folder = self.folder.new_child("write=w")
-        self._written[folder.name] = folder
-        return layout.write(rows, folder)
+    def _new_folder(self) -> NewFolder:
+        return self.folder.new_child("rows-")
 
-    def _publish(self, old: Version, load: Load | None, **fields) -> None:
-        loads = {**old.loads, load.name: load.sequence} if load else old.loads
-        new = dataclasses.replace(old, number=old.number + 1, loads=loads, **fields)
+    def _publish(self, old: Version, **fields) -> None:
+        new = dataclasses.replace(old, number=old.number + 1, **fields)
         self._versions.publish_text(_version_file(new.number), new.to_json())
         self._latest = new
 
 
+def _having_taken(version: Version, load: Load | None, folder: NewFolder) -> Version:
+    if load is None:
+        return version
+    return dataclasses.replace(version, loads={**version.loads, load.name: (load.sequence, folder.name)})
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"

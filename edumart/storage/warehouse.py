@@ -1,5 +1,6 @@
 """The warehouse's three layers: `staging`, `core` (the star schema) and `mart`."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from edumart.storage.layout import Layout
 from edumart.storage.scratch import scratch_folder
 from edumart.storage.table import MissingTable, Table
 
+LAYERS = ("staging", "core", "mart")
+TABLE_NAME = re.compile(r"[A-Za-z]\w*")
+
 
 class Layer:
     """A folder of stored tables."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path).absolute()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Layer":
@@ -28,7 +32,8 @@ class Layer:
         self.folder.create()
 
     def table(self, name: str, schema: StructType | None = None, layout: Layout | None = None) -> Table:
-        if not name.isidentifier() or name.startswith("_"):
+        """The table of that name, whether or not it exists yet."""
+        if not TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a valid table name")
         return Table(self.folder / name, schema, layout)
 
@@ -37,6 +42,7 @@ class Layer:
         return self.table(name).read()
 
     def names(self) -> list[str]:
+        """The names of the tables that exist."""
         return [name for name in self.folder.names() if Table(self.folder / name).exists()]
 
 
@@ -52,7 +58,7 @@ class Warehouse:
     def at(cls, spark: SparkSession, path: str) -> "Warehouse":
         """The warehouse whose layers are the subfolders `staging`, `core` and `mart` of `path`."""
         root = Folder(spark, path)
-        return cls(*(Layer(spark, (root / name).path) for name in ("staging", "core", "mart")))
+        return cls(*(Layer(spark, (root / name).path) for name in LAYERS))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -60,14 +66,15 @@ class Warehouse:
         return cls.at(spark, scratch_folder(spark).path)
 
     def layers(self) -> dict[str, Layer]:
-        return dict(vars(self))
+        return {name: getattr(self, name) for name in LAYERS}
 
     def table(self, qualified_name: str) -> Table:
         """The table of a name such as `core.dim_user`."""
         layer, _, name = qualified_name.partition(".")
-        if layer not in self.layers():
-            raise MissingTable(f"{qualified_name} is in none of the layers {', '.join(self.layers())}")
+        if layer not in LAYERS:
+            raise MissingTable(f"{qualified_name} is in none of the layers {', '.join(LAYERS)}")
         return self.layers()[layer].table(name)
 
-    def read(self, qualified_name: str) -> DataFrame:
-        return self.table(qualified_name).read()
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table with a name such as `core.dim_user`."""
+        return self.table(name).read()

@@ -1,7 +1,7 @@
 """Match enrollments with views to see who starts a course within a day of signing up.
 
 A stream-to-stream outer join needs watermarks and drops what comes later. Here either side may be late by
-any amount: views go to a ledger, and each batch revisits just the enrollments that it can affect.
+any amount: views are stored by month, and each batch revisits just the enrollments that it can affect.
 """
 
 from datetime import timedelta
@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edumart import schemas
+from edumart.functions.casts import align_by_name
 from edumart.functions.times import interval
-from edumart.jobs.ledgers import Ledger
-from edumart.operators.frames import distinct_filled, filled, union_all
+from edumart.operators.frames import distinct_filled, union_all
 from edumart.operators.joins import lookup_join, salted_join, unseen
 from edumart.operators.sequences import as_of_join
-from edumart.plans.basics import ENROLLMENT, course_lessons
+from edumart.plans.basics import ENROLLMENT, complete_views, course_lessons
 from edumart.sources.parquet import read_table, stream_tables
+from edumart.storage.layout import ByPeriod
 from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 from edumart.streaming.runner import StreamRun
 
@@ -35,25 +36,34 @@ class ActivationTracker:
 
     def __init__(self, marts: Layer, lessons: DataFrame):
         self.listed = course_lessons(lessons)
-        self.activations = marts.table("enrollment_activation", ACTIVATIONS)
-        self.views = Ledger(marts, "course_views", COURSE_VIEWS, "viewed_at")
+        self.views = marts.table("course_views", COURSE_VIEWS, ByPeriod("viewed_at", "month"))
+        self.activations = marts.table("enrollment_activation", ACTIVATIONS, ByPeriod("enrolled_at", "month"))
 
     def apply(self, enrollments: DataFrame, views: DataFrame, load: Load) -> None:
-        if self.views.table.has_taken(load):
+        """Match new enrollments with all stored views, and stored enrollments with the new views."""
+        if self.activations.has_taken(load):
             return
+        in_courses = salted_join(complete_views(views), self.listed, "lesson_id")
+        self.views.append(in_courses.select(COURSE_VIEWS.names), load)
+        signups, new_views = distinct_filled(enrollments, *SIGNUP), self.views.written_by(load)
         with Scratch(self.activations.spark) as scratch:
-            in_courses = salted_join(filled(views, "user_id", "viewed_at"), self.listed, "lesson_id")
-            new_views = candidates = scratch.keep(in_courses.select(COURSE_VIEWS.names))
-            stored = self.activations.read()
-            signups = scratch.keep(unseen(distinct_filled(enrollments, *SIGNUP), stored, SIGNUP))
+            new = scratch.keep(unseen(signups, self.activations.read_near(signups, "enrolled_at"), SIGNUP))
+            open_rows, candidates = [align_by_name(new, ACTIVATIONS)], [new_views]
             if self.activations.exists():
-                stored = scratch.keep(_within_reach(stored, new_views))
-                candidates = new_views.unionByName(scratch.keep(self._earlier_views(signups)))
-            self.activations.upsert(_matched(union_all([stored, signups]), candidates), SIGNUP, load)
-            self.views.append(new_views, load)
-
-    def _earlier_views(self, signups: DataFrame) -> DataFrame:
-        nearby = self.views.read_months_of(signups, "enrolled_at", _deadline())
+                open_rows.append(scratch.keep(self._enrollments_near(new_views)))
+                candidates.append(scratch.keep(self._views_near(new)))
+            self.activations.upsert(_matched(union_all(open_rows), union_all(candidates)), SIGNUP, load)
+
+    def _enrollments_near(self, views: DataFrame) -> DataFrame:
+        """The stored enrollments whose window overlaps the span of their user's `views` of the course."""
+        earliest = F.col("viewed_at") - interval(ACTIVATION_WINDOW)
+        spans = views.groupBy(ENROLLMENT).agg(F.min(earliest).alias("from"), F.max("viewed_at").alias("to"))
+        nearby = lookup_join(self.activations.read_near(views, earliest, "viewed_at"), spans, ENROLLMENT)
+        return nearby.where(F.col("enrolled_at").between(F.col("from"), F.col("to"))).drop("from", "to")
+
+    def _views_near(self, signups: DataFrame) -> DataFrame:
+        """The stored views of the users and courses of `signups`, in the months that their windows touch."""
+        nearby = self.views.read_near(signups, "enrolled_at", _deadline())
         return lookup_join(nearby, signups.select(ENROLLMENT).distinct(), ENROLLMENT, "left_semi")
 
 
@@ -72,15 +82,8 @@ def stream_enrollment_activation(spark: SparkSession, data_dir: str) -> DataFram
     return tracker.activations.read()
 
 
-def _within_reach(activations: DataFrame, views: DataFrame) -> DataFrame:
-    """The stored enrollments whose window overlaps the span of their user's new views of the course."""
-    spans = views.groupBy(ENROLLMENT).agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
-    overlaps = (F.col("last") >= F.col("enrolled_at")) & (F.col("first") <= _deadline())
-    return lookup_join(activations, spans, ENROLLMENT).where(overlaps).select(ACTIVATIONS.names)
-
-
 def _matched(activations: DataFrame, views: DataFrame) -> DataFrame:
-    """The enrollments that are new, in which `activated` is null, or for which `views` has an earlier match."""
+    """The enrollments that are new, in which `activated` is null, or that `views` match earlier."""
     events = views.withColumn("enrolled_at", F.col("viewed_at"))
     rows = as_of_join(activations, events, ENROLLMENT, "enrolled_at", "viewed_at", forward=True)
     first_view = F.least("first_view", F.when(F.col("viewed_at") <= _deadline(), F.col("viewed_at")))

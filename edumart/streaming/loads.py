@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from edumart import schemas
 from edumart.jobs.accounts import latest_changes
 from edumart.jobs.core import append_views, loaded_warehouse, star_table
-from edumart.jobs.ledgers import Ledger
+from edumart.operators.joins import unseen
+from edumart.plans.star import VIEW_FACT
 from edumart.sources.parquet import stream_tables
-from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load
+from edumart.storage.layout import ByPeriod
+from edumart.storage.table import Table
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 from edumart.streaming.runner import StreamRun
 
@@ -22,22 +24,28 @@ def start_view_fact(views: DataFrame, core: Layer, run: StreamRun) -> StreamingQ
 def stream_fact_lesson_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the view fact from a stream of views and return its stored rows."""
     core = loaded_warehouse(spark, data_dir, "dim_lesson").core
-    start_view_fact(stream_tables(spark, data_dir, "lesson_views"), core, StreamRun.scratch(spark)).awaitTermination()
-    return star_table(core, "fact_lesson_views").read()
+    views = stream_tables(spark, data_dir, "lesson_views")
+    start_view_fact(views, core, StreamRun.scratch(spark)).awaitTermination()
+    return star_table(core, VIEW_FACT).read()
 
 
-def distinct_views(staging: Layer) -> Ledger:
+def distinct_views(staging: Layer) -> Table:
     """The staging table that holds every view once."""
-    return Ledger(staging, "distinct_lesson_views", schemas.LESSON_VIEWS, "viewed_at")
+    return staging.table("distinct_lesson_views", schemas.LESSON_VIEWS, ByPeriod("viewed_at", "month"))
 
 
 def start_view_dedup(views: DataFrame, staging: Layer, run: StreamRun) -> StreamingQuery:
     """Stage each view once, however long after the original a copy comes.
 
-    The staged table is its own memory. `dropDuplicates` would keep a second copy of it as state.
+    The staged table is its own memory, where `dropDuplicates` would keep a second copy of it as state.
+    A resent view has the time of its original, so only the months that a batch mentions are searched.
     """
     staged = distinct_views(staging)
-    return run.start(views, lambda batch, load: staged.append(staged.new_among(batch), load))
+
+    def append_new(batch: DataFrame, load: Load) -> None:
+        staged.append(unseen(batch.distinct(), staged.read_near(batch, "viewed_at"), batch.columns), load)
+
+    return run.start(views, append_new)
 
 
 def stream_view_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +64,11 @@ def start_user_upsert(updates: DataFrame, core: Layer, run: StreamRun) -> Stream
     dim_user = star_table(core, "dim_user")
 
     def merge(winners: DataFrame, load: Load) -> None:
-        # Spark commits a batch's state only when the batch is read, so a replayed one is read as well.
-        with Scratch(core.spark) as scratch:
-            dim_user.upsert(scratch.keep(winners), ["user_id"], load)
+        if dim_user.has_taken(load):
+            # Spark commits a batch's state only when the batch is read, so a replayed one is read too.
+            winners.write.save(format="noop", mode="overwrite")
+        else:
+            dim_user.upsert(winners, ["user_id"], load)
 
     return run.start(latest_changes(updates), merge)
 
@@ -66,5 +76,6 @@ def start_user_upsert(updates: DataFrame, core: Layer, run: StreamRun) -> Stream
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of account changes to the stored user dimension and return it."""
     core = loaded_warehouse(spark, data_dir, "dim_user").core
-    start_user_upsert(stream_tables(spark, data_dir, "user_updates"), core, StreamRun.scratch(spark)).awaitTermination()
+    updates = stream_tables(spark, data_dir, "user_updates")
+    start_user_upsert(updates, core, StreamRun.scratch(spark)).awaitTermination()
     return core.read("dim_user")

@@ -1,42 +1,24 @@
 """Streams that keep the three marts, and hourly counts per course, current after every batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edumart import schemas
 from edumart.functions.times import hour_of
-from edumart.jobs.mart_updates import CompletionUpdater, InactiveUsersUpdater, PopularityUpdater, ViewTally
-from edumart.operators.frames import distinct_filled, filled, union_all
+from edumart.jobs.mart_updates import CompletionUpdater, InactiveUsersUpdater, PopularityUpdater
+from edumart.jobs.tallies import ViewTally
+from edumart.operators.frames import filled
 from edumart.operators.joins import salted_join
 from edumart.plans.basics import course_lessons
 from edumart.sources.parquet import read_table, read_tables, stream_tables
-from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 from edumart.streaming.runner import StreamRun
 
 
 def start_lesson_popularity(views: DataFrame, updater: PopularityUpdater, run: StreamRun) -> StreamingQuery:
-    """Keep the popularity mart current. Totals and viewers are stream state, so a batch costs its own size."""
-    viewed = filled(views, "lesson_id").select("lesson_id", "viewed_at", F.lit(1).alias("view"))
-    first_visits = distinct_filled(views, "lesson_id", "user_id")
-    totals = (
-        union_all([viewed, first_visits])
-        .groupBy("lesson_id")
-        .agg(
-            F.count("view").alias("views"),
-            F.count("user_id").alias("unique_users"),
-            F.min("viewed_at").alias("first_view"),
-            F.max("viewed_at").alias("last_view"),
-        )
-    )
-
-    def publish(changed: DataFrame, load: Load) -> None:
-        with Scratch(views.sparkSession) as scratch:
-            updater.publish(scratch.keep(changed), load)
-
-    return run.start(totals, publish)
+    """Keep the popularity mart current; each batch writes only the rows of the lessons that it has viewed."""
+    return run.start(views, updater.apply)
 
 
 def stream_lesson_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +31,14 @@ def stream_lesson_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_course_completion(views: DataFrame, updater: CompletionUpdater, run: StreamRun) -> StreamingQuery:
     """Keep the completion mart current; each batch writes only the rows that it advances."""
-    return run.start(views, updater.apply)
+    return run.start(views.select("user_id", "lesson_id"), updater.apply)
 
 
 def stream_course_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the course completion mart current from a stream of views and return it."""
     fixed = read_tables(spark, data_dir, "users", "courses", "lessons", "enrollments")
-    updater, views = CompletionUpdater(Layer.scratch(spark), *fixed), stream_tables(spark, data_dir, "lesson_views")
+    updater = CompletionUpdater(Layer.scratch(spark), *fixed)
+    views = stream_tables(spark, data_dir, "lesson_views")
     start_course_completion(views, updater, StreamRun.scratch(spark)).awaitTermination()
     return updater.read()
 
@@ -64,7 +47,8 @@ def start_inactive_users(
     enrollments: DataFrame, views: DataFrame, updater: InactiveUsersUpdater, run: StreamRun
 ) -> StreamingQuery:
     """Keep the inactive users mart current. One query reads both streams, so the mart has one writer."""
-    return run.start_together([enrollments, views], updater.apply)
+    streams = [enrollments.select("user_id"), views.select("user_id", "lesson_id")]
+    return run.start_together(streams, updater.apply)
 
 
 def stream_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +65,15 @@ def hourly_tally(marts: Layer) -> ViewTally:
     return ViewTally(marts, "hourly_course_views", keys, "hour_start")
 
 
-def start_hourly_course_views(views: DataFrame, lessons: DataFrame, marts: Layer, run: StreamRun) -> StreamingQuery:
+def start_hourly_course_views(
+    views: DataFrame, lessons: DataFrame, marts: Layer, run: StreamRun
+) -> StreamingQuery:
     """Count arriving views in their own hour, however late, once for each course of their lesson."""
     tally, listed = hourly_tally(marts), course_lessons(lessons)
 
     def count(batch: DataFrame, load: Load) -> None:
-        by_hour = salted_join(batch, listed, "lesson_id").withColumn("hour_start", hour_of("viewed_at"))
-        with Scratch(marts.spark) as scratch:
-            tally.add(by_hour, load, scratch)
+        in_courses = salted_join(batch, listed, "lesson_id")
+        tally.add(in_courses.withColumn("hour_start", hour_of("viewed_at")), load)
 
     return run.start(filled(views, "lesson_id", "viewed_at"), count)
 

@@ -1,10 +1,11 @@
-"""Start a stream that hands each micro-batch to a stored table exactly once.
+"""Start a stream that hands each micro-batch to stored tables exactly once.
 
-No stream here sets a watermark: a view counts however late it comes, so nothing may be forgotten.
+No stream here sets a watermark: a view counts however late it comes, so nothing may be forgotten. Memory
+that grows with the views therefore lives in stored tables, where batch jobs can combine copies before they
+shuffle and split hot keys, and not in the state store, where they cannot.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edumart.operators.frames import stack
 from edumart.storage.scratch import scratch_folder
-from edumart.storage.table import Load
-
-# State that never expires has to live on disk rather than on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from edumart.storage.versions import Load
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream records its progress, and how often it looks for input.
 
-    Without an interval `every`, such as "1 minute", it takes all that has arrived and then stops. Starting
+    Without an interval `every`, such as "1 hour", it takes all that has arrived and then stops. Starting
     again with the same `checkpoint` resumes it.
     """
 
@@ -42,16 +35,16 @@ class StreamRun:
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame, Load], None]) -> StreamingQuery:
         """Call `apply` on every batch, with a `Load` that is the same when Spark replays that batch."""
-        spark = stream.sparkSession
+        context = stream.sparkSession.sparkContext
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # The id lives in the checkpoint, so it changes exactly when batches are numbered anew.
+            query_id = context.getLocalProperty("sql.streaming.queryId")
             apply(batch, Load(f"stream:{query_id}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-        with _defaults(spark, STATE_SETTINGS):
-            return writer.start(checkpointLocation=str(self.checkpoint))
+        return writer.start(checkpointLocation=str(self.checkpoint))
 
     def start_together(self, streams: Sequence[DataFrame], apply: Callable[..., None]) -> StreamingQuery:
         """Read several streams in one query; `apply` takes a batch of each, then the `Load`."""
@@ -63,16 +56,3 @@ class StreamRun:
             stack("_stream", dict(enumerate(streams))),
             lambda batch, load: apply(*(part(batch, index) for index in range(len(streams))), load),
         )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those `settings` that the session leaves unset. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -17,8 +17,10 @@ from edumart.operators.intervals import number_runs
 from edumart.reports.learners import SESSION_GAP
 from edumart.sources.parquet import stream_tables
 from edumart.storage.changes import removals
+from edumart.storage.layout import ByPeriod
 from edumart.storage.scratch import Scratch
-from edumart.storage.table import Load, Table
+from edumart.storage.table import Table
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 from edumart.streaming.runner import StreamRun
 
@@ -29,7 +31,8 @@ SESSION_KEY = ["user_id", "session_start"]
 
 
 def session_table(marts: Layer) -> Table:
-    return marts.table("study_sessions", SESSIONS)
+    """The stored sessions, by the month of their end."""
+    return marts.table("study_sessions", SESSIONS, ByPeriod("session_end", "month"))
 
 
 def merge_into_sessions(sessions: Table, views: DataFrame, load: Load, gap: timedelta = SESSION_GAP) -> None:
@@ -38,6 +41,8 @@ def merge_into_sessions(sessions: Table, views: DataFrame, load: Load, gap: time
     Views are first merged within slots of the gap's length, so that even a shared account has no more
     spans than the calendar has slots.
     """
+    if sessions.has_taken(load):
+        return
     instants = filled(views, "user_id", "viewed_at").select("user_id", "viewed_at", "viewed_at", F.lit(1))
     spans = _merge(instants.toDF(*SESSIONS.names).withColumn("part", time_block("session_start", gap)))
     if not sessions.exists():
@@ -45,12 +50,7 @@ def merge_into_sessions(sessions: Table, views: DataFrame, load: Load, gap: time
         return
     with Scratch(sessions.spark) as scratch:
         spans = scratch.keep(spans)
-        reach = spans.groupBy("user_id").agg(
-            (F.min("session_start") - interval(gap)).alias("earliest"),
-            (F.max("session_end") + interval(gap)).alias("latest"),
-        )
-        within = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        reached = scratch.keep(sessions.read().join(reach, "user_id").where(within).select(SESSIONS.names))
+        reached = scratch.keep(_within_reach(sessions, spans, gap))
         joined = _join_up(reached.unionByName(spans), gap)
         sessions.upsert(union_all([joined, removals(reached.select(SESSION_KEY))]), SESSION_KEY, load)
 
@@ -68,6 +68,15 @@ def stream_study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_table(marts).read()
 
 
+def _within_reach(sessions: Table, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that lie between, or within `gap` of, their user's new `spans`."""
+    earliest, latest = F.col("session_start") - interval(gap), F.col("session_end") + interval(gap)
+    reach = spans.groupBy("user_id").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+    within = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    stored = sessions.read_near(spans, earliest, onwards=True)
+    return stored.join(reach, "user_id").where(within).select(SESSIONS.names)
+
+
 def _join_up(spans: DataFrame, gap: timedelta) -> DataFrame:
     return _merge(number_runs(spans, ["user_id"], "session_start", "session_end", gap, "part"))
 

@@ -79,7 +79,7 @@ ANCHORS = ["2024-11-03 01:00", "2025-03-09 02:00", "2025-03-01", "2025-08-01", "
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Tables full of nulls, repeats, orphans, ties and extreme ids, in which id 1 holds a third of the rows."""
+    """Tables full of nulls, repeats, orphans, ties and extreme ids. Id 1 holds a third of the rows."""
     pick = random.Random(seed)
 
     def some_id(count: int):
@@ -89,7 +89,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return lambda: pick.choice(values)
 
     def time() -> datetime:
-        minutes = pick.choice([0, 5, 30, 60, -30, -1440, 1440, pick.randint(-6, 6), pick.randint(-9999, 9999)])
+        near, far = pick.randint(-6, 6), pick.randint(-9999, 9999)
+        minutes = pick.choice([0, 5, 30, 60, -30, -1440, 1440, near, far])
         return at(pick.choice(ANCHORS)) + timedelta(minutes=minutes, microseconds=pick.choice([0, 0, 1, -1]))
 
     def table(size: int, *columns) -> list[tuple]:
