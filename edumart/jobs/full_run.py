@@ -39,8 +39,7 @@ def run_warehouse(
     """
     load = run_load(run_id)
     sources = open_sources(source, warehouse.staging, mapping, load)
-    for layer in warehouse.layers().values():
-        layer.check_reachable()
+    warehouse.check_reachable()
     write_staging(sources, warehouse.staging, load)
     load_star(warehouse.staging, warehouse.core, replace=replace, load=load, by_day=by_day)
     create_marts(warehouse.core, warehouse.mart, load=load)

@@ -2,18 +2,22 @@
 
 Each updater first stores what the delivery adds to its state, and then derives the mart's changes from those
 stored rows. Every write is made under the delivery's `Load`, so applying a delivery again, after a stop at
-any point or after success, ends in the same state. The dimensions are taken as fixed.
+any point or after success, ends in the same state. A delivery that stopped must be applied again before the
+next one, as a stream does by itself. The dimensions are taken as fixed.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart import schemas
 from edumart.functions.numbers import or_zero
-from edumart.jobs.marts import COURSE_COMPLETION, INACTIVE_USERS, LESSON_POPULARITY, store_mart
+from edumart.jobs.marts import COURSE_COMPLETION, INACTIVE_USERS, LESSON_POPULARITY, Mart, store_mart
 from edumart.jobs.tallies import ViewTally
 from edumart.operators.bitsets import set_size, unite_sets
-from edumart.operators.frames import distinct_filled, empty_frame, filled, union_all
+from edumart.operators.frames import distinct_filled, filled, union_all
 from edumart.operators.joins import lookup_join, null_safe_join
 from edumart.plans import marts as plans
 from edumart.plans.basics import ENROLLMENT, viewed_sets
@@ -23,74 +27,82 @@ from edumart.storage.changes import removals
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
-NOTHING_YET = Load("nothing yet")
-
 LESSON_SETS = schemas.columns(user_id=schemas.ID, course_id=schemas.ID, word=schemas.ID, bits=schemas.ID)
 USER_ACTIVITY = schemas.columns(user_id=schemas.ID, enrollments=schemas.COUNT, views=schemas.COUNT)
 
 
-class PopularityUpdater:
+class MartUpdater(ABC):
+    """Keeps one mart equal to what the deliveries applied so far add up to. `keys` identify its rows."""
+
+    def __init__(self, marts: Layer, definition: Mart, keys: Sequence[str]):
+        self.marts, self.definition, self.keys = marts, definition, keys
+        self.mart = marts.table(definition.name)
+
+    def read(self) -> DataFrame:
+        """The stored mart; before any delivery, the one that no rows give."""
+        if not self.mart.exists():
+            self._publish(None)
+        return self.mart.read()
+
+    def _publish(self, load: Load | None) -> None:
+        """Upsert what `load` changed. A mart that is missing or that another job built is written in full."""
+        if self.mart.version().properties.get("incremental"):
+            self.mart.upsert(self._changed_rows(load), self.keys, load)
+        else:
+            store_mart(self.marts, self.definition, self._all_rows(), load, incremental=True)
+
+    @abstractmethod
+    def _all_rows(self) -> DataFrame:
+        """The whole mart, from the stored state."""
+
+    @abstractmethod
+    def _changed_rows(self, load: Load) -> DataFrame:
+        """The change set for the keys whose state `load` wrote."""
+
+
+class PopularityUpdater(MartUpdater):
     """Keeps the lesson popularity mart current, from a tally of each lesson's views and viewers."""
 
     def __init__(self, marts: Layer, lessons: DataFrame, courses: DataFrame):
-        self.marts, self.lessons, self.courses = marts, lessons, courses
-        self.mart = marts.table(LESSON_POPULARITY.name)
+        super().__init__(marts, LESSON_POPULARITY, ["lesson_id"])
+        self.lessons, self.courses = lessons, courses
         self.tally = ViewTally(marts, "lesson_totals", schemas.columns(lesson_id=schemas.ID))
 
     def apply(self, views: DataFrame, load: Load) -> None:
-        """Write the mart rows of the lessons in `views`; the first time, those of all lessons."""
-        if self.mart.has_taken(load):
-            return
-        self.tally.add(views, load)
-        totals = self.tally.totals.written_by(load)
-        if self.mart.exists():
-            viewed = lookup_join(self.lessons, totals, "lesson_id", "left_semi")
-            rows = plans.lesson_popularity_from_totals(viewed, self.courses, totals)
-            self.mart.upsert(rows, ["lesson_id"], load)
-        else:
-            rows = plans.lesson_popularity_from_totals(self.lessons, self.courses, totals)
-            store_mart(self.marts, LESSON_POPULARITY, rows, load)
+        """Count a delivery in and rewrite the rows of the lessons that it has viewed."""
+        if not self.mart.has_taken(load):
+            self.tally.add(views, load)
+            self._publish(load)
 
-    def read(self) -> DataFrame:
-        """The stored mart; before any delivery, that of a platform without views."""
-        if not self.mart.exists():
-            self.apply(empty_frame(self.marts.spark, schemas.LESSON_VIEWS), NOTHING_YET)
-        return self.mart.read()
+    def _all_rows(self) -> DataFrame:
+        return plans.lesson_popularity_from_totals(self.lessons, self.courses, self.tally.totals.read())
 
+    def _changed_rows(self, load: Load) -> DataFrame:
+        totals = self.tally.totals.written_by(load)
+        viewed = lookup_join(self.lessons, totals, "lesson_id", "left_semi")
+        return plans.lesson_popularity_from_totals(viewed, self.courses, totals)
 
-class CompletionUpdater:
+
+class CompletionUpdater(MartUpdater):
     """Keeps the course completion mart current, from the set of lessons that each of its rows has counted."""
 
     def __init__(
         self, marts: Layer, users: DataFrame, courses: DataFrame, lessons: DataFrame, enrollments: DataFrame
     ):
-        self.marts, self.users, self.courses, self.lessons = marts, users, courses, lessons
-        self.enrollments = enrollments
-        self.mart = marts.table(COURSE_COMPLETION.name)
-        self.owners = marts.table("enrollment_owners")
+        super().__init__(marts, COURSE_COMPLETION, ENROLLMENT)
+        self.users, self.courses, self.lessons, self.enrollments = users, courses, lessons, enrollments
         self.counted = marts.table("counted_lessons", LESSON_SETS)
 
     def apply(self, views: DataFrame, load: Load) -> None:
-        """Write the mart rows that `views` advance; the first time, all rows."""
-        if self.mart.has_taken(load):
-            return
-        if not self.owners.exists():
-            self.owners.replace(_owners(self.users, self.enrollments))
-        self.counted.append(self._uncounted(views), load)
-        if self.mart.exists():
-            self.mart.upsert(self._advanced_rows(load), ENROLLMENT, load)
-        else:
-            store_mart(self.marts, COURSE_COMPLETION, self._all_rows(), load)
-
-    def read(self) -> DataFrame:
-        """The stored mart; before any delivery, that of a platform without views."""
-        if not self.mart.exists():
-            self.apply(empty_frame(self.marts.spark, schemas.LESSON_VIEWS), NOTHING_YET)
-        return self.mart.read()
+        """Count a delivery in and rewrite the rows that it advances."""
+        if not self.mart.has_taken(load):
+            self.counted.append(self._uncounted(views), load)
+            self._publish(load)
 
     def advanced_by(self, load: Load) -> DataFrame:
         """The mart rows that `load` advanced, before and after, and whether they are now `finished`."""
-        rows = null_safe_join(self.mart.written_by(load), self._gains(load), ENROLLMENT)
+        gains = self.counted.written_by(load).groupBy(ENROLLMENT).agg(set_size().alias("gain"))
+        rows = null_safe_join(self.mart.written_by(load), gains, ENROLLMENT)
         return rows.withColumn("old_viewed", F.col("lessons_viewed") - F.col("gain")).select(
             "user_id",
             "user_name",
@@ -103,66 +115,64 @@ class CompletionUpdater:
             (F.col("lessons_viewed") == F.col("lessons_in_course")).alias("finished"),
         )
 
+    def _all_rows(self) -> DataFrame:
+        enrolled = self._owners().select(F.col("owner_id").alias("user_id"), "course_id")
+        progress = _progress(union_all([enrolled, self.counted.read()]))
+        named = lookup_join(progress, plans.user_names(self.users), "user_id", "left")
+        return plans.completion_rows(self.courses, self.lessons, named)
+
+    def _changed_rows(self, load: Load) -> DataFrame:
+        advanced = self.counted.written_by(load).select(ENROLLMENT).distinct()
+        progress = _progress(null_safe_join(self.counted.read(), advanced, ENROLLMENT, "left_semi"))
+        rows = null_safe_join(self.mart.read().drop("lessons_viewed"), progress, ENROLLMENT)
+        return rows.withColumn("completion_rate", plans.completion_rate())
+
     def _uncounted(self, views: DataFrame) -> DataFrame:
         """Per mart row, the set of the lessons in `views` that the row has not counted yet."""
-        owned = lookup_join(viewed_sets(views, self.lessons), self.owners.read(), ENROLLMENT)
+        owned = lookup_join(viewed_sets(views, self.lessons), self._owners(), ENROLLMENT)
         viewed = unite_sets(owned.withColumn("user_id", F.col("owner_id")), ENROLLMENT)
+        if not self.counted.exists():
+            return viewed
         slot = [*ENROLLMENT, "word"]
         counted = unite_sets(null_safe_join(self.counted.read(), viewed, slot, "left_semi"), ENROLLMENT)
         both = null_safe_join(viewed, counted.withColumnRenamed("bits", "counted"), slot, "left")
         new_bits = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted")))
         return both.select(*slot, new_bits.alias("bits")).where(F.col("bits") != 0)
 
-    def _gains(self, load: Load) -> DataFrame:
-        return self.counted.written_by(load).groupBy(ENROLLMENT).agg(set_size().alias("gain"))
-
-    def _advanced_rows(self, load: Load) -> DataFrame:
-        return (
-            null_safe_join(self.mart.read(), self._gains(load), ENROLLMENT)
-            .withColumn("lessons_viewed", F.col("lessons_viewed") + F.col("gain"))
-            .withColumn("completion_rate", plans.completion_rate())
-            .drop("gain")
-        )
-
-    def _all_rows(self) -> DataFrame:
-        enrolled = self.owners.read().select(F.col("owner_id").alias("user_id"), "course_id")
-        per_row = union_all([enrolled, self.counted.read()]).groupBy(ENROLLMENT)
-        progress = per_row.agg(set_size().alias("lessons_viewed"))
-        named = lookup_join(progress, plans.user_names(self.users), "user_id", "left")
-        return plans.completion_rows(self.courses, self.lessons, named)
+    def _owners(self) -> DataFrame:
+        """Each enrolled `user_id` and `course_id` with its mart row's `owner_id`: null for unknown users."""
+        owners = self.marts.table("enrollment_owners")
+        if not owners.exists():
+            known = distinct_filled(self.users, "user_id").withColumn("owner_id", F.col("user_id"))
+            enrolled = filled(self.enrollments, "course_id").select(ENROLLMENT).distinct()
+            owners.replace(lookup_join(enrolled, known, "user_id", "left"))
+        return owners.read()
 
 
-class InactiveUsersUpdater:
+class InactiveUsersUpdater(MartUpdater):
     """Keeps the inactive users mart current: users enter when they enroll and leave with their first view."""
 
     def __init__(self, marts: Layer, users: DataFrame, lessons: DataFrame):
-        self.marts, self.users, self.lessons = marts, users, lessons
-        self.mart = marts.table(INACTIVE_USERS.name)
+        super().__init__(marts, INACTIVE_USERS, ["user_id"])
+        self.users, self.lessons = users, lessons
         self.activity = marts.table("user_activity", USER_ACTIVITY)
 
     def apply(self, enrollments: DataFrame, views: DataFrame, load: Load) -> None:
-        """Write or remove the mart rows of the users in `enrollments` and `views`."""
-        if self.mart.has_taken(load):
-            return
-        new = plans.user_activity(enrollments, of_listed_lessons(views, self.lessons))
-        earlier = self.activity.read().join(new, "user_id", "left_semi")
-        self.activity.upsert(plans.total_activity(earlier.unionByName(new)), ["user_id"], load)
+        """Count a delivery of each kind in, and write or remove the rows of the users in them."""
+        if not self.mart.has_taken(load):
+            new = plans.user_activity(enrollments, of_listed_lessons(views, self.lessons))
+            earlier = self.activity.read().join(new, "user_id", "left_semi")
+            self.activity.upsert(plans.total_activity(earlier.unionByName(new)), ["user_id"], load)
+            self._publish(load)
 
-        activity = self.activity.written_by(load)
-        idle = plans.inactive_users_from_activity(self.users, activity)
-        if self.mart.exists():
-            listed = self.mart.read().select("user_id")
-            leavers = lookup_join(listed, activity.where(F.col("views") > 0), "user_id", "left_semi")
-            self.mart.upsert(union_all([idle, removals(leavers)]), ["user_id"], load)
-        else:
-            store_mart(self.marts, INACTIVE_USERS, idle, load)
+    def _all_rows(self) -> DataFrame:
+        return plans.inactive_users_from_activity(self.users, self.activity.read())
 
-    def read(self) -> DataFrame:
-        """The stored mart, which is empty before any delivery."""
-        if not self.mart.exists():
-            kinds = (schemas.ENROLLMENTS, schemas.LESSON_VIEWS)
-            self.apply(*(empty_frame(self.marts.spark, kind) for kind in kinds), NOTHING_YET)
-        return self.mart.read()
+    def _changed_rows(self, load: Load) -> DataFrame:
+        activity = self.activity.written_by(load)
+        viewers = activity.where(F.col("views") > 0)
+        leavers = lookup_join(self.mart.read().select("user_id"), viewers, "user_id", "left_semi")
+        return union_all([plans.inactive_users_from_activity(self.users, activity), removals(leavers)])
 
 
 def lesson_popularity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +192,6 @@ def course_completion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return updater.advanced_by(Load("lesson_views_next"))
 
 
-def _owners(users: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Each enrolled `user_id` and `course_id` with the `owner_id` of its mart row: null for unknown users."""
-    known = distinct_filled(users, "user_id").withColumn("owner_id", F.col("user_id"))
-    enrolled = filled(enrollments, "course_id").select(ENROLLMENT).distinct()
-    return lookup_join(enrolled, known, "user_id", "left")
+def _progress(sets: DataFrame) -> DataFrame:
+    """The `lessons_viewed` per mart row. Deliveries add disjoint sets, so their sizes add up."""
+    return sets.groupBy(ENROLLMENT).agg(set_size().alias("lessons_viewed"))

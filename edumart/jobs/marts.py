@@ -80,20 +80,11 @@ AMOUNTS = {
 }
 
 
-def store_mart(
-    marts: Layer,
-    mart: Mart,
-    rows: DataFrame,
-    load: Load | None = None,
-    built_from: Mapping[str, int] | None = None,
-) -> Table:
-    """Publish a definition and its rows, replacing any mart of that name.
-
-    `built_from` gives the version of each star table that the rows reflect, if they were read from one.
-    """
+def store_mart(marts: Layer, mart: Mart, rows: DataFrame, load: Load | None = None, **notes) -> Table:
+    """Publish a definition and its rows, replacing any mart of that name. `notes` are stored with them."""
     mart = dataclasses.replace(mart, buckets=mart.buckets or shuffle_partitions(marts.spark))
     table = marts.table(mart.name, layout=ByHash([mart.key], mart.buckets))
-    table.replace(rows, load, properties={"definition": dataclasses.asdict(mart), "built_from": built_from})
+    table.replace(rows, load, properties={"definition": dataclasses.asdict(mart), **notes})
     log.info("stored mart %s", mart.name)
     return table
 
@@ -110,7 +101,11 @@ def create_marts(
     versions = {mart: _input_versions(core, mart) for mart in pending}
     rows = run_together(marts.spark, lambda mart: mart.rows(core), pending)
     marts.check_reachable()
-    run_together(marts.spark, lambda mart: store_mart(marts, mart, rows[mart], load, versions[mart]), pending)
+    run_together(
+        marts.spark,
+        lambda mart: store_mart(marts, mart, rows[mart], load, built_from=versions[mart]),
+        pending,
+    )
 
 
 def refresh(core: Layer, marts: Layer, names: Iterable[str] = (), only_stale: bool = False) -> list[str]:
@@ -138,7 +133,7 @@ def stored_definition(marts: Layer, name: str) -> Mart:
 def changed_inputs(core: Layer, marts: Layer, name: str) -> list[str]:
     """The star tables that have been written since a mart was built from them."""
     current = _input_versions(core, stored_definition(marts, name))
-    built_from = marts.table(name).version().properties["built_from"] or {}
+    built_from = marts.table(name).version().properties.get("built_from", {})
     return [table for table, number in current.items() if built_from.get(table) != number]
 
 

@@ -45,15 +45,12 @@ class ViewTally:
         visits = self.visits.written_by(load)
         stored = self.totals.read_near(visits, self.time)
         earlier = lookup_join(stored, visits.select(self.keys).distinct(), self.keys, "left_semi")
-        totals = (
-            union_all([earlier, visits])
-            .groupBy(self.keys)
-            .agg(
-                F.sum("views").alias("views"),
-                F.sum("unique_users").alias("unique_users"),
-                F.min("first_view").alias("first_view"),
-                F.max("last_view").alias("last_view"),
-            )
+        per_key = union_all([earlier, visits]).groupBy(self.keys)
+        totals = per_key.agg(
+            F.sum("views").alias("views"),
+            F.sum("unique_users").alias("unique_users"),
+            F.min("first_view").alias("first_view"),
+            F.max("last_view").alias("last_view"),
         )
         self.totals.upsert(totals, self.keys, load)
 

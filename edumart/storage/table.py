@@ -23,6 +23,8 @@ from edumart.storage.versions import Load, Version
 MAX_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.25
 
+_FOLDER_PREFIX = "rows-"
+
 
 class MissingTable(LookupError):
     """The table has never been written, or has been dropped."""
@@ -149,7 +151,8 @@ class Table:
         """
         version = self.version()
         live = {name.partition("/")[0] for name in version.folders + version.change_sets}
-        return [(self.folder / name).path for name in self.folder.names() if name not in live]
+        written = [name for name in self.folder.names() if name.startswith(_FOLDER_PREFIX)]
+        return [(self.folder / name).path for name in written if name not in live]
 
     def _current(self, fallback: StructType | None = None) -> Version:
         """The latest version or, if the table does not exist, an empty one as declared."""
@@ -193,7 +196,7 @@ class Table:
         return sum((self.folder / name).size() for name in folders)
 
     def _new_folder(self) -> NewFolder:
-        return self.folder.new_child("rows-")
+        return self.folder.new_child(_FOLDER_PREFIX)
 
     def _publish(self, old: Version, **fields) -> None:
         new = dataclasses.replace(old, number=old.number + 1, **fields)

@@ -45,6 +45,11 @@ class Layer:
         """The names of the tables that exist."""
         return [name for name in self.folder.names() if Table(self.folder / name).exists()]
 
+    def retired_folders(self) -> list[str]:
+        """The `retired_folders` of all tables, dropped ones included."""
+        tables = [Table(self.folder / name) for name in self.folder.names()]
+        return [path for table in tables for path in table.retired_folders()]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -68,6 +73,11 @@ class Warehouse:
     def layers(self) -> dict[str, Layer]:
         return {name: getattr(self, name) for name in LAYERS}
 
+    def check_reachable(self) -> None:
+        """Raise `OSError` unless every layer's folder exists or can be made."""
+        for layer in self.layers().values():
+            layer.check_reachable()
+
     def table(self, qualified_name: str) -> Table:
         """The table of a name such as `core.dim_user`."""
         layer, _, name = qualified_name.partition(".")
