@@ -1,8 +1,13 @@
 """Counts, ratios and the winners of counts."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to here, 200 times a count cannot overflow.
+_SAFE_COUNT = 10**16
+
 
 def exact(count: str) -> Column:
     """A count as a decimal wide enough for any 64-bit value."""
@@ -20,8 +25,15 @@ def exact_ratio(part: str, whole: str) -> Column:
 
 
 def rounded_ratio(part: str, whole: str) -> Column:
-    """`part / whole` to two places, halves up. 29/200 gives 0.15, where a double would give 0.14."""
-    return F.round(exact_ratio(part, whole), 2).cast("decimal(22,2)")
+    """`part / whole` to two places, halves up. 29/200 gives 0.15, where a double would give 0.14.
+
+    Ordinary counts are divided as integers, which is just as exact and many times faster than decimals.
+    """
+    ordinary = F.col(part).between(0, _SAFE_COUNT) & F.col(whole).between(1, _SAFE_COUNT)
+    dividend, divisor = F.col(part).cast("long"), F.col(whole).cast("long")
+    hundredths = F.call_function("div", 200 * dividend + divisor, 2 * divisor)
+    rate = F.when(ordinary, hundredths * Decimal("0.01")).otherwise(F.round(exact_ratio(part, whole), 2))
+    return rate.cast("decimal(22,2)")
 
 
 def or_zero(count: str | Column) -> Column:

@@ -6,14 +6,15 @@ enrollments. A factor model would score every user against every course.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart.functions.times import midnight
 from edumart.operators.baskets import most_similar
-from edumart.operators.frames import counted, distinct_filled, union_all
+from edumart.operators.frames import counted, distinct_filled
 from edumart.operators.joins import lookup_join
 from edumart.operators.ordering import count_up, number_rows, top_per_key
+from edumart.operators.skew import split_hot
 from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import materialize
@@ -22,23 +23,28 @@ NEIGHBOURS = 20
 MIN_SHARED_USERS = 2
 # Small enough that popularity only breaks ties and fills places that no neighbour claims.
 POPULARITY_WEIGHT = 1e-6
+# A course offers itself with this score, which outweighs all other offers of it.
+ALREADY_TAKEN = float("-inf")
 
 
 def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
-    """For each enrolled user, the `k` best courses that they have not taken, with `place` and `score`."""
+    """For each enrolled user, the `k` best courses that they have not taken, with `place` and `score`.
+
+    A course scores the sum of its similarities to the user's courses that have it as a neighbour.
+    """
     taken = materialize(distinct_filled(enrollments, *ENROLLMENT))
     similar = most_similar(taken, "user_id", "course_id", NEIGHBOURS, MIN_SHARED_USERS)
-    by_taste = lookup_join(taken, similar.withColumnRenamed("item", "course_id"), "course_id").select(
-        "user_id", F.col("other").alias("course_id"), F.col("similarity").alias("score")
-    )
-    untaken = (
-        union_all([by_taste, _by_popularity(taken, k), taken.withColumn("taken", F.lit(True))])
-        .groupBy(ENROLLMENT)
-        .agg(F.sum("score").alias("score"), F.count("taken").alias("taken"))
-        .where(F.col("taken") == 0)
-    )
-    best = top_per_key(untaken, "user_id", [F.desc("score"), "course_id"], k)
-    return best.select("user_id", "place", "course_id", "score")
+    offers = F.collect_list(_offer("other", F.col("similarity"))).alias("offers")
+    neighbours = materialize(similar.groupBy(F.col("item").alias("course_id")).agg(offers))
+    ranking = number_rows(counted(taken, ["course_id"], "users"), [F.desc("users"), "course_id"])
+
+    def offers_for(rows: DataFrame) -> DataFrame:
+        return _by_taste(rows, neighbours).unionByName(_by_popularity(rows, ranking, k))
+
+    # An ordinary user's offers are unpacked only after they have come together. A hot user's stay spread.
+    ordinary, hot = split_hot(taken, ["user_id"])
+    best = _best(offers_for(ordinary).repartition("user_id"), k)
+    return best if hot is None else best.unionByName(_best(offers_for(hot), k))
 
 
 def course_recommendations(spark: SparkSession, data_dir: str, before: date = date(2025, 7, 1)) -> DataFrame:
@@ -47,9 +53,30 @@ def course_recommendations(spark: SparkSession, data_dir: str, before: date = da
     return recommend_courses(enrollments.where(F.col("enrolled_at") < midnight(before)))
 
 
-def _by_popularity(taken: DataFrame, k: int) -> DataFrame:
-    """Per user, enough of the most popular courses that `k` remain whichever they have taken."""
-    ranking = number_rows(counted(taken, ["course_id"], "users"), [F.desc("users"), "course_id"])
+def _by_taste(taken: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per enrollment, the `offers` of the course's neighbours."""
+    own = F.array(_offer("course_id", F.lit(ALREADY_TAKEN)))
+    offers = F.coalesce(F.concat(own, "offers"), own)
+    return lookup_join(taken, neighbours, "course_id", "left").select("user_id", offers.alias("offers"))
+
+
+def _by_popularity(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """Per user, `offers` of enough of the most popular courses that `k` remain whichever they have taken."""
     wanted = count_up(counted(taken, ["user_id"], "courses"), F.col("courses") + k, "position")
-    score = POPULARITY_WEIGHT / F.col("position")
-    return lookup_join(wanted, ranking, "position").select(*ENROLLMENT, score.alias("score"))
+    offer = _offer("course_id", POPULARITY_WEIGHT / F.col("position"))
+    return lookup_join(wanted, ranking, "position").select("user_id", F.array(offer).alias("offers"))
+
+
+def _best(offers: DataFrame, k: int) -> DataFrame:
+    untaken = (
+        offers.select("user_id", F.inline("offers"))
+        .groupBy(ENROLLMENT)
+        .agg(F.sum("score").alias("score"))
+        .where(F.col("score") > ALREADY_TAKEN)
+    )
+    best = top_per_key(untaken, "user_id", [F.desc("score"), "course_id"], k)
+    return best.select("user_id", "place", "course_id", "score")
+
+
+def _offer(course: str, score: Column) -> Column:
+    return F.struct(F.col(course).alias("course_id"), score.alias("score"))

@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumart.operators.frames import counted, filled
+from edumart.operators.frames import counted
+from edumart.reports.learners import viewing_habits
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import materialize
 
@@ -13,16 +14,9 @@ HABITS = ("views", "lessons_viewed", "active_days")
 
 
 def study_habits(views: DataFrame) -> DataFrame:
-    """Per user: their views, distinct lessons and distinct days."""
-    return (
-        filled(views, "user_id")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("views"),
-            F.count_distinct("lesson_id").alias("lessons_viewed"),
-            F.count_distinct(F.to_date("viewed_at")).alias("active_days"),
-        )
-    )
+    """Per user: their views, distinct lessons and distinct days, whether or not the lessons are known."""
+    unlisted = views.withColumns({"course_id": F.lit(None).cast("long"), "copies": F.lit(1)})
+    return viewing_habits(unlisted).select("user_id", *HABITS)
 
 
 def segment_learners(views: DataFrame, segments: int = 5) -> DataFrame:

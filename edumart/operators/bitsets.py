@@ -7,7 +7,7 @@ ids cost what a plain `distinct` would. Unlike `collect_set`, a large set is spr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero
@@ -43,7 +43,25 @@ def unite_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def intersect_sets(sets: DataFrame, others: DataFrame) -> DataFrame:
-    """What each of `sets` shares with each of `others`, under the keys of both, if they share anything."""
+    """What each of `sets` shares with each of `others`, under the keys of both, if they share anything.
+
+    The word of the other set is kept as `other_bits`.
+    """
     matched = lookup_join(sets, others.withColumnRenamed("bits", "other_bits"), "word")
     shared = matched.withColumn("bits", F.col("bits").bitwiseAND(F.col("other_bits")))
-    return shared.where(F.col("bits") != 0).drop("other_bits")
+    return shared.where(F.col("bits") != 0)
+
+
+def unbroken_prefix(shared: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column whose maximum per `keys` is how many of the other set's smallest ids are all shared.
+
+    `shared` comes from `intersect_sets` with others that carry `earlier`, the number of their ids in lower
+    words. The prefix reaches into a word only if it has counted all of those.
+    """
+    missing = F.col("other_bits").bitwiseXOR(F.col("bits"))
+    # Subtracting 1 sets the bits below the lowest one. It overflows only if that is the top bit.
+    below_missing = F.coalesce(F.try_subtract(missing, F.lit(1)), F.lit(-1))
+    leading = F.bit_count(F.col("bits").bitwiseAND(below_missing))
+    so_far = F.sum(leading).over(Window.partitionBy(*keys).orderBy("word"))
+    prefix = F.when(F.col(name) == F.col("earlier") + leading, F.col(name)).otherwise(0)
+    return shared.withColumn(name, so_far).withColumn(name, prefix)

@@ -31,12 +31,15 @@ def peak_overlap(spans: DataFrame, key: str, start: str, length: str) -> DataFra
     level at which it began. Those levels are a running sum over the hours, which the calendar bounds.
     """
     at = F.col("at")
-    steps = spans.select(key, length, to_offset(start).alias("at")).select(
-        key, F.inline(F.array(_step(at, 1), _step(at + F.col(length), -1)))
+    steps = (
+        spans.select(key, length, to_offset(start).alias("at"))
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .withColumn("at", F.when(F.col("change") == 1, at).otherwise(at + F.col(length)))
+        .withColumn("hour", offset_block(at))
     )
     highest = F.max("level").alias("level"), first_with_most("at", "level").alias("at")
     hours = (
-        steps.withColumn("level", F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at")))
+        steps.withColumn("level", _count_within_hour(key))
         .groupBy(key, "hour")
         .agg(F.sum("change").alias("change"), *highest)
     )
@@ -66,12 +69,17 @@ def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) ->
     return (
         events.select(key, to_offset(time).alias("at"))
         .select(key, F.inline(steps))
-        .withColumn("recent", F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at")))
+        .withColumn("recent", _count_within_hour(key))
         .where((F.col("change") == 1) & (F.col("hour") == offset_block(F.col("at"))))
         .select(key, from_offset(F.col("at")).alias(time), "recent")
     )
 
 
+def _count_within_hour(key: str) -> Column:
+    """The sum of the changes in a key's hour up to an instant, all changes at that instant included."""
+    return F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at"))
+
+
 def _step(at: Column, change: int, hour: Column | None = None) -> Column:
     """A `change` of a running count `at` an offset, booked in `hour`, by default the offset's own."""
     hour = offset_block(at) if hour is None else hour

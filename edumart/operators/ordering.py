@@ -12,8 +12,6 @@ from edumart.storage.scratch import materialize
 
 MAX_TOP_ROWS = 10_000
 NUMBERS_PER_ROW = 10_000
-# Two bits short of a long, so that adding 1 to a full word cannot overflow.
-POSITIONS_PER_WORD = 62
 
 
 def column_order(rows: DataFrame) -> list[Column]:
@@ -85,22 +83,3 @@ def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     stretches = rows.where(last >= 1).withColumn(name, starts).hint("rebalance")
     end = F.least(F.col(name) + NUMBERS_PER_ROW - 1, last)
     return stretches.withColumn(name, F.explode(F.sequence(name, end)))
-
-
-def unbroken_run(
-    rows: DataFrame, keys: Sequence[str], position: str, name: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Per combination of `keys`, the largest n for which all positions 1 to n occur; 0 without position 1.
-
-    Positions are packed into words of bits before the shuffle. The run reaches into a word only if all
-    earlier words are full. The columns in `sums` are summed on the way.
-    """
-    index, totals = F.col(position) - 1, [F.sum(amount).alias(amount) for amount in sums]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (index % POSITIONS_PER_WORD).cast("int"))
-    word = F.floor(index / POSITIONS_PER_WORD)
-    words = rows.groupBy(*keys, word.alias("word")).agg(F.bit_or(bit).alias("bits"), *totals)
-
-    low_ones = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(F.col("bits") + 1)))
-    so_far = F.sum(low_ones).over(Window.partitionBy(*keys).orderBy("word"))
-    run = F.when(F.col(name) == F.col("word") * POSITIONS_PER_WORD + low_ones, F.col(name)).otherwise(0)
-    return words.withColumn(name, so_far).groupBy(*keys).agg(F.max(run).alias(name), *totals)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from edumart.session import shuffle_partitions
 
-SAMPLE_BYTES = 32 * 1024 * 1024
+SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 # Applies where Spark does not know the size of a frame and so assumes an enormous one.
 MIN_SAMPLE_FRACTION = 1e-4
 HOT_LOAD = 0.5
@@ -26,11 +26,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, float]:
 
     A key is hot from half a partition on, so there are at most twice as many as there are partitions.
     """
-    hashes = rows.select(key_hash(keys).alias("key_hash"))
-    fraction = max(SAMPLE_BYTES / max(estimated_bytes(hashes), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
     partitions = shuffle_partitions(rows.sparkSession)
+    wanted = SAMPLE_BYTES_PER_PARTITION * partitions
+    fraction = max(wanted / max(estimated_bytes(rows.select(*keys)), wanted), MIN_SAMPLE_FRACTION)
+    sample = rows.sample(fraction, seed=0).select(key_hash(keys).alias("key_hash"))
     # The rollup's grand total sorts first and gives the size of the sample.
-    counts = hashes.sample(fraction, seed=0).rollup("key_hash").agg(F.count("*").alias("rows"))
+    counts = sample.rollup("key_hash").agg(F.count("*").alias("rows"))
     top = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key_hash")).take(int(partitions / HOT_LOAD) + 1)
     loads = {key.key_hash: partitions * key.rows / top[0].rows for key in top[1:]}
     return {key: load for key, load in loads.items() if load >= HOT_LOAD}

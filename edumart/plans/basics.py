@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from edumart.operators.bitsets import id_sets, intersect_sets, set_size
 from edumart.operators.frames import counted, distinct_filled, filled, union_all
 from edumart.operators.joins import lookup_join
-from edumart.operators.ordering import number_within
 
 ENROLLMENT = ["user_id", "course_id"]
 
@@ -21,11 +20,6 @@ def lesson_counts(lessons: DataFrame) -> DataFrame:
     return counted(course_lessons(lessons), ["course_id"], "lesson_count")
 
 
-def in_teaching_order(listed: DataFrame) -> DataFrame:
-    """Add to distinct course and lesson pairs the lesson's `position`; a course is taught by rising id."""
-    return number_within(listed, "course_id", ["lesson_id"], "position")
-
-
 def lesson_categories(lessons: DataFrame, courses: DataFrame) -> DataFrame:
     """Each `lesson_id` with every `category` that it reaches through a course."""
     categories = distinct_filled(courses, "course_id", "category")
@@ -71,18 +65,13 @@ def lesson_viewers(views: DataFrame) -> DataFrame:
     return counted(distinct_filled(views, "user_id", "lesson_id"), ["lesson_id"], "unique_users")
 
 
-def viewed_lessons(views: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each `user_id` and `lesson_id` with a view, once per row that `listed` has for the lesson."""
-    return lookup_join(distinct_filled(views, "user_id", "lesson_id"), listed, "lesson_id")
-
-
 def viewed_sets(views: DataFrame, lessons: DataFrame) -> DataFrame:
     """Per `user_id` and `course_id`, the set of the course's lessons that the user has viewed.
 
     Views are reduced to one set per user before they meet the lessons, so no join sees a single view.
     """
     viewed, listed = id_sets(views, ["user_id"], "lesson_id"), id_sets(lessons, ["course_id"], "lesson_id")
-    return intersect_sets(viewed, listed)
+    return intersect_sets(viewed, listed).drop("other_bits")
 
 
 def enrollment_progress(enrollments: DataFrame, viewed: DataFrame) -> DataFrame:

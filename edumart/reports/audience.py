@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero
 from edumart.functions.times import month_of
+from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, filled
 from edumart.operators.intervals import peak_overlap
 from edumart.operators.joins import lookup_join, salted_join
@@ -13,8 +14,13 @@ from edumart.plans import basics
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.scratch import materialize
 
-# Indexed by the cube's grouping id.
-GRAINS = ("category_month", "category", "month", "total")
+# The name of each grain with its columns, in the order of Spark's grouping ids.
+GRAINS = {
+    "category_month": ["category", "view_month"],
+    "category": ["category"],
+    "month": ["view_month"],
+    "total": [],
+}
 
 
 def viewing_by_category_and_month(views: DataFrame, lessons: DataFrame, courses: DataFrame) -> DataFrame:
@@ -26,19 +32,18 @@ def viewing_by_category_and_month(views: DataFrame, lessons: DataFrame, courses:
         .groupBy("lesson_id", "category")
         .agg(F.sum("copies").alias("views"), or_zero(F.sum(minutes)).alias("minutes"))
     )
-    # The cube repeats its input once per grain, so it gets one row per viewer rather than per view.
-    per_viewer = (
+    user, view_sum, minute_sum = F.col("user_id"), F.sum("views").alias("views"), F.sum("minutes")
+    grain = F.lit(list(GRAINS))[F.grouping_id().cast("int")]
+    # Grouping sets repeat their input once per grain, so they get sets of viewers rather than views.
+    return (
         salted_join(views, per_view, "lesson_id")
-        .groupBy("category", month_of("viewed_at").alias("view_month"), "user_id")
-        .agg(F.sum("views").alias("views"), F.sum("minutes").alias("minutes"))
+        .groupBy(word_of(user).alias("word"), "category", month_of("viewed_at").alias("view_month"))
+        .agg(view_sum, F.bit_or(bit_of(user)).alias("bits"), minute_sum.alias("minutes"))
+        .groupingSets([["word", *columns] for columns in GRAINS.values()], "word", "category", "view_month")
+        .agg(grain.alias("grain"), view_sum, F.bit_or("bits").alias("bits"), minute_sum.alias("minutes"))
+        .groupBy("grain", "category", "view_month")
+        .agg(view_sum, set_size().alias("unique_users"), minute_sum.alias("lesson_minutes"))
     )
-    totals = per_viewer.cube("category", "view_month").agg(
-        F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"),
-        F.sum("views").alias("views"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.sum("minutes").alias("lesson_minutes"),
-    )
-    return totals.select("grain", "category", "view_month", "views", "unique_users", "lesson_minutes")
 
 
 def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

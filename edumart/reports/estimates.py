@@ -119,7 +119,7 @@ def estimate_category_overlap(views: DataFrame, lessons: DataFrame, courses: Dat
     """For every two categories with viewers, estimates of the viewers of either and of both."""
     categories = materialize(basics.lesson_categories(lessons, courses))
     audiences = (
-        salted_join(filled(views.select("user_id", "lesson_id")), categories, "lesson_id")
+        salted_join(filled(views, "user_id"), categories, "lesson_id")
         .groupBy("category")
         .agg(F.hll_sketch_agg("user_id", REGISTER_BITS).alias("sketch"))
     )

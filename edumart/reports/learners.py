@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edumart.functions.numbers import first_with_most, or_zero, sum_if
+from edumart.functions.numbers import first_with_most, or_zero
 from edumart.functions.times import midnight
 from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, distinct_filled, filled
@@ -21,15 +21,44 @@ BURST_WINDOW = timedelta(minutes=5)
 BURST_VIEWS = 20
 
 
+def viewing_habits(views: DataFrame) -> DataFrame:
+    """Per user: `views`, distinct `lessons_viewed` and `active_days`, `last_view` and `top_course_id`.
+
+    Each of `views` has a `course_id` and stands for `copies` views. One pass over them gives every user's
+    set of lessons, their set of days and their views per course.
+    """
+    lesson, day = F.col("lesson_id"), F.unix_date(F.to_date("viewed_at"))
+    marked = filled(views, "user_id").withColumns(
+        {"lesson_word": word_of(lesson), "day_word": word_of(day), "day_bit": bit_of(day)}
+    )
+    facets = ["lesson_word", "day_word", "course_id"]
+    of_lessons, of_days, of_course = (F.grouping(facet) == 0 for facet in facets)
+    tallies = marked.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.when(of_lessons, F.bit_or(bit_of(lesson))).alias("lessons"),
+        F.when(of_days, F.bit_or("day_bit")).alias("days"),
+        F.when(of_course, F.sum("copies")).alias("views"),
+        F.max("viewed_at").alias("last_view"),
+    )
+    return tallies.groupBy("user_id").agg(
+        F.sum("views").alias("views"),
+        set_size("lessons").alias("lessons_viewed"),
+        set_size("days").alias("active_days"),
+        F.max("last_view").alias("last_view"),
+        first_with_most("course_id", "views").alias("top_course_id"),
+    )
+
+
 def profile_learners(
     users: DataFrame, enrollments: DataFrame, lessons: DataFrame, views: DataFrame
 ) -> DataFrame:
     """Per account: its courses, and the views, lessons, days, last view and top course of its fact rows."""
+    listings = counted(filled(lessons, "lesson_id"), ["lesson_id", "course_id"], "copies")
+    habits = viewing_habits(salted_join(views, listings, "lesson_id"))
     counts = ("courses_enrolled", "views", "lessons_viewed", "active_days")
     return (
         distinct_filled(users, "user_id")
         .join(basics.courses_per_user(enrollments), "user_id", "left")
-        .join(_viewing(views, lessons), "user_id", "left")
+        .join(habits, "user_id", "left")
         .select("user_id", *(or_zero(name).alias(name) for name in counts), "last_view", "top_course_id")
     )
 
@@ -133,27 +162,3 @@ def find_bursts(views: DataFrame, window: timedelta = BURST_WINDOW, limit: int =
 def burst_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that open lessons faster than anyone can watch them, which inflates the marts."""
     return find_bursts(read_table(spark, data_dir, "lesson_views"))
-
-
-def _viewing(views: DataFrame, lessons: DataFrame) -> DataFrame:
-    """What each user's fact rows add up to. One pass gives their lessons, their days and their courses."""
-    listings = counted(filled(lessons, "lesson_id"), ["lesson_id", "course_id"], "copies")
-    lesson, day = F.col("lesson_id"), F.unix_date(F.to_date("viewed_at"))
-    fact = salted_join(filled(views, "user_id"), listings, "lesson_id").withColumns(
-        {"lesson_word": word_of(lesson), "day_word": word_of(day), "day_bit": bit_of(day)}
-    )
-    facets = ["lesson_word", "day_word", "course_id"]
-    tallies = fact.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
-        F.bit_or(bit_of(lesson)).alias("lessons"),
-        F.bit_or("day_bit").alias("days"),
-        F.sum("copies").alias("views"),
-        F.max("viewed_at").alias("last_view"),
-    )
-    of_lessons, of_days = F.col("lesson_word").isNotNull(), F.col("day_word").isNotNull()
-    return tallies.groupBy("user_id").agg(
-        sum_if(of_lessons, "views").alias("views"),
-        set_size(F.when(of_lessons, F.col("lessons"))).alias("lessons_viewed"),
-        set_size(F.when(of_days, F.col("days"))).alias("active_days"),
-        F.max("last_view").alias("last_view"),
-        first_with_most("course_id", "views").alias("top_course_id"),
-    )

@@ -7,12 +7,10 @@ from edumart import schemas
 from edumart.functions.numbers import or_zero, rounded_ratio, sum_if
 from edumart.operators.frames import counted, distinct_filled, filled
 from edumart.operators.joins import lookup_join
-from edumart.operators.ordering import count_up, unbroken_run
 from edumart.plans import basics
 from edumart.plans.basics import ENROLLMENT
 from edumart.plans.star import with_course
 from edumart.sources.parquet import read_tables
-from edumart.storage.scratch import materialize
 
 PLAUSIBLE_AGES = (0, 119)
 
@@ -126,59 +124,6 @@ def time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return completion_times(*read_tables(spark, data_dir, "enrollments", "lessons", "lesson_views"))
 
 
-def dropoff(lessons: DataFrame, views: DataFrame) -> DataFrame:
-    """Per lesson of a course: its viewers, those who saw all earlier lessons too, and their share."""
-    ordered = materialize(basics.in_teaching_order(basics.course_lessons(lessons)))
-    runs = unbroken_run(basics.viewed_lessons(views, ordered), ENROLLMENT, "position", "run")
-    reached = count_up(counted(runs, ["course_id", "run"], "users"), F.col("run"), "position")
-    unbroken = materialize(reached.groupBy("course_id", "position").agg(F.sum("users").alias("unbroken")))
-    starters = unbroken.where(F.col("position") == 1).select("course_id", F.col("unbroken").alias("starters"))
-    rows = lookup_join(ordered, basics.lesson_viewers(views), "lesson_id", "left")
-    rows = lookup_join(rows.join(unbroken, ["course_id", "position"], "left"), starters, "course_id", "left")
-    return rows.select(
-        "course_id",
-        "lesson_id",
-        F.col("position").cast("int"),
-        or_zero("unique_users").alias("viewers"),
-        or_zero("unbroken").alias("unbroken_viewers"),
-        (or_zero("unbroken") / F.col("starters")).alias("retention"),
-    )
-
-
-def lesson_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, lesson by lesson, where the viewers of each course drop out."""
-    return dropoff(*read_tables(spark, data_dir, "lessons", "lesson_views"))
-
-
-def work_left(enrollments: DataFrame, lessons: DataFrame, views: DataFrame) -> DataFrame:
-    """Per unfinished enrollment: the first lesson not yet viewed, and the lessons and minutes left.
-
-    What was viewed is subtracted from the course's totals, so enrollments are never multiplied by lessons.
-    """
-    minutes = F.greatest(F.round(F.max("duration_min")).cast("long"), F.lit(0))
-    listed = filled(lessons, "course_id", "lesson_id").groupBy("course_id", "lesson_id")
-    ordered = materialize(basics.in_teaching_order(listed.agg(minutes.alias("minutes"))))
-    totals = ordered.groupBy("course_id").agg(F.count("*").alias("lessons"), F.sum("minutes").alias("length"))
-
-    viewed = basics.viewed_lessons(views, ordered).withColumn("viewed", F.lit(1))
-    done = unbroken_run(viewed, ENROLLMENT, "position", "run", sums=["viewed", "minutes"])
-    enrolled = distinct_filled(enrollments, *ENROLLMENT).join(done, ENROLLMENT, "left")
-    left = lookup_join(enrolled, totals, "course_id").select(
-        *ENROLLMENT,
-        (or_zero("run") + 1).alias("position"),
-        (F.col("lessons") - or_zero("viewed")).alias("lessons_left"),
-        (F.col("length") - or_zero("minutes")).alias("minutes_left"),
-    )
-    return lookup_join(left, ordered, ["course_id", "position"]).select(
-        *ENROLLMENT, F.col("lesson_id").alias("next_lesson_id"), "lessons_left", "minutes_left"
-    )
-
-
-def remaining_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each enrolled learner which lesson comes next and how much of the course is left."""
-    return work_left(*read_tables(spark, data_dir, "enrollments", "lessons", "lesson_views"))
-
-
 def attribute_views(views: DataFrame, lessons: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Each complete view of the fact with the day it was `enrolled_on` by then, and a `status`."""
     day, start, end = F.col("day"), F.col("enrolled_on"), F.col("until")

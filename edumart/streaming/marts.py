@@ -47,8 +47,7 @@ def start_inactive_users(
     enrollments: DataFrame, views: DataFrame, updater: InactiveUsersUpdater, run: StreamRun
 ) -> StreamingQuery:
     """Keep the inactive users mart current. One query reads both streams, so the mart has one writer."""
-    streams = [enrollments.select("user_id"), views.select("user_id", "lesson_id")]
-    return run.start_together(streams, updater.apply)
+    return run.start_together([enrollments.select("user_id"), views], updater.apply)
 
 
 def stream_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edumart.jobs.exports import export_pages
-from edumart.operators.bitsets import id_sets, intersect_sets, set_size, unite_sets
-from edumart.operators.ordering import (
-    MAX_TOP_ROWS,
-    NUMBERS_PER_ROW,
-    count_up,
-    number_within,
-    page,
-    unbroken_run,
-)
+from edumart.operators.bitsets import id_sets, intersect_sets, set_size, unbroken_prefix, unite_sets
+from edumart.operators.ordering import MAX_TOP_ROWS, NUMBERS_PER_ROW, count_up, number_within, page
 from tests.support import assert_rows, frame, tuples
 
 PAIRS = "a bigint, b bigint"
@@ -65,12 +58,16 @@ def test_counting_up_crosses_the_borders_of_its_stretches(spark):
     assert_rows(count_up(rows, F.col("last"), "number"), expected)
 
 
-def test_an_unbroken_run_ends_before_the_first_missing_position(spark):
-    gaps = [1, 2, 61, 62, 63, 64, 124, 125, 200]
-    rows = [(gap, position) for gap in gaps for position in range(1, 200) if position != gap]
-    whole_word_missing = [(0, position) for position in [*range(1, 63), *range(125, 190)]]
-    runs = unbroken_run(frame(spark, 2 * rows + whole_word_missing, PAIRS), ["a"], "b", "run")
-    assert_rows(runs, [(0, 62), *((gap, gap - 1) for gap in gaps)])
+@pytest.mark.parametrize("step", [1, 3])
+def test_an_unbroken_prefix_ends_before_the_first_missing_id(spark, step):
+    taught = range(0, 200, step)
+    gaps = [[0], [3], [60, 66], [62], [63], [64], [127], [129], range(64, 128), range(64), []]
+    rows = [(key, member) for key, gap in enumerate(gaps) for member in range(-5, 205) if member not in gap]
+    earlier = F.ceil(F.col("word") * 64 / step)
+    others = id_sets(spark.range(0, 200, step), [], "id").withColumn("earlier", earlier)
+    shared = intersect_sets(id_sets(frame(spark, 2 * rows, PAIRS), ["a"], "b"), others)
+    expected = [next((n for n, member in enumerate(taught) if member in gap), len(taught)) for gap in gaps]
+    assert_rows(unbroken_prefix(shared, ["a"], "run").groupBy("a").agg(F.max("run")), enumerate(expected))
 
 
 def test_sets_of_ids_are_exact_at_the_borders_of_words_and_of_the_type(spark):

@@ -5,7 +5,8 @@ The database is Derby, which ships with Spark and runs inside its process.
 
 import dataclasses
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -40,6 +41,14 @@ def test_chunks_are_bounded_and_hold_every_row_once(spark, database, layer):
     assert_rows(layer.read("views"), views)
 
 
+def test_decimals_and_dates_cut_chunks_too(spark, database):
+    rows = [(Decimal(tenths) / 10, date(2025, 1, day)) for tenths in range(3) for day in range(1, 5)]
+    database = dataclasses.replace(database, chunk_rows=2)
+    database.create("prices", frame(spark, rows, "price decimal(6,1), since date"))
+    assert len(database.chunk_conditions("prices")) == 6
+    assert_rows(database.read("prices"), rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a")] * 5, [(1, "a")] * 5], ids=["none", "null keys", "copies"])
 def test_rows_that_no_column_tells_apart_are_still_read(spark, database, rows):
     database.create("notes", frame(spark, rows, "id bigint, note string"))
