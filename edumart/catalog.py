@@ -3,7 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from datetime import date
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,27 @@ def ready_queries() -> dict[str, Query]:
     }
 
 
-def summary(function: Callable) -> str:
-    """The first line of a function's docstring."""
-    return inspect.getdoc(function).partition("\n")[0]
+def parameters(query: Query) -> dict[str, object]:
+    """A query's further parameters, such as a report date, with their defaults."""
+    return {name: each.default for name, each in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def with_parameters(query: Query, texts: Mapping[str, str]) -> Query:
+    """`query` with some of its `parameters` set from text, each read as the type of its default."""
+    defaults = parameters(query)
+    if unknown := [name for name in texts if name not in defaults]:
+        raise ValueError(f"{query.__name__} has no parameter {', '.join(unknown)}")
+
+    def value(name: str) -> object:
+        parse = date.fromisoformat if isinstance(defaults[name], date) else type(defaults[name])
+        return parse(texts[name])
+
+    return partial(query, **{name: value(name) for name in texts})
+
+
+def summary(documented: Callable | ModuleType) -> str:
+    """The first line of a function's or module's docstring."""
+    return inspect.getdoc(documented).partition("\n")[0]
 
 
 def _modules() -> Iterator[ModuleType]:

@@ -1,7 +1,10 @@
 """Commands that report on the warehouse, query it and hand its tables to other systems."""
 
-from edumart.catalog import ready_queries, summary
-from edumart.cli.arguments import PROPERTIES, RESULT, STORED_TABLE, WAREHOUSE, Call, command, option
+import inspect
+from itertools import groupby
+
+from edumart.catalog import parameters, ready_queries, summary, with_parameters
+from edumart.cli.arguments import PROPERTIES, RESULT, STORED_TABLE, WAREHOUSE, Call, command, option, pairs
 from edumart.jobs.exports import PAGE_ROWS, export_pages
 from edumart.jobs.full_run import inventory
 from edumart.jobs.marts import changed_inputs, mart_names
@@ -56,14 +59,19 @@ def publish(call: Call) -> None:
 
 @command()
 def queries(call: Call) -> None:
-    """List the ready-made queries."""
-    for name, function in ready_queries().items():
-        print(f"{name:32} {summary(function)}")
+    """List the ready-made queries, with their parameters and defaults, as Markdown."""
+    print("# Ready-made queries\n\nThis list is the output of `edumart queries`.")
+    for module, functions in groupby(ready_queries().values(), key=inspect.getmodule):
+        print(f"\n## `{module.__name__}`\n\n{summary(module)}\n")
+        for function in functions:
+            defaults = "".join(f" `{name}={value}`" for name, value in parameters(function).items())
+            print(f"- **{function.__name__}**: {summary(function)}{defaults}")
 
 
 @command(
     option("name", metavar="QUERY"),
     option("--source", dest="folder", required=True, metavar="PATH", help="a folder of Parquet tables"),
+    pairs("--set", "NAME=VALUE", "a parameter of the query, such as today=2025-10-01"),
     *RESULT,
 )
 def query(call: Call) -> None:
@@ -71,4 +79,4 @@ def query(call: Call) -> None:
     function = ready_queries().get(call.name)
     if function is None:
         raise ValueError(f"there is no query named {call.name}; `edumart queries` lists them")
-    call.deliver(function(call.spark, call.folder))
+    call.deliver(with_parameters(function, dict(call.set))(call.spark, call.folder))

@@ -34,7 +34,11 @@ def closed_accounts(updates: DataFrame) -> DataFrame:
 
 
 def merge_user_updates(dim_user: Table, updates: DataFrame, load: Load | None = None) -> None:
-    """Update, insert and delete accounts in the stored dimension, in one step for its readers."""
+    """Update, insert and delete accounts in the stored dimension, in one step for its readers.
+
+    The dimension keeps no times, so a later merge wins over an earlier one. If an old change may come in a
+    later delivery, merge all changes so far, or use the stream, which remembers each account's winner.
+    """
     dim_user.upsert(latest_changes(updates), ["user_id"], load)
 
 
@@ -95,7 +99,7 @@ def _versions(changes: DataFrame, timeline: Timeline) -> DataFrame:
     )
     turns = timeline.previous(events, "state", "before").where(~F.col("state").eqNullSafe(F.col("before")))
     periods = filled(timeline.following(turns.drop("before"), "valid_from", "valid_to"), "state")
-    return timeline.numbered(periods, "version").select(
+    return timeline.running_total(periods, F.lit(1), "version").select(
         "user_id",
         F.col("version").cast("int"),
         "state.*",

@@ -1,5 +1,7 @@
 """Erase accounts from the stored star schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +28,17 @@ ERASURE_REPORT = schemas.columns(
 )
 
 
-def erase_accounts(core: Layer, accounts: DataFrame) -> DataFrame:
-    """Remove every row of the given `user_id`s from the tables that name users, and report on each.
+def erase_accounts(layer: Layer, accounts: DataFrame, tables: Iterable[str] = PERSONAL_TABLES) -> DataFrame:
+    """Remove every row of the given `user_id`s from a layer's `tables`, and report on each.
 
     The tables are rewritten, so no current file holds an erased row. The files that did become retired
     folders, which the storage's retention policy must expire. Each table is handled on its own and one
     with nothing to erase is left alone, so a rerun after a stop finishes the work.
     """
-    with Scratch(core.spark) as scratch:
+    with Scratch(layer.spark) as scratch:
         ids = scratch.keep(distinct_filled(accounts, "user_id"))
-        lines = run_together(core.spark, lambda name: (name, *_erase(core.table(name), ids)), PERSONAL_TABLES)
-    return report_frame(core.spark, lines.values(), ERASURE_REPORT)
+        lines = run_together(layer.spark, lambda name: (name, *_erase(layer.table(name), ids)), tables)
+    return report_frame(layer.spark, lines.values(), ERASURE_REPORT)
 
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,10 +68,12 @@ def _by_popularity(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
 
 
 def _best(offers: DataFrame, k: int) -> DataFrame:
+    # Rounding keeps the order in which the offers were added up from breaking ties.
+    score = F.rint(F.sum("score") * 1e12) / 1e12
     untaken = (
         offers.select("user_id", F.inline("offers"))
         .groupBy(ENROLLMENT)
-        .agg(F.sum("score").alias("score"))
+        .agg(score.alias("score"))
         .where(F.col("score") > ALREADY_TAKEN)
     )
     best = top_per_key(untaken, "user_id", [F.desc("score"), "course_id"], k)

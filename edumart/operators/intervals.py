@@ -1,13 +1,13 @@
-"""Runs, overlaps and sliding totals of events in time."""
+"""Runs and overlaps of spans of time."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import first_with_most
-from edumart.functions.times import HOUR, from_offset, interval, offset_block, to_offset
+from edumart.functions.times import from_offset, interval, offset_block, to_offset
 
 
 def number_runs(
@@ -39,7 +39,7 @@ def peak_overlap(spans: DataFrame, key: str, start: str, length: str) -> DataFra
     )
     highest = F.max("level").alias("level"), first_with_most("at", "level").alias("at")
     hours = (
-        steps.withColumn("level", _count_within_hour(key))
+        steps.withColumn("level", F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at")))
         .groupBy(key, "hour")
         .agg(F.sum("change").alias("change"), *highest)
     )
@@ -50,37 +50,3 @@ def peak_overlap(spans: DataFrame, key: str, start: str, length: str) -> DataFra
         .agg(*highest)
         .select(key, F.col("level").alias("peak"), from_offset(at).alias("peak_at"))
     )
-
-
-def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
-    """Each event's `key` and `time` with `recent`: the key's events in the `width` that ends at that time.
-
-    The start of that stretch is excluded and its end included. Every event enters a running count and
-    leaves it `width` later, which takes linear time where a sliding frame takes quadratic. An event whose
-    stay crosses into the next hour enters that hour's count too, so the hours are independent.
-    """
-    if not timedelta(0) < width <= HOUR:
-        raise ValueError("the width must be positive and at most an hour")
-    enters, leaves = F.col("at"), F.col("at") + interval(width)
-    stay = [_step(enters, 1), _step(leaves, -1)]
-    carried_over = _step(enters, 1, hour=offset_block(leaves))
-    crosses = offset_block(enters) != offset_block(leaves)
-    steps = F.when(crosses, F.array(*stay, carried_over)).otherwise(F.array(stay))
-    return (
-        events.select(key, to_offset(time).alias("at"))
-        .select(key, F.inline(steps))
-        .withColumn("recent", _count_within_hour(key))
-        .where((F.col("change") == 1) & (F.col("hour") == offset_block(F.col("at"))))
-        .select(key, from_offset(F.col("at")).alias(time), "recent")
-    )
-
-
-def _count_within_hour(key: str) -> Column:
-    """The sum of the changes in a key's hour up to an instant, all changes at that instant included."""
-    return F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at"))
-
-
-def _step(at: Column, change: int, hour: Column | None = None) -> Column:
-    """A `change` of a running count `at` an offset, booked in `hour`, by default the offset's own."""
-    hour = offset_block(at) if hour is None else hour
-    return F.struct(hour.alias("hour"), at.alias("at"), F.lit(change).alias("change"))

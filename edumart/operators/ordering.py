@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edumart.functions.casts import column
 from edumart.operators.joins import lookup_join
 from edumart.operators.skew import split_hot
+from edumart.session import shuffle_partitions
 from edumart.storage.scratch import materialize
 
 MAX_TOP_ROWS = 10_000
@@ -65,7 +66,9 @@ def page(rows: DataFrame, offset: int, size: int) -> DataFrame:
     order, end = column_order(rows), offset + size
     if end <= MAX_TOP_ROWS:
         position = F.row_number().over(Window.orderBy(*order)).cast("long")
-        numbered = rows.orderBy(*order).limit(end).select(position.alias("position"), "*")
+        # Every task hands its own top rows to one last task, so there must not be one per file.
+        top = rows.coalesce(shuffle_partitions(rows.sparkSession)).orderBy(*order).limit(end)
+        numbered = top.select(position.alias("position"), "*")
     else:
         numbered = number_rows(rows, order)
     return numbered.where(F.col("position").between(offset + 1, end))

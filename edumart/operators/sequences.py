@@ -1,21 +1,21 @@
-"""Neighbours, numbering, runs and as-of matches along each key's timeline.
+"""Neighbours, running totals, runs and as-of matches along each key's timeline.
 
 Ordinary keys take one shuffle and plain windows. That would give a hot key, such as a shared account, to
-a single task, so hot keys are split off and processed hour by hour instead.
+a single task, so hot keys are split off and processed in blocks of time instead.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from edumart.functions.times import time_block
-from edumart.operators.frames import counted, filled, union_all
+from edumart.functions.times import HOUR, interval, time_block, to_offset, whole_seconds
+from edumart.operators.frames import filled, union_all
 from edumart.operators.intervals import number_runs
 from edumart.operators.joins import lookup_join
-from edumart.operators.skew import split_hot
+from edumart.operators.skew import hot_keys, key_hash, split_hot
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,9 @@ class Timeline:
         """The `value` of the row after. The time must tell a key's rows apart."""
         return self._neighbour(rows, [F.desc(self.time)], value, name)
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """The row's number, from 1."""
-        return rows.withColumn(name, F.row_number().over(self._window(self.time)).cast("long"))
+    def running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        """The sum of `amount` up to the row's time, all rows at that time included."""
+        return rows.withColumn(name, F.sum(amount).over(self._window(self.time)))
 
     def runs(self, rows: DataFrame, gap: timedelta, name: str) -> DataFrame:
         """The number of the row's run, from 1. A row more than `gap` after the one before opens a run."""
@@ -50,26 +50,47 @@ class Timeline:
         latest = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         return rows.withColumn(name, latest).where(F.col(value).isNull())
 
+    def trailing_count(self, rows: DataFrame, width: timedelta, name: str) -> DataFrame:
+        """The number of rows in the `width` that ends at the row's time, its start excluded.
+
+        Every row enters a running total and leaves it `width` later, which takes linear time where a
+        sliding frame takes quadratic.
+        """
+        enters, time = F.col("_change") == 1, F.col(self.time)
+        steps = rows.withColumn("_change", F.explode(F.lit([1, -1])))
+        timed = steps.withColumn(self.time, F.when(enters, time).otherwise(time + interval(width)))
+        return self.running_total(timed, F.col("_change"), name).where(enters).drop("_change")
+
     def _neighbour(self, rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
         return rows.withColumn(name, F.lag(value).over(self._window(*order)))
 
-    def _window(self, *order: Column | str):
+    def _window(self, *order: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)
 
 
-class HourlyTimeline(Timeline):
+@dataclass(frozen=True)
+class BlockedTimeline(Timeline):
     """The same operations for keys of any size.
 
-    A first window runs within each hour of a key. A second connects the hours and sees at most two rows of
-    each, so its size is bounded by the calendar rather than by the data.
+    A first window runs within each block of a key's time. A second connects the blocks and sees at most two
+    rows of each, so the calendar bounds it rather than the data. A block is an hour, except in the
+    `crowded` hours and those just after them, where it is a second.
     """
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        hours, hour = self._with_hour(rows), [*self.keys, "_hour"]
-        earlier = F.sum("_size").over(self._window("_hour")) - F.col("_size")
-        offsets = counted(hours, hour, "_size").select(*hour, earlier.alias("_earlier"))
-        number = F.col("_earlier") + F.row_number().over(self._within_hour(self.time))
-        return hours.join(offsets, hour).withColumn(name, number).drop("_hour", "_earlier")
+    crowded: Sequence[int] = ()
+
+    @classmethod
+    def fitted_to(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "BlockedTimeline":
+        """The timeline in which the hours with a large share of `rows` count as crowded."""
+        return cls(keys, time, list(hot_keys(rows, [time_block(time)])))
+
+    def running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        blocked, block = self._with_block(rows), [*self.keys, "_block"]
+        earlier = F.sum("_sum").over(self._window("_block")) - F.col("_sum")
+        sums = blocked.groupBy(block).agg(F.sum(amount).alias("_sum"))
+        shifted = blocked.join(sums.select(*block, earlier.alias("_earlier")), block)
+        total = F.col("_earlier") + F.sum(amount).over(self._within_block(self.time))
+        return shifted.withColumn(name, total).select(*rows.columns, name)
 
     def runs(self, rows: DataFrame, gap: timedelta, name: str) -> DataFrame:
         # Rows in one slot of the length of the gap always share a run.
@@ -79,40 +100,44 @@ class HourlyTimeline(Timeline):
         return lookup_join(slotted, numbers, slot).drop("_slot")
 
     def carried(self, rows: DataFrame, value: str, name: str, forward: bool = False) -> DataFrame:
-        instant, hour = [*self.keys, self.time], [*self.keys, "_hour"]
-        instants = self._with_hour(filled(rows, *instant).groupBy(instant).agg(F.max(value).alias(value)))
+        instant, block = [*self.keys, self.time], [*self.keys, "_block"]
+        instants = self._with_block(filled(rows, *instant).groupBy(instant).agg(F.max(value).alias(value)))
 
         time_of_value = F.when(F.col(value).isNotNull(), F.col(self.time))
         closing = (F.min_by if forward else F.max_by)(value, time_of_value)
-        before = self._window(_directed("_hour", forward)).rowsBetween(Window.unboundedPreceding, -1)
+        before = self._window(_directed("_block", forward)).rowsBetween(Window.unboundedPreceding, -1)
         openings = (
-            instants.groupBy(hour)
+            instants.groupBy(block)
             .agg(closing.alias("_closing"))
-            .select(*hour, F.last("_closing", ignorenulls=True).over(before).alias("_opening"))
+            .select(*block, F.last("_closing", ignorenulls=True).over(before).alias("_opening"))
         )
-        latest = F.last(value, ignorenulls=True).over(self._within_hour(_directed(self.time, forward)))
-        answers = instants.join(openings, hour).select(*instant, F.coalesce(latest, "_opening").alias(name))
+        latest = F.last(value, ignorenulls=True).over(self._within_block(_directed(self.time, forward)))
+        answers = instants.join(openings, block).select(*instant, F.coalesce(latest, "_opening").alias(name))
         return lookup_join(rows.where(F.col(value).isNull()), answers, instant, "left")
 
     def _neighbour(self, rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
-        within = self._within_hour(*order)
-        marked = self._with_hour(rows).withColumns(
+        within = self._within_block(*order)
+        marked = self._with_block(rows).withColumns(
             {
                 name: F.lag(value).over(within),
-                "_opens": F.lag("_hour").over(within).isNull(),
-                "_closes": F.lead("_hour").over(within).isNull(),
+                "_opens": F.lag("_block").over(within).isNull(),
+                "_closes": F.lead("_block").over(within).isNull(),
             }
         )
         on_border = F.col("_opens") | F.col("_closes")
         across = F.when(F.col("_opens"), F.lag(value).over(self._window(*order))).otherwise(F.col(name))
         borders = marked.where(on_border).withColumn(name, across)
-        return marked.where(~on_border).unionByName(borders).drop("_hour", "_opens", "_closes")
+        return marked.where(~on_border).unionByName(borders).drop("_block", "_opens", "_closes")
 
-    def _with_hour(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hour", F.coalesce(time_block(self.time), F.lit(-1)))
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Add `_block`, the second at which the row's block begins; rows without a time come before all."""
+        hour, second = time_block(self.time), whole_seconds(to_offset(self.time))
+        is_crowded = key_hash([hour]).isin(*self.crowded) | key_hash([hour - 1]).isin(*self.crowded)
+        block = F.when(is_crowded, second).otherwise(hour * int(HOUR.total_seconds()))
+        return rows.withColumn("_block", F.coalesce(block, F.lit(-(2**63))))
 
-    def _within_hour(self, *order: Column | str):
-        return Window.partitionBy(*self.keys, "_hour").orderBy(*order)
+    def _within_block(self, *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_block").orderBy(*order)
 
 
 def along_timelines(
@@ -124,7 +149,9 @@ def along_timelines(
     """
     ordinary, hot = split_hot(rows, keys)
     result = compute(ordinary.repartition(*keys), Timeline(keys, time))
-    return result if hot is None else result.unionByName(compute(hot, HourlyTimeline(keys, time)))
+    if hot is None:
+        return result
+    return result.unionByName(compute(hot, BlockedTimeline.fitted_to(hot, keys, time)))
 
 
 def as_of_join(

@@ -13,6 +13,8 @@ from edumart.session import shuffle_partitions
 SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 # Applies where Spark does not know the size of a frame and so assumes an enormous one.
 MIN_SAMPLE_FRACTION = 1e-4
+# Fewer rows of a key than this in the sample prove nothing.
+MIN_SAMPLED_ROWS = 16
 HOT_LOAD = 0.5
 
 
@@ -31,8 +33,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, float]:
     fraction = max(wanted / max(estimated_bytes(rows.select(*keys)), wanted), MIN_SAMPLE_FRACTION)
     sample = rows.sample(fraction, seed=0).select(key_hash(keys).alias("key_hash"))
     # The rollup's grand total sorts first and gives the size of the sample.
-    counts = sample.rollup("key_hash").agg(F.count("*").alias("rows"))
-    top = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key_hash")).take(int(partitions / HOT_LOAD) + 1)
+    top = (
+        sample.rollup("key_hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("rows"), F.asc_nulls_first("key_hash"))
+        .take(int(partitions / HOT_LOAD) + 1)
+    )
     loads = {key.key_hash: partitions * key.rows / top[0].rows for key in top[1:]}
     return {key: load for key, load in loads.items() if load >= HOT_LOAD}
 

@@ -9,7 +9,6 @@ from edumart.functions.numbers import first_with_most, or_zero
 from edumart.functions.times import midnight
 from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, distinct_filled, filled
-from edumart.operators.intervals import trailing_counts
 from edumart.operators.joins import salted_join
 from edumart.operators.sequences import Timeline, along_timelines
 from edumart.plans import basics
@@ -146,7 +145,7 @@ def find_bursts(views: DataFrame, window: timedelta = BURST_WINDOW, limit: int =
 
     def bursts(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            trailing_counts(rows.distinct(), "user_id", timeline.time, window)
+            timeline.trailing_count(rows.distinct(), window, "recent")
             .where(F.col("recent") >= limit)
             .groupBy("user_id")
             .agg(

@@ -48,6 +48,12 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the names that match a glob pattern, without fetching all the others."""
+        file_system, path = (self / pattern)._locate()
+        matches = file_system.globStatus(path)
+        return matches[-1].getPath().getName() if matches else None
+
     def contains(self, name: str) -> bool:
         file_system, path = (self / name)._locate()
         return file_system.exists(path)

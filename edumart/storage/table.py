@@ -49,8 +49,8 @@ class Table:
         """The latest published version."""
         known = self._latest.number
         may_be_behind = not known or self._versions.contains(_version_file(known + 1))
-        if may_be_behind and (published := self._versions.names()):
-            self._latest = Version.from_json(self._versions.read_text(published[-1]))
+        if may_be_behind and (newest := self._versions.last_name("[0-9]*.json")):
+            self._latest = Version.from_json(self._versions.read_text(newest))
         return self._latest
 
     def exists(self) -> bool:

@@ -12,13 +12,17 @@ from edumart.storage.scratch import scratch_folder
 from edumart.storage.table import MissingTable, Table
 
 LAYERS = ("staging", "core", "mart")
-TABLE_NAME = re.compile(r"[A-Za-z]\w*")
+
+_TABLE_NAME = re.compile(r"[A-Za-z]\w*")
+_PATTERN_CHARACTER = re.compile(r"[*?\[\]{}]")
 
 
 class Layer:
     """A folder of stored tables."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if _PATTERN_CHARACTER.search(str(path)):
+            raise ValueError(f"Spark would read {path} as a pattern, so it cannot hold tables")
         self.spark = spark
         self.folder = Folder(spark, path).absolute()
 
@@ -33,7 +37,7 @@ class Layer:
 
     def table(self, name: str, schema: StructType | None = None, layout: Layout | None = None) -> Table:
         """The table of that name, whether or not it exists yet."""
-        if not TABLE_NAME.fullmatch(name):
+        if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a valid table name")
         return Table(self.folder / name, schema, layout)
 

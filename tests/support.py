@@ -49,9 +49,9 @@ def duckdb_result(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Assert the same columns and rows as DuckDB gives. Only floating-point columns have a tolerance."""
-    expected = duckdb_result(statement, data_dir)
-    assert actual.columns == expected.column_names
+    """Assert the same columns, types and rows as DuckDB gives. Only doubles have a tolerance."""
+    found, expected = actual.toArrow(), duckdb_result(statement, data_dir)
+    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [pa.types.is_floating(kind) for kind in expected.schema.types]
 
     def split(rows: list[tuple]) -> tuple[list, list]:
@@ -64,7 +64,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
         )
         return [exact for exact, _ in parts], [number for _, numbers in parts for number in numbers]
 
-    (actual_exact, actual_numbers), (exact, numbers) = split(tuples(actual)), split(tuples(expected))
+    (actual_exact, actual_numbers), (exact, numbers) = split(tuples(found)), split(tuples(expected))
     assert Counter(actual_exact) - Counter(exact) == Counter(exact) - Counter(actual_exact) == Counter()
     assert actual_numbers == pytest.approx(numbers, rel=1e-9)
 

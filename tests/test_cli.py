@@ -1,6 +1,7 @@
 """The command line, driven as a scheduler would drive it."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,6 @@ from edumart.cli import main
 from edumart.cli.streams import STREAMS
 from edumart.jobs import accounts, full_run, mart_runs, view_loads
 from edumart.jobs.core import load_star
-from edumart.jobs.marts import STANDARD_MARTS
 from edumart.plain_sql import plain_sql
 from edumart.reports.learners import study_streaks
 from edumart.sources.database import Database
@@ -128,10 +128,20 @@ def test_each_stream_writes_to_the_warehouse(side_by_side, spark, small, awkward
     side_by_side(check)
 
 
-def test_ready_made_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
+def test_the_documented_list_of_queries_is_current(capsys):
     assert main(["queries"]) == 0
-    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
-    assert {mart.name for mart in STANDARD_MARTS} < set(listed)
+    documented = Path(__file__).parent.parent / "docs" / "queries.md"
+    assert capsys.readouterr().out == documented.read_text(encoding="utf-8")
+
+
+def test_a_query_takes_its_parameters_from_text(spark, small_dir, tmp_path):
+    lapsed = ["query", "lapsed_learners", "--source", small_dir, "--output", str(tmp_path / "result")]
+    assert main([*lapsed, "--set", "day=2025-07-05"]) == 1
+    assert main([*lapsed, "--set", "today=2025-07-05"]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).select("user_id", "idle_days"), [(1, 32)])
+
+
+def test_a_ready_made_query_is_run_by_name(spark, small_dir, tmp_path):
     assert main(["query", "study_streaks", "--source", small_dir, "--output", str(tmp_path / "result")]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), plain_sql(study_streaks), small_dir)
 

@@ -160,6 +160,26 @@ def test_a_table_name_cannot_lead_elsewhere(layer, name):
         layer.table(name)
 
 
+def test_a_layer_cannot_lie_where_spark_would_see_a_pattern(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Layer(spark, str(tmp_path / "[old]"))
+
+
+def test_of_two_racing_writers_the_slower_one_fails(layer, events, monkeypatch):
+    layer.table("events", EVENTS).append(events(ROWS[0]))
+    write = Layout.write
+
+    def overtaken(self, rows, folder):
+        monkeypatch.undo()
+        layer.table("events").append(events(ROWS[1]))
+        return write(self, rows, folder)
+
+    monkeypatch.setattr(Layout, "write", overtaken)
+    with pytest.raises(FileExistsError, match="another writer"):
+        layer.table("events").append(events(ROWS[3]))
+    assert_rows(layer.read("events"), ROWS[:2])
+
+
 def test_an_unreachable_layer_is_reported(spark, tmp_path):
     (tmp_path / "file").write_text("")
     for path in (str(tmp_path / "file" / "layer"), "nosuchscheme://host/layer"):

@@ -1,12 +1,13 @@
-"""Operators on events in time, against brute force. Both kinds of timeline must give the same answers."""
+"""Operators on events in time, against brute force. All kinds of timeline must give the same answers."""
 
 import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from edumart.operators.intervals import peak_overlap, trailing_counts
-from edumart.operators.sequences import HourlyTimeline, Timeline, as_of_join
+from edumart.operators.intervals import peak_overlap
+from edumart.operators.sequences import BlockedTimeline, Timeline, along_timelines, as_of_join
 from tests.samples import at
 from tests.support import assert_rows, frame
 
@@ -33,11 +34,17 @@ def nearest_value(events, key, time, forward):
     return min(reachable, key=lambda event: (abs(event[1] - time), -event[2]), default=[None])[-1]
 
 
-@pytest.mark.parametrize("kind", [Timeline, HourlyTimeline])
-def test_neighbours_and_numbers(adverse_spark, kind):
+@pytest.fixture(params=["plain", "by hour", "partly by second"])
+def timeline(request, spark):
+    if request.param == "partly by second":
+        crowd = frame(spark, [(1, START + timedelta(hours=hour), 0) for hour in (2, 7)] * 50, EVENTS)
+        return BlockedTimeline.fitted_to(crowd, ["key"], "time")
+    return (Timeline if request.param == "plain" else BlockedTimeline)(["key"], "time")
+
+
+def test_neighbours_and_numbers(adverse_spark, timeline):
     values = {(key, time): value or None for key, time, value in [*random_events(200), (1, None, 7)]}
     rows = frame(adverse_spark, [(*instant, value) for instant, value in values.items()], EVENTS)
-    timeline = kind(["key"], "time")
     rows = timeline.following(timeline.previous(rows, "value", "before"), "value", "after")
 
     expected = []
@@ -46,11 +53,10 @@ def test_neighbours_and_numbers(adverse_spark, kind):
         line = [None, *(values[key, time] for time in times), None]
         expected += [(key, time, line[n], line[n - 1], line[n + 1], n) for n, time in enumerate(times, 1)]
     columns = ["key", "time", "value", "before", "after", "number"]
-    assert_rows(timeline.numbered(rows, "number").select(columns), expected)
+    assert_rows(timeline.running_total(rows, F.lit(1), "number").select(columns), expected)
 
 
-@pytest.mark.parametrize("kind", [Timeline, HourlyTimeline])
-def test_a_run_ends_only_after_more_than_the_gap(adverse_spark, kind):
+def test_a_run_ends_only_after_more_than_the_gap(adverse_spark, timeline):
     events = random_events(90)
 
     def opens(key, time):
@@ -58,7 +64,7 @@ def test_a_run_ends_only_after_more_than_the_gap(adverse_spark, kind):
 
     openings = {(key, time) for key, time, _ in events if opens(key, time)}
     expected = [(k, t, sum(key == k and time <= t for key, time in openings)) for k, t, _ in events]
-    runs = kind(["key"], "time").runs(frame(adverse_spark, events, EVENTS), GAP, "run")
+    runs = timeline.runs(frame(adverse_spark, events, EVENTS), GAP, "run")
     assert_rows(runs.select("key", "time", "run"), expected)
 
 
@@ -74,14 +80,28 @@ def test_as_of_matches(adverse_spark, forward, other_keys):
     assert_rows(as_of_join(rows, known, ["key"], "time", "value", forward), expected)
 
 
-@pytest.mark.parametrize("width", [timedelta(minutes=5), timedelta(hours=1)], ids=str)
-def test_trailing_counts_exclude_the_start_and_include_the_end(adverse_spark, width):
+@pytest.mark.parametrize("width", [timedelta(minutes=5), timedelta(hours=3)], ids=str)
+def test_trailing_counts_exclude_the_start_and_include_the_end(adverse_spark, timeline, width):
     events = random_events(400)
     expected = [
         (key, time, sum(own == key and time - width < other <= time for own, other, _ in events))
         for key, time, _ in events
     ]
-    assert_rows(trailing_counts(frame(adverse_spark, events, EVENTS), "key", "time", width), expected)
+    counts = timeline.trailing_count(frame(adverse_spark, events, EVENTS), width, "recent")
+    assert_rows(counts.drop("value"), expected)
+
+
+@pytest.mark.parametrize("seconds", [3_000, 3_000_000], ids=["within an hour", "over weeks"])
+def test_a_key_with_all_rows_is_spread_over_the_tasks(spark, seconds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    time = F.expr(f"TIMESTAMP_NTZ '{START}' + make_dt_interval(0, 0, 0, id * {seconds} / 100000)")
+    rows = session.range(100_000).select(F.lit(1).alias("key"), time.alias("time"), "id")
+    linked = along_timelines(rows, ["key"], "time", lambda own, line: line.previous(own, "id", "before"))
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("before") == F.col("id") - 1))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 99_999
+    assert max(sizes) < 20_000
 
 
 def test_spans_that_only_touch_do_not_overlap(adverse_spark):
