@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from edumart.functions.numbers import first_with_most
 from edumart.models.categories import declared_categories
 from edumart.operators.baskets import most_similar
-from edumart.operators.graphs import propagate_labels
+from edumart.operators.graphs import modular_communities
 from edumart.operators.joins import lookup_join
 from edumart.sources.parquet import read_tables
 
-NEIGHBOURS = 10
+NEIGHBOURS = 20
 MIN_SHARED_USERS = 2
 
 
@@ -27,7 +27,7 @@ def find_communities(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     members = (
         declared_categories(courses)
         .withColumnRenamed("known_category", "category")
-        .join(propagate_labels(edges).withColumnRenamed("node", "course_id"), "course_id", "left")
+        .join(modular_communities(edges).withColumnRenamed("node", "course_id"), "course_id", "left")
         .withColumn("label", F.coalesce("label", "course_id"))
     )
     categorized = F.when(F.col("category").isNotNull(), F.col("courses"))

@@ -19,10 +19,10 @@ from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import materialize
 
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 MIN_SHARED_USERS = 2
-# Small enough that popularity only breaks ties and fills places that no neighbour claims.
-POPULARITY_WEIGHT = 1e-6
+# What a course that all users take is worth, beside a neighbour of similarity 1.
+POPULARITY_WEIGHT = 0.25
 # A course offers itself with this score, which outweighs all other offers of it.
 ALREADY_TAKEN = float("-inf")
 
@@ -30,13 +30,14 @@ ALREADY_TAKEN = float("-inf")
 def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
     """For each enrolled user, the `k` best courses that they have not taken, with `place` and `score`.
 
-    A course scores the sum of its similarities to the user's courses that have it as a neighbour.
+    A course scores the sum of its similarities to the user's courses that have it as a neighbour. The most
+    popular courses get their share of all users on top, and fill the places that no neighbour claims.
     """
     taken = materialize(distinct_filled(enrollments, *ENROLLMENT))
     similar = most_similar(taken, "user_id", "course_id", NEIGHBOURS, MIN_SHARED_USERS)
     offers = F.collect_list(_offer("other", F.col("similarity"))).alias("offers")
     neighbours = materialize(similar.groupBy(F.col("item").alias("course_id")).agg(offers))
-    ranking = number_rows(counted(taken, ["course_id"], "users"), [F.desc("users"), "course_id"])
+    ranking = _popularity_ranking(taken)
 
     def offers_for(rows: DataFrame) -> DataFrame:
         return _by_taste(rows, neighbours).unionByName(_by_popularity(rows, ranking, k))
@@ -60,10 +61,17 @@ def _by_taste(taken: DataFrame, neighbours: DataFrame) -> DataFrame:
     return lookup_join(taken, neighbours, "course_id", "left").select("user_id", offers.alias("offers"))
 
 
+def _popularity_ranking(taken: DataFrame) -> DataFrame:
+    """Each `course_id` with its `share` of all users, and its `position` by that."""
+    everyone = max(taken.select("user_id").distinct().count(), 1)
+    shares = taken.groupBy("course_id").agg((F.count("*") / everyone).alias("share"))
+    return number_rows(shares, [F.desc("share"), "course_id"])
+
+
 def _by_popularity(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """Per user, `offers` of enough of the most popular courses that `k` remain whichever they have taken."""
     wanted = count_up(counted(taken, ["user_id"], "courses"), F.col("courses") + k, "position")
-    offer = _offer("course_id", POPULARITY_WEIGHT / F.col("position"))
+    offer = _offer("course_id", POPULARITY_WEIGHT * F.col("share"))
     return lookup_join(wanted, ranking, "position").select("user_id", F.array(offer).alias("offers"))
 
 

@@ -6,7 +6,7 @@ are only ever aggregated or joined, never collected, so a hub is no burden to a
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import first_with_most
@@ -15,6 +15,7 @@ from edumart.operators.joins import lookup_join
 from edumart.storage.scratch import Scratch, materialize
 
 EDGES_PER_LANE = 100_000
+WEIGHT_UNITS = 1_000_000
 # A search gathers what it has reached into one table after this many hops, to keep its plan small.
 HOPS_PER_MERGE = 16
 
@@ -31,12 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not merges or not links.isEmpty():
             merges.append(scratch.keep(_leaders(links, seed=len(merges))))
             links = scratch.keep(_undirected(_relabelled(links, merges[-1])))
-
-        labels = merges.pop()
-        for merge in reversed(merges):
-            followed = lookup_join(merge, labels.toDF("label", "final"), "label", "left")
-            labels = followed.select("node", F.coalesce("final", "label").alias("label"))
-        labels = materialize(labels)
+        labels = materialize(_final_labels(merges))
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(labels, groups, "label").select("node", "component", "size")
 
@@ -88,28 +84,27 @@ def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame
             routes.unpersist()
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 15) -> DataFrame:
+def modular_communities(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with `weight`s, and the `label` of its community.
 
-    Nodes take the label with the most weight among their neighbours until none changes (Raghavan, Albert
-    and Kumara, 2007). A node also votes for its own label as strongly as its best neighbour does, and ties
-    go to the smaller label, which keeps two neighbours from swapping labels for ever.
+    Every pass merges each node into the neighbour with which it gains most modularity, and the merged nodes
+    form the next pass's graph. It ends when no merge gains any. This is greedy agglomeration (Clauset,
+    Newman and Moore, 2004) with all of a pass's merges made at once.
     """
     with Scratch(edges.sparkSession) as scratch:
         back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
         both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), back)), "weight")
-        # Decimals add up alike in any order, so a recomputed pass breaks ties in the same way.
-        weight = F.max("weight").cast("decimal(18,9)").alias("weight")
+        # Whole numbers add up alike in any order, so a recomputed pass breaks ties in the same way.
+        weight = F.ceil(F.max("weight") * WEIGHT_UNITS).alias("weight")
         links = scratch.keep(both_ways.groupBy("source", "target").agg(weight))
-        loops = scratch.keep(links.groupBy("source").agg(weight).withColumn("target", F.col("source")))
-        votes = links.unionByName(loops).withColumnRenamed("source", "node")
+        total = links.agg(F.sum("weight")).first()[0]
 
-        labels = loops.select(F.col("source").alias("node"), F.col("source").alias("label"))
-        for _ in range(max_passes):
-            labels = scratch.keep(_elected(votes, labels.select("node", "label")))
-            if labels.where(F.col("label") != F.col("label_before")).isEmpty():
-                break
-        return materialize(labels.select("node", "label"))
+        merges = [scratch.keep(_best_merges(links, total))]
+        while not merges[-1].where(F.col("label") != F.col("node")).isEmpty():
+            merged = _relabelled(links, merges[-1]).groupBy("source", "target")
+            links = scratch.keep(merged.agg(F.sum("weight").alias("weight")))
+            merges.append(scratch.keep(_best_merges(links, total)))
+        return materialize(_final_labels(merges))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -125,6 +120,41 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
 
 
+def _best_merges(links: DataFrame, total: int) -> DataFrame:
+    """Each `node` with its best partner as `label` if that is the heavier of the two, else with itself."""
+    strengths = links.groupBy("source").agg(F.sum("weight").alias("strength"))
+    expected = F.col("strength").cast("double") * F.col("target_strength") / F.lit(total)
+    best = (
+        lookup_join(links, strengths, "source")
+        .transform(lookup_join, strengths.toDF("target", "target_strength"), "target")
+        .withColumn("gain", F.col("weight") - expected)
+        .withColumn("offer", F.when(_is_worth_merging(), F.struct("target", _heavier_end().alias("label"))))
+        .groupBy(F.col("source").alias("node"))
+        .agg(first_with_most("offer", "gain").alias("offer"))
+    )
+    return best.select("node", F.coalesce("offer.label", "node").alias("label"))
+
+
+def _is_worth_merging() -> Column:
+    return (F.col("gain") > 0) & (F.col("source") != F.col("target"))
+
+
+def _heavier_end() -> Column:
+    """The end of a link with the greater strength, the smaller node on ties."""
+    lead = F.col("strength") - F.col("target_strength")
+    source, target = F.col("source"), F.col("target")
+    return F.when(lead > 0, source).when(lead < 0, target).otherwise(F.least(source, target))
+
+
+def _final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Each `node` of the first pass with the `label` that following it through all passes leads to."""
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = lookup_join(merge, labels.toDF("label", "final"), "label", "left")
+        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+    return labels
+
+
 def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """`edges` with both ends replaced by their labels."""
     for end in ("source", "target"):
@@ -163,15 +193,3 @@ def _received(routes: DataFrame, scores: DataFrame, damping: float) -> DataFrame
     return sent.groupBy(F.col("target").alias("node")).agg(
         F.max("lanes").alias("lanes"), (F.sum(F.col("score") * F.col("share")) * damping).alias("score")
     )
-
-
-def _elected(votes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each `node` with the `label` that has the most weight among its votes, and its `label_before`."""
-    own_label = F.max(F.when(F.col("node") == F.col("target"), F.col("label")))
-    return (
-        lookup_join(votes, labels, "node")
-        .groupBy("target", "label")
-        .agg(F.sum("weight").alias("weight"), own_label.alias("label_before"))
-        .groupBy(F.col("target").alias("node"))
-        .agg(first_with_most("label", "weight").alias("label"), F.max("label_before").alias("label_before"))
-    )

@@ -56,6 +56,13 @@ def test_suggestions_beat_the_most_popular_courses(spark, large_dir):
     assert hits(suggested) > hits(baseline)
 
 
+def test_a_course_that_nearly_everyone_takes_beats_a_faint_neighbour(spark):
+    audiences = {1: range(100, 400), 2: range(50), 3: range(48, 100)}
+    taken = [(user, course) for course, users in audiences.items() for user in users]
+    suggested = recommendations.recommend_courses(frame(spark, taken, "user_id bigint, course_id bigint"))
+    assert_rows(suggested.where("user_id = 0").select("place", "course_id"), [(1, 1), (2, 3)])
+
+
 def test_users_with_few_courses_left_get_them_all(adverse_spark, awkward_dir):
     checked_suggestions(adverse_spark, awkward_dir)
 
@@ -171,7 +178,7 @@ def test_planted_communities_are_found_despite_a_course_that_everyone_takes(spar
 
 def test_communities_of_the_sample_mostly_agree_with_its_categories(spark, large_dir):
     rows = communities.course_communities(spark, large_dir).toArrow().to_pandas()
-    grouped = rows[(rows.community_size >= 3) & rows.category.notna()]
-    assert len(grouped) > len(rows) / 2
+    grouped = rows[(rows.community_size >= 20) & rows.category.notna()]
+    assert len(grouped) > 0.75 * len(rows)
     assert rows.community_size.max() < len(rows) / 4
-    assert (grouped.category == grouped.community_category).mean() > 0.7
+    assert (grouped.category == grouped.community_category).mean() > 0.9

@@ -43,6 +43,16 @@ def test_the_fewest_hops_come_from_the_smallest_predecessor(spark, monkeypatch):
     assert_rows(reached, [(0, 0, None), (1, 1, 0), (2, 1, 0), (3, 2, 1), (4, 3, 3), (5, 4, 4)])
 
 
+def test_a_ring_of_cliques_falls_into_its_cliques(spark):
+    cliques = [range(first, first + 5) for first in range(0, 60, 10)]
+    inside = [(*pair, 1.0) for clique in cliques for pair in combinations(clique, 2)]
+    ring = [(a[-1], b[1], 1.0) for a, b in pairwise([*cliques, cliques[0]])]
+    edges, found = frame(spark, inside + ring, f"{EDGES}, weight double"), defaultdict(set)
+    for node, label in tuples(graphs.modular_communities(edges)):
+        found[label].add(node)
+    assert sorted(map(sorted, found.values())) == list(map(list, cliques))
+
+
 def plain_page_rank(nodes, moves, passes):
     outflow = Counter(source for source, _ in moves)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
