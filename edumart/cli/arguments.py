@@ -48,6 +48,7 @@ class Call(argparse.Namespace):
         return run_load(self.run_id) if self.run_id else None
 
     def database(self, url: str) -> Database:
+        """The database at `url`, with the options in the `--properties` file."""
         lines = self.properties.read_text(encoding="utf-8").splitlines() if self.properties else []
         settings = [line.partition("=") for line in map(str.strip, lines) if line and line[0] != "#"]
         return Database(self.spark, url, {key.strip(): value.strip() for key, _, value in settings})

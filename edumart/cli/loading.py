@@ -17,7 +17,7 @@ CORE_MODE = (
     option("--replace", action="store_true", help="rebuild the star schema instead of appending to it"),
     option("--by-day", action="store_true", help="store a new or replaced view fact by day"),
 )
-BUCKETS = option("--buckets", type=int, help="hash buckets per mart; by default one per shuffle partition")
+BUCKETS = option("--buckets", type=int, help="hash buckets per mart; by default they follow the data's size")
 
 
 @command(*SOURCE, *WAREHOUSE, MAPPING)

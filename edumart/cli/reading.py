@@ -8,6 +8,7 @@ from edumart.cli.arguments import PROPERTIES, RESULT, STORED_TABLE, WAREHOUSE, C
 from edumart.jobs.exports import PAGE_ROWS, export_pages
 from edumart.jobs.full_run import inventory
 from edumart.jobs.marts import changed_inputs, mart_names
+from edumart.jobs.registration import register_marts
 from edumart.sources.extracts import FORMATS, ExtractFolder
 from edumart.sources.statements import run_sql
 
@@ -28,6 +29,12 @@ def sql(call: Call) -> None:
     call.deliver(run_sql(call.warehouse, call.statement))
 
 
+@command(option("--database", default="mart", help="the database in Spark's catalog"), *WAREHOUSE)
+def register(call: Call) -> None:
+    """Name the marts, as they are now, in Spark's catalog for other SQL clients."""
+    print(*register_marts(call.warehouse.mart, call.database), sep="\n")
+
+
 @command(
     STORED_TABLE,
     option("--to", required=True, metavar="PATH", help="the folder to write to; nothing is overwritten"),

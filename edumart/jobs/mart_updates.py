@@ -66,7 +66,8 @@ class PopularityUpdater(MartUpdater):
     def __init__(self, marts: Layer, lessons: DataFrame, courses: DataFrame):
         super().__init__(marts, LESSON_POPULARITY, ["lesson_id"])
         self.lessons, self.courses = lessons, courses
-        self.tally = ViewTally(marts, "lesson_totals", schemas.columns(lesson_id=schemas.ID))
+        span = {"first_view": F.min, "last_view": F.max}
+        self.tally = ViewTally(marts, "lesson_totals", schemas.columns(lesson_id=schemas.ID), extremes=span)
 
     def apply(self, views: DataFrame, load: Load) -> None:
         """Count a delivery in and rewrite the rows of the lessons that it has viewed."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edumart.operators.frames import counted
+from edumart.operators.sizes import largest_input_bytes
 from edumart.plans import marts as plans
 from edumart.quality.profiles import table_totals
 from edumart.session import run_together, shuffle_partitions
@@ -26,6 +27,9 @@ from edumart.storage.warehouse import Layer
 
 log = logging.getLogger(__name__)
 
+MIN_BUCKETS = 8
+INPUT_BYTES_PER_BUCKET = 128 * 1024 * 1024
+
 _POPULARITY_INPUTS = ("dim_lesson", "dim_course", "fact_lesson_views")
 _COMPLETION_INPUTS = ("dim_user", "dim_course", "dim_lesson", "fact_enrollments", "fact_lesson_views")
 
@@ -42,7 +46,7 @@ PLANS = {
 class Mart:
     """A mart's definition: one of the `PLANS`, or Spark `sql` that names star tables as `{dim_user}`.
 
-    Rows are spread over `buckets` by the hash of `key`; by default there is one per shuffle partition.
+    Rows are spread over `buckets` by the hash of `key`; by default their number follows the data's size.
     """
 
     name: str
@@ -80,10 +84,18 @@ AMOUNTS = {
 }
 
 
+def default_buckets(rows: DataFrame) -> int:
+    """A power of two that grows with the largest table behind `rows`, up to the shuffle partitions.
+
+    Marts over the same view fact get the same number, so they can be joined without a shuffle.
+    """
+    needed = largest_input_bytes(rows) // INPUT_BYTES_PER_BUCKET
+    return min(max(2 ** needed.bit_length(), MIN_BUCKETS), shuffle_partitions(rows.sparkSession))
+
+
 def store_mart(marts: Layer, mart: Mart, rows: DataFrame, load: Load | None = None, **notes) -> Table:
     """Publish a definition and its rows, replacing any mart of that name. `notes` are stored with them."""
-    mart = dataclasses.replace(mart, buckets=mart.buckets or shuffle_partitions(marts.spark))
-    table = marts.table(mart.name, layout=ByHash([mart.key], mart.buckets))
+    table = marts.table(mart.name, layout=ByHash([mart.key], mart.buckets or default_buckets(rows)))
     table.replace(rows, load, properties={"definition": dataclasses.asdict(mart), **notes})
     log.info("stored mart %s", mart.name)
     return table

@@ -8,6 +8,7 @@ WITH sides AS (
 )
 SELECT lesson_id,
        CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
-            WHEN old_values IS NOT DISTINCT FROM new_values THEN 'unchanged' ELSE 'changed' END AS change_type,
+            WHEN old_values IS NOT DISTINCT FROM new_values THEN 'unchanged'
+            ELSE 'changed' END AS change_type,
        old_rows, new_rows
 FROM sides

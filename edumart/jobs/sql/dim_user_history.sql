@@ -7,9 +7,12 @@ WITH events AS (
     FROM events
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST)
 ), periods AS (
-    SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST) AS valid_to FROM turns
+    SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST) AS valid_to
+    FROM turns
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST))::INTEGER AS version,
-       name, age, email, registration_date, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST))::INTEGER AS version,
+       name, age, email, registration_date, updated_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
 FROM periods
 WHERE deleted IS NOT TRUE

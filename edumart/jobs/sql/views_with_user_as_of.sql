@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT user_id, updated_at, bool_or(deleted IS TRUE) AS closed, max(age) AS age FROM user_updates GROUP BY ALL
+    SELECT user_id, updated_at, bool_or(deleted IS TRUE) AS closed, max(age) AS age
+    FROM user_updates GROUP BY ALL
 ), views AS (
     SELECT *, (SELECT max(updated_at) FROM changes c
                WHERE c.user_id = v.user_id AND updated_at <= viewed_at) AS changed_at

@@ -1,65 +1,66 @@
 """Running totals of views, with exact distinct viewers, kept up one delivery at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edumart import schemas
-from edumart.operators.frames import filled, union_all
+from edumart.operators.frames import counted, filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.session import shuffle_partitions
 from edumart.storage.layout import ByHash, ByPeriod
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
-MEASURES = {
-    "views": schemas.COUNT,
-    "unique_users": schemas.COUNT,
-    "first_view": schemas.TIME,
-    "last_view": schemas.TIME,
-}
-
 
 class ViewTally:
-    """The stored `totals` of `views`, `unique_users`, `first_view` and `last_view` per key.
+    """The stored `totals` of `views` and `unique_users` per key, and any `extremes` of the views' times.
 
     A second table has one row per delivery, key and viewer, in which `unique_users` is 1 if the viewer was
-    new to the key. That makes all four measures additive. If `time` names one of the keys, both tables are
-    stored by month and a delivery reads only the months that it mentions. Otherwise the visits are
-    bucketed, so that a delivery scans them but never shuffles them.
+    new to the key. That makes both counts additive. If `time` names one of the keys, both tables are stored
+    by month and a delivery reads only the months that it mentions. Otherwise the visits are bucketed, so
+    that a delivery scans them but never shuffles them.
     """
 
-    def __init__(self, layer: Layer, name: str, keys: StructType, time: str | None = None):
-        self.keys, self.time = keys.names, time
+    def __init__(
+        self,
+        layer: Layer,
+        name: str,
+        keys: StructType,
+        time: str | None = None,
+        extremes: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
+        self.keys, self.time, self.extremes = keys.names, time, extremes or {}
         self.viewer = [*self.keys, "user_id"]
+        counts = schemas.extended(keys, views=schemas.COUNT, unique_users=schemas.COUNT)
+        total = schemas.extended(counts, **dict.fromkeys(self.extremes, schemas.TIME))
+        visit = schemas.extended(counts, user_id=schemas.ID)
+
         monthly = ByPeriod(time, "month") if time else None
         bucketed = ByHash(self.viewer, shuffle_partitions(layer.spark), unique=True)
-        self.totals = layer.table(name, schemas.extended(keys, **MEASURES), monthly)
-        visit = schemas.extended(keys, user_id=schemas.ID, **MEASURES)
+        self.totals = layer.table(name, total, monthly)
         self.visits = layer.table(f"{name}_visits", visit, monthly or bucketed)
 
     def add(self, views: DataFrame, load: Load) -> None:
         """Count `views` in. Afterwards `totals.written_by(load)` has the totals of the keys they touch."""
+        views = filled(views, *self.keys)
         if not self.visits.has_taken(load):
-            self.visits.append(self._visits_of(filled(views, *self.keys)), load)
+            self.visits.append(self.visits_of(views), load)
+
         visits = self.visits.written_by(load)
         stored = self.totals.read_near(visits, self.time)
-        earlier = lookup_join(stored, visits.select(self.keys).distinct(), self.keys, "left_semi")
-        per_key = union_all([earlier, visits]).groupBy(self.keys)
-        totals = per_key.agg(
-            F.sum("views").alias("views"),
-            F.sum("unique_users").alias("unique_users"),
-            F.min("first_view").alias("first_view"),
-            F.max("last_view").alias("last_view"),
-        )
-        self.totals.upsert(totals, self.keys, load)
+        parts = [visits, lookup_join(stored, visits.select(self.keys).distinct(), self.keys, "left_semi")]
+        if self.extremes:
+            parts.append(views.withColumns(dict.fromkeys(self.extremes, F.col("viewed_at"))))
+        measures = {"views": F.sum, "unique_users": F.sum, **self.extremes}
+        combined = [combine(name).alias(name) for name, combine in measures.items()]
+        self.totals.upsert(union_all(parts).groupBy(self.keys).agg(*combined), self.keys, load)
 
-    def _visits_of(self, views: DataFrame) -> DataFrame:
-        visits = views.groupBy(self.viewer).agg(
-            F.count("*").alias("views"),
-            F.min("viewed_at").alias("first_view"),
-            F.max("viewed_at").alias("last_view"),
-        )
+    def visits_of(self, views: DataFrame) -> DataFrame:
+        """The `views` per key and viewer, with `unique_users` 1 where the tally has not seen the two yet."""
+        visits = counted(views, self.viewer, "views")
         first_visits = self.visits.read_near(views, self.time).where(F.col("unique_users") == 1)
         returning = first_visits.select(self.viewer).join(visits, self.viewer, "left_semi")
         is_new = F.col("user_id").isNotNull() & F.col("returning").isNull()

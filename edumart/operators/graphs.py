@@ -6,7 +6,7 @@ are only ever aggregated or joined, never collected, so a hub is no burden to a
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import first_with_most
@@ -84,12 +84,12 @@ def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame
             routes.unpersist()
 
 
-def modular_communities(edges: DataFrame) -> DataFrame:
+def modular_communities(edges: DataFrame, max_passes: int = 50) -> DataFrame:
     """Each `node` of an undirected graph with `weight`s, and the `label` of its community.
 
     Every pass merges each node into the neighbour with which it gains most modularity, and the merged nodes
-    form the next pass's graph. It ends when no merge gains any. This is greedy agglomeration (Clauset,
-    Newman and Moore, 2004) with all of a pass's merges made at once.
+    form the next pass's graph. It ends when no merge gains any, or after `max_passes` with somewhat finer
+    communities. This is greedy agglomeration (Clauset, Newman and Moore, 2004) with many merges per pass.
     """
     with Scratch(edges.sparkSession) as scratch:
         back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -100,7 +100,7 @@ def modular_communities(edges: DataFrame) -> DataFrame:
         total = links.agg(F.sum("weight")).first()[0]
 
         merges = [scratch.keep(_best_merges(links, total))]
-        while not merges[-1].where(F.col("label") != F.col("node")).isEmpty():
+        while len(merges) < max_passes and not merges[-1].where(F.col("label") != F.col("node")).isEmpty():
             merged = _relabelled(links, merges[-1]).groupBy("source", "target")
             links = scratch.keep(merged.agg(F.sum("weight").alias("weight")))
             merges.append(scratch.keep(_best_merges(links, total)))
@@ -122,28 +122,19 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _best_merges(links: DataFrame, total: int) -> DataFrame:
     """Each `node` with its best partner as `label` if that is the heavier of the two, else with itself."""
-    strengths = links.groupBy("source").agg(F.sum("weight").alias("strength"))
-    expected = F.col("strength").cast("double") * F.col("target_strength") / F.lit(total)
-    best = (
-        lookup_join(links, strengths, "source")
-        .transform(lookup_join, strengths.toDF("target", "target_strength"), "target")
-        .withColumn("gain", F.col("weight") - expected)
-        .withColumn("offer", F.when(_is_worth_merging(), F.struct("target", _heavier_end().alias("label"))))
+    # Heavier nodes rank first. A hash orders equal ones, so that a chain shrinks all along its length.
+    rank = F.struct((-F.sum("weight")).alias("lightness"), F.xxhash64("source").alias("hash"), "source")
+    ranks = links.groupBy("source").agg(rank.alias("rank"))
+    expected_weight = F.col("rank.lightness").cast("double") * F.col("partner.lightness") / F.lit(total)
+    is_worth_merging = (F.col("gain") > 0) & (F.col("source") != F.col("target"))
+    return (
+        lookup_join(links, ranks, "source")
+        .transform(lookup_join, ranks.toDF("target", "partner"), "target")
+        .withColumn("gain", F.col("weight") - expected_weight)
+        .withColumn("partner", F.when(is_worth_merging, F.col("partner")))
         .groupBy(F.col("source").alias("node"))
-        .agg(first_with_most("offer", "gain").alias("offer"))
+        .agg(F.least(F.min("rank"), first_with_most("partner", "gain"))["source"].alias("label"))
     )
-    return best.select("node", F.coalesce("offer.label", "node").alias("label"))
-
-
-def _is_worth_merging() -> Column:
-    return (F.col("gain") > 0) & (F.col("source") != F.col("target"))
-
-
-def _heavier_end() -> Column:
-    """The end of a link with the greater strength, the smaller node on ties."""
-    lead = F.col("strength") - F.col("target_strength")
-    source, target = F.col("source"), F.col("target")
-    return F.when(lead > 0, source).when(lead < 0, target).otherwise(F.least(source, target))
 
 
 def _final_labels(merges: list[DataFrame]) -> DataFrame:

@@ -10,7 +10,8 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumart.operators.skew import fits_broadcast, hot_keys, key_hash
+from edumart.operators.sizes import fits_broadcast
+from edumart.operators.skew import hot_keys, key_hash
 
 MAX_SALTED_KEYS = 100
 LANES_PER_PARTITION = 8

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edumart.operators.sizes import estimated_bytes
 from edumart.session import shuffle_partitions
 
 SAMPLE_BYTES_PER_PARTITION = 32 * 1024
@@ -31,7 +32,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, float]:
     partitions = shuffle_partitions(rows.sparkSession)
     wanted = SAMPLE_BYTES_PER_PARTITION * partitions
     fraction = max(wanted / max(estimated_bytes(rows.select(*keys)), wanted), MIN_SAMPLE_FRACTION)
-    sample = rows.sample(fraction, seed=0).select(key_hash(keys).alias("key_hash"))
+    # PySpark ignores the seed unless the fraction is named too.
+    sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys).alias("key_hash"))
     # The rollup's grand total sorts first and gives the size of the sample.
     top = (
         sample.rollup("key_hash")
@@ -51,14 +53,3 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
         return rows, None
     is_hot = key_hash(keys).isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for `rows`."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit

@@ -5,7 +5,8 @@ WITH plays AS (
         USING (lesson_id)
     WHERE course_id IS NOT NULL AND seconds > 0
 ), levels AS (
-    SELECT course_id, (sum(step) OVER (PARTITION BY course_id ORDER BY peak_at))::BIGINT AS peak_views, peak_at
+    SELECT course_id, (sum(step) OVER (PARTITION BY course_id ORDER BY peak_at))::BIGINT AS peak_views,
+           peak_at
     FROM (SELECT course_id, unnest([viewed_at, ends_at]) AS peak_at, unnest([1, -1]) AS step FROM plays)
 )
 SELECT * FROM levels QUALIFY row_number() OVER (PARTITION BY course_id ORDER BY peak_views DESC, peak_at) = 1

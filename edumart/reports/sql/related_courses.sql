@@ -9,7 +9,8 @@ WITH taken AS (
     HAVING count(*) >= 2
 )
 SELECT course_id,
-       (row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_course_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_course_id))::INTEGER
+           AS place,
        related_course_id, shared_users, similarity
 FROM pairs
 QUALIFY place <= 5

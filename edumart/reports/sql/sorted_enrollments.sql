@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY user_id NULLS LAST, course_id NULLS LAST, enrolled_at NULLS LAST) AS position, *
+SELECT row_number() OVER (ORDER BY user_id NULLS LAST, course_id NULLS LAST, enrolled_at NULLS LAST)
+           AS position, *
 FROM ($fact_enrollments)

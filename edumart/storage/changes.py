@@ -14,6 +14,7 @@ REMOVED = "_removed"
 
 
 def schema_for(table_schema: StructType) -> StructType:
+    """The columns of a table's change sets: its own, and a flag for the rows that only delete."""
     return schemas.extended(table_schema, **{REMOVED: schemas.FLAG})
 
 

@@ -13,8 +13,11 @@ from pyspark.sql.types import StructType
 
 from edumart.functions.casts import quoted
 from edumart.operators.frames import empty_frame
+from edumart.operators.sizes import largest_input_bytes
 from edumart.storage.files import Folder, NewFolder
 
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+
 _PERIOD = "stored_period"
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,8 +60,7 @@ class ByPeriod(Layout):
     def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
         dated = rows.withColumn(_PERIOD, self._period_of(self.time))
         if self.period == "day":
-            # Else each task would write a small file per day. Rebalancing also splits a heavy day.
-            dated = dated.hint("rebalance", _PERIOD)
+            dated = _gathered_by_period(dated)
         dated.write.partitionBy(_PERIOD).parquet(folder.path)
         return [f"{folder.name}/{name}" for name in folder.names()]
 
@@ -107,22 +109,36 @@ class ByHash(Layout):
     def read(self, root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(root.spark, schema)
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = (root / pattern).path.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(root.spark) as name:
-            root.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS "
-                f"LOCATION '{location}'"
-            )
+            self.declare(name, root, folders, schema)
             return root.spark.table(name)
 
+    def declare(self, name: str, root: Folder, folders: Sequence[str], schema: StructType) -> None:
+        """Make the named subfolders of `root` known to Spark's catalog as the external table `name`."""
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        location = (root / pattern).path.replace("\\", "\\\\").replace("'", "\\'")
+        root.spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+
 
 def stored_bucket() -> Column:
     """The bucket of the file that a row of a `ByHash` table was read from."""
     return F.regexp_extract(F.input_file_name(), r"_([0-9]+)\.[^/]*$", 1).cast("int")
 
 
+def _gathered_by_period(rows: DataFrame) -> DataFrame:
+    """Bring each period's rows together, or every task would write a small file for each of them.
+
+    Rebalancing also splits a heavy period. But it would leave all files of a small table to one task.
+    """
+    if largest_input_bytes(rows) > SMALL_INPUT_BYTES:
+        return rows.hint("rebalance", _PERIOD)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PERIOD)
+
+
 def _folder_period(folder: str) -> int | None:
     value = folder.rpartition("=")[2]
     return None if value == _NO_PERIOD else int(value)

@@ -98,6 +98,8 @@ def test_a_mart_is_defined_in_sql_queried_and_dropped(spark, run, warehouse, sma
     statement = "SELECT title, lessons FROM {mart.sizes} JOIN {core.dim_course} USING (course_id)"
     run("sql", statement, "--output", tmp_path / "result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("SQL", 3), ("Spark", 1)])
+    run("register", "--database", "catalog_sizes")
+    assert spark.table("catalog_sizes.sizes").count() == 3
     run("drop", "mart.sizes")
     run("retired")
     assert "/mart/sizes/rows-" in capsys.readouterr().out

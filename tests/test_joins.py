@@ -64,6 +64,10 @@ def test_hot_keys_include_null_and_splitting_them_off_loses_no_row(spark):
     assert split_hot(spark.range(1_000), ["id"])[1] is None
 
 
+def test_the_same_rows_always_give_the_same_hot_keys(spark):
+    assert hot_keys(skewed(spark), ["key"]) == hot_keys(skewed(spark), ["key"])
+
+
 def test_null_equals_null_where_that_is_asked_for(spark):
     arrivals = frame(spark, [(1, None), (None, None), (0, 0), (2, 2), (2, 2)], "a int, b int")
     stored = frame(spark, [(1, None), (1, None), (None, None), (2, None)], "a int, b int")

@@ -20,13 +20,16 @@ from edumart.jobs.marts import (
     Mart,
     changed_inputs,
     create_marts,
+    default_buckets,
     refresh,
     stored_definition,
 )
+from edumart.jobs.registration import VERSIONS_KEPT, register_marts
 from edumart.plain_sql import plain_sql
 from edumart.plans.star import UnstoredStar
 from edumart.session import run_together
 from edumart.sources.parquet import ParquetFolder
+from edumart.storage.changes import removals
 from edumart.storage.table import MissingTable
 from edumart.storage.versions import Load
 from tests.samples import at, write_tables
@@ -166,6 +169,26 @@ def test_an_updater_takes_over_a_mart_that_was_built_in_full(small, loaded):
     assert_rows(updater.read(), COMPLETION)
 
 
+def test_registered_marts_are_read_by_name_and_follow_changes(spark, loaded):
+    create_marts(loaded.core, loaded.mart, [INACTIVE_USERS])
+    (name,) = register_marts(loaded.mart, "reporting")
+    first = spark.sql(f"SELECT * FROM {name}")
+    for user, left in ((3, INACTIVE[1:]), (5, [])):
+        gone = removals(frame(spark, [(user,)], "user_id bigint"))
+        loaded.mart.table(INACTIVE_USERS.name).upsert(gone, ["user_id"])
+        assert register_marts(loaded.mart, "reporting") == register_marts(loaded.mart, "reporting")
+        assert_rows(spark.table(name), left)
+    assert len(spark.catalog.listTables("reporting")) == 1 + VERSIONS_KEPT
+    assert_rows(first, INACTIVE)
+
+
+@pytest.mark.parametrize(("rows", "buckets"), [(10, 8), (10**9, 64), (10**13, 1_000)])
+def test_the_number_of_buckets_follows_the_largest_input(spark, rows, buckets):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    assert default_buckets(session.range(rows).join(session.range(1_000), "id")) == buckets
+
+
 def test_marts_with_the_same_key_join_without_a_shuffle(adverse_spark, small_dir):
     assert "Exchange" not in executed_plan(mart_runs.courses_of_inactive_users(adverse_spark, small_dir))
 

@@ -82,6 +82,11 @@ def test_a_reload_starts_over_when_a_retried_task_has_inserted_twice(small, data
     assert_rows(database.read("courses"), courses)
 
 
+def test_an_unreachable_database_is_reported_at_once(spark):
+    with pytest.raises(OSError, match="cannot reach users"):
+        Database(spark, "jdbc:derby:memory:never_created").read("users")
+
+
 def test_connection_settings_are_never_printed(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:postgresql://host/db?password=hush", {"password": "hush"})
