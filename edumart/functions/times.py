@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -29,29 +30,14 @@ def whole_seconds(length: Column) -> Column:
     return length.cast("long")
 
 
-def to_offset(time: str) -> Column:
-    """`time` as the interval since year 1. Spark adds intervals much faster than it shifts timestamps."""
-    return F.col(time) - F.expr(_ORIGIN)
-
-
-def from_offset(offset: Column) -> Column:
-    """The time that `to_offset` turned into `offset`."""
-    return F.expr(_ORIGIN) + offset
-
-
-def offset_block(offset: Column, width: timedelta = HOUR) -> Column:
-    """The number of the block that `offset` falls into when all time is cut into blocks of `width`."""
-    return F.floor(whole_seconds(offset) / int(width.total_seconds()))
-
-
 def time_block(time: str, width: timedelta = HOUR) -> Column:
-    """The `offset_block` of a time."""
-    return offset_block(to_offset(time), width)
+    """The number of the block that `time` falls into when all time is cut into blocks of `width`."""
+    return F.floor(whole_seconds(F.col(time) - F.expr(_ORIGIN)) / int(width.total_seconds()))
 
 
 def hour_of(time: str) -> Column:
     """`time` cut to the full hour."""
-    return from_offset(interval(HOUR) * time_block(time))
+    return F.expr(_ORIGIN) + interval(HOUR) * time_block(time)
 
 
 def week_of(time: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edumart.operators.sizes import fits_broadcast
 from edumart.operators.skew import hot_keys, key_hash
+from edumart.storage.scratch import materialize
 
 MAX_SALTED_KEYS = 100
 LANES_PER_PARTITION = 8
@@ -19,14 +20,8 @@ LANES_PER_PARTITION = 8
 _LANE = "_lane"
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """Join, with the further condition `where`, so that adaptive execution can split a hot key of `rows`.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can always split a hot key of `rows` over many tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream
     relies on its partitioning. A lookup that was just grouped by the key breaks the first condition, and
@@ -34,11 +29,7 @@ def lookup_join(
     """
     keys = _as_list(on)
     lane = key_hash(_comparable(rows, lookup, keys))
-    rows, lookup, keys = rows.withColumn(_LANE, lane), lookup.withColumn(_LANE, lane), [*keys, _LANE]
-    if where is None:
-        return rows.join(lookup, keys, how).drop(_LANE)
-    equal = [F.col(key) == F.col(_aside(key)) for key in keys]
-    return _join_aside(rows, lookup, keys, [*equal, where], how).drop(_LANE)
+    return rows.withColumn(_LANE, lane).join(lookup.withColumn(_LANE, lane), [*keys, _LANE], how).drop(_LANE)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,9 +57,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return salted.join(repeated, [*keys, _LANE], how).drop(_LANE)
 
 
+def reusable_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A `salted_join` that is cheap to read more than once: if it needs a shuffle, its result is stored."""
+    joined = salted_join(rows, lookup, on)
+    return joined if fits_broadcast(lookup) else materialize(joined)
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null equals null. Like `lookup_join`, it can be split when skewed."""
-    return _join_aside(rows, other, on, [F.col(key).eqNullSafe(F.col(_aside(key))) for key in on], how)
+    aliases = {key: f"_other_{key}" for key in on}
+    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def unseen(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -87,17 +86,5 @@ def _comparable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list
     return [F.col(key) if ours[key] == theirs[key] else F.col(key).try_cast("long") for key in keys]
 
 
-def _join_aside(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], conditions: list[Column], how: str
-) -> DataFrame:
-    """Join on `conditions`, in which the keys of `other` go by their `_aside` names."""
-    aliases = {key: _aside(key) for key in keys}
-    return rows.join(other.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
-
-
-def _aside(key: str) -> str:
-    return f"_other_{key}"
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

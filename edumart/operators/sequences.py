@@ -1,4 +1,4 @@
-"""Neighbours, running totals, runs and as-of matches along each key's timeline.
+"""Neighbours, running totals, overlaps, runs and as-of matches along each key's timeline.
 
 Ordinary keys take one shuffle and plain windows. That would give a hot key, such as a shared account, to
 a single task, so hot keys are split off and processed in blocks of time instead.
@@ -11,11 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from edumart.functions.times import HOUR, interval, time_block, to_offset, whole_seconds
+from edumart.functions.times import HOUR, SECOND, interval, time_block
 from edumart.operators.frames import filled, union_all
-from edumart.operators.intervals import number_runs
 from edumart.operators.joins import lookup_join
-from edumart.operators.skew import hot_keys, key_hash, split_hot
+from edumart.operators.skew import key_hash, nested_hot_keys, split_hot
+
+# An hour in which one key has the rows of this many average partitions is cut into seconds.
+CROWDED_LOAD = 1.5
 
 
 @dataclass(frozen=True)
@@ -50,15 +52,15 @@ class Timeline:
         latest = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         return rows.withColumn(name, latest).where(F.col(value).isNull())
 
-    def trailing_count(self, rows: DataFrame, width: timedelta, name: str) -> DataFrame:
-        """The number of rows in the `width` that ends at the row's time, its start excluded.
+    def open_spans(self, rows: DataFrame, length: Column, name: str) -> DataFrame:
+        """How many rows are open at the row's time, if each stays open for its `length`, the end excluded.
 
-        Every row enters a running total and leaves it `width` later, which takes linear time where a
+        Every row enters a running total and leaves it `length` later, which takes linear time where a
         sliding frame takes quadratic.
         """
         enters, time = F.col("_change") == 1, F.col(self.time)
         steps = rows.withColumn("_change", F.explode(F.lit([1, -1])))
-        timed = steps.withColumn(self.time, F.when(enters, time).otherwise(time + interval(width)))
+        timed = steps.withColumn(self.time, F.when(enters, time).otherwise(time + length))
         return self.running_total(timed, F.col("_change"), name).where(enters).drop("_change")
 
     def _neighbour(self, rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
@@ -74,16 +76,11 @@ class BlockedTimeline(Timeline):
 
     A first window runs within each block of a key's time. A second connects the blocks and sees at most two
     rows of each, so the calendar bounds it rather than the data. A block is an hour, except in the
-    `crowded` hours and those just after them, where it is a second.
+    `crowded` hours, given by their `key_hash`, and those just after them, where it is a second.
     """
 
     crowded: Sequence[int] = ()
 
-    @classmethod
-    def fitted_to(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "BlockedTimeline":
-        """The timeline in which the hours with a large share of `rows` count as crowded."""
-        return cls(keys, time, list(hot_keys(rows, [time_block(time)])))
-
     def running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
         blocked, block = self._with_block(rows), [*self.keys, "_block"]
         earlier = F.sum("_sum").over(self._window("_block")) - F.col("_sum")
@@ -131,9 +128,9 @@ class BlockedTimeline(Timeline):
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add `_block`, the second at which the row's block begins; rows without a time come before all."""
-        hour, second = time_block(self.time), whole_seconds(to_offset(self.time))
+        hour, second = time_block(self.time), time_block(self.time, SECOND)
         is_crowded = key_hash([hour]).isin(*self.crowded) | key_hash([hour - 1]).isin(*self.crowded)
-        block = F.when(is_crowded, second).otherwise(hour * int(HOUR.total_seconds()))
+        block = F.when(is_crowded, second).otherwise(hour * (HOUR // SECOND))
         return rows.withColumn("_block", F.coalesce(block, F.lit(-(2**63))))
 
     def _within_block(self, *order: Column | str) -> WindowSpec:
@@ -147,11 +144,13 @@ def along_timelines(
 
     `rows` is read more than once, so it should be a stored table or a projection of one.
     """
-    ordinary, hot = split_hot(rows, keys)
+    heavy_keys, heavy_hours = nested_hot_keys(rows, keys, [time_block(time)])
+    ordinary, hot = split_hot(rows, keys, heavy_keys)
     result = compute(ordinary.repartition(*keys), Timeline(keys, time))
     if hot is None:
         return result
-    return result.unionByName(compute(hot, BlockedTimeline.fitted_to(hot, keys, time)))
+    crowded = [hour for hour, load in heavy_hours.items() if load >= CROWDED_LOAD]
+    return result.unionByName(compute(hot, BlockedTimeline(keys, time, crowded)))
 
 
 def as_of_join(
@@ -170,5 +169,19 @@ def as_of_join(
     return along_timelines(union_all([rows, known]), keys, time, match)
 
 
+def number_runs(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, name: str
+) -> DataFrame:
+    """Number each key's runs from 1, where a span more than `gap` after all earlier ones opens a run.
+
+    One task takes all spans of a key. Where a key may be hot, first merge its events into one span per
+    `gap` of the calendar.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col(start) <= reached + interval(gap), 0).otherwise(1)
+    return spans.withColumn(name, opens).withColumn(name, F.sum(name).over(in_order))
+
+
 def _directed(column: str, backwards: bool) -> Column:
     return F.desc_nulls_first(column) if backwards else F.asc_nulls_first(column)

@@ -1,55 +1,74 @@
 """Find the keys that hold too many rows for one task.
 
-They are found in a sample. That decides only how work is spread, never which rows a result has.
+They are found in a sample. That decides only how work is spread, never which rows a result has. A key's
+`load` is its rows in average shuffle partitions, and it is hot from half a partition on. So there are never
+more than twice as many hot keys as partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumart.operators.sizes import estimated_bytes
+from edumart.operators.sizes import estimated_bytes, largest_input_bytes
 from edumart.session import shuffle_partitions
 
+HOT_LOAD = 0.5
 SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 # Applies where Spark does not know the size of a frame and so assumes an enormous one.
 MIN_SAMPLE_FRACTION = 1e-4
 # Fewer rows of a key than this in the sample prove nothing.
 MIN_SAMPLED_ROWS = 16
-HOT_LOAD = 0.5
 
+Keys = Sequence[Column | str]
 
-def key_hash(keys: Sequence[Column | str]) -> Column:
+
+def key_hash(keys: Keys) -> Column:
     """What identifies a hot key; a hash treats null and composite keys like any other."""
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, float]:
-    """The `key_hash` of each hot key, heaviest first, with its load in average shuffle partitions.
+def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, float]:
+    """The `key_hash` of each hot key with its load, heaviest first."""
+    return nested_hot_keys(rows, keys)[0]
+
 
-    A key is hot from half a partition on, so there are at most twice as many as there are partitions.
-    """
+def nested_hot_keys(rows: DataFrame, *levels: Keys) -> list[dict[int, float]]:
+    """`hot_keys` at several levels in one pass: a later level's keys are hot within one earlier key."""
     partitions = shuffle_partitions(rows.sparkSession)
-    wanted = SAMPLE_BYTES_PER_PARTITION * partitions
-    fraction = max(wanted / max(estimated_bytes(rows.select(*keys)), wanted), MIN_SAMPLE_FRACTION)
-    # PySpark ignores the seed unless the fraction is named too.
-    sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys).alias("key_hash"))
+    hashes = {f"level_{index}": key_hash(keys) for index, keys in enumerate(levels)}
     # The rollup's grand total sorts first and gives the size of the sample.
     top = (
-        sample.rollup("key_hash")
+        _sample(rows, rows.select(*levels[0]), SAMPLE_BYTES_PER_PARTITION * partitions)
+        .withColumns(hashes)
+        .rollup(*hashes)
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("rows"), F.asc_nulls_first("key_hash"))
-        .take(int(partitions / HOT_LOAD) + 1)
+        .orderBy(F.desc("rows"), F.asc_nulls_first("level_0"))
+        .take(len(levels) * int(partitions / HOT_LOAD) + 1)
     )
-    loads = {key.key_hash: partitions * key.rows / top[0].rows for key in top[1:]}
-    return {key: load for key, load in loads.items() if load >= HOT_LOAD}
+    found = [{} for _ in levels]
+    for *group, size in top[1:]:
+        path, load = [key for key in group if key is not None], partitions * size / top[0].rows
+        if load >= HOT_LOAD:
+            found[len(path) - 1].setdefault(path[-1], load)
+    return found
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = hot_keys(rows, keys)
+def split_hot(
+    rows: DataFrame, keys: Keys, hot: Collection[int] | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any. Pass `hot` if they are known."""
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows, None
     is_hot = key_hash(keys).isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def _sample(rows: DataFrame, measured: DataFrame, wanted_bytes: int) -> DataFrame:
+    """As many of `rows` as make up about `wanted_bytes` in their `measured` columns."""
+    size = min(estimated_bytes(measured), largest_input_bytes(measured))
+    fraction = max(wanted_bytes / max(size, wanted_bytes), MIN_SAMPLE_FRACTION)
+    # PySpark ignores the seed unless the fraction is named too.
+    return rows.sample(fraction=fraction, seed=0)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edumart.functions.numbers import or_zero
+from edumart.functions.numbers import first_with_most, or_zero
 from edumart.functions.times import month_of
 from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, filled
-from edumart.operators.intervals import peak_overlap
-from edumart.operators.joins import lookup_join, salted_join
+from edumart.operators.joins import lookup_join, reusable_join, salted_join
 from edumart.operators.ordering import top_per_key
+from edumart.operators.sequences import Timeline, along_timelines
 from edumart.plans import basics
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.scratch import materialize
@@ -82,15 +82,22 @@ def course_enrollment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_playback(views: DataFrame, lessons: DataFrame) -> DataFrame:
     """Per course, the most distinct views playing at once if each plays for its lesson's length, and when."""
-    lengths = (
+    lengths = materialize(
         filled(lessons, "course_id", "lesson_id")
         .where(F.col("duration_min") > 0)
         .groupBy("course_id", "lesson_id")
         .agg(F.make_dt_interval(secs=F.max("duration_min") * 60).alias("length"))
     )
-    distinct = filled(views, "lesson_id", "viewed_at").select("user_id", "lesson_id", "viewed_at").distinct()
-    plays = lookup_join(distinct, lengths, "lesson_id")
-    return peak_overlap(plays, "course_id", "viewed_at", "length").withColumnRenamed("peak", "peak_views")
+    timed = filled(views, "viewed_at").select("user_id", "lesson_id", "viewed_at")
+
+    def peaks(plays: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.open_spans(plays.distinct(), F.col("length"), "open")
+            .groupBy("course_id")
+            .agg(F.max("open").alias("peak_views"), first_with_most("viewed_at", "open").alias("peak_at"))
+        )
+
+    return along_timelines(reusable_join(timed, lengths, "lesson_id"), ["course_id"], "viewed_at", peaks)
 
 
 def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import first_with_most, or_zero
-from edumart.functions.times import midnight
+from edumart.functions.times import interval, midnight
 from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, distinct_filled, filled
 from edumart.operators.joins import salted_join
@@ -145,7 +145,7 @@ def find_bursts(views: DataFrame, window: timedelta = BURST_WINDOW, limit: int =
 
     def bursts(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            timeline.trailing_count(rows.distinct(), window, "recent")
+            timeline.open_spans(rows.distinct(), interval(window), "recent")
             .where(F.col("recent") >= limit)
             .groupBy("user_id")
             .agg(

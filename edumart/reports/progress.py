@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from edumart import schemas
 from edumart.functions.numbers import or_zero, rounded_ratio, sum_if
 from edumart.operators.frames import counted, distinct_filled, filled
-from edumart.operators.joins import lookup_join
+from edumart.operators.joins import lookup_join, reusable_join
+from edumart.operators.sequences import as_of_join
 from edumart.plans import basics
 from edumart.plans.basics import ENROLLMENT
-from edumart.plans.star import with_course
 from edumart.sources.parquet import read_tables
 
 PLAUSIBLE_AGES = (0, 119)
+BEGINNING_OF_TIME = "DATE '-200000-01-01'"
 
 
 def enrollment_completion(enrollments: DataFrame, lessons: DataFrame, views: DataFrame) -> DataFrame:
@@ -126,36 +127,27 @@ def time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_views(views: DataFrame, lessons: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Each complete view of the fact with the day it was `enrolled_on` by then, and a `status`."""
-    day, start, end = F.col("day"), F.col("enrolled_on"), F.col("until")
-    in_force = (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
-    fact = with_course(basics.complete_views(views), lessons).withColumn("day", F.to_date("viewed_at"))
-    attributed = lookup_join(fact, _enrollment_periods(enrollments), ENROLLMENT, "left", where=in_force)
-    status = F.coalesce("status", F.lit("not_enrolled"))
-    return attributed.select(*schemas.FACT_LESSON_VIEWS.names, "enrolled_on", status.alias("status"))
+    listed = lessons.select("lesson_id", "course_id")
+    fact = reusable_join(basics.complete_views(views), listed, "lesson_id")
+    dated = fact.withColumn("day", F.to_date("viewed_at").cast("timestamp_ntz"))
+
+    # Each sign-up also leaves an undated one at the beginning of time, which earlier views then match.
+    days = F.explode(F.array(F.to_date("enrolled_at"), F.lit(None)))
+    signups = (
+        filled(enrollments, "enrolled_at")
+        .withColumn("enrolled_on", days)
+        .withColumn("day", F.coalesce("enrolled_on", F.expr(BEGINNING_OF_TIME)).cast("timestamp_ntz"))
+        .withColumn("signup", F.struct("enrolled_on"))
+    )
+    status = (
+        F.when(F.col("signup").isNull(), "not_enrolled")
+        .when(F.col("signup.enrolled_on").isNull(), "before_enrollment")
+        .otherwise("enrolled")
+    )
+    attributed = as_of_join(dated, signups, ENROLLMENT, "day", "signup")
+    return attributed.select(*schemas.FACT_LESSON_VIEWS.names, "signup.enrolled_on", status.alias("status"))
 
 
 def view_enrollment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each view to the enrollment in force on its day, exposing views before or without one."""
     return attribute_views(*read_tables(spark, data_dir, "lesson_views", "lessons", "enrollments"))
-
-
-def _enrollment_periods(enrollments: DataFrame) -> DataFrame:
-    """All time, cut at each user's days of sign-up to a course. The calendar bounds the periods of one pair.
-
-    A period runs from `enrolled_on` to just before `until`; a null leaves that end open.
-    """
-    days = filled(enrollments.select(*ENROLLMENT, F.to_date("enrolled_at").alias("day"))).distinct()
-    in_order = Window.partitionBy(ENROLLMENT).orderBy("day")
-    starts = F.when(F.col("is_first"), F.array(F.lit(None), "day")).otherwise(F.array("day"))
-    before = F.col("enrolled_on").isNull()
-    return (
-        days.withColumn("next_day", F.lead("day").over(in_order))
-        .withColumn("is_first", F.lag("day").over(in_order).isNull())
-        .withColumn("enrolled_on", F.explode(starts))
-        .select(
-            *ENROLLMENT,
-            "enrolled_on",
-            F.when(before, F.col("day")).otherwise(F.col("next_day")).alias("until"),
-            F.when(before, "before_enrollment").otherwise("enrolled").alias("status"),
-        )
-    )

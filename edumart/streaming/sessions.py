@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from edumart import schemas
 from edumart.functions.times import interval, time_block
 from edumart.operators.frames import filled, union_all
-from edumart.operators.intervals import number_runs
+from edumart.operators.sequences import number_runs
 from edumart.reports.learners import SESSION_GAP
 from edumart.sources.parquet import stream_tables
 from edumart.storage.changes import removals

@@ -5,15 +5,24 @@ from itertools import combinations
 
 import pytest
 
+from edumart.catalog import ready_queries
 from edumart.reports import estimates
+from edumart.session import run_together
 from tests.support import duckdb_result, tuples
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, sample_data, awkward_dir):
     return str(sample_data / "sf0.1") if request.param == "sample" else awkward_dir
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The rows of every estimate."""
+    queries = [query for query in ready_queries().values() if query.__module__ == estimates.__name__]
+    return run_together(spark, lambda query: tuples(query(spark, data_dir)), queries)
+
+
 def by_key(rows, width):
     keyed = {row[:width]: row[width:] for row in rows}
     assert len(keyed) == len(rows)
@@ -31,19 +40,19 @@ def assert_close_counts(estimated, true):
     assert all(error == 0 for error, count in errors if count == 0)
 
 
-def test_viewers_per_lesson(spark, data_dir):
+def test_viewers_per_lesson(results, data_dir):
     statement = """
         SELECT lesson_id, count(v.lesson_id), count(DISTINCT user_id)
         FROM (SELECT DISTINCT lesson_id FROM lessons WHERE lesson_id IS NOT NULL)
         LEFT JOIN lesson_views v USING (lesson_id) GROUP BY 1
     """
     true = exact(statement, data_dir, 1)
-    estimated = by_key(tuples(estimates.approx_lesson_viewers(spark, data_dir)), 1)
+    estimated = by_key(results[estimates.approx_lesson_viewers], 1)
     assert_close_counts(estimated, true)
     assert all(estimated[key][0] == true[key][0] for key in true)
 
 
-def test_reach_per_course(spark, data_dir):
+def test_reach_per_course(results, data_dir):
     statement = """
         SELECT course_id, if(month IS NULL, 'all', 'month'), month, count(DISTINCT user_id)
         FROM (SELECT *, date_trunc('month', viewed_at)::DATE AS month FROM lesson_views)
@@ -51,11 +60,11 @@ def test_reach_per_course(spark, data_dir):
         WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL AND course_id IS NOT NULL
         GROUP BY course_id, ROLLUP (month)
     """
-    estimated = by_key(tuples(estimates.approx_course_reach(spark, data_dir)), 3)
+    estimated = by_key(results[estimates.approx_course_reach], 3)
     assert_close_counts(estimated, exact(statement, data_dir, 3))
 
 
-def test_percentiles_of_gaps(spark, data_dir):
+def test_percentiles_of_gaps(results, data_dir):
     statement = """
         SELECT date_trunc('month', viewed_at)::DATE, list_sort(list(micros // 1000000))
         FROM (
@@ -66,7 +75,7 @@ def test_percentiles_of_gaps(spark, data_dir):
         WHERE micros IS NOT NULL GROUP BY 1
     """
     true = exact(statement, data_dir, 1)
-    estimated = by_key(tuples(estimates.approx_view_gap_percentiles(spark, data_dir)), 2)
+    estimated = by_key(results[estimates.approx_view_gap_percentiles], 2)
     assert set(estimated) == {(month, percent) for (month,) in true for percent in (25, 50, 75, 90, 99)}
     for (month, percent), (count, gap) in estimated.items():
         (gaps,) = true[month,]
@@ -75,27 +84,27 @@ def test_percentiles_of_gaps(spark, data_dir):
         assert 100 * bisect_right(gaps, gap) >= (percent - 0.5) * count
 
 
-def test_heavy_keys(spark, data_dir):
+def test_heavy_keys(results, data_dir):
     statement = """
         SELECT name, value, count(*), (SELECT count(*) FROM lesson_views)
         FROM (UNPIVOT lesson_views ON user_id, lesson_id) GROUP BY 1, 2
     """
     true = exact(statement, data_dir, 2)
-    estimated = by_key(tuples(estimates.approx_heavy_keys(spark, data_dir)), 2)
+    estimated = by_key(results[estimates.approx_heavy_keys], 2)
     assert {key for key, (count, total) in true.items() if count >= 0.005 * total} <= set(estimated)
     for key, (estimate,) in estimated.items():
         count, total = true[key]
         assert count >= 0.004 * total and abs(estimate - count) <= 0.001 * total
 
 
-def test_overlap_of_categories(spark, data_dir):
+def test_overlap_of_categories(results, data_dir):
     statement = """
         SELECT category, list(DISTINCT user_id)
         FROM lesson_views JOIN lessons USING (lesson_id) JOIN courses USING (course_id)
         WHERE user_id IS NOT NULL AND category IS NOT NULL GROUP BY 1
     """
     audiences = {category: set(users) for category, users in tuples(duckdb_result(statement, data_dir))}
-    estimated = by_key(tuples(estimates.approx_category_overlap(spark, data_dir)), 2)
+    estimated = by_key(results[estimates.approx_category_overlap], 2)
     assert set(estimated) == set(combinations(sorted(audiences), 2))
     for (a, b), (either, both) in estimated.items():
         union = len(audiences[a] | audiences[b])

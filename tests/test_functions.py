@@ -11,7 +11,7 @@ from edumart import schemas
 from edumart.functions.casts import align_by_name, conform, conform_leniently, invalid_columns
 from edumart.functions.numbers import first_with_most, rounded_ratio
 from edumart.functions.text import folded, words
-from edumart.functions.times import from_offset, hour_of, month_of, time_block, to_offset, week_of
+from edumart.functions.times import HOUR, hour_of, interval, month_of, time_block, week_of
 from tests.samples import at
 from tests.support import assert_rows, frame, tuples
 
@@ -106,6 +106,6 @@ def test_calendar_arithmetic_ignores_daylight_saving(adverse_spark):
     rows = frame(adverse_spark, [(skipped, skipped + timedelta(hours=1))], "a timestamp_ntz, b timestamp_ntz")
     apart = time_block("b") - time_block("a")
     assert_rows(
-        rows.select(hour_of("a"), week_of("a"), month_of("a"), from_offset(to_offset("a")), apart),
+        rows.select(hour_of("a"), week_of("a"), month_of("a"), F.col("b") - interval(HOUR), apart),
         [(at("2025-03-09 02:00"), date(2025, 3, 3), date(2025, 3, 1), skipped, 1)],
     )

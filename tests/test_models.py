@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from edumart import schemas
+from edumart.catalog import ready_queries
 from edumart.models import categories, communities, completion, forecast, recommendations, segments
+from edumart.session import run_together
 from tests.samples import at
 from tests.support import assert_matches_sql, assert_rows, duckdb_result, frame, tuples
 
@@ -19,17 +21,24 @@ FIRST_ENROLLMENTS = """
 """
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def large_dir(sample_data):
     return str(sample_data / "sf0.1")
 
 
-def checked_suggestions(spark, data_dir):
+@pytest.fixture(scope="module")
+def learned(spark, large_dir):
+    """The result of every model on the largest sample."""
+    models = [query for query in ready_queries().values() if query.__module__.startswith("edumart.models")]
+    return run_together(spark, lambda query: query(spark, large_dir).toArrow(), models)
+
+
+def checked_suggestions(rows, data_dir):
     """Per user: the courses suggested, those taken before the split and those taken later."""
     taken, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, course, time in tuples(duckdb_result(FIRST_ENROLLMENTS, data_dir)):
         (taken if time < at("2025-07-01") else later)[user].add(course)
-    for user, place, course, score in sorted(tuples(recommendations.course_recommendations(spark, data_dir))):
+    for user, place, course, score in sorted(tuples(rows)):
         suggested[user].append((-score, course))
         assert place == len(suggested[user]) and np.isfinite(score)
 
@@ -43,8 +52,8 @@ def checked_suggestions(spark, data_dir):
     return courses, taken, later
 
 
-def test_suggestions_beat_the_most_popular_courses(spark, large_dir):
-    suggested, taken, later = checked_suggestions(spark, large_dir)
+def test_suggestions_beat_the_most_popular_courses(learned, large_dir):
+    suggested, taken, later = checked_suggestions(learned[recommendations.course_recommendations], large_dir)
     audiences = Counter(course for courses in taken.values() for course in courses)
     popular = sorted(audiences, key=lambda course: (-audiences[course], course))
     returning = taken.keys() & later.keys()
@@ -64,11 +73,11 @@ def test_a_course_that_nearly_everyone_takes_beats_a_faint_neighbour(spark):
 
 
 def test_users_with_few_courses_left_get_them_all(adverse_spark, awkward_dir):
-    checked_suggestions(adverse_spark, awkward_dir)
+    checked_suggestions(recommendations.course_recommendations(adverse_spark, awkward_dir), awkward_dir)
 
 
-def test_predicted_completion_beats_the_overall_share(spark, large_dir):
-    rows = completion.completion_prediction(spark, large_dir).toArrow().to_pandas()
+def test_predicted_completion_beats_the_overall_share(learned):
+    rows = learned[completion.completion_prediction].to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     baseline = ((train.completed.mean() - test.completed) ** 2).mean()
     assert ((test.probability - test.completed) ** 2).mean() <= 0.8 * baseline
@@ -90,8 +99,8 @@ def test_completion_is_predicted_for_exactly_the_settled_enrollments(adverse_spa
     assert all(0 <= row.probability <= 1 for row in rows.collect())
 
 
-def test_segments_are_compact_and_hold_their_nearest_users(spark, large_dir):
-    rows = segments.learner_segments(spark, large_dir).toArrow().to_pandas()
+def test_segments_are_compact_and_hold_their_nearest_users(learned):
+    rows = learned[segments.learner_segments].to_pandas()
     points, labels = np.log1p(rows[list(segments.HABITS)].to_numpy()), rows.segment.to_numpy()
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
@@ -112,8 +121,8 @@ def test_every_viewer_gets_a_segment(request, spark, folder):
     assert_matches_sql(rows.withColumn("segment", F.col("segment").between(0, 4)), statement, data_dir)
 
 
-def test_predicted_categories_beat_the_commonest_one(spark, large_dir):
-    rows = categories.course_category_prediction(spark, large_dir).toArrow().to_pandas()
+def test_predicted_categories_beat_the_commonest_one(learned):
+    rows = learned[categories.course_category_prediction].to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert set(rows.predicted_category) <= set(train.known_category)
     baseline = (test.known_category != train.known_category.mode().min()).sum()
@@ -137,7 +146,7 @@ def test_categories_are_learned_from_training_courses_alone(spark):
     assert_rows(untrained, [(5, "rigs", "test", None)])
 
 
-def test_the_forecast_beats_each_categorys_mean(spark, large_dir):
+def test_the_forecast_beats_each_categorys_mean(learned, large_dir):
     history = """
         SELECT category, count(*) / 351
         FROM (SELECT DISTINCT lesson_id, category FROM lessons JOIN courses USING (course_id))
@@ -145,7 +154,7 @@ def test_the_forecast_beats_each_categorys_mean(spark, large_dir):
         WHERE viewed_at::DATE BETWEEN '2024-09-01' AND '2025-08-17' AND category IS NOT NULL GROUP BY 1
     """
     means = dict(tuples(duckdb_result(history, large_dir)))
-    rows = forecast.daily_views_forecast(spark, large_dir).toArrow().to_pandas()
+    rows = learned[forecast.daily_views_forecast].to_pandas()
     assert Counter(rows.category) == dict.fromkeys(means, 14)
     baseline = (rows.category.map(means) - rows.actual_views).abs().sum()
     assert (rows.forecast_views - rows.actual_views).abs().sum() <= 0.8 * baseline
@@ -176,8 +185,8 @@ def test_planted_communities_are_found_despite_a_course_that_everyone_takes(spar
     assert_rows(found, [*expected, (99, 99, 1, None, None, None)])
 
 
-def test_communities_of_the_sample_mostly_agree_with_its_categories(spark, large_dir):
-    rows = communities.course_communities(spark, large_dir).toArrow().to_pandas()
+def test_communities_of_the_sample_mostly_agree_with_its_categories(learned):
+    rows = learned[communities.course_communities].to_pandas()
     grouped = rows[(rows.community_size >= 20) & rows.category.notna()]
     assert len(grouped) > 0.75 * len(rows)
     assert rows.community_size.max() < len(rows) / 4

@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from edumart.operators.intervals import peak_overlap
+from edumart.functions.times import interval, time_block
 from edumart.operators.sequences import BlockedTimeline, Timeline, along_timelines, as_of_join
+from edumart.operators.skew import hot_keys
 from tests.samples import at
 from tests.support import assert_rows, frame
 
@@ -38,7 +39,7 @@ def nearest_value(events, key, time, forward):
 def timeline(request, spark):
     if request.param == "partly by second":
         crowd = frame(spark, [(1, START + timedelta(hours=hour), 0) for hour in (2, 7)] * 50, EVENTS)
-        return BlockedTimeline.fitted_to(crowd, ["key"], "time")
+        return BlockedTimeline(["key"], "time", list(hot_keys(crowd, [time_block("time")])))
     return (Timeline if request.param == "plain" else BlockedTimeline)(["key"], "time")
 
 
@@ -81,13 +82,13 @@ def test_as_of_matches(adverse_spark, forward, other_keys):
 
 
 @pytest.mark.parametrize("width", [timedelta(minutes=5), timedelta(hours=3)], ids=str)
-def test_trailing_counts_exclude_the_start_and_include_the_end(adverse_spark, timeline, width):
+def test_spans_of_one_length_give_a_sliding_count(adverse_spark, timeline, width):
     events = random_events(400)
     expected = [
         (key, time, sum(own == key and time - width < other <= time for own, other, _ in events))
         for key, time, _ in events
     ]
-    counts = timeline.trailing_count(frame(adverse_spark, events, EVENTS), width, "recent")
+    counts = timeline.open_spans(frame(adverse_spark, events, EVENTS), interval(width), "recent")
     assert_rows(counts.drop("value"), expected)
 
 
@@ -104,14 +105,13 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark, seconds):
     assert max(sizes) < 20_000
 
 
-def test_spans_that_only_touch_do_not_overlap(adverse_spark):
+def test_spans_that_only_touch_do_not_overlap(adverse_spark, timeline):
     spans = [(key, time, timedelta(minutes=5 + 5 * (value % 40))) for key, time, value in random_events(300)]
     spans += [(4, START, GAP), (4, START + GAP, GAP)]
 
-    def peak(key):
-        own = [(start, start + length) for owner, start, length in spans if owner == key]
-        levels = {time: sum(start <= time < end for start, end in own) for time, _ in sorted(own)}
-        return key, max(levels.values()), max(levels, key=levels.get)
+    def open_at(key, time):
+        return sum(own == key and start <= time < start + length for own, start, length in spans)
 
-    rows = frame(adverse_spark, spans, "key bigint, start timestamp_ntz, length interval day to second")
-    assert_rows(peak_overlap(rows, "key", "start", "length"), map(peak, (1, 2, 3, 4)))
+    rows = frame(adverse_spark, spans, "key bigint, time timestamp_ntz, length interval day to second")
+    counts = timeline.open_spans(rows, F.col("length"), "open").drop("length")
+    assert_rows(counts, [(key, time, open_at(key, time)) for key, time, _ in spans])
