@@ -8,7 +8,7 @@ from edumart.cli.arguments import RUN_ID, SOURCE, WAREHOUSE, Call, command, opti
 from edumart.jobs.core import load_star
 from edumart.jobs.full_run import run_warehouse
 from edumart.jobs.marts import PLANS, STANDARD_MARTS, Mart, create_marts, refresh
-from edumart.jobs.staging import DEFAULT_MAPPING, open_sources, stage_tables
+from edumart.jobs.staging import DEFAULT_MAPPING, open_sources, stage_tables, verify_staging
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,14 @@ def stage(call: Call) -> None:
     stage_tables(call.source, call.warehouse.staging, _mapping(call), call.load)
 
 
+@command(*SOURCE, *WAREHOUSE, MAPPING)
+def verify(call: Call) -> None:
+    """Fail unless every staging table has the same rows as its source."""
+    report = verify_staging(call.source, call.warehouse.staging, _mapping(call))
+    if differing := [line.table_name for line in report.collect() if not line.is_equal]:
+        raise ValueError(f"{', '.join(differing)} in staging and in the source differ")
+
+
 @command(*WAREHOUSE, RUN_ID, *CORE_MODE)
 def load_core(call: Call) -> None:
     """Cast the staged tables into the star schema: the dimensions, then the facts."""

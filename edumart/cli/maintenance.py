@@ -14,7 +14,7 @@ from edumart.cli.arguments import (
     command,
     option,
 )
-from edumart.jobs import core, view_loads
+from edumart.jobs import core, placeholders, view_loads
 from edumart.jobs.accounts import closed_accounts, merge_user_updates
 from edumart.jobs.erasure import erase_accounts
 from edumart.jobs.snapshots import merge_snapshot
@@ -102,6 +102,12 @@ def remove_duplicates(call: Call) -> None:
     call.deliver(core.remove_duplicates(call.warehouse.core))
 
 
+@command(*WAREHOUSE)
+def add_placeholders(call: Call) -> None:
+    """Add a row with only an id for each user and course that the facts use but no dimension lists."""
+    placeholders.add_placeholders(call.warehouse.core)
+
+
 @command(STORED_TABLE, *WAREHOUSE)
 def compact(call: Call) -> None:
     """Rewrite a table that many small loads have left in many folders."""
@@ -116,7 +122,10 @@ def drop(call: Call) -> None:
 
 @command(*WAREHOUSE)
 def retired(call: Call) -> None:
-    """Print the folders that no table reads any more, for a retention job to expire once they are old."""
+    """Print the folders that no table reads any more, for a retention job to expire.
+
+    Running jobs may still read or write them, so expire one only after it has been listed for a while.
+    """
     for layer in call.warehouse.layers().values():
         for path in layer.retired_folders():
             print(path)

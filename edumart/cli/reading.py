@@ -7,7 +7,7 @@ from edumart.catalog import parameters, ready_queries, summary, with_parameters
 from edumart.cli.arguments import PROPERTIES, RESULT, STORED_TABLE, WAREHOUSE, Call, command, option, pairs
 from edumart.jobs.exports import PAGE_ROWS, export_pages
 from edumart.jobs.full_run import inventory
-from edumart.jobs.marts import changed_inputs, mart_names
+from edumart.jobs.marts import changed_inputs, mart_names, outdated_rows
 from edumart.jobs.registration import register_marts
 from edumart.sources.extracts import FORMATS, ExtractFolder
 from edumart.sources.statements import run_sql
@@ -23,6 +23,12 @@ def status(call: Call) -> None:
             print(f"{name} was not built from the current {', '.join(changed)}")
 
 
+@command(option("name", metavar="MART"), *WAREHOUSE, *RESULT)
+def preview_refresh(call: Call) -> None:
+    """Show the rows that a refresh would remove from a mart or add to it."""
+    call.deliver(outdated_rows(call.warehouse.core, call.warehouse.mart, call.name))
+
+
 @command(option("statement", help='such as "SELECT count(*) FROM {core.dim_user}"'), *WAREHOUSE, *RESULT)
 def sql(call: Call) -> None:
     """Run Spark SQL over the stored tables, which it names in braces."""

@@ -121,13 +121,6 @@ def rebuild_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return core.read(VIEW_FACT)
 
 
-def core_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star schema twice, remove its duplicates and report each table's size before and after."""
-    core = loaded_warehouse(spark, data_dir).core
-    load_star(ParquetFolder(spark, data_dir), core)
-    return remove_duplicates(core)
-
-
 def append_next_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the view fact, append the next delivery to it and return all stored rows."""
     core = loaded_warehouse(spark, data_dir, "dim_lesson", VIEW_FACT).core

@@ -18,6 +18,7 @@ from edumart.jobs.marts import (
     create_marts,
     key_placement,
     mart_totals,
+    outdated_rows,
     refresh,
     store_mart,
 )
@@ -91,6 +92,13 @@ def refresh_stale_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("refreshed", F.col("mart").isin(refreshed))
 
 
+def mart_refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which rows a refresh of the completion mart would remove and add after new views."""
+    warehouse = _warehouse_with(spark, data_dir, COURSE_COMPLETION)
+    append_views(warehouse.core, read_table(spark, data_dir, "lesson_views_next"))
+    return outdated_rows(warehouse.core, warehouse.mart, COURSE_COMPLETION.name)
+
+
 def refreshed_lesson_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the popularity mart, append the next views to the fact, refresh the mart and return it."""
     warehouse = _warehouse_with(spark, data_dir, LESSON_POPULARITY)

@@ -17,6 +17,7 @@ from edumart.operators.frames import counted
 from edumart.operators.sizes import largest_input_bytes
 from edumart.plans import marts as plans
 from edumart.quality.profiles import table_totals
+from edumart.quality.reconciliation import count_copies
 from edumart.session import run_together, shuffle_partitions
 from edumart.sources.base import Source
 from edumart.sources.statements import run_sql, tables_named
@@ -149,6 +150,13 @@ def changed_inputs(core: Layer, marts: Layer, name: str) -> list[str]:
     return [table for table, number in current.items() if built_from.get(table) != number]
 
 
+def outdated_rows(core: Layer, marts: Layer, name: str) -> DataFrame:
+    """The rows that a refresh would remove or add, with their `stored_copies` and `current_copies`."""
+    current = stored_definition(marts, name).rows(core)
+    copies = count_copies({"stored_copies": marts.read(name), "current_copies": current})
+    return copies.where(F.col("stored_copies") != F.col("current_copies"))
+
+
 def mart_names(marts: Layer) -> list[str]:
     """The tables of a layer that are marts, as opposed to the state that updaters keep beside them."""
     return [name for name in marts.names() if "definition" in marts.table(name).version().properties]

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from edumart.functions.numbers import first_with_most
 from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
+from edumart.operators.sizes import estimated_bytes
+from edumart.session import shuffle_partitions
 from edumart.storage.scratch import Scratch, materialize
 
 EDGES_PER_LANE = 100_000
+MIN_PARTITION_BYTES = 512 * 1024
 WEIGHT_UNITS = 1_000_000
 # A search gathers what it has reached into one table after this many hops, to keep its plan small.
 HOPS_PER_MERGE = 16
@@ -71,8 +74,7 @@ def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame
         nodes = scratch.keep(_nodes(edges))
         size = max(nodes.count(), 1)
         scores = nodes.select("node", "lanes", F.lit(1 / size).alias("score"))
-        routes = _routes(edges, nodes).repartition("node", "lane").sortWithinPartitions("node", "lane")
-        routes.persist()
+        routes = _routes(edges, nodes).persist()
         try:
             for _ in range(passes):
                 received = scratch.keep(_received(routes, scores, damping))
@@ -174,7 +176,11 @@ def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("weight") / F.col("outflow")).alias("share"),
     )
     loop = {"lane": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)}
-    return union_all([moves, nodes.select("node", "lanes").withColumns(loop)])
+    routes = union_all([moves, nodes.select("node", "lanes").withColumns(loop)])
+    # Adaptive execution does not merge the partitions of a cached table, so they are sized here.
+    worthwhile = 1 + estimated_bytes(edges) // MIN_PARTITION_BYTES
+    partitions = min(worthwhile, shuffle_partitions(edges.sparkSession))
+    return routes.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
 
 
 def _received(routes: DataFrame, scores: DataFrame, damping: float) -> DataFrame:

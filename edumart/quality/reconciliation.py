@@ -26,6 +26,22 @@ def compare_copy(staged: DataFrame, source: DataFrame) -> DataFrame:
     return copies.where(F.col("staged_copies") != F.col("source_copies"))
 
 
+def compare_checksums(staged: DataFrame, source: DataFrame) -> DataFrame:
+    """One row with `source_rows`, `staged_rows` and whether the copy `is_equal` to its source.
+
+    It compares the sums of 64-bit hashes of the rows. Unlike `compare_copy` that needs no shuffle of them,
+    but it cannot tell which rows differ.
+    """
+    rows = stack("side", {"source": _row_hashes(source), "staged": _row_hashes(staged)})
+    is_source, row_hash = F.col("side") == "source", F.col("hash").cast("decimal(28,0)")
+    difference = or_zero(F.sum(F.when(is_source, row_hash).otherwise(-row_hash)))
+    source_rows, staged_rows = F.count_if(is_source), F.count_if(~is_source)
+    is_equal = (source_rows == staged_rows) & (difference == 0) & F.lit(source.dtypes == staged.dtypes)
+    return rows.agg(
+        source_rows.alias("source_rows"), staged_rows.alias("staged_rows"), is_equal.alias("is_equal")
+    )
+
+
 def reconcile_view_load(views: DataFrame, lessons: DataFrame) -> DataFrame:
     """Per day, the staged views, those that the fact load drops, and the rows that repeated lessons add."""
     listings = counted(filled(lessons, "lesson_id"), ["lesson_id"], "listings")
@@ -51,3 +67,9 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, day by day, for the views that the fact load drops or multiplies."""
     return reconcile_view_load(*read_tables(spark, data_dir, "lesson_views", "lessons"))
+
+
+def _row_hashes(rows: DataFrame) -> DataFrame:
+    # Spark's hashes skip nulls, so a value that moved into a null column would go unnoticed otherwise.
+    cells = [column(name) for name in rows.columns]
+    return rows.select(F.xxhash64(*cells, *(cell.isNull() for cell in cells)).alias("hash"))

@@ -54,9 +54,11 @@ class Table:
         return self._latest
 
     def exists(self) -> bool:
+        """Whether the table has been written, and not dropped since."""
         return self.version().schema is not None
 
     def has_taken(self, load: Load | None) -> bool:
+        """Whether a write under `load`, or under a later one of its name, has been published."""
         return load is not None and self.version().has_taken(load)
 
     def read(self) -> DataFrame:
@@ -147,12 +149,15 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Paths that the latest version does not read, for the storage's retention policy to expire.
 
-        A write in progress is among them, and a running reader may still use one, so expire only old ones.
+        A write in progress is among them, and a running reader may still use one. So expire a path only
+        once it has been listed for longer than any job runs.
         """
         version = self.version()
-        live = {name.partition("/")[0] for name in version.folders + version.change_sets}
-        written = [name for name in self.folder.names() if name.startswith(_FOLDER_PREFIX)]
-        return [(self.folder / name).path for name in written if name not in live]
+        live = {*version.folders, *version.change_sets}
+        divided = {name.partition("/")[0] for name in live} - live
+        written = {name for name in self.folder.names() if name.startswith(_FOLDER_PREFIX)} - divided
+        written |= {f"{name}/{period}" for name in divided for period in (self.folder / name).names()}
+        return [(self.folder / name).path for name in sorted(written - live)]
 
     def _current(self, fallback: StructType | None = None) -> Version:
         """The latest version or, if the table does not exist, an empty one as declared."""

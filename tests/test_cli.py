@@ -34,6 +34,19 @@ def test_a_full_run_can_be_repeated_and_inspected(spark, run, small_dir, tmp_pat
     run("status", "--output", tmp_path / "status")
     inventory = spark.read.parquet(str(tmp_path / "status"))
     assert_matches_sql(inventory, plain_sql(full_run.warehouse_full_run), small_dir)
+    run("verify", "--source", small_dir)
+    run("verify", "--source", small_dir, "--map", "lessons_next=lessons", status=1)
+
+
+def test_placeholders_are_added_once_and_a_preview_shows_their_effect(spark, run, warehouse, small, tmp_path):
+    load_star(small, warehouse.core)
+    run("define-mart", "completion", "--key", "user_id", "--plan", "course_completion")
+    for _ in range(2):
+        run("add-placeholders")
+    assert_rows(warehouse.read("core.dim_user").where("name IS NULL").select("user_id"), [(7,), (8,)])
+    run("preview-refresh", "completion", "--output", tmp_path / "preview")
+    changes = spark.read.parquet(str(tmp_path / "preview")).select("user_id", "course_id", "current_copies")
+    assert_rows(changes, [(None, 10, 0), (7, 10, 1), (8, 10, 1), (2, 99, 1)])
 
 
 def test_the_steps_run_one_by_one_from_a_database_and_back(spark, run, small, small_dir, tmp_path, capsys):

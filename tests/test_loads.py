@@ -15,6 +15,7 @@ from edumart.jobs.staging import stage_tables
 from edumart.jobs.text_loads import RefusedLoad, append_strictly, append_with_quarantine
 from edumart.plain_sql import plain_sql
 from edumart.plans.star import view_fact
+from edumart.quality.reconciliation import compare_checksums
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer, Warehouse
 from tests.samples import SMALL, at
@@ -60,6 +61,20 @@ def test_staging_follows_the_columns_of_its_source(small, layer):
     assert_rows(layer.read("catalog"), [(*row, 5) for row in SMALL["courses"]])
 
 
+@pytest.mark.parametrize(
+    ("copy", "is_equal"),
+    [
+        ([(2, "b", "b"), (1, "a", None), (1, "a", None)], True),
+        ([(2, "b", "b"), (1, None, "a"), (1, None, "a")], False),
+        ([(2, "b", "b"), (2, "b", "b"), (2, "b", "b")], False),
+    ],
+    ids=["reordered", "value moved into a null", "pair of copies swapped"],
+)
+def test_checksums_ignore_order_but_nothing_else(spark, copy, is_equal):
+    source = frame(spark, [(1, "a", None), (1, "a", None), (2, "b", "b")], schemas.COURSES)
+    assert_rows(compare_checksums(frame(spark, copy, schemas.COURSES), source), [(3, 3, is_equal)])
+
+
 def test_two_sources_cannot_share_a_staging_table(small, layer):
     with pytest.raises(ValueError, match="same staging table"):
         stage_tables(small, layer, {"lessons": "lessons", "lessons_next": "lessons"})

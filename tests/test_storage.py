@@ -81,6 +81,7 @@ def test_days_are_replaced_without_touching_other_days(layer, events):
     table.replace_days(events((7, AUGUST_1), (8, JULY), (9, None)), date(2025, 8, 1), date(2025, 8, 2))
     assert_rows(table.read(), [(1, JULY), (7, AUGUST_1), (None, None)])
     assert len(files & set(table.read().inputFiles())) == 2
+    assert [path[-8:] for path in table.retired_folders()] == ["20250801", "20250802"]
 
 
 def test_days_cannot_be_replaced_in_other_layouts(layer, events):
