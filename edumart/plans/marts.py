@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edumart.functions.numbers import or_zero, rounded_ratio
 from edumart.operators.bitsets import id_sets, set_size, unite_sets
 from edumart.operators.frames import counted, distinct_filled, filled, union_all
-from edumart.operators.joins import lookup_join
+from edumart.operators.joins import lookup_join, null_safe_join
 from edumart.plans.basics import ENROLLMENT, enrollment_progress
 
 
@@ -158,5 +158,6 @@ def _pooled_progress(dim_user: DataFrame, enrollments: DataFrame, viewed: DataFr
     """Per course in which null or unknown users are enrolled, the `lessons_viewed` by any of them."""
     enrolled = filled(enrollments, "course_id").select(ENROLLMENT)
     strangers = lookup_join(enrolled, distinct_filled(dim_user, "user_id"), "user_id", "left_anti").distinct()
-    pooled = unite_sets(union_all([viewed.join(strangers, ENROLLMENT), strangers]), ["course_id"])
+    # A plain join would filter nulls out of one use of `strangers`, and Spark would compute them twice.
+    pooled = unite_sets(union_all([null_safe_join(viewed, strangers, ENROLLMENT), strangers]), ["course_id"])
     return pooled.groupBy("course_id").agg(set_size().alias("lessons_viewed"))
