@@ -18,10 +18,10 @@ CONCURRENT_CASES = 7
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # Short queries finish before the optimizing compiler pays off.
-    java = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.extraJavaOptions": java,
+        "spark.driver.extraJavaOptions": f"{compiler} -Duser.timezone=UTC -Dderby.system.home={folder}",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -87,6 +87,22 @@ def test_an_unreachable_database_is_reported_at_once(spark):
         Database(spark, "jdbc:derby:memory:never_created").read("users")
 
 
+def test_times_are_refused_rather_than_shifted_by_the_machines_zone(spark, small, database):
+    database.create("views", small.read("lesson_views"))
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(ValueError, match="would shift times"):
+            database.read("views")
+        with pytest.raises(ValueError, match="would shift times"):
+            database.create("enrollments", small.read("enrollments"))
+        database.create("users", small.read("users"))
+        assert_rows(database.read("users"), small.read("users"))
+    finally:
+        zones.setDefault(own)
+
+
 def test_connection_settings_are_never_printed(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:postgresql://host/db?password=hush", {"password": "hush"})
