@@ -72,12 +72,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all; raises `FileExistsError` rather than replace one."""
         file_system, path = (self / name)._locate()
         _, draft = (self / f"_draft-{uuid.uuid4().hex}")._locate()
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
