@@ -23,8 +23,12 @@ class Folder:
         """The same folder by a full path, which Spark's catalog and its file readers resolve alike."""
         if posixpath.isabs(self.path) or urlparse(self.path).scheme:
             return self
+        return Folder(self.spark, self.uri())
+
+    def uri(self) -> str:
+        """The full path with its file system's scheme, which means the same on every machine."""
         file_system, path = self._locate()
-        return Folder(self.spark, file_system.makeQualified(path).toString())
+        return file_system.makeQualified(path).toString()
 
     def new_child(self, prefix: str) -> "NewFolder":
         """A subfolder under a name that nothing else has."""
