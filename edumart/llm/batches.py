@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -10,12 +11,15 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edumart.storage.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+ROWS_AT_ONCE = 512
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 _supplying = Lock()
@@ -27,6 +31,12 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(step, schema)
 
 
+def map_rows(rows: DataFrame, step: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
+    """`map_batches` for a step that yields its rows one by one."""
+    fields = StructType.fromDDL(schema)
+    return map_batches(rows, lambda batches: _batches_of(step(batches), fields), fields)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send the library to the executors, once, unless it came as an archive through `--py-files`."""
     with _supplying:
@@ -42,6 +52,13 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows of all batches, made into Python objects a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield from batch[start : start + ROWS_AT_ONCE].to_pylist()
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose `sizes` add up to `limit` at most. A larger item gets a slice of its own."""
     ends, start = np.cumsum(sizes), 0
@@ -68,3 +85,9 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
             yield batch[: starts[-1]], np.diff(starts)
     for batch in unfinished:
         yield batch, np.array([len(batch)])
+
+
+def _batches_of(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    rows, arrow_schema = iter(rows), to_arrow_schema(schema)
+    while some := list(islice(rows, ROWS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)

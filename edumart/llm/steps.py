@@ -4,6 +4,9 @@ A job that moves the corpus several times would otherwise hold every one of its
 disks until the next garbage collection. Once a step is stored in the shared folder, nothing needs them.
 """
 
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from edumart.storage.scratch import Scratch
@@ -27,3 +30,14 @@ class Steps(Scratch):
 def stored(rows: DataFrame) -> DataFrame:
     """A step that a returned DataFrame still reads, and that therefore has to stay."""
     return Steps(rows.sparkSession).keep(rows)
+
+
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Store each stage's result for the next to read, and remove it when that one's result is stored."""
+    with ExitStack() as earlier:
+        for stage in stages[:-1]:
+            with ExitStack() as current:
+                rows = current.enter_context(Steps(rows.sparkSession)).keep(stage(rows))
+                earlier.close()
+                earlier.push(current.pop_all())
+        return stored(stages[-1](rows))
