@@ -1,8 +1,6 @@
 """Sessions, data folders and warehouses for all tests."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -10,6 +8,7 @@ from edumart.session import build_session
 from edumart.sources.parquet import ParquetFolder
 from edumart.storage.warehouse import Layer, Warehouse
 from tests.samples import SMALL, awkward_tables, write_tables
+from tests.support import sample_folder
 
 CONCURRENT_CASES = 7
 
@@ -44,8 +43,7 @@ def adverse_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    """The folder that holds the sample platform at the scales sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small frames, comparing results, and making writes fail."""
 
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable
 from decimal import Decimal
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from edumart import schemas
 from edumart.storage.table import Table
 from edumart.storage.warehouse import Layer
 
@@ -21,6 +21,13 @@ FAULT = "fault made for the test"
 STOP = "stop made for the test"
 
 
+def sample_folder() -> Path:
+    """The folder that holds the sample data at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -41,10 +48,9 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
 def duckdb_result(statement: str, data_dir: str | Path) -> pa.Table:
     """What DuckDB returns for a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.DELIVERIES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
