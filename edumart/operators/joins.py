@@ -4,8 +4,8 @@ Nothing here forces a broadcast: Spark broadcasts a side only when it has found
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from edumart.operators.sizes import fits_broadcast
 from edumart.operators.skew import hot_keys, key_hash
 from edumart.storage.scratch import materialize
 
-MAX_SALTED_KEYS = 100
 LANES_PER_PARTITION = 8
 
 _LANE = "_lane"
@@ -46,12 +45,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     values = _comparable(rows, lookup, keys)
-    heaviest = islice(hot_keys(rows, values).items(), MAX_SALTED_KEYS)
-    hot = {key: math.ceil(load * LANES_PER_PARTITION) for key, load in heaviest}
-    if not hot:
+    # Powers of two keep the choice to a few set lookups per row, however many keys are hot.
+    by_lanes = defaultdict(list)
+    for key, load in hot_keys(rows, values).items():
+        by_lanes[2 ** math.ceil(math.log2(load * LANES_PER_PARTITION))].append(key.hash)
+    if not by_lanes:
         return lookup_join(rows, lookup, keys, how)
-    lanes_by_hash = F.create_map([F.lit(number).cast("long") for entry in hot.items() for number in entry])
-    lanes = F.when(key_hash(values).isin(list(hot)), lanes_by_hash[key_hash(values)]).otherwise(1)
+    lanes = F.coalesce(*(F.when(key_hash(values).isin(hot), count) for count, hot in by_lanes.items()), F.lit(1))
     salted = rows.withColumn(_LANE, F.pmod(F.xxhash64(*rows.columns), lanes))
     repeated = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(repeated, [*keys, _LANE], how).drop(_LANE)

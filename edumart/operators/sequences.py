@@ -15,6 +15,7 @@ from edumart.functions.times import HOUR, SECOND, interval, time_block
 from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.skew import key_hash, nested_hot_keys, split_hot
+from edumart.storage.scratch import materialize
 
 # An hour in which one key has the rows of this many average partitions is cut into seconds.
 CROWDED_LOAD = 1.5
@@ -142,15 +143,16 @@ def along_timelines(
 ) -> DataFrame:
     """Apply `compute`, which treats each key on its own, with the timeline that suits each key's size.
 
-    `rows` is read more than once, so it should be a stored table or a projection of one.
+    `rows` is sampled, and filtered once for each kind of key, so it should be a stored table or a projection of
+    one. The rows of hot keys, which their timeline goes through several times, are stored.
     """
     heavy_keys, heavy_hours = nested_hot_keys(rows, keys, [time_block(time)])
     ordinary, hot = split_hot(rows, keys, heavy_keys)
     result = compute(ordinary.repartition(*keys), Timeline(keys, time))
     if hot is None:
         return result
-    crowded = [hour for hour, load in heavy_hours.items() if load >= CROWDED_LOAD]
-    return result.unionByName(compute(hot, BlockedTimeline(keys, time, crowded)))
+    crowded = [hour.hash for hour, load in heavy_hours.items() if load >= CROWDED_LOAD]
+    return result.unionByName(compute(materialize(hot), BlockedTimeline(keys, time, crowded)))
 
 
 def as_of_join(

@@ -6,9 +6,11 @@ more than twice as many hot keys as partitions.
 """
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from edumart.operators.sizes import estimated_bytes, largest_input_bytes
 from edumart.session import shuffle_partitions
@@ -23,46 +25,61 @@ MIN_SAMPLED_ROWS = 16
 Keys = Sequence[Column | str]
 
 
+class HotKey(NamedTuple):
+    """A key by its `key_hash`, and the value of its first column if that is an integer."""
+
+    hash: int
+    leading: int | None
+
+
 def key_hash(keys: Keys) -> Column:
     """What identifies a hot key; a hash treats null and composite keys like any other."""
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, float]:
-    """The `key_hash` of each hot key with its load, heaviest first."""
+def hot_keys(rows: DataFrame, keys: Keys) -> dict[HotKey, float]:
+    """Each hot key with its load, heaviest first."""
     return nested_hot_keys(rows, keys)[0]
 
 
-def nested_hot_keys(rows: DataFrame, *levels: Keys) -> list[dict[int, float]]:
+def nested_hot_keys(rows: DataFrame, *levels: Keys) -> list[dict[HotKey, float]]:
     """`hot_keys` at several levels in one pass: a later level's keys are hot within one earlier key."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions, outer = shuffle_partitions(rows.sparkSession), rows.select(*levels[0])
     hashes = {f"level_{index}": key_hash(keys) for index, keys in enumerate(levels)}
+    leading = levels[0][0] if isinstance(outer.schema[0].dataType, IntegralType) else F.lit(None).cast("long")
     # The rollup's grand total sorts first and gives the size of the sample.
     top = (
-        _sample(rows, rows.select(*levels[0]), SAMPLE_BYTES_PER_PARTITION * partitions)
+        _sample(rows, outer, SAMPLE_BYTES_PER_PARTITION * partitions)
         .withColumns(hashes)
         .rollup(*hashes)
-        .agg(F.count("*").alias("rows"))
+        .agg(F.min(leading), F.count("*").alias("rows"))
         .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("level_0"))
         .take(len(levels) * int(partitions / HOT_LOAD) + 1)
     )
     found = [{} for _ in levels]
-    for *group, size in top[1:]:
+    for *group, value, size in top[1:]:
         path, load = [key for key in group if key is not None], partitions * size / top[0].rows
         if load >= HOT_LOAD:
-            found[len(path) - 1].setdefault(path[-1], load)
+            found[len(path) - 1].setdefault(HotKey(path[-1], value if len(path) == 1 else None), load)
     return found
 
 
 def split_hot(
-    rows: DataFrame, keys: Keys, hot: Collection[int] | None = None
+    rows: DataFrame, keys: Sequence[str], hot: Collection[HotKey] | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any. Pass `hot` if they are known."""
+    """The rows of ordinary keys, and those of hot keys if there are any. Pass `hot` if they are known.
+
+    Integer keys are also tested by value, since unlike their hash that reaches the scan.
+    """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows, None
-    is_hot = key_hash(keys).isin(list(hot))
+    hashes, values = zip(*hot, strict=True)
+    is_hot = key_hash(keys).isin(*hashes)
+    if None not in values:
+        by_value = F.col(keys[0]).isNotNull() & F.col(keys[0]).isin(*values)
+        is_hot = by_value if len(keys) == 1 else by_value & is_hot
     return rows.where(~is_hot), rows.where(is_hot)
 
 

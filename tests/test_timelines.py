@@ -39,7 +39,7 @@ def nearest_value(events, key, time, forward):
 def timeline(request, spark):
     if request.param == "partly by second":
         crowd = frame(spark, [(1, START + timedelta(hours=hour), 0) for hour in (2, 7)] * 50, EVENTS)
-        return BlockedTimeline(["key"], "time", list(hot_keys(crowd, [time_block("time")])))
+        return BlockedTimeline(["key"], "time", [hour.hash for hour in hot_keys(crowd, [time_block("time")])])
     return (Timeline if request.param == "plain" else BlockedTimeline)(["key"], "time")
 
 
