@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edumart.functions.casts import column
 from edumart.operators.ordering import column_order, number_rows, page
 from edumart.sources.parquet import read_table
-from edumart.storage.scratch import scratch_folder
+from edumart.storage.scratch import Scratch, scratch_folder
 
 PAGE_ROWS = 1_000
 
@@ -20,9 +20,10 @@ def export_pages(rows: DataFrame, path: str, page_rows: int = PAGE_ROWS) -> Data
     if page_rows < 1:
         raise ValueError("a page holds at least one row")
     page_number = F.call_function("div", F.col("position") - 1, F.lit(page_rows))
-    numbered = number_rows(rows, column_order(rows))
-    pages = numbered.select("position", page_number.alias("page"), *map(column, rows.columns))
-    pages.write.parquet(path)
+    with Scratch(rows.sparkSession) as scratch:
+        numbered = number_rows(rows, column_order(rows), scratch=scratch)
+        pages = numbered.select("position", page_number.alias("page"), *map(column, rows.columns))
+        pages.write.parquet(path)
     return rows.sparkSession.read.schema(pages.schema).parquet(path)
 
 

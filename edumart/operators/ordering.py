@@ -9,7 +9,7 @@ from edumart.functions.casts import column
 from edumart.operators.joins import lookup_join
 from edumart.operators.skew import split_hot
 from edumart.session import shuffle_partitions
-from edumart.storage.scratch import materialize
+from edumart.storage.scratch import Scratch
 
 MAX_TOP_ROWS = 10_000
 NUMBERS_PER_ROW = 10_000
@@ -20,16 +20,19 @@ def column_order(rows: DataFrame) -> list[Column]:
     return [column(name).asc_nulls_last() for name in rows.columns]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position", scratch: Scratch | None = None
+) -> DataFrame:
     """Number all rows from 1 in the given order, without gaps.
 
     Each range of the sort is numbered by its own task and then shifted by the rows before it. The sorted
-    rows are stored first: range borders come from a sample, so a recomputation could move them.
+    rows are stored first: range borders come from a sample, so a recomputation could move them. They stay,
+    unless they go to a `scratch` that the caller removes.
     """
     # The input partition breaks ties, so that copies of one row can straddle a border.
     ranged = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    stored = materialize(ranged.sortWithinPartitions(*order).withColumns(marks))
+    stored = (scratch or Scratch(rows.sparkSession)).keep(ranged.sortWithinPartitions(*order).withColumns(marks))
 
     per_range = stored.groupBy("_range").agg(F.count("*"), F.min("_serial"))
     extents = {index: (size, first) for index, size, first in per_range.collect()}
