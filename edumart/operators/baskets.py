@@ -1,21 +1,27 @@
-"""Items that share baskets, counted exactly without pairing up the contents of large baskets.
+"""Items that share baskets, counted exactly without listing the pairs in large baskets.
 
-A basket of at most `narrow` items is paired in place, which costs a bounded amount per row. A wider one
-is only probed for pairs that something else has proposed, so an account that enrolled in the whole
-catalog adds linear work rather than quadratic. An item's `support` is its number of baskets, and a
-basket's `width` its number of items.
+An item's `support` is its number of baskets, and a basket's `width` its number of items. A basket of at most
+`narrow` items is paired in place, which costs a bounded amount per row. Wider baskets are kept as one bit set
+per item. Within them, a pair is proposed only if its bits show that it may still be part of the result.
+
+So the rows made follow the size of the result. The bit tests do not: an item is tested against a wide basket's
+items unless its support or its partners so far rule that basket out. In the worst case, where only differing
+wide baskets connect the items, that is quadratic in their width, spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edumart.operators.bitsets import id_sets, word_of
 from edumart.operators.frames import counted, distinct_filled, union_all
 from edumart.operators.joins import lookup_join
-from edumart.operators.ordering import top_per_key
+from edumart.operators.ordering import number_rows, top_per_key
 from edumart.storage.scratch import Scratch, materialize
 
 NARROW_BASKET = 64
 ITEMS_PER_LANE = 1024
+# Wide baskets are searched for partners of at least these similarities in turn, until an item has enough.
+SIMILARITY_STEPS = (0.8, 0.7, 0.6, 0.5, 0.35, 0.2, 0.1, 0.0)
 
 _PAIR = ["item", "support", "other", "other_support"]
 
@@ -27,13 +33,13 @@ def most_similar(
 
     Also gives their `place` and the number of baskets `shared`. Ties go to the smaller id.
     """
-    pairs = _shared_baskets(materialize(_members(rows, basket, item)), min_shared, narrow, best=k)
-    similarity = F.col("shared") / (F.col("support") + F.col("other_support") - F.col("shared"))
-    reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    both_ways = pairs.select(
-        F.inline(F.array(F.struct("item", "other"), reverse)), "shared", similarity.alias("similarity")
-    )
-    return top_per_key(both_ways, "item", [F.desc("similarity"), "other"], k)
+    members = materialize(_members(rows, basket, item, min_shared))
+    pairs = _narrow_pairs(members, narrow)
+    if members.where(F.col("width") > narrow).isEmpty():
+        return _best(_both_ways(pairs.where(F.col("shared") >= min_shared)), k)
+    with Scratch(rows.sparkSession) as scratch:
+        wide = _WideBaskets(members, narrow, min_shared, scratch)
+        return materialize(wide.improve(_best(_both_ways(wide.completed(pairs)), k), k))
 
 
 def frequent_sets(
@@ -46,8 +52,11 @@ def frequent_sets(
     Baskets that agree in both are carried as one row with a `weight`.
     """
     with Scratch(rows.sparkSession) as scratch:
-        members = scratch.keep(_members(rows, basket, item))
-        partners = scratch.keep(_shared_baskets(members, min_shared, narrow).select("item", "other"))
+        members = scratch.keep(_members(rows, basket, item, min_shared))
+        pairs = _narrow_pairs(members, narrow)
+        if not members.where(F.col("width") > narrow).isEmpty():
+            pairs = _WideBaskets(members, narrow, min_shared, scratch).with_all_frequent(pairs)
+        partners = scratch.keep(pairs.where(F.col("shared") >= min_shared).select("item", "other"))
         growing = (
             _held_pairs(members, partners)
             .groupBy("basket", "item")
@@ -61,20 +70,102 @@ def frequent_sets(
     return union_all(levels).select(F.sort_array("items").alias("items"), "baskets").distinct()
 
 
-def _members(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """Each distinct `basket` and `item`, with the basket's `width` and the item's `support`."""
+class _WideBaskets:
+    """The wide baskets, numbered from the narrowest, and each item's set of them.
+
+    A row of a set has the `bits` of one `word`, and the count of the item's baskets in `later` words.
+    """
+
+    def __init__(self, members: DataFrame, narrow: int, min_shared: int, scratch: Scratch):
+        self.narrow, self.min_shared, self.scratch = narrow, min_shared, scratch
+        wide = members.where(F.col("width") > narrow)
+        numbers = number_rows(wide.select("width", "basket").distinct(), ["width", "basket"], "number", scratch)
+        numbered = lookup_join(wide, numbers.drop("width"), "basket").withColumn("word", word_of(F.col("number")))
+        from_last = F.sum(F.bit_count("bits")).over(Window.partitionBy("item").orderBy(F.desc("word")))
+        sets = id_sets(numbered, ["item"], "number").withColumn("later", from_last - F.bit_count("bits"))
+        self.sets = scratch.keep(sets)
+        # Two items that first meet in a basket share no more baskets than either has from that one on (the
+        # prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+        onwards = F.col("later") + F.bit_count(_from_this_basket(F.col("bits")))
+        entries = lookup_join(numbered, self.sets, ["item", "word"]).withColumn("onwards", onwards)
+        self.entries = scratch.keep(entries.where(F.col("onwards") >= min_shared))
+
+    def completed(self, pairs: DataFrame) -> DataFrame:
+        """Those of the distinct `pairs` that reach `min_shared` when the wide baskets are added to `shared`."""
+        own = lookup_join(pairs.select(_PAIR), self.sets.drop("later"), "item")
+        both = lookup_join(own, self.sets.drop("later").toDF("other", "word", "other_bits"), ["other", "word"])
+        common = both.withColumn("shared", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
+        return _added_up([pairs, common]).where(F.col("shared") >= self.min_shared)
+
+    def with_all_frequent(self, pairs: DataFrame) -> DataFrame:
+        """All pairs that reach `min_shared`, given the `pairs` of the narrow baskets."""
+        proposed = self.propose(self.entries.withColumn("floor", F.lit(0.0)), self.entries, one_way=True)
+        return self.completed(self.scratch.keep(_added_up([pairs, proposed])))
+
+    def improve(self, best: DataFrame, k: int) -> DataFrame:
+        """Each item's `k` best partners, given the `best` of those that share a narrow basket with it.
+
+        An item's k-th best similarity so far is a `floor` for the search. Since it may be 0, the floor is raised
+        to each of the `SIMILARITY_STEPS` in turn, for the items that the step before left short of partners.
+        """
+        offers, searched = self.scratch.keep(self._offers(k)), float("inf")
+        cheap = self.narrow * self.entries.count()
+        for step in SIMILARITY_STEPS:
+            best = self.scratch.keep(best)
+            floors = best.where(F.col("place") == k).select("item", F.col("similarity").alias("floor"))
+            asking = lookup_join(self.entries, floors, "item", "left").fillna(0, "floor")
+            asking = _within_reach(asking.where(F.col("floor") < searched))
+            if not (tests := asking.agg(F.sum("width")).first()[0]):
+                break
+            searched = 0.0 if tests <= cheap else step
+            asking = _within_reach(asking.withColumn("floor", F.greatest("floor", F.lit(searched))))
+            found = self.completed(self.scratch.keep(self.propose(asking, offers).distinct()))
+            # A pair that also shares narrow baskets is undercounted here, but then `best` has had it in full.
+            both = union_all([best, _both_ways(found)]).groupBy("item", "other")
+            best = _best(both.agg(*(F.max(name).alias(name) for name in ("shared", "similarity"))), k)
+            if not searched:
+                break
+        return best
+
+    def propose(self, asking: DataFrame, offers: DataFrame, one_way: bool = False) -> DataFrame:
+        """The pairs that may reach `min_shared` and the asking item's `floor`, once per word that they share."""
+        # A basket's items are dealt over lanes and each offer goes to every lane, so many tasks share a basket.
+        lanes = F.ceil(F.col("width") / ITEMS_PER_LANE)
+        offer = F.struct("support", "item", "bits", "later").alias("offer")
+        offered = offers.select("number", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), offer)
+        met = asking.withColumn("lane", F.pmod(F.xxhash64("item"), lanes)).join(offered, ["number", "lane"])
+
+        common = F.col("bits").bitwiseAND(F.col("offer.bits"))
+        at_most = F.bit_count(common) + F.least("later", "offer.later")
+        promising = met.where(
+            (F.bit_count(_from_this_basket(common)) == F.bit_count(common))
+            & (at_most >= self.min_shared)
+            & (at_most / (F.col("support") + F.col("offer.support") - at_most) >= F.col("floor"))
+            & (F.col("item") < F.col("offer.item") if one_way else F.col("item") != F.col("offer.item"))
+        )
+        ends = F.struct("support", "item"), F.struct("offer.support", "offer.item")
+        rarer, other = F.least(*ends), F.greatest(*ends)
+        return promising.select(rarer["item"], rarer["support"], other["item"], other["support"]).toDF(*_PAIR)
+
+    def _offers(self, k: int) -> DataFrame:
+        """Of items in exactly the same wide baskets the rarer is always the better partner, so a few suffice."""
+        signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")) for seed in (0, 1)))
+        items = self.sets.groupBy("item").agg(signature.alias("signature"))
+        items = items.join(self.entries.select("item", "support").distinct(), "item")
+        rarest = top_per_key(items, "signature", ["support", "item"], k + 1)
+        return lookup_join(self.entries, rarest.select("item"), "item", "left_semi")
+
+
+def _members(rows: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
+    """Each distinct `basket` and frequent `item`, with the basket's `width` and the item's `support`."""
     members = distinct_filled(rows, basket, item).toDF("basket", "item")
     sized = lookup_join(members, counted(members, ["basket"], "width"), "basket")
-    return lookup_join(sized, counted(members, ["item"], "support"), "item")
+    return lookup_join(sized, counted(members, ["item"], "support").where(F.col("support") >= min_support), "item")
 
 
-def _shared_baskets(members: DataFrame, min_shared: int, narrow: int, best: int | None = None) -> DataFrame:
-    """The pairs with at least `min_shared` baskets `shared`, the rarer item first.
-
-    With `best`, pairs that provably are not among either item's `best` most similar may be missing.
-    """
-    members = members.where(F.col("support") >= min_shared)
-    pairs = (
+def _narrow_pairs(members: DataFrame, narrow: int) -> DataFrame:
+    """The pairs, the rarer item first, with the number of narrow baskets `shared`."""
+    return (
         members.where(F.col("width").between(2, narrow))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.struct("support", "item"))).alias("items"))
@@ -82,37 +173,29 @@ def _shared_baskets(members: DataFrame, min_shared: int, narrow: int, best: int
         .select("col.*", F.inline(_after_position("items")).alias("other_support", "other"))
         .transform(counted, _PAIR, "shared")
     )
-    wide = members.where(F.col("width") > narrow)
-    if not wide.isEmpty():
-        proposed = union_all([pairs.select(_PAIR), _wide_candidates(wide, min_shared, best)]).distinct()
-        in_wide = _held_pairs(wide, proposed).withColumn("shared", F.lit(1))
-        pairs = union_all([pairs, in_wide]).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= min_shared)
 
 
-def _wide_candidates(wide: DataFrame, min_shared: int, best: int | None) -> DataFrame:
-    """The pairs that wide baskets alone might bring to `min_shared`.
+def _added_up(pairs: list[DataFrame]) -> DataFrame:
+    return union_all(pairs).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
-    Two items that share m baskets still share one after each has given up its m - 1 widest (the prefix
-    filter of Chaudhuri, Ganti and Kaushik, 2006). And among items that lie in exactly the same wide baskets
-    the rarer one is always the more similar partner, so only the first few of them need to be offered.
-    """
-    widest = top_per_key(wide, "item", [F.desc("width"), "basket"], min_shared - 1)
-    prefix = offered = wide.join(widest, ["item", "basket"], "left_anti")
-    if best is not None:
-        signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)))
-        items = wide.groupBy("item", "support").agg(signature.alias("signature"))
-        rarest = top_per_key(items, "signature", ["support", "item"], best + 1)
-        offered = lookup_join(prefix, rarest.select("item"), "item", "left_semi")
-
-    # A basket's items are dealt over lanes and each offer goes to every lane, so many tasks share a basket.
-    lanes, entry = F.ceil(F.col("width") / ITEMS_PER_LANE), F.struct("support", "item")
-    own_lane, every_lane = F.pmod(F.xxhash64("item"), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
-    asking = prefix.select("basket", own_lane.alias("lane"), entry.alias("asking"))
-    offers = offered.select("basket", every_lane.alias("lane"), entry.alias("offer"))
-    matched = asking.join(offers, ["basket", "lane"]).where(F.col("asking") != F.col("offer"))
-    rarer, other = F.least("asking", "offer"), F.greatest("asking", "offer")
-    return matched.select(rarer["item"], rarer["support"], other["item"], other["support"]).toDF(*_PAIR)
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    similarity = F.col("shared") / (F.col("support") + F.col("other_support") - F.col("shared"))
+    reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("item", "other"), reverse)), "shared", similarity.alias("similarity"))
+
+
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    return top_per_key(partners, "item", [F.desc("similarity"), "other"], k)
+
+
+def _within_reach(asking: DataFrame) -> DataFrame:
+    """The entries from whose basket on the item has enough baskets left to reach its `floor`."""
+    return asking.where(F.col("onwards") / F.col("support") >= F.col("floor"))
+
+
+def _from_this_basket(bits: Column) -> Column:
+    return F.call_function("shiftrightunsigned", bits, F.col("number").bitwiseAND(63).cast("int"))
 
 
 def _held_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:

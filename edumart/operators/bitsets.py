@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero
-from edumart.operators.frames import filled
+from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
 
 
@@ -42,6 +42,19 @@ def unite_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sets.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
 
 
+def subtract_sets(sets: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What is left of `sets` without the ids that `others` have under the same `keys`, nulls being equal."""
+    both = union_all([sets, others.withColumnRenamed("bits", "taken")]).groupBy(*keys, "word")
+    left = F.bit_or("bits").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("taken"))))
+    return both.agg(left.alias("bits")).where(F.col("bits") != 0)
+
+
+def set_members(sets: DataFrame, name: str) -> DataFrame:
+    """Each row of `sets` once for every id in it, which is given as `name`."""
+    places = sets.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return places.where(F.getbit("bits", name) == 1).withColumn(name, F.shiftleft("word", 6) + F.col(name))
+
+
 def intersect_sets(sets: DataFrame, others: DataFrame) -> DataFrame:
     """What each of `sets` shares with each of `others`, under the keys of both, if they share anything.
 

@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from edumart.operators import graphs
-from edumart.operators.baskets import frequent_sets, most_similar
+from edumart.operators.baskets import _WideBaskets, frequent_sets, most_similar
 from edumart.reports.networks import lesson_importance
 from tests.samples import awkward_tables
 from tests.support import assert_rows, frame, tuples
@@ -119,3 +120,28 @@ def test_baskets_that_hold_the_whole_catalog_are_not_paired_up(spark):
     rows = spark.range(40_000).select(F.explode(F.lit([1, 2, 3])).alias("basket"), F.col("id").alias("item"))
     partners = most_similar(rows, "basket", "item", k=1, min_shared=2).groupBy("other", "shared").count()
     assert_rows(partners, [(0, 3, 39_999), (1, 3, 1)])
+
+
+def differing_wide_baskets(items, baskets):
+    return [set(random.Random(seed).sample(range(items), items // 2)) for seed in range(baskets)]
+
+
+@pytest.mark.parametrize(("items", "baskets", "bound"), [(1_500, 20, 100), (150, 140, 1_000)])
+def test_differing_wide_baskets_need_few_candidates(spark, monkeypatch, items, baskets, bound):
+    proposed, propose = [], _WideBaskets.propose
+
+    def counting(*arguments):
+        proposed.append(propose(*arguments).count())
+        return propose(*arguments)
+
+    monkeypatch.setattr(_WideBaskets, "propose", counting)
+    contents = differing_wide_baskets(items, baskets) + [{item, item + 1} for item in range(40)] * 3
+    found = most_similar(members(spark, contents), "basket", "item", k=5, min_shared=2)
+
+    held = np.array([[item in basket for basket in contents] for item in range(items)], int)
+    shared = held @ held.T
+    similarity = shared / (held.sum(axis=1)[:, None] + held.sum(axis=1) - shared) - np.eye(items)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :5]
+    assert_rows(found, [(i, j, shared[i, j], similarity[i, j], place + 1) for (i, place), j in np.ndenumerate(best)])
+    # Pairing the contents would take over 7,000 rows per item.
+    assert sum(proposed) < bound * items
