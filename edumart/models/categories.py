@@ -7,7 +7,7 @@ vocabulary nor the titles of one course ever have to fit in one place.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumart.functions.numbers import first_with_most
+from edumart.functions.numbers import first_with_most, or_zero
 from edumart.functions.text import folded, words
 from edumart.operators.frames import counted, filled
 from edumart.operators.joins import lookup_join
@@ -35,20 +35,23 @@ def classify(course_words: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = lookup_join(course_words, labels, "course_id")
     word_counts = materialize(counted(labelled, ["word", "known_category"], "uses"))
     vocabulary = word_counts.select("word").distinct().count()
-    classes = word_counts.groupBy("known_category").agg(F.sum("uses").alias("uses"))
-    classes = classes.join(counted(labels, ["known_category"], "courses"), "known_category")
+    uses = word_counts.groupBy("known_category").agg(F.sum("uses").alias("uses"))
+    classes = counted(labels, ["known_category"], "courses").join(uses, "known_category", "left").fillna(0)
+    every_class = F.inline(classes.agg(F.collect_list(F.struct("*"))).scalar())
+    known_words = lookup_join(course_words, word_counts.select("word"), "word", "left_semi")
 
-    # Every word scores as one that the class has never seen, plus its evidence if the class has.
+    # Every known word scores as one that the class has never seen, plus its evidence if the class has.
     evidence = (
         lookup_join(course_words, word_counts, "word")
         .groupBy("course_id", "known_category")
         .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING)).alias("evidence"))
-        .join(counted(course_words, ["course_id"], "words"), "course_id")
     )
     unseen_word = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary))
-    score = F.log("courses") + F.col("words") * unseen_word + F.col("evidence")
+    score = F.log("courses") + F.col("words") * unseen_word + or_zero("evidence")
     return (
-        lookup_join(evidence, classes, "known_category")
+        counted(known_words, ["course_id"], "words")
+        .select("*", every_class)
+        .join(evidence, ["course_id", "known_category"], "left")
         .withColumn("score", score)
         .groupBy("course_id")
         .agg(first_with_most("known_category", "score").alias("predicted_category"))

@@ -1,34 +1,32 @@
 """Communities of courses that share learners, set beside the categories that the catalog declares."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import first_with_most
 from edumart.models.categories import declared_categories
-from edumart.operators.baskets import most_similar
+from edumart.operators.frames import counted, distinct_filled
 from edumart.operators.graphs import modular_communities
 from edumart.operators.joins import lookup_join
+from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_tables
 
-NEIGHBOURS = 20
-MIN_SHARED_USERS = 2
-
 
 def find_communities(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """One row per course in the catalog with its community, named by the community's smallest course id.
 
-    Courses are linked to their nearest neighbours by Jaccard similarity, which keeps a course that everyone
-    takes from gluing the catalog together. Categories play no part in the division. `community_category`
-    is the most frequent one in the community and `category_share` its share of the courses that have one,
-    so a course whose own `category` differs is a candidate for refiling.
+    The graph has a node for every user and course and an edge for every enrollment, so no two courses are ever
+    paired. Categories play no part in the division. `community_category` is the most frequent one in the
+    community and `category_share` its share of the courses that have one, so a course whose own `category`
+    differs is a candidate for refiling.
     """
-    similar = most_similar(enrollments, "user_id", "course_id", NEIGHBOURS, MIN_SHARED_USERS)
-    edges = similar.withColumnsRenamed({"item": "source", "other": "target", "similarity": "weight"})
+    labels = modular_communities(_enrollment_edges(enrollments))
     members = (
         declared_categories(courses)
         .withColumnRenamed("known_category", "category")
-        .join(modular_communities(edges).withColumnRenamed("node", "course_id"), "course_id", "left")
-        .withColumn("label", F.coalesce("label", "course_id"))
+        .withColumn("node", _node("course_id"))
+        .join(labels, "node", "left")
+        .withColumn("label", F.coalesce("label", "node"))
     )
     categorized = F.when(F.col("category").isNotNull(), F.col("courses"))
     communities = (
@@ -50,3 +48,20 @@ def find_communities(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 def course_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the catalog into communities of courses that share learners."""
     return find_communities(*read_tables(spark, data_dir, "enrollments", "courses"))
+
+
+def _enrollment_edges(enrollments: DataFrame) -> DataFrame:
+    """The enrollments of the users who connect courses.
+
+    An edge is the lighter the more edges its ends have, so that neither a course that everyone takes nor an
+    account that takes everything glues the catalog together.
+    """
+    taken = distinct_filled(enrollments, *ENROLLMENT)
+    connecting = lookup_join(taken, counted(taken, ["user_id"], "courses").where("courses > 1"), "user_id")
+    edges = lookup_join(connecting, counted(taken, ["course_id"], "users"), "course_id")
+    weight = 1 / F.sqrt(F.col("courses") * F.col("users"))
+    return edges.select(_node("user_id").alias("source"), _node("course_id").alias("target"), weight.alias("weight"))
+
+
+def _node(id_column: str) -> Column:
+    return F.struct(F.lit(id_column == "user_id").alias("is_user"), F.col(id_column).alias("id"))

@@ -1,7 +1,9 @@
 """Forecast each category's daily views as a linear trend times a weekday profile."""
 
+import math
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from edumart.plans.basics import lesson_categories
 from edumart.sources.parquet import read_tables
 from edumart.storage.scratch import materialize
 
-TREND_WEEKS = 10
-# A category's own weekday profile outweighs the platform's once it has this many recent views.
+HALF_LIFE_WEEKS = 4.0
+# A category's own weekday profile outweighs the platform's once it has this many weighted views.
 PROFILE_PRIOR_VIEWS = 5_000
 
 
@@ -25,28 +27,32 @@ def daily_category_views(views: DataFrame, lessons: DataFrame, courses: DataFram
     return counted(dated, ["category", F.to_date("viewed_at").alias("view_date")], "views")
 
 
-def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """The `forecast_views` of every category for `days` days from `start`, learned from the days before it.
+def forecast(daily: DataFrame, start: date, days: int, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """The `forecast_views` of every category for `days` days from `start`, learned from all days before it.
 
-    The trend is a least-squares line through the last whole weeks, which the weekday pattern cannot tilt.
+    The trend is a least-squares line through the weeks, which the weekday pattern cannot tilt. A week weighs
+    half as much as one `half_life_weeks` later. A falling trend is continued as a decay, which stays above 0.
     Days without views need no rows, since they add nothing to any of the sums.
     """
-    middle = -(TREND_WEEKS + 1) / 2
-    week = F.floor(F.datediff("view_date", F.lit(start)) / 7) - middle
-    week_spread = 7 * sum((number - middle) ** 2 for number in range(-TREND_WEEKS, 0))
+    history = daily.where(F.col("view_date") < start)
+    first_day = history.agg(F.min("view_date")).first()[0] or start - timedelta(days=1)
+    weeks = np.arange((first_day - start).days, 0) // 7
+    weights = 2 ** (weeks / half_life_weeks)
+    middle = float(np.average(weeks, weights=weights))
+    week_spread = float(weights @ (weeks - middle) ** 2) if weeks[0] < -1 else math.inf
 
-    is_recent = F.col("view_date") >= start - timedelta(weeks=TREND_WEEKS)
-    history = daily.where(F.col("view_date") < start).withColumns(
-        {"views": F.when(is_recent, F.col("views")).otherwise(0), "weekday": F.weekday("view_date")}
-    )
+    week = F.floor(F.datediff("view_date", F.lit(start)) / 7)
+    weighted = F.col("views") * F.pow(2, week / half_life_weeks)
+    history = history.withColumns({"views": weighted, "weekday": F.weekday("view_date")})
     trends = history.groupBy("category").agg(
-        F.sum("views").alias("recent"), (F.sum(F.col("views") * week) / week_spread).alias("slope")
+        F.sum("views").alias("weighted"), (F.sum(F.col("views") * (week - middle)) / week_spread).alias("slope")
     )
     profiles = history.groupBy("category", "weekday").agg(F.sum("views").alias("on_weekday"))
 
     prior = F.lit(_weekday_shares(history))[F.col("weekday")] * PROFILE_PRIOR_VIEWS
-    weekday_factor = 7 * (or_zero("on_weekday") + prior) / (F.col("recent") + PROFILE_PRIOR_VIEWS)
-    level = F.greatest(F.col("recent") / (7 * TREND_WEEKS) + F.col("slope") * week, F.lit(0.0))
+    weekday_factor = 7 * (or_zero("on_weekday") + prior) / (F.col("weighted") + PROFILE_PRIOR_VIEWS)
+    mean, change = F.col("weighted") / float(weights.sum()), F.col("slope") * (week - middle)
+    level = F.when(change >= 0, mean + change).otherwise(mean * F.exp(change / mean))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
         trends.withColumn("view_date", F.explode(horizon))

@@ -1,7 +1,8 @@
 """Course suggestions by item-to-item collaborative filtering (Deshpande and Karypis, 2004).
 
-A user's candidates are the nearest neighbours of the courses they took, so the work grows with the
-enrollments. A factor model would score every user against every course.
+Every similarity counts, yet no user is scored against every course: the neighbours of a user's courses are read
+from the most similar on, and only until no later one could enter that user's suggestions (the threshold
+algorithm of Fagin, Lotem and Naor, 2003).
 """
 
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.times import midnight
 from edumart.operators.baskets import most_similar
-from edumart.operators.frames import counted, distinct_filled
+from edumart.operators.frames import counted, distinct_filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.ordering import count_up, number_rows, top_per_key
 from edumart.operators.skew import split_hot
@@ -19,26 +20,50 @@ from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import materialize
 
-NEIGHBOURS = 10
+# How far the neighbours are read at first, and how much further each time. Neither changes a score.
+FIRST_DEPTH, DEPTH_GROWTH = 16, 4
 MIN_SHARED_USERS = 2
 # What a course that all users take is worth, beside a neighbour of similarity 1.
 POPULARITY_WEIGHT = 0.25
 # A course offers itself with this score, which outweighs all other offers of it.
-ALREADY_TAKEN = float("-inf")
+ALREADY_TAKEN = float("inf")
 
 
 def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
     """For each enrolled user, the `k` best courses that they have not taken, with `place` and `score`.
 
-    A course scores the sum of its similarities to the user's courses that have it as a neighbour. The most
-    popular courses get their share of all users on top, and fill the places that no neighbour claims.
+    A course scores its highest similarity to any of the user's courses or, if that is more, its weighted share
+    of all users.
     """
     taken = materialize(distinct_filled(enrollments, *ENROLLMENT))
-    similar = most_similar(taken, "user_id", "course_id", NEIGHBOURS, MIN_SHARED_USERS)
-    offers = F.collect_list(_offer("other", F.col("similarity"))).alias("offers")
-    neighbours = materialize(similar.groupBy(F.col("item").alias("course_id")).agg(offers))
     ranking = _popularity_ranking(taken)
+    with_everything = counted(taken, ["user_id"], "courses").where(F.col("courses") == ranking.count())
+
+    waiting, depth, settled = taken, FIRST_DEPTH, []
+    while not settled or not waiting.isEmpty():
+        best = materialize(_best_so_far(waiting, _neighbours(taken, depth), ranking, k))
+        unsure = best.where(F.col("course_id").isNull()).select("user_id")
+        settled.append(best.join(unsure, "user_id", "left_anti"))
+        hopeful = unsure.join(with_everything, "user_id", "left_anti")
+        waiting, depth = materialize(lookup_join(waiting, hopeful, "user_id", "left_semi")), depth * DEPTH_GROWTH
+    return union_all(settled)
+
+
+def course_recommendations(spark: SparkSession, data_dir: str, before: date = date(2025, 7, 1)) -> DataFrame:
+    """Five courses to suggest to each learner, learned from the enrollments made `before` a day."""
+    enrollments = read_table(spark, data_dir, "enrollments")
+    return recommend_courses(enrollments.where(F.col("enrolled_at") < midnight(before)))
+
 
+def _neighbours(taken: DataFrame, depth: int) -> DataFrame:
+    """Each course's first neighbours as `offers`. One without a course bounds the scores of all later ones."""
+    similar = most_similar(taken, "user_id", "course_id", depth + 1, MIN_SHARED_USERS)
+    marked = similar.withColumn("other", F.when(F.col("place") <= depth, F.col("other")))
+    offers = F.collect_list(_offer("other", F.col("similarity"))).alias("offers")
+    return materialize(marked.groupBy(F.col("item").alias("course_id")).agg(offers))
+
+
+def _best_so_far(taken: DataFrame, neighbours: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     def offers_for(rows: DataFrame) -> DataFrame:
         return _by_taste(rows, neighbours).unionByName(_by_popularity(rows, ranking, k))
 
@@ -48,12 +73,6 @@ def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
     return best if hot is None else best.unionByName(_best(offers_for(hot), k))
 
 
-def course_recommendations(spark: SparkSession, data_dir: str, before: date = date(2025, 7, 1)) -> DataFrame:
-    """Five courses to suggest to each learner, learned from the enrollments made `before` a day."""
-    enrollments = read_table(spark, data_dir, "enrollments")
-    return recommend_courses(enrollments.where(F.col("enrolled_at") < midnight(before)))
-
-
 def _by_taste(taken: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per enrollment, the `offers` of the course's neighbours."""
     own = F.array(_offer("course_id", F.lit(ALREADY_TAKEN)))
@@ -76,13 +95,11 @@ def _by_popularity(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
 
 
 def _best(offers: DataFrame, k: int) -> DataFrame:
-    # Rounding keeps the order in which the offers were added up from breaking ties.
-    score = F.rint(F.sum("score") * 1e12) / 1e12
     untaken = (
         offers.select("user_id", F.inline("offers"))
         .groupBy(ENROLLMENT)
-        .agg(score.alias("score"))
-        .where(F.col("score") > ALREADY_TAKEN)
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < ALREADY_TAKEN)
     )
     best = top_per_key(untaken, "user_id", [F.desc("score"), "course_id"], k)
     return best.select("user_id", "place", "course_id", "score")

@@ -86,12 +86,12 @@ def page_rank(edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame
             routes.unpersist()
 
 
-def modular_communities(edges: DataFrame, max_passes: int = 50) -> DataFrame:
+def modular_communities(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with `weight`s, and the `label` of its community.
 
     Every pass merges each node into the neighbour with which it gains most modularity, and the merged nodes
-    form the next pass's graph. It ends when no merge gains any, or after `max_passes` with somewhat finer
-    communities. This is greedy agglomeration (Clauset, Newman and Moore, 2004) with many merges per pass.
+    form the next pass's graph. It ends when no merge gains any. This is greedy agglomeration (Clauset, Newman
+    and Moore, 2004) with many merges per pass.
     """
     with Scratch(edges.sparkSession) as scratch:
         back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -102,7 +102,7 @@ def modular_communities(edges: DataFrame, max_passes: int = 50) -> DataFrame:
         total = links.agg(F.sum("weight")).first()[0]
 
         merges = [scratch.keep(_best_merges(links, total))]
-        while len(merges) < max_passes and not merges[-1].where(F.col("label") != F.col("node")).isEmpty():
+        while not merges[-1].where(F.col("label") != F.col("node")).isEmpty():
             merged = _relabelled(links, merges[-1]).groupBy("source", "target")
             links = scratch.keep(merged.agg(F.sum("weight").alias("weight")))
             merges.append(scratch.keep(_best_merges(links, total)))

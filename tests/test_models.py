@@ -1,7 +1,7 @@
 """Models: their accuracy on held-out data, and the columns that have exact answers on awkward rows."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -72,6 +72,16 @@ def test_a_course_that_nearly_everyone_takes_beats_a_faint_neighbour(spark):
     assert_rows(suggested.where("user_id = 0").select("place", "course_id"), [(1, 1), (2, 3)])
 
 
+def test_neighbours_count_however_far_down_they_come(spark):
+    # Course 0 shares fewer users with each further course, and user -1 has taken the first 20 of them.
+    taken = [(100 * other + n, course) for other in range(1, 31) for n in range(40 - other) for course in (0, other)]
+    taken += [(-1, course) for course in range(21)]
+    suggested = recommendations.recommend_courses(frame(spark, taken, "user_id bigint, course_id bigint"))
+    audience = sum(course == 0 for _, course in taken)
+    expected = [(course - 20, course, (40 - course) / audience) for course in range(21, 26)]
+    assert_rows(suggested.where("user_id = -1").drop("user_id"), expected)
+
+
 def test_users_with_few_courses_left_get_them_all(adverse_spark, awkward_dir):
     checked_suggestions(recommendations.course_recommendations(adverse_spark, awkward_dir), awkward_dir)
 
@@ -146,6 +156,14 @@ def test_categories_are_learned_from_training_courses_alone(spark):
     assert_rows(untrained, [(5, "rigs", "test", None)])
 
 
+def test_every_class_is_scored_and_unknown_words_favour_none(spark):
+    labels = frame(spark, enumerate(["rare", *["common"] * 30]), "course_id bigint, known_category string")
+    words = [(0, "intro"), (0, "oil"), (1, "sql"), (50, "intro")]
+    words += [(51, word) for word in ["intro", "oil", *"abcdefgh"]]
+    predicted = categories.classify(frame(spark, words, "course_id bigint, word string"), labels)
+    assert_rows(predicted.where("course_id >= 50"), [(50, "common"), (51, "common")])
+
+
 def test_the_forecast_beats_each_categorys_mean(learned, large_dir):
     history = """
         SELECT category, count(*) / 351
@@ -160,6 +178,17 @@ def test_the_forecast_beats_each_categorys_mean(learned, large_dir):
     assert (rows.forecast_views - rows.actual_views).abs().sum() <= 0.8 * baseline
 
 
+def test_the_forecast_learns_from_the_earliest_days_and_follows_a_trend(spark):
+    start = date(2025, 8, 18)
+    days = {age: start - timedelta(days=age) for age in range(1, 351)}
+    rows = [("faded", day, 1_000) for age, day in days.items() if age > 70]
+    rows += [(name, day, 1_000 - 10 * ((age + 6) // 7)) for age, day in days.items() for name in ("rising", "early")]
+    daily = frame(spark, [*rows, ("early", days[350], 10**5)], "category string, view_date date, views bigint")
+    weekly = dict(tuples(forecast.forecast(daily, start, 7).groupBy("category").avg("forecast_views")))
+    assert 0 < weekly["faded"] < 100
+    assert weekly["rising"] == pytest.approx(1_000) != weekly["early"]
+
+
 def test_the_forecast_does_not_see_the_days_that_it_predicts(awkward):
     daily = forecast.daily_category_views(*map(awkward.read, ("lesson_views", "lessons", "courses")))
     start = date(2025, 8, 1)
