@@ -41,6 +41,24 @@ def test_chunks_are_bounded_and_hold_every_row_once(spark, database, layer):
     assert_rows(layer.read("views"), views)
 
 
+def test_a_table_of_text_comes_in_bounded_chunks_too(spark, database):
+    rows = [(str(number), None) for number in range(1_000, 1_150)]
+    rows += [("o'clock", f"{text}{number}") for text in [*AWKWARD_TEXT, "'"] for number in range(10)]
+    database = dataclasses.replace(database, chunk_rows=40)
+    database.create("texts", frame(spark, [*rows, (None, None)], "id string, note string"))
+    conditions = database.chunk_conditions("texts")
+    assert max(database.count(f"(SELECT * FROM texts WHERE {chunk}) chunk") for chunk in conditions) <= 40
+    assert_rows(database.read("texts", conditions), [*rows, (None, None)])
+
+
+def test_an_append_that_inserts_twice_is_noticed(spark, database, monkeypatch):
+    rows, write = spark.range(3), Database._write
+    database.create("ids", rows)
+    monkeypatch.setattr(Database, "_write", lambda self, name, rows, mode: write(self, name, rows.union(rows), mode))
+    with pytest.raises(RuntimeError, match="holds 9 rows after the insert, not 6"):
+        database.append("ids", rows)
+
+
 def test_decimals_and_dates_cut_chunks_too(spark, database):
     rows = [(Decimal(tenths) / 10, date(2025, 1, day)) for tenths in range(3) for day in range(1, 5)]
     database = dataclasses.replace(database, chunk_rows=2)
