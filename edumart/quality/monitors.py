@@ -1,5 +1,7 @@
 """Signals about the loads themselves: days that look wrong, how late views come, and inflated counts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,20 @@ USUAL_WEEKS = 4
 MIN_USUAL_VIEWS = 10
 
 
-def check_daily_volume(views: DataFrame, weeks: int = USUAL_WEEKS, factor: float = 2.0) -> DataFrame:
-    """Every day from the first view to the last with its `views`, its `usual_views` and a `verdict`.
+def check_daily_volume(
+    views: DataFrame, last_day: date, weeks: int = USUAL_WEEKS, factor: float = 1.5
+) -> DataFrame:
+    """Every day from the first view on with its `views`, its `usual_views` and a `verdict`.
 
-    Usual is the median of the same weekday in the `weeks` before. A day with `factor` times fewer views is
-    `low` and one with `factor` times more is `high`. It is `unknown` while too few weeks or views precede.
+    The days reach at least to `last_day`, the last that should have been delivered, so that the loss of the
+    latest delivery shows. Usual is the median of the same weekday in the `weeks` before. A day with `factor`
+    times fewer views is `low` and one with `factor` times more is `high`; the default lies halfway to a doubled
+    day. The verdict is `unknown` while too few weeks or views precede.
     """
     days = counted(filled(views, "viewed_at"), [F.to_date("viewed_at").alias("view_date")], "views")
     daily = materialize(days)
-    calendar = daily.agg(F.sequence(F.min("view_date"), F.max("view_date")).alias("days"))
+    end = F.greatest(F.max("view_date"), F.lit(last_day))
+    calendar = daily.agg(F.sequence(F.min("view_date"), end).alias("days"))
     every_day = calendar.select(F.explode("days").alias("view_date")).join(daily, "view_date", "left")
 
     same_weekday = Window.partitionBy(F.weekday("view_date")).orderBy("view_date")
@@ -39,9 +46,9 @@ def check_daily_volume(views: DataFrame, weeks: int = USUAL_WEEKS, factor: float
     return counts.withColumn("usual_views", median).withColumn("verdict", verdict)
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, data_dir: str, last_day: date = date(2025, 8, 31)) -> DataFrame:
     """Flag days with far fewer or more views than usual, as a lost or doubled delivery would leave them."""
-    return check_daily_volume(read_table(spark, data_dir, "lesson_views"))
+    return check_daily_volume(read_table(spark, data_dir, "lesson_views"), last_day)
 
 
 def measure_lateness(loaded: DataFrame, delivery: DataFrame) -> DataFrame:
