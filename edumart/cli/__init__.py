@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         call.command.run(call)
-    except (MissingTable, OSError, PySparkException, ValueError) as error:
+    except (MissingTable, OSError, PySparkException, RuntimeError, ValueError) as error:
         log.error("%s failed: %s", call.command.name, error, exc_info=call.traceback)
         return 1
     return 0

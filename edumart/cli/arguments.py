@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from edumart.catalog import summary
-from edumart.jobs.full_run import run_load
 from edumart.session import build_session
 from edumart.sources.base import Source
 from edumart.sources.database import Database
@@ -45,7 +44,11 @@ class Call(argparse.Namespace):
 
     @property
     def load(self) -> Load | None:
-        return run_load(self.run_id) if self.run_id else None
+        return Load.of_run(self.run_id) if self.run_id else None
+
+    @property
+    def delivery(self) -> Load | None:
+        return Load(f"delivery:{self.run_id}") if self.run_id else None
 
     def database(self, url: str) -> Database:
         """The database at `url`, with the options in the `--properties` file."""

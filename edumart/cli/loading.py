@@ -2,30 +2,34 @@
 
 import dataclasses
 import logging
+from argparse import BooleanOptionalAction
 from pathlib import Path
 
 from edumart.cli.arguments import RUN_ID, SOURCE, WAREHOUSE, Call, command, option, pairs
 from edumart.jobs.core import load_star
 from edumart.jobs.full_run import run_warehouse
 from edumart.jobs.marts import PLANS, STANDARD_MARTS, Mart, create_marts, refresh
-from edumart.jobs.staging import DEFAULT_MAPPING, open_sources, stage_tables, verify_staging
+from edumart.jobs.staging import DEFAULT_MAPPING, stage_tables, verify_staging
+from edumart.sources.database import Database
 
 log = logging.getLogger(__name__)
 
 MAPPING = pairs("--map", "SOURCE=STAGED", "a table to copy; by default the five operational tables")
 CORE_MODE = (
     option("--replace", action="store_true", help="rebuild the star schema instead of appending to it"),
-    option("--by-day", action="store_true", help="store a new or replaced view fact by day"),
+    option("--by-day", action=BooleanOptionalAction, default=True, help="store a new view fact by day"),
 )
 BUCKETS = option("--buckets", type=int, help="hash buckets per mart; by default they follow the data's size")
 
 
 @command(*SOURCE, *WAREHOUSE, MAPPING)
 def check(call: Call) -> None:
-    """Fail unless every source table and every layer of the warehouse can be reached."""
-    sources = open_sources(call.source, call.warehouse.staging, _mapping(call))
+    """Fail unless every source table and every layer of the warehouse can be reached. No row is read."""
+    source = call.source
+    for name in _mapping(call):
+        schema = source.schema(name) if isinstance(source, Database) else source.read(name).schema
+        log.info("reached %s, which has %s", name, ", ".join(schema.names))
     call.warehouse.check_reachable()
-    log.info("reached the warehouse and the sources of %s", ", ".join(sources))
 
 
 @command(
@@ -40,10 +44,16 @@ def run(call: Call) -> None:
     run_warehouse(call.source, call.warehouse, call.run_id, _mapping(call), call.replace, call.by_day)
 
 
-@command(*SOURCE, *WAREHOUSE, MAPPING, RUN_ID)
+@command(
+    option("--keep-definitions", action="store_true", help="refuse a column that the staging table lacks"),
+    *SOURCE,
+    *WAREHOUSE,
+    MAPPING,
+    RUN_ID,
+)
 def stage(call: Call) -> None:
     """Copy source tables in full over their staging tables."""
-    stage_tables(call.source, call.warehouse.staging, _mapping(call), call.load)
+    stage_tables(call.source, call.warehouse.staging, _mapping(call), call.load, call.keep_definitions)
 
 
 @command(*SOURCE, *WAREHOUSE, MAPPING)

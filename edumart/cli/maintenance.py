@@ -1,6 +1,6 @@
 """Commands that apply later deliveries to a loaded star schema, and keep its tables in order."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from edumart import schemas
 from edumart.cli.arguments import (
@@ -14,15 +14,21 @@ from edumart.cli.arguments import (
     command,
     option,
 )
+from edumart.functions.spellings import iso_columns
 from edumart.jobs import core, placeholders, view_loads
 from edumart.jobs.accounts import closed_accounts, merge_user_updates
+from edumart.jobs.cleanup import expired_folders
 from edumart.jobs.erasure import erase_accounts
+from edumart.jobs.incremental_run import DELIVERY, advance_warehouse
 from edumart.jobs.snapshots import merge_snapshot
-from edumart.jobs.text_loads import append_strictly, append_with_quarantine
-from edumart.operators.frames import counted
+from edumart.jobs.text_loads import append_strictly, append_with_quarantine, replay_quarantine
+from edumart.operators.frames import counted, stack
 from edumart.plans.star import DIMENSIONS, VIEW_FACT, with_course
 
 DELIVERY_ID = option("--run-id", required=True, help="names the delivery, so that it is loaded only once")
+SPELLINGS = option(
+    "--spelling", dest="spellings", action="append", default=[], help="also accept, say, DD.MM.YYYY or DD/MM/YYYY HH:MM"
+)
 
 
 def delivery(default: str | None = None) -> Option:
@@ -31,8 +37,20 @@ def delivery(default: str | None = None) -> Option:
     return option("--table", default=default, required=not default, help=description)
 
 
+@command(
+    option("--tables", nargs=3, default=DELIVERY, metavar=("UPDATES", "LESSONS", "VIEWS")),
+    DELIVERY_ID,
+    *SOURCE,
+    *WAREHOUSE,
+)
+def advance(call: Call) -> None:
+    """Take account changes, a copy of the lessons and new views through the star schema to the marts."""
+    advance_warehouse(call.source, call.warehouse, call.delivery, call.tables)
+
+
 @command(
     option("target", choices=schemas.STAR),
+    SPELLINGS,
     option("--quarantine", action="store_true", help="set bad rows aside instead of refusing the delivery"),
     delivery(),
     DELIVERY_ID,
@@ -44,8 +62,17 @@ def append(call: Call) -> None:
     rows, layer = call.source.read(call.table), call.warehouse.core
     if call.target == VIEW_FACT:
         rows = with_course(rows, layer.read("dim_lesson"))
+    if call.spellings:
+        rows = rows.withColumns(iso_columns(rows, schemas.STAR[call.target], call.spellings))
     load_rows = append_with_quarantine if call.quarantine else append_strictly
-    load_rows(layer, call.target, rows, call.load)
+    load_rows(layer, call.target, rows, call.delivery)
+
+
+@command(option("target", choices=schemas.STAR), SPELLINGS, *WAREHOUSE, *RESULT)
+def replay(call: Call) -> None:
+    """Load those quarantined rows of a star table that are valid with further spellings of dates and times."""
+    outcome = replay_quarantine(call.warehouse.core, call.target, call.spellings)
+    call.deliver(counted(outcome, ["status"], "rows"))
 
 
 @command(option("--load-number", type=int, required=True), delivery("lesson_views_next"), *SOURCE, *WAREHOUSE)
@@ -59,7 +86,7 @@ def load_new_views(call: Call) -> None:
 def load_or_hold_views(call: Call) -> None:
     """Append a delivery of views to the fact, and hold those whose lesson is not listed yet."""
     layer = call.warehouse.core
-    view_loads.HeldViews(layer).load(call.source.read(call.table), layer.read("dim_lesson"), call.load)
+    view_loads.HeldViews(layer).load(call.source.read(call.table), layer.read("dim_lesson"), call.delivery)
 
 
 @command(*WAREHOUSE, *RESULT)
@@ -80,7 +107,7 @@ def reload_days(call: Call) -> None:
 def merge_users(call: Call) -> None:
     """Update, insert and delete accounts in the user dimension."""
     dim_user = core.star_table(call.warehouse.core, "dim_user")
-    merge_user_updates(dim_user, call.source.read(call.table), call.load)
+    merge_user_updates(dim_user, call.source.read(call.table), call.delivery)
 
 
 @command(option("dimension", choices=DIMENSIONS), delivery(), *SOURCE, *WAREHOUSE, *RESULT)
@@ -92,8 +119,9 @@ def merge_copy(call: Call) -> None:
 
 @command(delivery("user_updates"), *SOURCE, *WAREHOUSE, *RESULT)
 def erase_closed(call: Call) -> None:
-    """Remove closed accounts from the star schema. Refresh the marts afterwards."""
-    call.deliver(erase_accounts(call.warehouse.core, closed_accounts(call.source.read(call.table))))
+    """Remove closed accounts from every table that names users. Refresh the marts' totals afterwards."""
+    closed, layers = closed_accounts(call.source.read(call.table)), call.warehouse.layers()
+    call.deliver(stack("layer", {label: erase_accounts(layer, closed) for label, layer in layers.items()}))
 
 
 @command(*WAREHOUSE, *RESULT)
@@ -120,12 +148,12 @@ def drop(call: Call) -> None:
     call.warehouse.table(call.name).drop()
 
 
-@command(*WAREHOUSE)
+@command(option("--hours", type=float, default=0, help="list only what has been unused this long"), *WAREHOUSE)
 def retired(call: Call) -> None:
-    """Print the folders that no table reads any more, for a retention job to expire.
+    """Print the folders that no table reads any more, and since when, for a retention job to delete.
 
-    Running jobs may still read or write them, so expire one only after it has been listed for a while.
+    Running jobs may still read or write them, so give more --hours than any job runs.
     """
-    for layer in call.warehouse.layers().values():
-        for path in layer.retired_folders():
-            print(path)
+    for table in call.warehouse.all_tables().values():
+        for path, since in expired_folders(table, timedelta(hours=call.hours)).items():
+            print(since.isoformat(timespec="seconds"), path, sep="\t")

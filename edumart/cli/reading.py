@@ -8,7 +8,7 @@ from edumart.cli.arguments import PROPERTIES, RESULT, STORED_TABLE, WAREHOUSE, C
 from edumart.jobs.exports import PAGE_ROWS, export_pages
 from edumart.jobs.full_run import inventory
 from edumart.jobs.marts import changed_inputs, mart_names, outdated_rows
-from edumart.jobs.registration import register_marts
+from edumart.jobs.registration import register_warehouse
 from edumart.sources.extracts import FORMATS, ExtractFolder
 from edumart.sources.statements import run_sql
 
@@ -35,10 +35,10 @@ def sql(call: Call) -> None:
     call.deliver(run_sql(call.warehouse, call.statement))
 
 
-@command(option("--database", default="mart", help="the database in Spark's catalog"), *WAREHOUSE)
+@command(pairs("--database", "LAYER=NAME", "a layer's database in the catalog; by default its name"), *WAREHOUSE)
 def register(call: Call) -> None:
-    """Name the marts, as they are now, in Spark's catalog for other SQL clients."""
-    print(*register_marts(call.warehouse.mart, call.database), sep="\n")
+    """Name all tables in Spark's catalog for other SQL clients. The names follow every later write."""
+    print(*register_warehouse(call.warehouse, dict(call.database)).values(), sep="\n")
 
 
 @command(

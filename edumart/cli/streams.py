@@ -30,11 +30,15 @@ STREAMS = (
     option("--source", dest="folder", required=True, metavar="PATH", help="a folder of Parquet tables"),
     option("--checkpoint", required=True, metavar="PATH", help="where the stream records its progress"),
     option("--every", metavar="INTERVAL", help='keep running, with a batch every "1 hour", say'),
-    option("--views", nargs="+", default=["lesson_views"], metavar="TABLE", help="the tables of views"),
+    option("--views", nargs="+", metavar="TABLE", help="the tables of views; by default lesson_views"),
+    option("--enrollments", nargs="+", metavar="TABLE", help="those of enrollments; without --views, enrollments"),
     *WAREHOUSE,
 )
 def stream(call: Call) -> None:
-    """Apply the files that have arrived since the last run; with --every, keep doing so."""
+    """Apply the files that have arrived since the last run; with --every, keep doing so.
+
+    They are added to what a table or mart holds, so name only deliveries that have not been loaded into it.
+    """
     _start(call, StreamRun(call.checkpoint, call.every)).awaitTermination()
 
 
@@ -45,7 +49,8 @@ def _start(call: Call, run: StreamRun) -> StreamingQuery:
     core, mart = call.warehouse.core, call.warehouse.mart
     if call.name == "user-changes":
         return loads.start_user_upsert(arriving("user_updates"), core, run)
-    views = arriving(*call.views)
+    views = arriving(*call.views or ["lesson_views"])
+    signups = call.enrollments or ["enrollments"]
     match call.name:
         case "view-fact":
             return loads.start_view_fact(views, core, run)
@@ -56,7 +61,8 @@ def _start(call: Call, run: StreamRun) -> StreamingQuery:
             return marts.start_lesson_popularity(views, updater, run)
         case "inactive-users":
             updater = InactiveUsersUpdater(mart, core.read("dim_user"), core.read("dim_lesson"))
-            return marts.start_inactive_users(arriving("enrollments"), views, updater, run)
+            enrollments = None if call.views and not call.enrollments else arriving(*signups)
+            return marts.start_inactive_users(enrollments, views, updater, run)
         case "course-completion":
             fixed = map(core.read, ("dim_user", "dim_course", "dim_lesson", "fact_enrollments"))
             return marts.start_course_completion(views, CompletionUpdater(mart, *fixed), run)
@@ -66,5 +72,5 @@ def _start(call: Call, run: StreamRun) -> StreamingQuery:
             return sessions.start_study_sessions(views, mart, run)
         case "activation":
             tracker = activation.ActivationTracker(mart, core.read("dim_lesson"))
-            return activation.start_enrollment_activation(arriving("enrollments"), views, tracker, run)
+            return activation.start_enrollment_activation(arriving(*signups), views, tracker, run)
     raise ValueError(f"there is no stream named {call.name}")

@@ -61,7 +61,7 @@ def invalid_columns(rows: DataFrame, schema: T.StructType) -> Column:
     names = [
         F.when(column(field.name).isNotNull() & try_convert(*_cast_of(rows, field)).isNull(), field.name)
         for field in schema
-        if rows.schema[field.name].dataType != field.dataType
+        if _cast_of(rows, field)[1] != field.dataType
     ]
     return F.nullif(F.concat_ws(",", *names), F.lit(""))
 

@@ -51,7 +51,7 @@ def load_star(
 
     def store(name: str) -> None:
         table = star_table(core, name, by_day)
-        write = table.replace if replace else table.append
+        write = table.rebuild if replace else table.append
         write(star_rows(name, staged[name], core), load)
         log.info("loaded %s", name)
 

@@ -1,24 +1,22 @@
-"""Erase accounts from the stored star schema."""
-
-from collections.abc import Iterable
+"""Erase accounts from the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart import schemas
+from edumart.functions.casts import try_convert
 from edumart.functions.numbers import or_zero, sum_if
 from edumart.jobs.accounts import closed_accounts
 from edumart.jobs.core import loaded_warehouse
 from edumart.operators.frames import counted, distinct_filled, report_frame
 from edumart.operators.joins import salted_join
+from edumart.plans.star import FACTS
 from edumart.session import run_together
 from edumart.sources.parquet import read_table
 from edumart.storage.scratch import Scratch
 from edumart.storage.table import Table
 from edumart.storage.warehouse import Layer
 
-PERSONAL_TABLES = ("dim_user", "fact_enrollments", "fact_lesson_views")
-
 ERASURE_REPORT = schemas.columns(
     table_name=schemas.TEXT,
     rows_before=schemas.COUNT,
@@ -28,13 +26,17 @@ ERASURE_REPORT = schemas.columns(
 )
 
 
-def erase_accounts(layer: Layer, accounts: DataFrame, tables: Iterable[str] = PERSONAL_TABLES) -> DataFrame:
-    """Remove every row of the given `user_id`s from a layer's `tables`, and report on each.
+def erase_accounts(layer: Layer, accounts: DataFrame) -> DataFrame:
+    """Remove every row of the given `user_id`s from each of a layer's tables that has one, and report on each.
+
+    That includes held and quarantined rows, so no retry brings an account back. An id that is still text counts
+    as the number that a load would read.
 
     The tables are rewritten, so no current file holds an erased row. The files that did become retired
     folders, which the storage's retention policy must expire. Each table is handled on its own and one
     with nothing to erase is left alone, so a rerun after a stop finishes the work.
     """
+    tables = [name for name in layer.names() if "user_id" in layer.table(name).version().schema.names]
     with Scratch(layer.spark) as scratch:
         ids = scratch.keep(distinct_filled(accounts, "user_id"))
         lines = run_together(layer.spark, lambda name: (name, *_erase(layer.table(name), ids)), tables)
@@ -43,16 +45,17 @@ def erase_accounts(layer: Layer, accounts: DataFrame, tables: Iterable[str] = PE
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, erase the accounts that have been closed since and report what went."""
-    core = loaded_warehouse(spark, data_dir, "dim_lesson", *PERSONAL_TABLES).core
+    core = loaded_warehouse(spark, data_dir, "dim_user", "dim_lesson", *FACTS).core
     return erase_accounts(core, closed_accounts(read_table(spark, data_dir, "user_updates")))
 
 
 def _erase(table: Table, ids: DataFrame) -> tuple[int, int, int, int]:
-    rows, marked = table.read(), ids.withColumn("erased", F.lit(True))
-    per_user = counted(rows, ["user_id"], "rows").join(marked, "user_id", "left")
+    ids, stored = ids.toDF("_account"), table.read()
+    rows = stored.withColumn("_account", try_convert(F.col("user_id"), stored.schema["user_id"].dataType, schemas.ID))
+    per_user = counted(rows, ["_account"], "rows").join(ids.withColumn("erased", F.lit(True)), "_account", "left")
     totals = per_user.agg(or_zero(F.sum("rows")), sum_if(F.col("erased"), "rows"), F.count("erased"))
     before, removed, users = totals.first()
     # A pending change set may hide an account's rows while the files below it still hold them.
     if removed or table.version().change_sets:
-        table.replace(salted_join(rows, ids, "user_id", "left_anti"))
+        table.replace(salted_join(rows, ids, "_account", "left_anti").drop("_account"))
     return before, removed, table.read().count(), users

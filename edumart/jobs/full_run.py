@@ -16,28 +16,23 @@ from edumart.storage.versions import Load
 from edumart.storage.warehouse import Warehouse
 
 
-def run_load(run_id: str) -> Load:
-    """The name under which every table records a run."""
-    return Load(f"run:{run_id}")
-
-
 def run_warehouse(
     source: Source,
     warehouse: Warehouse,
     run_id: str,
     mapping: Mapping[str, str] = DEFAULT_MAPPING,
     replace: bool = False,
-    by_day: bool = False,
+    by_day: bool = True,
 ) -> None:
     """Load every layer from the stored layer before it. A failure stops the later layers.
 
     Nothing is written unless every source and every layer can be reached. `replace` and `by_day` are
-    those of `load_star`.
+    those of `load_star`; a fact that is stored by day lets later deliveries read only their own days.
 
     Each table records `run_id` in the same step that publishes its rows. Calling again with the same id
     therefore finishes a stopped run without loading any table twice, and leaves a finished one alone.
     """
-    load = run_load(run_id)
+    load = Load.of_run(run_id)
     sources = open_sources(source, warehouse.staging, mapping, load)
     warehouse.check_reachable()
     write_staging(sources, warehouse.staging, load)
@@ -58,7 +53,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty warehouse from a data folder and return its inventory."""
+    """Load an empty warehouse, which expects no later delivery, and return its inventory."""
     warehouse = Warehouse.scratch(spark)
-    run_warehouse(ParquetFolder(spark, data_dir), warehouse, "first")
+    run_warehouse(ParquetFolder(spark, data_dir), warehouse, "first", by_day=False)
     return inventory(warehouse)

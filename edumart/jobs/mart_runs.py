@@ -17,6 +17,7 @@ from edumart.jobs.marts import (
     Mart,
     create_marts,
     key_placement,
+    mart_rows,
     mart_totals,
     outdated_rows,
     refresh,
@@ -46,7 +47,8 @@ LEFT JOIN (
 def lesson_popularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the mart of views, distinct viewers and first and last view of every lesson."""
     lessons, courses, views = read_tables(spark, data_dir, "lessons", "courses", "lesson_views")
-    rows = plans.lesson_popularity_from_totals(lessons, courses, plans.lesson_totals(views))
+    totals = plans.as_in_the_fact(plans.lesson_totals(views), lessons)
+    rows = plans.lesson_popularity_from_totals(lessons, courses, totals)
     return store_mart(Layer.scratch(spark), LESSON_POPULARITY, rows).read()
 
 
@@ -68,9 +70,7 @@ def course_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, create the three marts and return the ids and main measure of every row."""
-    marts = _warehouse_with(spark, data_dir, *STANDARD_MARTS).mart
-    rows = {name: marts.read(name).withColumnRenamed(amount, "amount") for name, amount in AMOUNTS.items()}
-    return stack("mart", rows).select("mart", "user_id", "course_id", "lesson_id", "amount")
+    return mart_rows(_warehouse_with(spark, data_dir, *STANDARD_MARTS).mart)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

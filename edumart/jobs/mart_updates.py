@@ -4,27 +4,38 @@ Each updater first stores what the delivery adds to its state, and then derives
 stored rows. Every write is made under the delivery's `Load`, so applying a delivery again, after a stop at
 any point or after success, ends in the same state. A delivery that stopped must be applied again before the
 next one, as a stream does by itself. The dimensions are taken as fixed.
+
+An updater continues from a mart that was built or refreshed in full: it first derives its state from the
+facts that the mart was built from. It does not write to the facts, so load each delivery into them as well,
+under the same `Load`, or the next refresh will lack it.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart import schemas
-from edumart.functions.numbers import or_zero
-from edumart.jobs.marts import COURSE_COMPLETION, INACTIVE_USERS, LESSON_POPULARITY, Mart, store_mart
+from edumart.jobs.marts import (
+    COURSE_COMPLETION,
+    INACTIVE_USERS,
+    LESSON_POPULARITY,
+    Mart,
+    store_mart,
+    stored_definition,
+)
 from edumart.jobs.tallies import ViewTally
-from edumart.operators.bitsets import set_size, unite_sets
-from edumart.operators.frames import distinct_filled, filled, union_all
+from edumart.operators.bitsets import id_sets, set_size, subtract_sets, unite_sets
+from edumart.operators.frames import counted, distinct_filled, filled, union_all
 from edumart.operators.joins import lookup_join, null_safe_join
 from edumart.plans import marts as plans
 from edumart.plans.basics import ENROLLMENT, viewed_sets
-from edumart.plans.star import of_listed_lessons
+from edumart.plans.star import FACTS, VIEW_FACT, of_listed_lessons
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.changes import removals
-from edumart.storage.versions import Load
+from edumart.storage.table import Table
+from edumart.storage.versions import Load, Version
 from edumart.storage.warehouse import Layer
 
 LESSON_SETS = schemas.columns(user_id=schemas.ID, course_id=schemas.ID, word=schemas.ID, bits=schemas.ID)
@@ -32,7 +43,7 @@ USER_ACTIVITY = schemas.columns(user_id=schemas.ID, enrollments=schemas.COUNT, v
 
 
 class MartUpdater(ABC):
-    """Keeps one mart equal to what the deliveries applied so far add up to. `keys` identify its rows."""
+    """Keeps one mart equal to its last full build, if any, and all deliveries since. `keys` identify its rows."""
 
     def __init__(self, marts: Layer, definition: Mart, keys: Sequence[str]):
         self.marts, self.definition, self.keys = marts, definition, keys
@@ -44,12 +55,39 @@ class MartUpdater(ABC):
             self._publish(None)
         return self.mart.read()
 
+    def _update(self, load: Load, add_to_state: Callable[[], None]) -> None:
+        """Apply a delivery, unless the mart has it already: from this updater, or from the facts of its build."""
+        if self.mart.has_taken(load):
+            return
+        built = self.mart.version()
+        if self.mart.exists() and not built.properties.get("incremental"):
+            facts = self._facts_of(built)
+            if any(table.version(number).has_taken(load) for table, number in facts.values()):
+                return
+            rows = {name: table.read_as_of(number) for name, (table, number) in facts.items()}
+            self._restart(rows, Load("full build", built.number))
+        add_to_state()
+        self._publish(load)
+
+    def _facts_of(self, built: Version) -> dict[str, tuple[Table, int]]:
+        """Each fact with the version from which the mart was built. Refuses a mart that counts otherwise."""
+        stored = stored_definition(self.marts, self.definition.name)
+        if stored.plan != self.definition.plan or "core" not in built.properties:
+            raise ValueError(f"{stored.name} was not built from a stored star schema by the standard plan")
+        core, versions = Layer(self.marts.spark, built.properties["core"]), built.properties["built_from"]
+        return {name: (core.table(name), number) for name, number in versions.items() if name in FACTS}
+
     def _publish(self, load: Load | None) -> None:
-        """Upsert what `load` changed. A mart that is missing or that another job built is written in full."""
+        """Upsert what `load` changed. The first time, the mart is written in full, with today's dimensions."""
         if self.mart.version().properties.get("incremental"):
             self.mart.upsert(self._changed_rows(load), self.keys, load)
         else:
-            store_mart(self.marts, self.definition, self._all_rows(), load, incremental=True)
+            definition = stored_definition(self.marts, self.definition.name) if self.mart.exists() else self.definition
+            store_mart(self.marts, definition, self._all_rows(), load, incremental=True)
+
+    @abstractmethod
+    def _restart(self, facts: Mapping[str, DataFrame], load: Load) -> None:
+        """Replace the state by that of these facts."""
 
     @abstractmethod
     def _all_rows(self) -> DataFrame:
@@ -71,9 +109,11 @@ class PopularityUpdater(MartUpdater):
 
     def apply(self, views: DataFrame, load: Load) -> None:
         """Count a delivery in and rewrite the rows of the lessons that it has viewed."""
-        if not self.mart.has_taken(load):
-            self.tally.add(views, load)
-            self._publish(load)
+        listings = counted(self.lessons, ["lesson_id"], "copies")
+        self._update(load, lambda: self.tally.add(views, load, listings))
+
+    def _restart(self, facts: Mapping[str, DataFrame], load: Load) -> None:
+        self.tally.restart(facts[VIEW_FACT], load)
 
     def _all_rows(self) -> DataFrame:
         return plans.lesson_popularity_from_totals(self.lessons, self.courses, self.tally.totals.read())
@@ -93,12 +133,16 @@ class CompletionUpdater(MartUpdater):
         super().__init__(marts, COURSE_COMPLETION, ENROLLMENT)
         self.users, self.courses, self.lessons, self.enrollments = users, courses, lessons, enrollments
         self.counted = marts.table("counted_lessons", LESSON_SETS)
+        self.owners = marts.table("enrollment_owners")
 
     def apply(self, views: DataFrame, load: Load) -> None:
         """Count a delivery in and rewrite the rows that it advances."""
-        if not self.mart.has_taken(load):
+
+        def count() -> None:
+            self.counted.merge_small_folders()
             self.counted.append(self._uncounted(views), load)
-            self._publish(load)
+
+        self._update(load, count)
 
     def advanced_by(self, load: Load) -> DataFrame:
         """The mart rows that `load` advanced, before and after, and whether they are now `finished`."""
@@ -128,26 +172,33 @@ class CompletionUpdater(MartUpdater):
         rows = null_safe_join(self.mart.read().drop("lessons_viewed"), progress, ENROLLMENT)
         return rows.withColumn("completion_rate", plans.completion_rate())
 
+    def _restart(self, facts: Mapping[str, DataFrame], load: Load) -> None:
+        self.owners.rebuild(self._enrollment_owners(), load)
+        self.counted.rebuild(self._per_row(id_sets(facts[VIEW_FACT], ENROLLMENT, "lesson_id")), load)
+
     def _uncounted(self, views: DataFrame) -> DataFrame:
         """Per mart row, the set of the lessons in `views` that the row has not counted yet."""
-        owned = lookup_join(viewed_sets(views, self.lessons), self._owners(), ENROLLMENT)
-        viewed = unite_sets(owned.withColumn("user_id", F.col("owner_id")), ENROLLMENT)
+        viewed = self._per_row(viewed_sets(views, self.lessons))
         if not self.counted.exists():
             return viewed
-        slot = [*ENROLLMENT, "word"]
-        counted = unite_sets(null_safe_join(self.counted.read(), viewed, slot, "left_semi"), ENROLLMENT)
-        both = null_safe_join(viewed, counted.withColumnRenamed("bits", "counted"), slot, "left")
-        new_bits = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted")))
-        return both.select(*slot, new_bits.alias("bits")).where(F.col("bits") != 0)
+        known = null_safe_join(self.counted.read(), viewed, [*ENROLLMENT, "word"], "left_semi")
+        return subtract_sets(viewed, known, ENROLLMENT)
+
+    def _per_row(self, viewed: DataFrame) -> DataFrame:
+        """The sets of the enrolled users, under the `user_id` of their mart row."""
+        owned = lookup_join(viewed, self._owners(), ENROLLMENT)
+        return unite_sets(owned.withColumn("user_id", F.col("owner_id")), ENROLLMENT)
 
     def _owners(self) -> DataFrame:
+        if not self.owners.exists():
+            self.owners.replace(self._enrollment_owners())
+        return self.owners.read()
+
+    def _enrollment_owners(self) -> DataFrame:
         """Each enrolled `user_id` and `course_id` with its mart row's `owner_id`: null for unknown users."""
-        owners = self.marts.table("enrollment_owners")
-        if not owners.exists():
-            known = distinct_filled(self.users, "user_id").withColumn("owner_id", F.col("user_id"))
-            enrolled = filled(self.enrollments, "course_id").select(ENROLLMENT).distinct()
-            owners.replace(lookup_join(enrolled, known, "user_id", "left"))
-        return owners.read()
+        known = distinct_filled(self.users, "user_id").withColumn("owner_id", F.col("user_id"))
+        enrolled = filled(self.enrollments, "course_id").select(ENROLLMENT).distinct()
+        return lookup_join(enrolled, known, "user_id", "left")
 
 
 class InactiveUsersUpdater(MartUpdater):
@@ -160,11 +211,16 @@ class InactiveUsersUpdater(MartUpdater):
 
     def apply(self, enrollments: DataFrame, views: DataFrame, load: Load) -> None:
         """Count a delivery of each kind in, and write or remove the rows of the users in them."""
-        if not self.mart.has_taken(load):
+
+        def count() -> None:
             new = plans.user_activity(enrollments, of_listed_lessons(views, self.lessons))
             earlier = self.activity.read().join(new, "user_id", "left_semi")
             self.activity.upsert(plans.total_activity(earlier.unionByName(new)), ["user_id"], load)
-            self._publish(load)
+
+        self._update(load, count)
+
+    def _restart(self, facts: Mapping[str, DataFrame], load: Load) -> None:
+        self.activity.rebuild(plans.user_activity(facts["fact_enrollments"], facts[VIEW_FACT]), load)
 
     def _all_rows(self) -> DataFrame:
         return plans.inactive_users_from_activity(self.users, self.activity.read())

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumart.operators.frames import counted
+from edumart.operators.frames import counted, stack
 from edumart.operators.sizes import largest_input_bytes
 from edumart.plans import marts as plans
 from edumart.quality.profiles import table_totals
@@ -47,7 +47,7 @@ PLANS = {
 class Mart:
     """A mart's definition: one of the `PLANS`, or Spark `sql` that names star tables as `{dim_user}`.
 
-    Rows are spread over `buckets` by the hash of `key`; by default their number follows the data's size.
+    Rows are spread over `buckets` by the hash of `key`; by default the data's size at creation sets them.
     """
 
     name: str
@@ -95,9 +95,15 @@ def default_buckets(rows: DataFrame) -> int:
 
 
 def store_mart(marts: Layer, mart: Mart, rows: DataFrame, load: Load | None = None, **notes) -> Table:
-    """Publish a definition and its rows, replacing any mart of that name. `notes` are stored with them."""
-    table = marts.table(mart.name, layout=ByHash([mart.key], mart.buckets or default_buckets(rows)))
-    table.replace(rows, load, properties={"definition": dataclasses.asdict(mart), **notes})
+    """Publish a definition and its rows, replacing any mart of that name. `notes` are stored with them.
+
+    Unless the definition fixes the buckets, a mart keeps the number that it has, and with it the marts that it
+    joins without a shuffle.
+    """
+    earlier = marts.table(mart.name).version().layout
+    buckets = mart.buckets or (earlier.buckets if isinstance(earlier, ByHash) else default_buckets(rows))
+    table = marts.table(mart.name, layout=ByHash([mart.key], buckets))
+    table.rebuild(rows, load, properties={"definition": dataclasses.asdict(mart), **notes})
     log.info("stored mart %s", mart.name)
     return table
 
@@ -116,7 +122,7 @@ def create_marts(
     marts.check_reachable()
     run_together(
         marts.spark,
-        lambda mart: store_mart(marts, mart, rows[mart], load, built_from=versions[mart]),
+        lambda mart: store_mart(marts, mart, rows[mart], load, core=core.folder.path, built_from=versions[mart]),
         pending,
     )
 
@@ -145,9 +151,14 @@ def stored_definition(marts: Layer, name: str) -> Mart:
 
 def changed_inputs(core: Layer, marts: Layer, name: str) -> list[str]:
     """The star tables that have been written since a mart was built from them."""
-    current = _input_versions(core, stored_definition(marts, name))
     built_from = marts.table(name).version().properties.get("built_from", {})
-    return [table for table, number in current.items() if built_from.get(table) != number]
+
+    def has_changed(table: str) -> bool:
+        then, now = core.table(table).version(built_from[table]), core.table(table).version()
+        return (then.schema, then.folders, then.change_sets) != (now.schema, now.folders, now.change_sets)
+
+    inputs = stored_definition(marts, name).inputs()
+    return [table for table in inputs if table not in built_from or has_changed(table)]
 
 
 def outdated_rows(core: Layer, marts: Layer, name: str) -> DataFrame:
@@ -162,6 +173,12 @@ def mart_names(marts: Layer) -> list[str]:
     return [name for name in marts.names() if "definition" in marts.table(name).version().properties]
 
 
+def mart_rows(marts: Layer) -> DataFrame:
+    """The ids and the main measure, as `amount`, of every row of each standard `mart`."""
+    rows = {name: marts.read(name).withColumnRenamed(amount, "amount") for name, amount in AMOUNTS.items()}
+    return stack("mart", rows).select("mart", "user_id", "course_id", "lesson_id", "amount")
+
+
 def mart_totals(marts: Layer, amounts: Mapping[str, str] = AMOUNTS) -> DataFrame:
     """The rows of each standard mart and the sum of its main measure."""
     return table_totals({name: marts.read(name) for name in amounts}, amounts)

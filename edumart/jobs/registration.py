@@ -1,52 +1,66 @@
-"""Name marts in Spark's catalog, so that any SQL client can read `mart.course_completion_rate`.
+"""Name the warehouse's tables in Spark's catalog, so that any SQL client can read `core.dim_user`.
 
-Each version of a mart becomes a bucketed external table, and a view under the mart's name points to the
-latest. Repointing a view is one step, so clients never miss the mart. With a metastore the names outlive
-the session. A database in the catalog must serve one warehouse only.
+A table remembers its name and moves it with every write. With a metastore the names outlive the session. A
+database in the catalog must serve one layer of one warehouse only.
 """
 
-import re
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edumart.functions.casts import quoted
-from edumart.jobs.marts import mart_names
-from edumart.storage.table import Table
-from edumart.storage.warehouse import Layer
+from edumart.jobs.core import append_views
+from edumart.jobs.full_run import run_warehouse
+from edumart.jobs.marts import AMOUNTS, mart_names, refresh
+from edumart.jobs.staging import stage_tables
+from edumart.operators.frames import stack
+from edumart.quality.profiles import table_totals
+from edumart.session import run_together
+from edumart.sources.parquet import ParquetFolder
+from edumart.storage.scratch import materialize
+from edumart.storage.warehouse import LAYERS, Warehouse
 
-# The version before the latest stays, for clients that are just resolving the view.
-VERSIONS_KEPT = 2
 
+def register_warehouse(warehouse: Warehouse, databases: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Name every staging table, star table and mart; returns the SQL name of each `layer.table`.
 
-def register_marts(marts: Layer, database: str = "mart") -> list[str]:
-    """Point the catalog at every mart as it is now, and return the names. Call it after each refresh.
-
-    The catalog cannot apply upserts, so a mart that has pending ones is compacted first.
+    `databases` maps layers to databases, by default those of their own names. A table that is created later
+    needs another call.
     """
-    marts.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    names = mart_names(marts)
-    for name in names:
-        _register(marts.table(name), quoted(database), name)
-        _forget_old_versions(marts.spark, quoted(database), name)
-    return [f"{database}.{name}" for name in names]
-
-
-def _register(mart: Table, database: str, name: str) -> None:
-    if mart.version().change_sets:
-        mart.compact()
-    version = mart.version()
-    snapshot = f"{database}.{quoted(f'{name}_version_{version.number}')}"
-    if not mart.spark.catalog.tableExists(snapshot):
-        version.layout.declare(snapshot, mart.folder, version.folders, version.schema)
-    mart.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(name)} AS SELECT * FROM {snapshot}")
-
-
-def _forget_old_versions(spark: SparkSession, database: str, name: str) -> None:
-    """Drop catalog entries only: an external table's files stay where they are."""
-    snapshots = {
-        int(match[1]): table.name
-        for table in spark.catalog.listTables(database, f"{name}_version_*")
-        if table.tableType == "EXTERNAL" and (match := re.fullmatch(rf"(?i){name}_version_(\d+)", table.name))
-    }
-    for number in sorted(snapshots)[:-VERSIONS_KEPT]:
-        spark.sql(f"DROP TABLE {database}.{quoted(snapshots[number])}")
+    spark, names = warehouse.core.spark, {}
+    databases = {label: label for label in LAYERS} | dict(databases or {})
+    if len(set(databases.values())) != len(LAYERS) or len(databases) != len(LAYERS):
+        raise ValueError(f"each of the layers {', '.join(LAYERS)} needs a database of its own")
+    for label, layer in warehouse.layers().items():
+        database, tables = databases[label], mart_names(layer) if layer is warehouse.mart else layer.names()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        run_together(spark, lambda name: layer.table(name).show_as(database, name), tables)
+        names |= {f"{label}.{name}": f"{quoted(database)}.{name}" for name in tables}
+    return names
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same SQL statements show of each table before a load, after it and after a refresh."""
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    run_warehouse(source, warehouse, "first")
+    databases = {label: f"{label}_{uuid.uuid4().hex}" for label in LAYERS}
+    names = register_warehouse(warehouse, databases)
+
+    phases = {"before": _totals_by_sql(spark, names)}
+    stage_tables(source, warehouse.staging, {"lesson_views_next": "lesson_views"})
+    append_views(warehouse.core, warehouse.staging.read("lesson_views"))
+    phases["loaded"] = _totals_by_sql(spark, names)
+    refresh(warehouse.core, warehouse.mart)
+    phases["refreshed"] = _totals_by_sql(spark, names)
+    for database in databases.values():
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return stack("phase", phases)
+
+
+def _totals_by_sql(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
+    layers = {label: {} for label in LAYERS}
+    for table, sql_name in names.items():
+        label, _, name = table.partition(".")
+        layers[label][name] = spark.sql(f"SELECT * FROM {sql_name}")
+    return materialize(stack("layer", {label: table_totals(tables, AMOUNTS) for label, tables in layers.items()}))

@@ -12,9 +12,10 @@ from edumart.sources.parquet import read_table
 from edumart.storage.changes import removals
 from edumart.storage.scratch import materialize
 from edumart.storage.table import Table
+from edumart.storage.versions import Load
 
 
-def merge_snapshot(table: Table, snapshot: DataFrame, key: str) -> DataFrame:
+def merge_snapshot(table: Table, snapshot: DataFrame, key: str, load: Load | None = None) -> DataFrame:
     """Make `table` equal to `snapshot`, and return each key's `change_type`, `old_rows` and `new_rows`.
 
     A key is `unchanged` only if its rows are equal as multisets. Rows with a null key are merged as one
@@ -33,7 +34,8 @@ def merge_snapshot(table: Table, snapshot: DataFrame, key: str) -> DataFrame:
     verdicts = materialize(copies.groupBy(key).agg(change_type.alias("change_type"), *sizes))
 
     touched = verdicts.where(F.col("change_type") != "unchanged").select(key)
-    table.upsert(union_all([null_safe_join(newer, touched, [key], "left_semi"), removals(touched)]), [key])
+    changes = union_all([null_safe_join(newer, touched, [key], "left_semi"), removals(touched)])
+    table.upsert(changes, [key], load)
     return filled(verdicts, key)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edumart import schemas
-from edumart.operators.frames import counted, filled, union_all
+from edumart.functions.numbers import or_zero
+from edumart.operators.bitsets import id_sets, set_members, subtract_sets
+from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.session import shuffle_partitions
 from edumart.storage.layout import ByHash, ByPeriod
@@ -18,10 +20,10 @@ from edumart.storage.warehouse import Layer
 class ViewTally:
     """The stored `totals` of `views` and `unique_users` per key, and any `extremes` of the views' times.
 
-    A second table has one row per delivery, key and viewer, in which `unique_users` is 1 if the viewer was
-    new to the key. That makes both counts additive. If `time` names one of the keys, both tables are stored
-    by month and a delivery reads only the months that it mentions. Otherwise the visits are bucketed, so
-    that a delivery scans them but never shuffles them.
+    A second table remembers who has viewed what. It holds only first visits, as bit sets, so a returning
+    viewer adds nothing to it. If `time` names one of the keys, each key has a set of users, both tables are
+    stored by month, and a delivery reads only the months that it mentions. Otherwise each user has a set of
+    the only key's ids, bucketed so that a delivery scans the sets but never shuffles them.
     """
 
     def __init__(
@@ -33,39 +35,52 @@ class ViewTally:
         extremes: Mapping[str, Callable[[str], Column]] | None = None,
     ):
         self.keys, self.time, self.extremes = keys.names, time, extremes or {}
-        self.viewer = [*self.keys, "user_id"]
         counts = schemas.extended(keys, views=schemas.COUNT, unique_users=schemas.COUNT)
         total = schemas.extended(counts, **dict.fromkeys(self.extremes, schemas.TIME))
-        visit = schemas.extended(counts, user_id=schemas.ID)
+        owner, (self.member,) = (keys, ["user_id"]) if time else (schemas.columns(user_id=schemas.ID), self.keys)
+        self.owner = owner.names
 
         monthly = ByPeriod(time, "month") if time else None
-        bucketed = ByHash(self.viewer, shuffle_partitions(layer.spark), unique=True)
+        bucketed = ByHash([*self.owner, "word"], shuffle_partitions(layer.spark), unique=True)
         self.totals = layer.table(name, total, monthly)
+        visit = schemas.extended(owner, word=schemas.ID, bits=schemas.ID)
         self.visits = layer.table(f"{name}_visits", visit, monthly or bucketed)
 
-    def add(self, views: DataFrame, load: Load) -> None:
-        """Count `views` in. Afterwards `totals.written_by(load)` has the totals of the keys they touch."""
+    def add(self, views: DataFrame, load: Load, copies: DataFrame | None = None) -> None:
+        """Count `views` in. Afterwards `totals.written_by(load)` has the totals of the keys they touch.
+
+        With `copies`, a view counts as often as that table's column of this name says for its key.
+        """
         views = filled(views, *self.keys)
         if not self.visits.has_taken(load):
+            self.visits.merge_small_folders()
             self.visits.append(self.visits_of(views), load)
 
-        visits = self.visits.written_by(load)
-        stored = self.totals.read_near(visits, self.time)
-        parts = [visits, lookup_join(stored, visits.select(self.keys).distinct(), self.keys, "left_semi")]
-        if self.extremes:
-            parts.append(views.withColumns(dict.fromkeys(self.extremes, F.col("viewed_at"))))
-        measures = {"views": F.sum, "unique_users": F.sum, **self.extremes}
-        combined = [combine(name).alias(name) for name, combine in measures.items()]
-        self.totals.upsert(union_all(parts).groupBy(self.keys).agg(*combined), self.keys, load)
+        added = self._per_key(views)
+        if copies is not None:
+            added = added.join(copies, self.keys, "left").withColumn("views", F.col("views") * F.col("copies"))
+        stored = lookup_join(self.totals.read_near(views, self.time), self._per_key(views), self.keys, "left_semi")
+        self.totals.upsert(self._with_new_viewers(union_all([stored, added]), load), self.keys, load)
+
+    def restart(self, views: DataFrame, load: Load) -> None:
+        """Forget all deliveries so far and count only `views`."""
+        views = filled(views, *self.keys)
+        self.visits.rebuild(id_sets(views, self.owner, self.member), load)
+        self.totals.rebuild(self._with_new_viewers(self._per_key(views), load), load)
 
     def visits_of(self, views: DataFrame) -> DataFrame:
-        """The `views` per key and viewer, with `unique_users` 1 where the tally has not seen the two yet."""
-        visits = counted(views, self.viewer, "views")
-        first_visits = self.visits.read_near(views, self.time).where(F.col("unique_users") == 1)
-        returning = first_visits.select(self.viewer).join(visits, self.viewer, "left_semi")
-        is_new = F.col("user_id").isNotNull() & F.col("returning").isNull()
-        return (
-            visits.join(returning.withColumn("returning", F.lit(True)), self.viewer, "left")
-            .withColumn("unique_users", is_new.cast("long"))
-            .drop("returning")
-        )
+        """The visits in `views` that the tally has not seen yet, as sets."""
+        visits = id_sets(views, self.owner, self.member)
+        seen = self.visits.read_near(views, self.time).join(visits, [*self.owner, "word"], "left_semi")
+        return subtract_sets(visits, seen, self.owner)
+
+    def _per_key(self, views: DataFrame) -> DataFrame:
+        extremes = (extreme("viewed_at").alias(name) for name, extreme in self.extremes.items())
+        return views.groupBy(self.keys).agg(F.count("*").alias("views"), *extremes)
+
+    def _with_new_viewers(self, totals: DataFrame, load: Load) -> DataFrame:
+        """Several rows of totals per key, and the first visits that `load` brought, added up."""
+        viewers = set_members(self.visits.written_by(load), self.member).withColumn("unique_users", F.lit(1))
+        sums = [or_zero(F.sum(name)).alias(name) for name in ("views", "unique_users")]
+        extremes = [extreme(name).alias(name) for name, extreme in self.extremes.items()]
+        return union_all([totals, viewers]).groupBy(self.keys).agg(*sums, *extremes)

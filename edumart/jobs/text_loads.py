@@ -1,10 +1,14 @@
 """Load deliveries whose numbers and times come as text: all or nothing, or with a quarantine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edumart import schemas
 from edumart.functions.casts import conform_leniently, invalid_columns
+from edumart.functions.spellings import iso_columns
 from edumart.jobs.core import star_table
 from edumart.operators.frames import report_frame, stack
 from edumart.plans.star import with_course
@@ -32,22 +36,29 @@ class RefusedLoad(ValueError):
         self.invalid_rows = invalid_rows
 
 
-def append_strictly(core: Layer, name: str, rows: DataFrame, load: Load | None = None) -> int:
-    """Append all of `rows` to a star table and return their number, or raise `RefusedLoad`."""
-    bad_columns = invalid_columns(rows, schemas.STAR[name])
-    input_rows, invalid_rows = rows.agg(F.count("*"), F.count(bad_columns)).first()
+def count_if_valid(rows: DataFrame, schema: StructType) -> int:
+    """The number of `rows`. Raises `RefusedLoad` if any of them cannot be cast to `schema`."""
+    input_rows, invalid_rows = rows.agg(F.count("*"), F.count(invalid_columns(rows, schema))).first()
     if invalid_rows:
         raise RefusedLoad(input_rows, invalid_rows)
-    star_table(core, name).append(rows, load)
     return input_rows
 
 
+def append_strictly(core: Layer, name: str, rows: DataFrame, load: Load | None = None) -> int:
+    """Append all of `rows` to a star table, or raise `RefusedLoad`. Returns how many: none for a known `load`."""
+    table = star_table(core, name)
+    added = 0 if table.has_taken(load) else count_if_valid(rows, schemas.STAR[name])
+    table.append(rows, load)
+    return added
+
+
 def append_with_quarantine(core: Layer, name: str, rows: DataFrame, load: Load) -> None:
     """Append the valid rows to a star table, and the others to `<name>_quarantine`.
 
     Quarantined rows keep their original text and name their `bad_columns`. After a stop between the two
     writes, a call with the same `load` makes only the missing one.
     """
+    _finish_replay(core, name)
     with Scratch(core.spark) as scratch:
         checked = scratch.keep(rows.withColumn("bad_columns", invalid_columns(rows, schemas.STAR[name])))
         valid = F.col("bad_columns").isNull()
@@ -58,6 +69,22 @@ def append_with_quarantine(core: Layer, name: str, rows: DataFrame, load: Load)
         run_together(core.spark, lambda table: table.append(shares[table], load), shares)
 
 
+def replay_quarantine(core: Layer, name: str, spellings: Sequence[str] = ()) -> DataFrame:
+    """Load those quarantined rows of a star table that are valid with these further `spellings` of times.
+
+    Returns all rows that were in quarantine as now cast, with the `status` `recovered` or `quarantined`. The
+    latter stay, with their original text. The spellings are stored before any row moves, so a replay that
+    stops is completed by the next call or load, and no row is lost or loaded twice.
+    """
+    _finish_replay(core, name)
+    quarantine = core.table(f"{name}_quarantine")
+    checked = _rechecked(quarantine.read(), schemas.STAR[name], spellings)
+    quarantine.annotate({"replay": quarantine.version().number, "spellings": list(spellings)})
+    _finish_replay(core, name)
+    status = F.when(F.col("bad_columns").isNull(), "recovered").otherwise("quarantined").alias("status")
+    return conform_leniently(checked.select("respelled.*", status), schemas.STAR[name])
+
+
 def load_outcome(core: Layer, name: str) -> DataFrame:
     """The `loaded` rows of a star table and its `quarantined` ones, in which invalid values show as null."""
     schema = schemas.STAR[name]
@@ -93,3 +120,42 @@ def strict_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
             outcome = refusal.input_rows, refusal.invalid_rows, False
         lines.append((attempt, *outcome, core.read("dim_user").count()))
     return report_frame(spark, lines, ATTEMPT_REPORT)
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, date_spelling: str = "DD.MM.YYYY", time_spelling: str = "DD/MM/YYYY HH:MM"
+) -> DataFrame:
+    """Retry the quarantined accounts and views with one more spelling each, and return what became of them."""
+    core = Layer.scratch(spark)
+    users, views, lessons = read_tables(spark, data_dir, "users_text", "lesson_views_text", "lessons")
+    loads = {
+        "users_text": ("dim_user", users, date_spelling),
+        "lesson_views_text": ("fact_lesson_views", with_course(views, lessons), time_spelling),
+    }
+
+    def load_and_replay(delivery: str) -> DataFrame:
+        name, rows, spelling = loads[delivery]
+        append_with_quarantine(core, name, rows, Load(delivery))
+        return replay_quarantine(core, name, [spelling])
+
+    return stack("source_table", run_together(spark, load_and_replay, loads)).select(
+        "source_table", "user_id", "registration_date", "lesson_id", "course_id", "viewed_at", "status"
+    )
+
+
+def _rechecked(held: DataFrame, schema: StructType, spellings: Sequence[str]) -> DataFrame:
+    """Each row as its `original` and `respelled`, with the `bad_columns` of the latter."""
+    rows = held.withColumns({"original": F.struct("*"), **iso_columns(held, schema, spellings)})
+    bad_columns = invalid_columns(rows, schema).alias("bad_columns")
+    return rows.select("original", F.struct(*schema.names).alias("respelled"), bad_columns)
+
+
+def _finish_replay(core: Layer, name: str) -> None:
+    """Move the rows that a replay which has begun recovers, if one has."""
+    quarantine = core.table(f"{name}_quarantine")
+    if pending := quarantine.version().properties:
+        checked = _rechecked(quarantine.read(), schemas.STAR[name], pending["spellings"])
+        valid = F.col("bad_columns").isNull()
+        star_table(core, name).append(checked.where(valid).select("respelled.*"), Load("replay", pending["replay"]))
+        updated = F.col("original").withField("bad_columns", F.col("bad_columns")).alias("row")
+        quarantine.replace(checked.where(~valid).select(updated).select("row.*"), properties={})

@@ -14,6 +14,7 @@ from edumart.plans.star import VIEW_FACT, view_fact
 from edumart.session import run_together
 from edumart.sources.parquet import read_tables
 from edumart.storage.layout import ByPeriod
+from edumart.storage.table import Table
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
@@ -25,17 +26,22 @@ def load_delivery(core: Layer, views: DataFrame, lessons: DataFrame, load_number
 
     Deliveries overlap and may hold views of any age, so new views are found by comparison rather than by
     a high-water mark, which also makes a rerun harmless. A resent view has the time of its original, so
-    only the days or months that the delivery mentions are searched. The added rows carry `load_number`.
+    only the days that the delivery mentions are searched. The added rows carry `load_number`.
     """
     numbered = schemas.extended(schemas.FACT_LESSON_VIEWS, load_number=schemas.INTEGER)
-    fact = core.table(VIEW_FACT, numbered, ByPeriod("viewed_at", "month"))
+    fact = core.table(VIEW_FACT, numbered, ByPeriod("viewed_at", "day"))
     if fact.exists():
         fact.add_columns(load_number=schemas.INTEGER)
-        view = schemas.LESSON_VIEWS.names
-        views = unseen(views.select(view).distinct(), fact.read_near(views, "viewed_at"), view)
+        views = new_views(fact, views)
     fact.append(view_fact(views, lessons).withColumn("load_number", F.lit(load_number)))
 
 
+def new_views(fact: Table, views: DataFrame) -> DataFrame:
+    """The distinct `views` that the fact lacks. Of a fact that is stored by day, only their days are read."""
+    view = schemas.LESSON_VIEWS.names
+    return unseen(views.select(view).distinct(), fact.read_near(views, "viewed_at"), view)
+
+
 def reload_days(core: Layer, views: DataFrame, lessons: DataFrame, first: date, last: date) -> None:
     """Load the days from `first` to `last` of a fact stored by day again, leaving other days' files alone."""
     if first > last:
@@ -68,17 +74,16 @@ class HeldViews:
         self._release()
         views = self.held.read()
         verdicts = {"recovered": view_fact(views, lessons), "waiting": _unmatched(views, lessons)}
-        self.held.replace(stack("status", verdicts), properties={"releasing": True})
+        self.held.replace(stack("status", verdicts), properties={"releasing": self.held.version().number + 1})
         outcome = self.held.read()
         self._release()
         return outcome
 
     def _release(self) -> None:
         """Move the views that are marked as recovered, if any, from the holding table to the fact."""
-        version = self.held.version()
-        if version.properties.get("releasing"):
+        if number := self.held.version().properties.get("releasing"):
             rows, recovered = self.held.read(), F.col("status") == "recovered"
-            self.fact.append(rows.where(recovered).drop("status"), Load("held views", version.number))
+            self.fact.append(rows.where(recovered).drop("status"), Load("held views", number))
             self.held.replace(rows.where(~recovered), properties={})
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, rounded_ratio
 from edumart.operators.bitsets import id_sets, set_size, unite_sets
-from edumart.operators.frames import counted, distinct_filled, filled, union_all
-from edumart.operators.joins import lookup_join, null_safe_join
-from edumart.plans.basics import ENROLLMENT, enrollment_progress
+from edumart.operators.frames import counted, filled, union_all
+from edumart.operators.joins import lookup_join
+from edumart.plans.basics import ENROLLMENT
 
 
 def lesson_popularity(
@@ -22,19 +22,14 @@ def lesson_popularity(
     `total_views` counts the rows of an outer join, so a lesson that nobody viewed has 1, unless
     `pad_unviewed` is off. Both course columns are null if the lesson's course is unknown.
     """
-    return _popularity(dim_lesson, dim_course, lesson_totals(fact_lesson_views), int(pad_unviewed))
+    totals = lesson_totals(fact_lesson_views)
+    return lesson_popularity_from_totals(dim_lesson, dim_course, totals, int(pad_unviewed))
 
 
-def lesson_popularity_from_totals(
-    dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame
-) -> DataFrame:
-    """`lesson_popularity` from the `lesson_totals` of raw views, without building the view fact.
-
-    The fact holds a view once per listing of its lesson, so the totals are scaled by the listings.
-    """
+def as_in_the_fact(totals: DataFrame, dim_lesson: DataFrame) -> DataFrame:
+    """The `lesson_totals` of the view fact from those of raw views: it holds a view once per listing."""
     listed = totals.join(counted(dim_lesson, ["lesson_id"], "listings"), "lesson_id")
-    scaled = listed.withColumn("views", F.col("views") * F.col("listings"))
-    return _popularity(dim_lesson, dim_course, scaled, unviewed=1)
+    return listed.withColumn("views", F.col("views") * F.col("listings"))
 
 
 def lesson_totals(views: DataFrame) -> DataFrame:
@@ -100,9 +95,12 @@ def course_completion_from_sets(
     viewed: DataFrame,
 ) -> DataFrame:
     """`course_completion` from the set of lessons that each user has viewed in each course."""
-    known = lookup_join(enrollment_progress(fact_enrollments, viewed), user_names(dim_user), "user_id")
-    pooled = _pooled_progress(dim_user, fact_enrollments, viewed)
-    return completion_rows(dim_course, dim_lesson, union_all([known, pooled]))
+    enrolled = filled(fact_enrollments, "course_id").select(ENROLLMENT).distinct()
+    owners = user_names(dim_user).withColumn("owner_id", F.col("user_id"))
+    owned = lookup_join(enrolled.join(viewed, ENROLLMENT, "left"), owners, "user_id", "left")
+    row = ["user_id", "user_name", "course_id"]
+    sets = unite_sets(owned.withColumn("user_id", F.col("owner_id")), row)
+    return completion_rows(dim_course, dim_lesson, sets.groupBy(row).agg(set_size().alias("lessons_viewed")))
 
 
 def user_names(dim_user: DataFrame) -> DataFrame:
@@ -113,7 +111,7 @@ def user_names(dim_user: DataFrame) -> DataFrame:
 def completion_rows(dim_course: DataFrame, dim_lesson: DataFrame, progress: DataFrame) -> DataFrame:
     """The completion mart's rows, from the `lessons_viewed` per `user_id`, `user_name` and `course_id`."""
     titles = dim_course.select("course_id", F.col("title").alias("course_title")).distinct()
-    courses = lookup_join(titles, counted(dim_lesson, ["course_id"], "lessons_in_course"), "course_id")
+    courses = titles.join(counted(dim_lesson, ["course_id"], "lessons_in_course"), "course_id")
     return lookup_join(progress, courses, "course_id").select(
         "user_id",
         "user_name",
@@ -130,7 +128,10 @@ def completion_rate(viewed: str = "lessons_viewed") -> Column:
     return rounded_ratio(viewed, "lessons_in_course")
 
 
-def _popularity(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame, unviewed: int) -> DataFrame:
+def lesson_popularity_from_totals(
+    dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame, unviewed: int = 1
+) -> DataFrame:
+    """`lesson_popularity` from the view fact's `lesson_totals`. A lesson without any counts `unviewed`."""
     courses = counted(dim_course, ["course_id", F.col("title").alias("course_title")], "copies")
     lessons = (
         lookup_join(dim_lesson, courses, "course_id", "left")
@@ -142,7 +143,7 @@ def _popularity(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame,
         )
         .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("copies"))
     )
-    return lookup_join(lessons, totals, "lesson_id", "left").select(
+    return lessons.join(totals, "lesson_id", "left").select(
         "lesson_id",
         "lesson_title",
         "course_id",
@@ -152,12 +153,3 @@ def _popularity(dim_lesson: DataFrame, dim_course: DataFrame, totals: DataFrame,
         "first_view",
         "last_view",
     )
-
-
-def _pooled_progress(dim_user: DataFrame, enrollments: DataFrame, viewed: DataFrame) -> DataFrame:
-    """Per course in which null or unknown users are enrolled, the `lessons_viewed` by any of them."""
-    enrolled = filled(enrollments, "course_id").select(ENROLLMENT)
-    strangers = lookup_join(enrolled, distinct_filled(dim_user, "user_id"), "user_id", "left_anti").distinct()
-    # A plain join would filter nulls out of one use of `strangers`, and Spark would compute them twice.
-    pooled = unite_sets(union_all([null_safe_join(viewed, strangers, ENROLLMENT), strangers]), ["course_id"])
-    return pooled.groupBy("course_id").agg(set_size().alias("lessons_viewed"))

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaClass
@@ -67,6 +68,10 @@ class Folder:
         file_system, path = self._locate()
         return file_system.getContentSummary(path).getLength()
 
+    def modified(self) -> datetime:
+        file_system, path = self._locate()
+        return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         file_system, path = (self / name)._locate()
         stream = file_system.open(path)

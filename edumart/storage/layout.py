@@ -38,6 +38,12 @@ class Layout:
         paths = [(root / name).path for name in folders]
         return root.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def declare(self, name: str, root: Folder, folders: Sequence[str], schema: StructType) -> None:
+        """Make the named subfolders of `root` known to Spark's catalog as the external table `name`."""
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        location = (root / pattern).path.replace("\\", "\\\\").replace("'", "\\'")
+        root.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {self._clause()} LOCATION '{location}'")
+
     def to_dict(self) -> dict:
         return {"kind": type(self).__name__, **asdict(self)}
 
@@ -46,6 +52,9 @@ class Layout:
         kinds = {kind.__name__: kind for kind in (Layout, ByPeriod, ByHash)}
         return kinds[stored["kind"]](**{name: value for name, value in stored.items() if name != "kind"})
 
+    def _clause(self) -> str:
+        return "OPTIONS (recursiveFileLookup true)"
+
 
 @dataclass(frozen=True)
 class ByPeriod(Layout):
@@ -100,12 +109,16 @@ class ByHash(Layout):
     unique: bool = False
 
     def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        spread = [self.buckets, *self.keys]
-        placed = rows.repartition(*spread) if self.unique else rows.hint("rebalance", *spread)
+        writer = self.placed(rows).write.bucketBy(self.buckets, *self.keys)
         with _catalog_entry(rows.sparkSession) as name:
-            placed.write.bucketBy(*spread).saveAsTable(name, format="parquet", path=folder.path)
+            writer.saveAsTable(name, format="parquet", path=folder.path)
         return [folder.name]
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` as the tasks that write them get them."""
+        spread = [self.buckets, *self.keys]
+        return rows.repartition(*spread) if self.unique else rows.hint("rebalance", *spread)
+
     def read(self, root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(root.spark, schema)
@@ -113,15 +126,8 @@ class ByHash(Layout):
             self.declare(name, root, folders, schema)
             return root.spark.table(name)
 
-    def declare(self, name: str, root: Folder, folders: Sequence[str], schema: StructType) -> None:
-        """Make the named subfolders of `root` known to Spark's catalog as the external table `name`."""
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = (root / pattern).path.replace("\\", "\\\\").replace("'", "\\'")
-        root.spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
+    def _clause(self) -> str:
+        return f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS"
 
 
 def stored_bucket() -> Column:

@@ -6,8 +6,10 @@ JSON file then publishes it. A table has one writer at a time. A reader keeps th
 """
 
 import dataclasses
-from collections.abc import Mapping, Sequence
-from datetime import date
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,18 @@ from edumart.functions.casts import align_by_name
 from edumart.storage import changes
 from edumart.storage.files import Folder, NewFolder
 from edumart.storage.layout import ByPeriod, Layout
+from edumart.storage.sql_names import point_name_at
 from edumart.storage.versions import Load, Version
 
+log = logging.getLogger(__name__)
+
+MAX_FOLDERS = 8
 MAX_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.25
 
 _FOLDER_PREFIX = "rows-"
+# The folders that this process has written, by path. It deletes no others.
+_written_here: dict[str, NewFolder] = {}
 
 
 class MissingTable(LookupError):
@@ -45,8 +53,10 @@ class Table:
         self._versions = folder / "_versions"
         self._latest = Version()
 
-    def version(self) -> Version:
-        """The latest published version."""
+    def version(self, number: int | None = None) -> Version:
+        """The latest published version, or the record of an earlier one."""
+        if number is not None:
+            return Version.from_json(self._versions.read_text(_version_file(number)))
         known = self._latest.number
         may_be_behind = not known or self._versions.contains(_version_file(known + 1))
         if may_be_behind and (newest := self._versions.last_name("[0-9]*.json")):
@@ -82,28 +92,33 @@ class Table:
         schema = changes.schema_for(version.schema)
         return changes.surviving(Layout().read(self.folder, [version.folder_of(load)], schema))
 
+    def read_as_of(self, number: int) -> DataFrame:
+        """The rows without those appended since version `number`. Raises `ValueError` if others have changed."""
+        then, now = self.version(number), self._current()
+        if not set(then.folders) <= set(now.folders) or then.change_sets != now.change_sets:
+            raise ValueError(f"{self.folder.path} has been rewritten since its version {number}")
+        return self._rows(then)
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows. Columns that they lack are null; a column that the table lacks is refused."""
-        if self.has_taken(load):
+        if self._skips(load):
             return
         old, folder = self._without_change_sets(rows.schema), self._new_folder()
         added = old.layout.write(align_by_name(rows, old.schema), folder)
         self._publish(_having_taken(old, load, folder), folders=old.folders + added)
 
     def replace(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
-        """Replace all rows, and `properties` with them. Without a declared schema, theirs is taken."""
-        old, folder = self._current(rows.schema), self._new_folder()
-        if old.has_taken(load):
-            return
-        schema, layout = self._schema or rows.schema.toNullable(), self._layout or old.layout
-        self._publish(
-            _having_taken(old, load, folder),
-            schema=schema,
-            layout=layout,
-            folders=layout.write(align_by_name(rows, schema), folder),
-            change_sets=[],
-            properties=old.properties if properties is None else dict(properties),
-        )
+        """Replace all rows, and `properties` with them. Without a declared schema, theirs is taken.
+
+        The deliveries taken so far still count as taken, as they should after a compaction or a repair.
+        """
+        if not self._skips(load):
+            self._replace(self._current(rows.schema), rows, load, properties)
+
+    def rebuild(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
+        """Like `replace`, but the earlier deliveries go with their rows and can be loaded again."""
+        if not self._skips(load):
+            self._replace(self._current(rows.schema).without_deliveries(), rows, load, properties)
 
     def replace_days(self, rows: DataFrame, first: date, last: date) -> None:
         """Replace the days from `first` to `last`, both included, by those days of `rows`."""
@@ -120,9 +135,9 @@ class Table:
         Rows made by `changes.removals` only delete their key. Just the change set is written; readers
         apply it until enough has changed to be worth rewriting the table.
         """
-        old = self._current(changes.surviving(rows).schema)
-        if old.has_taken(load):
+        if self._skips(load):
             return
+        old = self._current(changes.surviving(rows).schema)
         if not old.folders and not old.change_sets:
             self.append(changes.surviving(rows), load)
             return
@@ -137,6 +152,37 @@ class Table:
         if missing := {name: kind for name, kind in types.items() if name not in old.schema.names}:
             self._publish(old, schema=schemas.extended(old.schema, **missing))
 
+    def annotate(self, properties: Mapping) -> None:
+        """Replace the table's properties and leave its rows."""
+        self._publish(self._current(), properties=dict(properties))
+
+    def show_as(self, database: str, name: str) -> None:
+        """From now on, keep this name in Spark's catalog pointing at the table's latest version."""
+        version = self._current()
+        if version.sql_name == [database, name]:
+            point_name_at(self.folder, version)
+        else:
+            self._publish(version, sql_name=[database, name])
+
+    def merge_small_folders(self) -> None:
+        """Bound the folders that appends leave, per period, without rewriting the whole table each time.
+
+        The smallest folders are merged, and with them every one that is no larger than they are together. So a
+        row is rewritten only as often as the table doubles.
+        """
+        version, periods, merged = self._current(), defaultdict(list), []
+        for name in version.folders:
+            periods[name.partition("/")[2]].append(name)
+        for names in (names for names in periods.values() if len(names) >= MAX_FOLDERS):
+            gathered = 0
+            for place, (size, name) in enumerate(sorted((self._size([name]), name) for name in names)):
+                if place < MAX_FOLDERS // 2 or size <= gathered:
+                    merged.append(name)
+                    gathered += size
+        if merged:
+            added = version.layout.write(version.layout.read(self.folder, merged, version.schema), self._new_folder())
+            self._publish(version, folders=[name for name in version.folders if name not in merged] + added)
+
     def compact(self) -> None:
         """Rewrite the table into one folder, with all pending changes applied."""
         Table(self.folder).replace(self.read())
@@ -144,20 +190,39 @@ class Table:
     def drop(self) -> None:
         """Withdraw the table, if it exists. All its folders become retired."""
         if self.exists():
-            self._publish(Version(self._latest.number))
+            self._publish(Version(self._latest.number, sql_name=self._latest.sql_name))
 
-    def retired_folders(self) -> list[str]:
-        """Paths that the latest version does not read, for the storage's retention policy to expire.
+    def retired_folders(self) -> dict[str, datetime]:
+        """The paths that the latest version does not read, each with the time since which it is unused.
 
-        A write in progress is among them, and a running reader may still use one. So expire a path only
-        once it has been listed for longer than any job runs.
+        That is when the first version without it was published or, if none ever had it, when it was last
+        written. A write in progress is among them, and a running reader may still use one. So expire a path
+        only after a longer time than any job runs.
         """
         version = self.version()
         live = {*version.folders, *version.change_sets}
         divided = {name.partition("/")[0] for name in live} - live
         written = {name for name in self.folder.names() if name.startswith(_FOLDER_PREFIX)} - divided
         written |= {f"{name}/{period}" for name in divided for period in (self.folder / name).names()}
-        return [(self.folder / name).path for name in sorted(written - live)]
+
+        undated, since = written - live, {}
+        while undated and version.number > 1:
+            replaced = (self._versions / _version_file(version.number)).modified()
+            version = self.version(version.number - 1)
+            used = {*version.folders, *version.change_sets, *(name.partition("/")[0] for name in version.folders)}
+            since |= dict.fromkeys(undated & used, replaced)
+            undated -= used
+        since |= {name: (self.folder / name).modified() for name in undated}
+        return {(self.folder / name).path: since[name] for name in sorted(since)}
+
+    def free(self, retired: Collection[str]) -> int:
+        """Delete those of these `retired_folders` that this process wrote itself, and return their bytes."""
+        own = [_written_here[path] for path in self.retired_folders() if path in retired and path in _written_here]
+        freed = sum(folder.size() for folder in own)
+        for folder in own:
+            folder.remove()
+            del _written_here[folder.path]
+        return freed
 
     def _current(self, fallback: StructType | None = None) -> Version:
         """The latest version or, if the table does not exist, an empty one as declared."""
@@ -166,7 +231,24 @@ class Table:
             return version
         if schema is None:
             raise MissingTable(f"there is no table at {self.folder.path}")
-        return Version(version.number, schema.toNullable(), self._layout or Layout())
+        return Version(version.number, schema.toNullable(), self._layout or Layout(), sql_name=version.sql_name)
+
+    def _skips(self, load: Load | None) -> bool:
+        if taken := self.has_taken(load):
+            log.info("skipped %s, which %s has taken already", load.name, self.folder.path)
+        return taken
+
+    def _replace(self, old: Version, rows: DataFrame, load: Load | None, properties: Mapping | None) -> None:
+        schema, layout = self._schema or rows.schema.toNullable(), self._layout or old.layout
+        folder = self._new_folder()
+        self._publish(
+            _having_taken(old, load, folder),
+            schema=schema,
+            layout=layout,
+            folders=layout.write(align_by_name(rows, schema), folder),
+            change_sets=[],
+            properties=old.properties if properties is None else dict(properties),
+        )
 
     def _without_change_sets(self, fallback: StructType) -> Version:
         """The current version, compacted if need be, since pending changes would hide rows added later."""
@@ -201,12 +283,16 @@ class Table:
         return sum((self.folder / name).size() for name in folders)
 
     def _new_folder(self) -> NewFolder:
-        return self.folder.new_child(_FOLDER_PREFIX)
+        folder = self.folder.new_child(_FOLDER_PREFIX)
+        _written_here[folder.path] = folder
+        return folder
 
     def _publish(self, old: Version, **fields) -> None:
         new = dataclasses.replace(old, number=old.number + 1, **fields)
         self._versions.publish_text(_version_file(new.number), new.to_json())
         self._latest = new
+        if new.sql_name:
+            point_name_at(self.folder, new)
 
 
 def _having_taken(version: Version, load: Load | None, folder: NewFolder) -> Version:

@@ -1,12 +1,14 @@
 """The record that publishes a table: which folders hold its rows, and which loads it has taken."""
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
 from edumart.storage.layout import Layout
 
+_RUN = "run:"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -18,6 +20,11 @@ class Load:
     name: str
     sequence: int = 0
 
+    @classmethod
+    def of_run(cls, run_id: str) -> "Load":
+        """A whole run. Unlike a delivery, a finished run stays finished when a later one rebuilds its tables."""
+        return cls(_RUN + run_id)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,10 +40,15 @@ class Version:
     # For each name of a load: its latest sequence, and the folder that it wrote.
     loads: dict[str, tuple[int, str]] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    # The database and the name under which Spark's catalog shows the table, if it does.
+    sql_name: list[str] | None = None
 
     def has_taken(self, load: Load | None) -> bool:
         return load is not None and load.name in self.loads and self.loads[load.name][0] >= load.sequence
 
+    def without_deliveries(self) -> "Version":
+        return replace(self, loads={name: load for name, load in self.loads.items() if name.startswith(_RUN)})
+
     def folder_of(self, load: Load) -> str:
         """The folder that `load` wrote. It must be the latest load of its name."""
         sequence, folder = self.loads.get(load.name, (None, None))

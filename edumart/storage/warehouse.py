@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,10 +50,13 @@ class Layer:
         """The names of the tables that exist."""
         return [name for name in self.folder.names() if Table(self.folder / name).exists()]
 
-    def retired_folders(self) -> list[str]:
-        """The `retired_folders` of all tables, dropped ones included."""
-        tables = [Table(self.folder / name) for name in self.folder.names()]
-        return [path for table in tables for path in table.retired_folders()]
+    def all_tables(self) -> dict[str, Table]:
+        """Every table by its name, dropped ones included."""
+        return {name: Table(self.folder / name) for name in self.folder.names()}
+
+    def retired_folders(self) -> dict[str, datetime]:
+        """The `retired_folders` of all tables."""
+        return dict(entry for table in self.all_tables().values() for entry in table.retired_folders().items())
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,11 @@ class Warehouse:
         for layer in self.layers().values():
             layer.check_reachable()
 
+    def all_tables(self) -> dict[str, Table]:
+        """Every table by a name such as `core.dim_user`, dropped ones included."""
+        layers = self.layers().items()
+        return {f"{label}.{name}": table for label, layer in layers for name, table in layer.all_tables().items()}
+
     def table(self, qualified_name: str) -> Table:
         """The table of a name such as `core.dim_user`."""
         layer, _, name = qualified_name.partition(".")

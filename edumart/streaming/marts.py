@@ -11,6 +11,7 @@ from edumart.operators.frames import filled
 from edumart.operators.joins import salted_join
 from edumart.plans.basics import course_lessons
 from edumart.sources.parquet import read_table, read_tables, stream_tables
+from edumart.storage.scratch import Scratch
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 from edumart.streaming.runner import StreamRun
@@ -44,9 +45,11 @@ def stream_course_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_inactive_users(
-    enrollments: DataFrame, views: DataFrame, updater: InactiveUsersUpdater, run: StreamRun
+    enrollments: DataFrame | None, views: DataFrame, updater: InactiveUsersUpdater, run: StreamRun
 ) -> StreamingQuery:
     """Keep the inactive users mart current. One query reads both streams, so the mart has one writer."""
+    if enrollments is None:
+        return run.start(views, lambda batch, load: updater.apply(batch.limit(0), batch, load))
     return run.start_together([enrollments.select("user_id"), views], updater.apply)
 
 
@@ -71,8 +74,9 @@ def start_hourly_course_views(
     tally, listed = hourly_tally(marts), course_lessons(lessons)
 
     def count(batch: DataFrame, load: Load) -> None:
-        in_courses = salted_join(batch, listed, "lesson_id")
-        tally.add(in_courses.withColumn("hour_start", hour_of("viewed_at")), load)
+        in_courses = salted_join(batch, listed, "lesson_id").withColumn("hour_start", hour_of("viewed_at"))
+        with Scratch(batch.sparkSession) as scratch:
+            tally.add(scratch.keep(in_courses.select("course_id", "hour_start", "user_id")), load)
 
     return run.start(filled(views, "lesson_id", "viewed_at"), count)
 

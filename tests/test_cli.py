@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 
 from edumart import schemas
+from edumart.catalog import ready_queries
 from edumart.cli import main
 from edumart.cli.streams import STREAMS
 from edumart.jobs import accounts, full_run, mart_runs, view_loads
 from edumart.jobs.core import load_star
 from edumart.plain_sql import plain_sql
+from edumart.plans.star import DIMENSIONS
 from edumart.reports.learners import study_streaks
 from edumart.sources.database import Database
 from edumart.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, duckdb_result, tuples
 
 
 @pytest.fixture
@@ -111,8 +113,8 @@ def test_a_mart_is_defined_in_sql_queried_and_dropped(spark, run, warehouse, sma
     statement = "SELECT title, lessons FROM {mart.sizes} JOIN {core.dim_course} USING (course_id)"
     run("sql", statement, "--output", tmp_path / "result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("SQL", 3), ("Spark", 1)])
-    run("register", "--database", "catalog_sizes")
-    assert spark.table("catalog_sizes.sizes").count() == 3
+    run("register", *(f"--database={layer}=sizes_{layer}" for layer in warehouse.layers()))
+    assert spark.table("sizes_mart.sizes").count() == 3
     run("drop", "mart.sizes")
     run("retired")
     assert "/mart/sizes/rows-" in capsys.readouterr().out
@@ -129,16 +131,48 @@ def test_an_export_can_be_staged_again(spark, run, warehouse, awkward, awkward_d
     assert_rows(spark.read.parquet(str(tmp_path / "pages")).drop("position", "page"), awkward.read("users"))
 
 
+# Each stream with the table that it keeps and the query that says what this must hold.
+STREAMED = {
+    "view-fact": ("core.fact_lesson_views", "stream_fact_lesson_views"),
+    "distinct-views": ("staging.distinct_lesson_views", "stream_view_dedup"),
+    "user-changes": ("core.dim_user", "stream_user_upsert"),
+    "lesson-popularity": ("mart.lesson_popularity_summary", "stream_lesson_popularity"),
+    "inactive-users": ("mart.inactive_users_summary", "stream_inactive_users"),
+    "course-completion": ("mart.course_completion_rate", "stream_course_completion"),
+    "hourly-views": ("mart.hourly_course_views", "stream_hourly_course_views"),
+    "sessions": ("mart.study_sessions", "stream_study_sessions"),
+    "activation": ("mart.enrollment_activation", "stream_enrollment_activation"),
+}
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_each_stream_writes_to_the_warehouse(side_by_side, spark, small, awkward_dir, tmp_path, name):
+def test_each_stream_fills_its_table(side_by_side, spark, awkward, awkward_dir, tmp_path, name):
     def check(name):
-        root = tmp_path / name
+        root, (table, query) = tmp_path / name, STREAMED[name]
         warehouse = Warehouse.at(spark, str(root))
-        load_star(small, warehouse.core)
-        published = set(root.glob("*/*/_versions/*.json"))
+        load_star(awkward, warehouse.core, [*DIMENSIONS, "fact_enrollments"])
         places = ["--source", awkward_dir, "--warehouse", str(root), "--checkpoint", str(root / "progress")]
         assert main(["stream", name, *places]) == 0
-        assert set(root.glob("*/*/_versions/*.json")) > published
+        expected, stored = duckdb_result(plain_sql(ready_queries()[query]), awkward_dir), warehouse.read(table)
+        columns = [column for column in expected.column_names if column in stored.columns]
+        assert len(columns) > 2
+        assert_rows(stored.select(columns), tuples(expected.select(columns)))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", ["lesson-popularity", "inactive-users", "course-completion"])
+def test_a_stream_continues_from_a_full_run(side_by_side, spark, awkward_dir, tmp_path, name):
+    def check(name):
+        root = tmp_path / name
+        places, warehouse = ["--source", awkward_dir, "--warehouse", str(root)], Warehouse.at(spark, str(root))
+        assert main(["run", "--run-id", "first", *places]) == 0
+        for stream in (name, "view-fact"):
+            progress = ["--checkpoint", str(root / stream)]
+            assert main(["stream", stream, "--views", "lesson_views_next", *progress, *places]) == 0
+        streamed = tuples(warehouse.read(STREAMED[name][0]))
+        assert main(["refresh-marts", *places[2:]]) == 0
+        assert_rows(warehouse.read(STREAMED[name][0]), streamed)
 
     side_by_side(check)
 

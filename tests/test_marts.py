@@ -11,9 +11,7 @@ from hypothesis import strategies as st
 from edumart import schemas
 from edumart.jobs import mart_runs
 from edumart.jobs.core import append_views, load_star
-from edumart.jobs.mart_updates import CompletionUpdater
 from edumart.jobs.marts import (
-    COURSE_COMPLETION,
     INACTIVE_USERS,
     LESSON_POPULARITY,
     STANDARD_MARTS,
@@ -24,14 +22,12 @@ from edumart.jobs.marts import (
     refresh,
     stored_definition,
 )
-from edumart.jobs.registration import VERSIONS_KEPT, register_marts
 from edumart.plain_sql import plain_sql
 from edumart.plans.star import UnstoredStar
 from edumart.session import run_together
 from edumart.sources.parquet import ParquetFolder
-from edumart.storage.changes import removals
 from edumart.storage.table import MissingTable
-from edumart.storage.versions import Load
+from edumart.storage.warehouse import Warehouse
 from tests.samples import at, write_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_result, executed_plan, frame, tuples
 
@@ -162,24 +158,13 @@ def test_a_mart_has_exactly_one_definition(definition):
         Mart("name", "key", **definition)
 
 
-def test_an_updater_takes_over_a_mart_that_was_built_in_full(small, loaded):
-    create_marts(loaded.core, loaded.mart, [COURSE_COMPLETION])
-    updater = CompletionUpdater(loaded.mart, *map(small.read, ("users", "courses", "lessons", "enrollments")))
-    updater.apply(small.read("lesson_views"), Load("all views"))
-    assert_rows(updater.read(), COMPLETION)
-
-
-def test_registered_marts_are_read_by_name_and_follow_changes(spark, loaded):
+def test_a_refresh_keeps_the_number_of_buckets(spark, loaded, tmp_path):
     create_marts(loaded.core, loaded.mart, [INACTIVE_USERS])
-    (name,) = register_marts(loaded.mart, "reporting")
-    first = spark.sql(f"SELECT * FROM {name}")
-    for user, left in ((3, INACTIVE[1:]), (5, [])):
-        gone = removals(frame(spark, [(user,)], "user_id bigint"))
-        loaded.mart.table(INACTIVE_USERS.name).upsert(gone, ["user_id"])
-        assert register_marts(loaded.mart, "reporting") == register_marts(loaded.mart, "reporting")
-        assert_rows(spark.table(name), left)
-    assert len(spark.catalog.listTables("reporting")) == 1 + VERSIONS_KEPT
-    assert_rows(first, INACTIVE)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    later = Warehouse.at(session, str(tmp_path / "warehouse"))
+    refresh(later.core, later.mart)
+    assert later.mart.table(INACTIVE_USERS.name).version().layout.buckets == 8
 
 
 @pytest.mark.parametrize(("rows", "buckets"), [(10, 8), (10**9, 64), (10**13, 1_000)])

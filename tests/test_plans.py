@@ -6,9 +6,12 @@ from decimal import Decimal
 import pytest
 
 from edumart import schemas
+from edumart.jobs.core import load_star
 from edumart.jobs.exports import sorted_page
 from edumart.jobs.mart_runs import course_completion_rate, inactive_users_summary, lesson_popularity_summary
+from edumart.jobs.marts import COURSE_COMPLETION
 from edumart.jobs.tallies import ViewTally
+from edumart.operators.skew import split_hot
 from edumart.plans.star import view_fact
 from edumart.reports.learners import lapsed_learners, study_sessions
 from edumart.reports.progress import completion_all_enrollments
@@ -32,6 +35,14 @@ def verbose_spark(spark):
     return session
 
 
+@pytest.fixture
+def cluster_spark(verbose_spark):
+    """A session that plans as for large tables: many partitions and no broadcasts."""
+    verbose_spark.conf.set("spark.sql.shuffle.partitions", "200")
+    verbose_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return verbose_spark
+
+
 def scans_of(table, plan):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
@@ -60,6 +71,21 @@ def test_sessions_of_ordinary_users_take_one_shuffle(spark, tiny_dir):
     assert executed_plan(study_sessions(spark, tiny_dir)).count("Exchange") == 1
 
 
+def test_the_views_of_a_hot_user_are_scanned_once_with_a_pushed_filter(cluster_spark, tiny_dir):
+    (views,) = read_tables(cluster_spark, tiny_dir, "lesson_views")
+    _, hot = split_hot(views.where("user_id IS NOT NULL"), ["user_id"])
+    (scan,) = scans_of("lesson_views", executed_plan(hot))
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(user_id", scan)
+    assert len(scans_of("lesson_views", executed_plan(study_sessions(cluster_spark, tiny_dir)))) == 1
+
+
+def test_the_completion_mart_reads_each_table_once(cluster_spark, awkward, layer):
+    load_star(awkward, layer)
+    plan = executed_plan(COURSE_COMPLETION.rows(Layer(cluster_spark, layer.folder.path)))
+    assert [len(scans_of(name, plan)) for name in schemas.STAR] == [1] * 5
+    assert plan.count("Exchange") <= 13
+
+
 def test_an_early_page_does_not_sort_the_table(spark, tiny_dir):
     plan = executed_plan(sorted_page(spark, tiny_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
