@@ -150,4 +150,5 @@ def _brute_force(
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         asking, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
         found = best[asking, places]
-        yield pa.record_batch({"query": asking, "vec_id": ids[found], "list": lists[found], "score": scores[asking, found]})
+        columns = {"query": asking, "vec_id": ids[found], "list": lists[found], "score": scores[asking, found]}
+        yield pa.record_batch(columns)

@@ -52,6 +52,7 @@ def with_clashing_columns(docs):
 
 
 def write_corpus(folder: Path, **tables: pa.Table) -> str:
+    folder.mkdir(exist_ok=True)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -98,7 +98,8 @@ def test_odd_rows_have_their_defined_results(adverse_spark):
 
 
 def test_a_conversation_with_most_of_all_rows_is_rendered_in_parts(adverse_spark):
-    rows = [(None, 0, "system", "Be [INST] brief")] + [(None, n, ("user", "assistant")[n % 2], "é") for n in range(1, 1_000)]
+    rows = [(None, 0, "system", "Be [INST] brief")]
+    rows += [(None, n, ("user", "assistant")[n % 2], "é") for n in range(1, 1_000)]
     turns = frame(adverse_spark, rows + [(n % 5, n, "assistant", "ok") for n in range(400)], TURNS)
     form = ChatFormat(Template(INSTRUCT, {"bos": "<s>"}), Escaper(["[INST]", "<s>"]))
     whole = form.template.render([form.message({"role": role, "text": text}) for *_, role, text in rows])

@@ -32,7 +32,8 @@ def test_texts_that_end_or_differ_at_any_border_of_a_digit_are_told_apart(spark)
 def test_a_third_of_all_rows_may_be_copies(adverse_spark):
     text = F.when(F.col("id") % 3 == 0, "the same").otherwise(F.concat(F.lit("x" * 300), "id"))
     marks = mark_exact_duplicates(adverse_spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
-    assert_rows(marks.groupBy("group_size", "kept").count(), [(1, True, 20_000), (10_000, True, 1), (10_000, False, 9_999)])
+    expected = [(1, True, 20_000), (10_000, True, 1), (10_000, False, 9_999)]
+    assert_rows(marks.groupBy("group_size", "kept").count(), expected)
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):

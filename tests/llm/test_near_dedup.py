@@ -37,7 +37,10 @@ def test_components_equal_those_of_comparing_all_pairs(adverse_spark, tmp_path):
     assert 10 < len(set(labels)) < len(set(prints)) - 10
 
     folder = write_corpus(tmp_path, documents=frame(adverse_spark, rows, DOCS).toArrow())
-    expected = [(row[0], f"{own:016x}", rows[label][0], labels.count(label)) for row, own, label in zip(rows, prints, labels)]
+    expected = [
+        (doc_id, f"{own:016x}", rows[label][0], labels.count(label))
+        for (doc_id, _), own, label in zip(rows, prints, labels)
+    ]
     assert_rows(near_duplicate_components(adverse_spark, folder), expected)
 
 

@@ -19,7 +19,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def clustered(count, dimensions=128):
     pick = np.random.default_rng(0)
-    return pick.normal(size=(100, dimensions))[pick.integers(0, 100, count)] + 0.3 * pick.normal(size=(count, dimensions))
+    centres = pick.normal(size=(100, dimensions))
+    return pick.choice(centres, count) + 0.3 * pick.normal(size=(count, dimensions))
 
 
 def checked_recall(found, vectors, queries):
@@ -32,7 +33,8 @@ def checked_recall(found, vectors, queries):
     for query, own in lists.items():
         scores = (unit(vectors) * unit(vectors)[query]).sum(axis=1)
         scores[query] = -math.inf
-        assert own == sorted(own) and [-score for score, _ in own] == pytest.approx([scores[n] for _, n in own], abs=1e-12)
+        assert own == sorted(own)
+        assert [-score for score, _ in own] == pytest.approx([scores[vec_id] for _, vec_id in own], abs=1e-12)
         hits += len({vec_id for _, vec_id in own} & set(np.argsort(-scores, kind="stable")[:5]))
     return hits / (5 * len(queries))
 
@@ -82,7 +84,8 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1e200, 0.0]), (1, [3e-200, 4e-200]), (2, [-1.0]), (3, [0.0, 1.0]), (3, [2.0, 0.0]), (None, [1.0, 0.0])]
     vectors = with_clashing_columns(frame(spark, rows * 2 + list(enumerate(unusable, 10)), VECTORS))
     found = search(build_index(vectors), vectors.where("vec_id = 0 OR vec_id >= 10"))
-    assert_rows(found.selectExpr("query_id", "rank", "vec_id", "round(score, 12)"), [(0, 1, 3, 1), (0, 2, 1, 0.6), (0, 3, 2, -1)])
+    expected = [(0, 1, 3, 1), (0, 2, 1, 0.6), (0, 3, 2, -1)]
+    assert_rows(found.selectExpr("query_id", "rank", "vec_id", "round(score, 12)"), expected)
 
 
 @pytest.mark.parametrize(("indexed", "asked"), [(0, 1), (1, 0), (1, 1)])

@@ -25,7 +25,8 @@ def test_every_stages_decisions_take_effect(spark, sample_data):
         docs, texts[name] = result, tuples(result.select("doc_id", "text"))
     clean, trimmed, distinct, mixed = texts.values()
 
-    labels = Counter((toxic, doc_id in dict(clean)) for doc_id, _, toxic in tuples(read_corpus(spark, folder, "labels")))
+    labelled = tuples(read_corpus(spark, folder, "labels"))
+    labels = Counter((toxic, doc_id in dict(clean)) for doc_id, _, toxic in labelled)
     assert labels[0, True] > 50 * labels[0, False] and labels[1, False] > labels[1, True]
     lines = [line for _, text in trimmed for line in text.split("\n") if any(map(str.isalpha, line))]
     assert len(lines) == len(set(lines)) and dict(trimmed).keys() < dict(clean).keys()
@@ -36,11 +37,12 @@ def test_every_stages_decisions_take_effect(spark, sample_data):
 
 
 @pytest.mark.parametrize("size", [len(odd_documents()), 0])
-def test_odd_and_empty_tables_go_through_all_stages(side_by_side, spark, tmp_path_factory, size):
+def test_odd_and_empty_tables_go_through_all_stages(side_by_side, spark, tmp_path, size):
     def check(size):
-        docs = with_clashing_columns(frame(spark, odd_documents()[:size], DOCS)).withColumn("source", F.lit(None).cast("string"))
+        docs = with_clashing_columns(frame(spark, odd_documents()[:size], DOCS))
+        docs = docs.withColumn("source", F.lit(None).cast("string"))
         labels = frame(spark, [(1, 1), (7, 0), (None, None)][:size], "doc_id bigint, toxic int")
-        folder = write_corpus(tmp_path_factory.mktemp(f"corpus{size}-"), documents=docs.toArrow(), labels=labels.toArrow())
+        folder = write_corpus(tmp_path / str(size), documents=docs.toArrow(), labels=labels.toArrow())
         packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, folder).select("doc_id"))}
         assert packed & {1, 2, 3, 4, 8, 9} == ({4, 8} if size else set())
 

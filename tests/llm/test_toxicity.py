@@ -20,7 +20,10 @@ MODEL = ToxicityModel({"idiot": 1, "loser": 1, "trash": 1, "shut up": 1}, ["tras
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOT!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "i̶diot", "@idiot", "1o$3r", "tr@sh", "Shut,\n up"],
+    [
+        *["IDIOT!", "@idiot", "Shut,\n up", "1d10t", "id!ot", "1o$3r", "tr@sh"],
+        *["іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "i\u0336diot"],
+    ],
 )
 def test_disguised_terms_are_found(text):
     assert MODEL.scorer()(f"what a {text} here") > 0.5

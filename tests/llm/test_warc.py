@@ -72,7 +72,8 @@ def test_payloads_survive_and_small_ones_are_never_revisits(spark, tmp_path):
     large = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     write_warc(frame(spark, [(1, "a", "x"), (2, "b", "x"), (3, "c", large), (4, "d", large)], PAGES), str(tmp_path), 2)
     records = read_warc(spark, str(tmp_path), range_bytes=100)
-    expected = [("a", "response", b"x"), ("b", "response", b"x"), ("c", "revisit", b""), ("d", "response", large.encode())]
+    expected = [("a", "response", b"x"), ("b", "response", b"x")]
+    expected += [("c", "revisit", b""), ("d", "response", large.encode())]
     assert_rows(records.select("url", "record_type", "payload"), expected)
     assert_rows(resolve_revisits(records.where("url = 'c'")), [(3, None, None, "revisit", None)])
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.iterdir())
