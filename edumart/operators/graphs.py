@@ -23,6 +23,14 @@ WEIGHT_UNITS = 1_000_000
 HOPS_PER_MERGE = 16
 
 
+class _Passes(Scratch):
+    """Stores the passes of a shrinking graph. One that is down to a single partition's worth is not shuffled."""
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        stored = super().keep(rows)
+        return stored.coalesce(1) if estimated_bytes(stored) <= MIN_PARTITION_BYTES else stored
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge to another, the smallest node of its `component`, and the component's `size`.
 
@@ -30,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor in expectation, so even long chains need only logarithmically many passes (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    with Scratch(edges.sparkSession) as scratch:
+    with _Passes(edges.sparkSession) as scratch:
         links, merges = scratch.keep(_undirected(edges)), []
         while not merges or not links.isEmpty():
             merges.append(scratch.keep(_leaders(links, seed=len(merges))))
@@ -93,7 +101,7 @@ def modular_communities(edges: DataFrame) -> DataFrame:
     form the next pass's graph. It ends when no merge gains any. This is greedy agglomeration (Clauset, Newman
     and Moore, 2004) with many merges per pass.
     """
-    with Scratch(edges.sparkSession) as scratch:
+    with _Passes(edges.sparkSession) as scratch:
         back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
         both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), back)), "weight")
         # Whole numbers add up alike in any order, so a recomputed pass breaks ties in the same way.
