@@ -197,11 +197,11 @@ def _block_spans(members: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     readings = (
         members.where((F.col("size") > 0) & (F.col("quota") > 0))
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("round", F.col("epoch") * MAX_SOURCES + F.col("source_no"))
+        .withColumn("lap", F.col("epoch") * MAX_SOURCES + F.col("source_no"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *KEY, "copy"))
     )
     stretch = hash_stretch(members.sparkSession, F.col("draw"))
-    placed = with_offsets(readings, "round", stretch, ["draw", *KEY, "copy"], F.col("size"), "earlier")
+    placed = with_offsets(readings, "lap", stretch, ["draw", *KEY, "copy"], F.col("size"), "earlier")
 
     begin = F.col("epoch") * F.col("source_size") + F.col("earlier")
     end = F.least(begin + F.col("size"), "quota")

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine: probe the lists of an index with an adaptive dimension scan.
 
-A first round scans each query's nearest lists. Its k-th best score is the floor against which a second round
+A first pass scans each query's nearest lists. Its k-th best score is the floor against which a second pass
 tests the candidates of all further lists, so that most are abandoned early (see `dimension_scan`). Both lists
 and the queries that probe them are cut into blocks of bounded size, so neither need fit one task.
 """
@@ -25,7 +25,7 @@ from edumart.llm.vector_index import Quantizer, VectorIndex, build_index, usable
 from edumart.operators.frames import empty_frame
 from edumart.operators.ordering import top_per_key
 
-FIRST_ROUND_SHARE = 1 / 8
+FIRST_PASS_SHARE = 1 / 8
 CELL_VALUES = 2_000_000
 CELL_QUERIES = 2048
 
@@ -87,12 +87,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _route(quantizer: Quantizer, sizes: np.ndarray, probes: int, k: int, batches: Batches) -> Iterator[tuple]:
-    """Each query with the lists of its first and its second round."""
+    """Each query with the lists of its first and its second pass."""
     parts = (batch[start : start + ROWS_AT_ONCE] for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
     for part in parts:
         for row, lists in zip(part.to_pylist(), quantizer.lists_by_nearness(quantizer.originals(part)), strict=True):
             enough = 1 + np.searchsorted(np.cumsum(sizes[lists]), k + 1)
-            near = max(enough, math.ceil(probes * FIRST_ROUND_SHARE))
+            near = max(enough, math.ceil(probes * FIRST_PASS_SHARE))
             yield row["vec_id"], row["embedding"], lists[:near].tolist(), lists[near:probes].tolist()
 
 
@@ -103,14 +103,13 @@ def _probe(index: VectorIndex, queries: DataFrame, k: int, margin: float) -> Dat
     values = index.sizes[demand["list"].to_numpy()] * len(index.quantizer.rotation)
     cuts = {"shards": -(-values // CELL_VALUES), "lanes": -(-demand["count"].to_numpy() // CELL_QUERIES)}
 
-    def with_cuts(rows: DataFrame) -> DataFrame:
-        layout = rows.sparkSession.createDataFrame(pa.table({"list": demand["list"], **cuts}))
-        return rows.join(F.broadcast(layout.where(F.col("shards") > 0)), "list")
-
-    asking = with_cuts(probing).selectExpr(
+    # One row per list, and the index's sample bounds the number of lists.
+    layout = queries.sparkSession.createDataFrame(pa.table({"list": demand["list"], **cuts}))
+    layout = F.broadcast(layout.where(F.col("shards") > 0))
+    asking = probing.join(layout, "list").selectExpr(
         "*", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(query_id), lanes) AS lane"
     )
-    listed = with_cuts(index.rows).selectExpr(
+    listed = index.rows.join(layout, "list").selectExpr(
         "*", "pmod(xxhash64(vec_id), shards) AS shard", "explode(sequence(0, lanes - 1)) AS lane"
     )
     quantizer = index.quantizer

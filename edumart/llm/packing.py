@@ -49,6 +49,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
+    # The capacity bounds the histogram and the plan: some thousand rows for 2,048 tokens.
     runs = F.broadcast(spark.createDataFrame(_runs(plan_packing(histogram, capacity))))
     ranked = with_offsets(rows, "length", hash_stretch(spark, F.col("draw")), ["draw"], F.lit(1), "rank")
     return (
