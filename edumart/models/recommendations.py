@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from edumart.functions.times import midnight
 from edumart.operators.baskets import most_similar
 from edumart.operators.frames import counted, distinct_filled, union_all
-from edumart.operators.joins import lookup_join
+from edumart.operators.joins import lookup_join, salted_join
 from edumart.operators.ordering import count_up, number_rows, top_per_key
 from edumart.operators.skew import split_hot
 from edumart.plans.basics import ENROLLMENT
@@ -91,7 +91,7 @@ def _by_popularity(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """Per user, `offers` of enough of the most popular courses that `k` remain whichever they have taken."""
     wanted = count_up(counted(taken, ["user_id"], "courses"), F.col("courses") + k, "position")
     offer = _offer("course_id", POPULARITY_WEIGHT * F.col("share"))
-    return lookup_join(wanted, ranking, "position").select("user_id", F.array(offer).alias("offers"))
+    return salted_join(wanted, ranking, "position").select("user_id", F.array(offer).alias("offers"))
 
 
 def _best(offers: DataFrame, k: int) -> DataFrame:

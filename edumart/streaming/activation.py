@@ -44,6 +44,7 @@ class ActivationTracker:
         if self.activations.has_taken(load):
             return
         in_courses = salted_join(complete_views(views), self.listed, "lesson_id")
+        self.views.merge_small_folders()
         self.views.append(in_courses.select(COURSE_VIEWS.names), load)
         signups, new_views = distinct_filled(enrollments, *SIGNUP), self.views.written_by(load)
         with Scratch(self.activations.spark) as scratch:

@@ -43,6 +43,7 @@ def start_view_dedup(views: DataFrame, staging: Layer, run: StreamRun) -> Stream
     staged = distinct_views(staging)
 
     def append_new(batch: DataFrame, load: Load) -> None:
+        staged.merge_small_folders()
         staged.append(unseen(batch.distinct(), staged.read_near(batch, "viewed_at"), batch.columns), load)
 
     return run.start(views, append_new)
