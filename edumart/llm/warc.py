@@ -32,6 +32,8 @@ RECORDS = (
     "headers map<string, string>, payload binary, payload_digest string"
 )
 
+_CONTENT = ["digest", "check", "size"]
+
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the archives at `path`, with the columns of `RECORDS`.
@@ -58,22 +60,21 @@ def write_warc(
     captures = captures.withColumn("serial", F.monotonically_increasing_id())
     page = F.struct("page_id", "url", "serial").alias("page")
     # SHA-1 alone would let a crafted page pass for another.
-    content = F.struct(
-        F.sha1("payload").alias("sha1"), F.xxhash64("payload").alias("check"), F.length("payload").alias("bytes")
-    ).alias("content")
+    content = F.sha1("payload").alias("digest"), F.xxhash64("payload").alias("check"), F.length("payload").alias("size")
     is_small = F.length("payload") < min_revisit_bytes if min_revisit_bytes > 0 else F.lit(False)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     with Steps(pages.sparkSession) as steps:
-        listed = steps.keep(captures.where(~is_small).select(page, content))
-        originals = steps.keep(listed.groupBy("content").agg(F.max("page").alias("original")))
-        payloads = captures.where(~is_small).select(content, "payload").dropDuplicates(["content"])
+        listed = steps.keep(captures.where(~is_small).select(page, *content))
+        originals = steps.keep(listed.groupBy(_CONTENT).agg(F.max("page").alias("original")))
+        payloads = captures.where(~is_small).select(*content, "payload").dropDuplicates(_CONTENT)
         records = [
-            payloads.join(originals.toDF("content", "page"), "content"),
-            lookup_join(listed, originals, "content").where(F.col("page") != F.col("original")),
-            captures.where(is_small).select(page, content, "payload"),
+            payloads.join(originals.withColumnRenamed("original", "page"), _CONTENT),
+            lookup_join(listed, originals, _CONTENT).where(F.col("page") != F.col("original")),
+            captures.where(is_small).select(page, *content, "payload"),
         ]
-        return write_files(union_all(records), path, ".warc.gz", partial(_write, stamp, level), "records long")
+        rows = union_all(records).drop("check")
+        return write_files(rows, path, ".warc.gz", partial(_write, stamp, level), "records long")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -135,28 +136,30 @@ def _write(date: str, level: int, stream: pa.NativeFile, batches: Batches) -> It
     yield pa.record_batch({"records": [records]})
 
 
-def _member(date: str, level: int, page: dict, content: dict, payload: bytes | None, original: dict | None) -> bytes:
+def _member(
+    date: str, level: int, page: dict, digest: str, size: int, payload: bytes | None, original: dict | None
+) -> bytes:
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, content, date),
+        "WARC-Record-ID": _record_id(page, digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": _uri(page["url"]),
-        "WARC-Payload-Digest": f"sha1:{_base32(bytes.fromhex(content['sha1']))}",
+        "WARC-Payload-Digest": f"sha1:{_base32(bytes.fromhex(digest))}",
         "Content-Type": "application/http; msgtype=response",
         PAGE_HEADER: page["page_id"],
     }
     if original:
         headers |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, content, date),
+            "WARC-Refers-To": _record_id(original, digest, date),
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    return encode_member(headers, HTTP_HEAD % content["bytes"] + (payload or b""), level)
+    return encode_member(headers, HTTP_HEAD % size + (payload or b""), level)
 
 
-def _record_id(page: dict, content: dict, date: str) -> str:
-    name = ascii((*page.values(), content["sha1"], date))
+def _record_id(page: dict, digest: str, date: str) -> str:
+    name = ascii((*page.values(), digest, date))
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
