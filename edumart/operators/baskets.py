@@ -22,6 +22,8 @@ NARROW_BASKET = 64
 ITEMS_PER_LANE = 1024
 # Wide baskets are searched for partners of at least these similarities in turn, until an item has enough.
 SIMILARITY_STEPS = (0.8, 0.7, 0.6, 0.5, 0.35, 0.2, 0.1, 0.0)
+# The remaining steps are skipped once finishing takes no more than this many tests per row.
+LAST_TESTS_PER_ROW = 8
 
 _PAIR = ["item", "support", "other", "other_support"]
 
@@ -77,7 +79,7 @@ class _WideBaskets:
     """
 
     def __init__(self, members: DataFrame, narrow: int, min_shared: int, scratch: Scratch):
-        self.narrow, self.min_shared, self.scratch = narrow, min_shared, scratch
+        self.min_shared, self.scratch = min_shared, scratch
         wide = members.where(F.col("width") > narrow)
         numbers = number_rows(wide.select("width", "basket").distinct(), ["width", "basket"], "number", scratch)
         numbered = lookup_join(wide, numbers.drop("width"), "basket").withColumn("word", word_of(F.col("number")))
@@ -109,7 +111,7 @@ class _WideBaskets:
         to each of the `SIMILARITY_STEPS` in turn, for the items that the step before left short of partners.
         """
         offers, searched = self.scratch.keep(self._offers(k)), float("inf")
-        cheap = self.narrow * self.entries.count()
+        cheap = LAST_TESTS_PER_ROW * self.entries.count()
         for step in SIMILARITY_STEPS:
             best = self.scratch.keep(best)
             floors = best.where(F.col("place") == k).select("item", F.col("similarity").alias("floor"))
