@@ -152,7 +152,8 @@ def test_each_stream_fills_its_table(side_by_side, spark, awkward, awkward_dir,
         warehouse = Warehouse.at(spark, str(root))
         load_star(awkward, warehouse.core, [*DIMENSIONS, "fact_enrollments"])
         places = ["--source", awkward_dir, "--warehouse", str(root), "--checkpoint", str(root / "progress")]
-        assert main(["stream", name, *places]) == 0
+        overlapping = ["--views", "lesson_views", "lesson_views_next"] if name == "distinct-views" else []
+        assert main(["stream", name, *places, *overlapping]) == 0
         expected, stored = duckdb_result(plain_sql(ready_queries()[query]), awkward_dir), warehouse.read(table)
         columns = [column for column in expected.column_names if column in stored.columns]
         assert len(columns) > 2

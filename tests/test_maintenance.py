@@ -9,7 +9,7 @@ from edumart import schemas
 from edumart.functions.casts import conform
 from edumart.jobs import accounts, mart_updates, view_loads
 from edumart.jobs.core import load_star, star_table
-from edumart.jobs.erasure import PERSONAL_TABLES, erase_accounts
+from edumart.jobs.erasure import erase_accounts
 from edumart.jobs.marts import COURSE_COMPLETION
 from edumart.jobs.snapshots import merge_snapshot
 from edumart.plain_sql import plain_sql
@@ -86,7 +86,7 @@ def test_no_current_file_holds_an_erased_account(spark, small, layer, stopping):
     layer.table("dim_user").upsert(removals(closed), ["user_id"])
     restart_until_done(lambda: erase_accounts(stopping, closed))
 
-    for name in PERSONAL_TABLES:
+    for name in ("dim_user", "fact_enrollments", VIEW_FACT):
         assert spark.read.parquet(*layer.read(name).inputFiles()).where("user_id = 1").isEmpty()
     again = erase_accounts(layer, closed).select("table_name", "rows_removed", "rows_after")
     assert_rows(again, [("dim_user", 0, 4), ("fact_enrollments", 0, 8), (VIEW_FACT, 0, 5)])
