@@ -35,7 +35,7 @@ from edumart.plans.star import FACTS, VIEW_FACT, of_listed_lessons
 from edumart.sources.parquet import read_table, read_tables
 from edumart.storage.changes import removals
 from edumart.storage.table import Table
-from edumart.storage.versions import Load, Version
+from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
 
 LESSON_SETS = schemas.columns(user_id=schemas.ID, course_id=schemas.ID, word=schemas.ID, bits=schemas.ID)
@@ -57,33 +57,36 @@ class MartUpdater(ABC):
 
     def _update(self, load: Load, add_to_state: Callable[[], None]) -> None:
         """Apply a delivery, unless the mart has it already: from this updater, or from the facts of its build."""
-        if self.mart.has_taken(load):
+        version, facts = self.mart.version(), self._facts_of_build()
+        if version.has_taken(load) or any(table.version(number).has_taken(load) for table, number in facts.values()):
             return
-        built = self.mart.version()
-        if self.mart.exists() and not built.properties.get("incremental"):
-            facts = self._facts_of(built)
-            if any(table.version(number).has_taken(load) for table, number in facts.values()):
-                return
+        if self.mart.exists() and not version.properties.get("incremental"):
+            if not facts or self._stored_definition().plan != self.definition.plan:
+                raise ValueError(f"{self.definition.name} was not built from stored facts by the standard plan")
             rows = {name: table.read_as_of(number) for name, (table, number) in facts.items()}
-            self._restart(rows, Load("full build", built.number))
+            self._restart(rows, Load("full build", version.number))
         add_to_state()
         self._publish(load)
 
-    def _facts_of(self, built: Version) -> dict[str, tuple[Table, int]]:
-        """Each fact with the version from which the mart was built. Refuses a mart that counts otherwise."""
-        stored = stored_definition(self.marts, self.definition.name)
-        if stored.plan != self.definition.plan or "core" not in built.properties:
-            raise ValueError(f"{stored.name} was not built from a stored star schema by the standard plan")
-        core, versions = Layer(self.marts.spark, built.properties["core"]), built.properties["built_from"]
-        return {name: (core.table(name), number) for name, number in versions.items() if name in FACTS}
+    def _facts_of_build(self) -> dict[str, tuple[Table, int]]:
+        """Each fact with the version from which the mart was last built in full, if it ever was."""
+        notes = self.mart.version().properties
+        if "core" not in notes:
+            return {}
+        core = Layer(self.marts.spark, notes["core"])
+        return {name: (core.table(name), number) for name, number in notes["built_from"].items() if name in FACTS}
+
+    def _stored_definition(self) -> Mart:
+        return stored_definition(self.marts, self.definition.name) if self.mart.exists() else self.definition
 
     def _publish(self, load: Load | None) -> None:
         """Upsert what `load` changed. The first time, the mart is written in full, with today's dimensions."""
-        if self.mart.version().properties.get("incremental"):
+        notes = self.mart.version().properties
+        if notes.get("incremental"):
             self.mart.upsert(self._changed_rows(load), self.keys, load)
         else:
-            definition = stored_definition(self.marts, self.definition.name) if self.mart.exists() else self.definition
-            store_mart(self.marts, definition, self._all_rows(), load, incremental=True)
+            origin = {name: notes[name] for name in ("core", "built_from") if name in notes}
+            store_mart(self.marts, self._stored_definition(), self._all_rows(), load, incremental=True, **origin)
 
     @abstractmethod
     def _restart(self, facts: Mapping[str, DataFrame], load: Load) -> None:

@@ -40,8 +40,8 @@ def test_updates_of_a_built_mart_equal_a_refresh(side_by_side, spark, awkward, t
         stopping = StoppingLayer(spark, marts.folder.path)
         load_star(awkward, core)
         create_marts(core, marts, [mart])
-        # The second delivery reaches the mart by a refresh first, so the updater must not count it again.
-        for part, refreshed in enumerate([False, True, False, False]):
+        # Part 1 reaches the mart by a refresh, so the updater must not count it, neither then nor later.
+        for part, refreshed in [(0, False), (1, True), (2, False), (3, False), (1, False)]:
             views, load = awkward.read("lesson_views_next").where(f"pmod(hash(*), 4) = {part}"), Load(f"part {part}")
             append_views(core, views, load)
             if refreshed:
