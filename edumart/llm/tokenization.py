@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 
 from edumart.llm.batches import chunks, ranges
 
-SPLIT_BYTES_AT_ONCE = 16 * 1024 * 1024
+SPLIT_BYTES_AT_ONCE = 4 * 1024 * 1024
 ENCODED_BYTES_AT_ONCE = 64 * 1024
 # Bounds a worker's memory. Words beyond it are encoded again whenever they come.
-REMEMBERED_IDS = 12_000_000
+REMEMBERED_IDS = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +74,7 @@ class _Encoder:
             starts, sizes, ids = self._borders[entries], np.diff(self._borders)[entries], self._ids
             for codes in np.split(coded.indices.to_numpy(), words.offsets.to_numpy()[1:-1]):
                 yield ids[ranges(starts[codes], sizes[codes])]
+            pa.default_memory_pool().release_unused()
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of these distinct words is remembered, after encoding those that were not."""
