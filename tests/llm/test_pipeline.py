@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from edumart.llm.corpus import read_corpus
 from edumart.llm.steps import stored
-from tests.llm.corpora import DOCS, odd_documents, with_clashing_columns, write_corpus
+from tests.llm.corpora import DOCS, odd_documents, prose, reworded, with_clashing_columns, write_corpus
 from tests.support import frame, tuples
 
 
@@ -36,6 +36,17 @@ def test_every_stages_decisions_take_effect(spark, sample_data):
     assert Counter(tuples(first_pieces)) == Counter(row[:1] for row in mixed)
 
 
+def test_a_copy_with_a_changed_word_in_several_lines_leaves_no_stub(spark, tmp_path):
+    # The documents and their changed words are made up for the test.
+    lines = [prose(words, words) for words in (8, 12, 16, 20, 30, 40, 60)]
+    copy = [reworded(line, 1, seed) for seed, line in enumerate(lines[:5])] + lines[5:]
+    originals = [(1, "\n".join(lines)), (3, prose(25, 0))]
+    docs = frame(spark, [*originals, (2, "\n".join(copy))], DOCS)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = stored(stage(spark, docs, str(tmp_path)))
+    assert sorted(tuples(docs)) == originals
+
+
 @pytest.mark.parametrize("size", [len(odd_documents()), 0])
 def test_odd_and_empty_tables_go_through_all_stages(side_by_side, spark, tmp_path, size):
     def check(size):
