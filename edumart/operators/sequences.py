@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edumart.functions.times import HOUR, SECOND, interval, time_block
 from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
+from edumart.operators.sizes import spread, tasks_needed
 from edumart.operators.skew import key_hash, nested_hot_keys, split_hot
 from edumart.storage.scratch import materialize
 
@@ -86,7 +87,7 @@ class BlockedTimeline(Timeline):
         blocked, block = self._with_block(rows), [*self.keys, "_block"]
         earlier = F.sum("_sum").over(self._window("_block")) - F.col("_sum")
         sums = blocked.groupBy(block).agg(F.sum(amount).alias("_sum"))
-        shifted = blocked.join(sums.select(*block, earlier.alias("_earlier")), block)
+        shifted = spread(blocked, block).join(sums.select(*block, earlier.alias("_earlier")), block)
         total = F.col("_earlier") + F.sum(amount).over(self._within_block(self.time))
         return shifted.withColumn(name, total).select(*rows.columns, name)
 
@@ -115,7 +116,7 @@ class BlockedTimeline(Timeline):
 
     def _neighbour(self, rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
         within = self._within_block(*order)
-        marked = self._with_block(rows).withColumns(
+        marked = spread(self._with_block(rows), [*self.keys, "_block"]).withColumns(
             {
                 name: F.lag(value).over(within),
                 "_opens": F.lag("_block").over(within).isNull(),
@@ -144,11 +145,12 @@ def along_timelines(
     """Apply `compute`, which treats each key on its own, with the timeline that suits each key's size.
 
     `rows` is sampled, and filtered once for each kind of key, so it should be a stored table or a projection of
-    one. The rows of hot keys, which their timeline goes through several times, are stored.
+    one. The rows of hot keys, which their timeline goes through several times, are stored. A larger table gets
+    more tasks rather than larger ones.
     """
-    heavy_keys, heavy_hours = nested_hot_keys(rows, keys, [time_block(time)])
+    heavy_keys, heavy_hours = nested_hot_keys(rows, keys, [time_block(time)], tasks=tasks_needed(rows))
     ordinary, hot = split_hot(rows, keys, heavy_keys)
-    result = compute(ordinary.repartition(*keys), Timeline(keys, time))
+    result = compute(spread(ordinary.repartition(*keys), keys), Timeline(keys, time))
     if hot is None:
         return result
     crowded = [hour.hash for hour, load in heavy_hours.items() if load >= CROWDED_LOAD]
