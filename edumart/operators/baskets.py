@@ -16,10 +16,13 @@ from edumart.operators.bitsets import id_sets, word_of
 from edumart.operators.frames import counted, distinct_filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.ordering import number_rows, top_per_key
+from edumart.operators.sizes import spread
 from edumart.storage.scratch import Scratch, materialize
 
 NARROW_BASKET = 64
 ITEMS_PER_LANE = 1024
+# Tasks are sized for this many pairs per member of a basket. A narrow one makes `NARROW_BASKET` / 2 at most.
+PAIRS_PER_MEMBER = 8
 # Wide baskets are searched for partners of at least these similarities in turn, until an item has enough.
 SIMILARITY_STEPS = (0.8, 0.7, 0.6, 0.5, 0.35, 0.2, 0.1, 0.0)
 # The remaining steps are skipped once finishing takes no more than this many tests per row.
@@ -169,16 +172,19 @@ def _narrow_pairs(members: DataFrame, narrow: int) -> DataFrame:
     """The pairs, the rarer item first, with the number of narrow baskets `shared`."""
     return (
         members.where(F.col("width").between(2, narrow))
+        .transform(spread, ["basket"], PAIRS_PER_MEMBER)
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.struct("support", "item"))).alias("items"))
         .select("items", F.posexplode("items"))
         .select("col.*", F.inline(_after_position("items")).alias("other_support", "other"))
+        .transform(spread, ["item", "other"], PAIRS_PER_MEMBER)
         .transform(counted, _PAIR, "shared")
     )
 
 
 def _added_up(pairs: list[DataFrame]) -> DataFrame:
-    return union_all(pairs).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+    together = spread(union_all(pairs), ["item", "other"], PAIRS_PER_MEMBER)
+    return together.groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

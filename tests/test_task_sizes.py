@@ -37,6 +37,7 @@ def repaired_views(spark, data_dir):
 
 QUERIES = [
     lesson_transitions,
+    related_courses,
 ]
 
 
