@@ -38,6 +38,7 @@ def repaired_views(spark, data_dir):
 QUERIES = [
     lesson_transitions,
     related_courses,
+    study_sessions,
 ]
 
 
