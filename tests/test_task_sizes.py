@@ -39,6 +39,7 @@ QUERIES = [
     lesson_transitions,
     related_courses,
     study_sessions,
+    lesson_ranks,
 ]
 
 
