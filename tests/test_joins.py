@@ -73,3 +73,20 @@ def test_null_equals_null_where_that_is_asked_for(spark):
     stored = frame(spark, [(1, None), (1, None), (None, None), (2, None)], "a int, b int")
     assert_rows(null_safe_join(arrivals, stored, ["a", "b"]), [(1, None), (1, None), (None, None)])
     assert_rows(unseen(arrivals, stored, ["a", "b"]), [(0, 0), (2, 2), (2, 2)])
+
+
+def test_a_lookup_join_shuffles_little_more_than_a_plain_join(adverse_spark):
+    context = adverse_spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def shuffled(joined):
+        before = shuffled_so_far()
+        joined.write.format("noop").mode("overwrite").save()
+        return shuffled_so_far() - before
+
+    rows = adverse_spark.range(ROWS).selectExpr("id AS key", "id * 7919 AS value")
+    lookup = adverse_spark.range(ROWS // 2).toDF("key")
+    assert 0 < shuffled(lookup_join(rows, lookup, "key")) < 1.5 * shuffled(rows.join(lookup, "key"))
