@@ -40,6 +40,7 @@ QUERIES = [
     related_courses,
     study_sessions,
     lesson_ranks,
+    burst_viewers,
 ]
 
 
