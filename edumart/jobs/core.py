@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart import schemas
+from edumart.functions.casts import quoted
 from edumart.operators.frames import distinct_filled, filled, report_frame
 from edumart.operators.joins import lookup_join
+from edumart.operators.skew import in_small_tasks
 from edumart.plans.star import DIMENSIONS, FACTS, STAGED_AS, VIEW_FACT, star_rows, view_fact
 from edumart.quality.profiles import column_profile
 from edumart.session import run_together
@@ -70,7 +72,7 @@ def remove_duplicates(core: Layer, tables: Collection[str] = tuple(schemas.STAR)
     def repair(name: str) -> tuple[str, int, int]:
         table = core.table(name)
         before = table.read()
-        table.replace(before.distinct())
+        table.replace(in_small_tasks(before, [*map(quoted, before.columns)], lambda rows: rows.distinct()))
         return name, before.count(), table.read().count()
 
     return report_frame(core.spark, run_together(core.spark, repair, tables).values(), REPAIR_REPORT)

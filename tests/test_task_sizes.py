@@ -41,6 +41,7 @@ QUERIES = [
     study_sessions,
     lesson_ranks,
     burst_viewers,
+    repaired_views,
 ]
 
 
