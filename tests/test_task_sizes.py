@@ -42,6 +42,7 @@ QUERIES = [
     lesson_ranks,
     burst_viewers,
     repaired_views,
+    peak_concurrent_views,
 ]
 
 
