@@ -11,6 +11,7 @@ from edumart.operators.bitsets import bit_of, set_size, word_of
 from edumart.operators.frames import counted, distinct_filled, filled
 from edumart.operators.joins import salted_join
 from edumart.operators.sequences import Timeline, along_timelines
+from edumart.operators.skew import in_small_tasks
 from edumart.plans import basics
 from edumart.plans.star import of_listed_lessons
 from edumart.sources.parquet import read_table, read_tables
@@ -24,15 +25,16 @@ def viewing_habits(views: DataFrame) -> DataFrame:
     """Per user: `views`, distinct `lessons_viewed` and `active_days`, `last_view` and `top_course_id`.
 
     Each of `views` has a `course_id` and stands for `copies` views. One pass over them gives every user's
-    set of lessons, their set of days and their views per course.
+    set of lessons, their set of days and their views per course. Views that are partitioned by user are not
+    shuffled again, as they would be for grouping sets.
     """
     lesson, day = F.col("lesson_id"), F.unix_date(F.to_date("viewed_at"))
-    marked = filled(views, "user_id").withColumns(
-        {"lesson_word": word_of(lesson), "day_word": word_of(day), "day_bit": bit_of(day)}
-    )
-    facets = ["lesson_word", "day_word", "course_id"]
-    of_lessons, of_days, of_course = (F.grouping(facet) == 0 for facet in facets)
-    tallies = marked.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+    marked = filled(views, "user_id").withColumns({"day_word": word_of(day), "day_bit": bit_of(day)})
+    of_lessons, of_days, of_course = (F.col("facet") == facet for facet in range(3))
+    word = F.when(of_lessons, word_of(lesson)).when(of_days, F.col("day_word"))
+    parts = {"word": word, "course_id": F.when(of_course, F.col("course_id"))}
+    facets = marked.withColumn("facet", F.explode(F.lit([0, 1, 2]))).withColumns(parts)
+    tallies = facets.groupBy("user_id", "facet", *parts).agg(
         F.when(of_lessons, F.bit_or(bit_of(lesson))).alias("lessons"),
         F.when(of_days, F.bit_or("day_bit")).alias("days"),
         F.when(of_course, F.sum("copies")).alias("views"),
@@ -52,7 +54,7 @@ def profile_learners(
 ) -> DataFrame:
     """Per account: its courses, and the views, lessons, days, last view and top course of its fact rows."""
     listings = counted(filled(lessons, "lesson_id"), ["lesson_id", "course_id"], "copies")
-    habits = viewing_habits(salted_join(views, listings, "lesson_id"))
+    habits = in_small_tasks(views, ["user_id"], viewing_habits, lambda some: salted_join(some, listings, "lesson_id"))
     counts = ("courses_enrolled", "views", "lessons_viewed", "active_days")
     return (
         distinct_filled(users, "user_id")

@@ -43,6 +43,7 @@ QUERIES = [
     burst_viewers,
     repaired_views,
     peak_concurrent_views,
+    learner_profile,
 ]
 
 
