@@ -44,6 +44,7 @@ QUERIES = [
     repaired_views,
     peak_concurrent_views,
     learner_profile,
+    approx_view_gap_percentiles,
 ]
 
 
