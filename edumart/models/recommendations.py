@@ -15,6 +15,7 @@ from edumart.operators.baskets import most_similar
 from edumart.operators.frames import counted, distinct_filled, union_all
 from edumart.operators.joins import lookup_join, salted_join
 from edumart.operators.ordering import count_up, number_rows, top_per_key
+from edumart.operators.sizes import tasks_needed
 from edumart.operators.skew import split_hot
 from edumart.plans.basics import ENROLLMENT
 from edumart.sources.parquet import read_table
@@ -41,7 +42,7 @@ def recommend_courses(enrollments: DataFrame, k: int = 5) -> DataFrame:
 
     waiting, depth, settled = taken, FIRST_DEPTH, []
     while not settled or not waiting.isEmpty():
-        best = materialize(_best_so_far(waiting, _neighbours(taken, depth), ranking, k))
+        best = materialize(_best_so_far(waiting, _neighbours(taken, depth), ranking, k, depth))
         unsure = best.where(F.col("course_id").isNull()).select("user_id")
         settled.append(best.join(unsure, "user_id", "left_anti"))
         hopeful = unsure.join(with_everything, "user_id", "left_anti")
@@ -63,13 +64,14 @@ def _neighbours(taken: DataFrame, depth: int) -> DataFrame:
     return materialize(marked.groupBy(F.col("item").alias("course_id")).agg(offers))
 
 
-def _best_so_far(taken: DataFrame, neighbours: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+def _best_so_far(taken: DataFrame, neighbours: DataFrame, ranking: DataFrame, k: int, depth: int) -> DataFrame:
     def offers_for(rows: DataFrame) -> DataFrame:
         return _by_taste(rows, neighbours).unionByName(_by_popularity(rows, ranking, k))
 
     # An ordinary user's offers are unpacked only after they have come together. A hot user's stay spread.
     ordinary, hot = split_hot(taken, ["user_id"])
-    best = _best(offers_for(ordinary).repartition("user_id"), k)
+    offers, tasks = offers_for(ordinary), tasks_needed(taken, growth=depth)
+    best = _best(offers.repartition(tasks, "user_id") if tasks else offers.repartition("user_id"), k)
     return best if hot is None else best.unionByName(_best(offers_for(hot), k))
 
 

@@ -45,6 +45,7 @@ QUERIES = [
     peak_concurrent_views,
     learner_profile,
     approx_view_gap_percentiles,
+    course_recommendations,
 ]
 
 
