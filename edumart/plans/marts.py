@@ -11,6 +11,7 @@ from edumart.functions.numbers import or_zero, rounded_ratio
 from edumart.operators.bitsets import id_sets, set_size, unite_sets
 from edumart.operators.frames import counted, filled, union_all
 from edumart.operators.joins import lookup_join
+from edumart.operators.skew import in_small_tasks
 from edumart.plans.basics import ENROLLMENT
 
 
@@ -33,13 +34,20 @@ def as_in_the_fact(totals: DataFrame, dim_lesson: DataFrame) -> DataFrame:
 
 
 def lesson_totals(views: DataFrame) -> DataFrame:
-    """Per lesson id: `views`, `unique_users`, `first_view` and `last_view`."""
-    return views.groupBy("lesson_id").agg(
-        F.count("*").alias("views"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.min("viewed_at").alias("first_view"),
-        F.max("viewed_at").alias("last_view"),
-    )
+    """Per lesson id: `views`, `unique_users`, `first_view` and `last_view`.
+
+    Few views share both user and lesson, so the views themselves are less to shuffle than their partial totals.
+    """
+
+    def totals(some: DataFrame) -> DataFrame:
+        return some.groupBy("lesson_id").agg(
+            F.count("*").alias("views"),
+            F.count_distinct("user_id").alias("unique_users"),
+            F.min("viewed_at").alias("first_view"),
+            F.max("viewed_at").alias("last_view"),
+        )
+
+    return in_small_tasks(views, ["lesson_id"], totals)
 
 
 def inactive_users(

@@ -46,6 +46,7 @@ QUERIES = [
     learner_profile,
     approx_view_gap_percentiles,
     course_recommendations,
+    lesson_popularity_summary,
 ]
 
 
