@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, sum_if
 from edumart.operators.frames import counted, distinct_filled, filled, stack, union_all
+from edumart.operators.skew import in_small_tasks
 from edumart.sources.parquet import read_table, read_tables
 
 INTENDED_KEYS = {
@@ -32,8 +33,12 @@ FOREIGN_KEYS = (
 
 def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's null keys, repeated rows and keys with differing rows."""
-    variants = counted(rows, rows.columns, "rows")
-    per_key = variants.groupBy(*key).agg(F.sum("rows").alias("rows"), F.count("*").alias("variants"))
+
+    def count_variants(some: DataFrame) -> DataFrame:
+        variants = counted(some, some.columns, "rows")
+        return variants.groupBy(*key).agg(F.sum("rows").alias("rows"), F.count("*").alias("variants"))
+
+    per_key = in_small_tasks(rows, key, count_variants)
     has_null = reduce(lambda a, b: a | b, (F.col(name).isNull() for name in key))
     findings = {
         "null_key_rows": sum_if(has_null, "rows"),

@@ -47,6 +47,7 @@ QUERIES = [
     approx_view_gap_percentiles,
     course_recommendations,
     lesson_popularity_summary,
+    source_key_audit,
 ]
 
 
