@@ -14,6 +14,8 @@ from edumart import schemas
 from edumart.functions.times import interval, time_block
 from edumart.operators.frames import filled, union_all
 from edumart.operators.sequences import number_runs
+from edumart.operators.sizes import spread
+from edumart.operators.skew import in_small_tasks
 from edumart.reports.learners import SESSION_GAP
 from edumart.sources.parquet import stream_tables
 from edumart.storage.changes import removals
@@ -44,14 +46,18 @@ def merge_into_sessions(sessions: Table, views: DataFrame, load: Load, gap: time
     if sessions.has_taken(load):
         return
     instants = filled(views, "user_id", "viewed_at").select("user_id", "viewed_at", "viewed_at", F.lit(1))
-    spans = _merge(instants.toDF(*SESSIONS.names).withColumn("part", time_block("session_start", gap)))
+    instants, user = instants.toDF(*SESSIONS.names), ["user_id"]
+
+    def slots(rows: DataFrame) -> DataFrame:
+        return _merge(rows.withColumn("part", time_block("session_start", gap)))
+
     if not sessions.exists():
-        sessions.append(_join_up(spans, gap), load)
+        sessions.append(in_small_tasks(instants, user, lambda rows: _join_up(slots(rows), gap)), load)
         return
     with Scratch(sessions.spark) as scratch:
-        spans = scratch.keep(spans)
+        spans = scratch.keep(in_small_tasks(instants, user, slots))
         reached = scratch.keep(_within_reach(sessions, spans, gap))
-        joined = _join_up(reached.unionByName(spans), gap)
+        joined = _join_up(spread(reached.unionByName(spans), user), gap)
         sessions.upsert(union_all([joined, removals(reached.select(SESSION_KEY))]), SESSION_KEY, load)
 
 

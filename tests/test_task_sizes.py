@@ -48,6 +48,7 @@ QUERIES = [
     course_recommendations,
     lesson_popularity_summary,
     source_key_audit,
+    stream_study_sessions,
 ]
 
 
