@@ -49,6 +49,7 @@ QUERIES = [
     lesson_popularity_summary,
     source_key_audit,
     stream_study_sessions,
+    enrollments_with_viewed_lessons,
 ]
 
 
