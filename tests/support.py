@@ -81,6 +81,13 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all jobs so far have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """`rows` and one more whose first column raises, so that a write fails after some tasks have finished."""
     first = rows.schema[0]
