@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from edumart.functions.numbers import first_with_most
 from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
-from edumart.operators.sizes import estimated_bytes
+from edumart.operators.sizes import estimated_bytes, tasks_needed
 from edumart.session import shuffle_partitions
 from edumart.storage.scratch import Scratch, materialize
 
@@ -187,7 +187,9 @@ def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     routes = union_all([moves, nodes.select("node", "lanes").withColumns(loop)])
     # Adaptive execution does not merge the partitions of a cached table, so they are sized here.
     worthwhile = 1 + estimated_bytes(edges) // MIN_PARTITION_BYTES
-    partitions = min(worthwhile, shuffle_partitions(edges.sparkSession))
+    # In every pass a task holds the scores of its edges' sources and the sums of their targets.
+    needed = tasks_needed(edges, growth=2) or 1
+    partitions = max(min(worthwhile, shuffle_partitions(edges.sparkSession)), needed)
     return routes.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edumart.operators import graphs
+from edumart.operators import graphs, sizes
 from edumart.operators.baskets import _WideBaskets, frequent_sets, most_similar
 from edumart.reports.networks import lesson_importance
 from tests.samples import awkward_tables
@@ -145,3 +145,13 @@ def test_differing_wide_baskets_need_few_candidates(spark, monkeypatch, items, b
     assert_rows(found, [(i, j, shared[i, j], similarity[i, j], place + 1) for (i, place), j in np.ndenumerate(best)])
     # Pairing the contents would take over 7,000 rows per item.
     assert sum(proposed) < bound * items
+
+
+def test_a_larger_graph_is_ranked_in_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "STORED_BYTES_PER_TASK", 100)
+
+    def tasks(count):
+        edges = spark.range(count).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+        return graphs._routes(edges, graphs._nodes(edges)).rdd.getNumPartitions()
+
+    assert tasks(200) == 2 * tasks(100) > 16
