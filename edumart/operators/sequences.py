@@ -15,7 +15,7 @@ from edumart.functions.times import HOUR, SECOND, interval, time_block
 from edumart.operators.frames import filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.sizes import spread, tasks_needed
-from edumart.operators.skew import key_hash, nested_hot_keys, split_hot
+from edumart.operators.skew import in_small_tasks, key_hash, nested_hot_keys, split_hot
 from edumart.storage.scratch import materialize
 
 # An hour in which one key has the rows of this many average partitions is cut into seconds.
@@ -29,6 +29,10 @@ class Timeline:
     keys: Sequence[str]
     time: str
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """`rows` without their repeats, and with no column added."""
+        return rows.distinct()
+
     def previous(self, rows: DataFrame, value: str, name: str, ties: Sequence[str] = ()) -> DataFrame:
         """The `value` of the row before. The time and `ties` must tell a key's rows apart."""
         return self._neighbour(rows, [F.asc(column) for column in (self.time, *ties)], value, name)
@@ -83,6 +87,9 @@ class BlockedTimeline(Timeline):
 
     crowded: Sequence[int] = ()
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return in_small_tasks(rows, rows.columns, super().distinct)
+
     def running_total(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
         blocked, block = self._with_block(rows), [*self.keys, "_block"]
         earlier = F.sum("_sum").over(self._window("_block")) - F.col("_sum")

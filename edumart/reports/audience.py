@@ -92,7 +92,7 @@ def peak_playback(views: DataFrame, lessons: DataFrame) -> DataFrame:
 
     def peaks(plays: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            timeline.open_spans(plays.distinct(), F.col("length"), "open")
+            timeline.open_spans(timeline.distinct(plays), F.col("length"), "open")
             .groupBy("course_id")
             .agg(F.max("open").alias("peak_views"), first_with_most("viewed_at", "open").alias("peak_at"))
         )

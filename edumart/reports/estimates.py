@@ -68,7 +68,7 @@ def estimate_gap_percentiles(views: DataFrame, percents: Sequence[int] = (25, 50
     """Per month and percentile, the whole seconds between a user's consecutive viewing instants."""
 
     def with_earlier(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return filled(timeline.previous(rows.distinct(), "viewed_at", "earlier"), "earlier")
+        return filled(timeline.previous(timeline.distinct(rows), "viewed_at", "earlier"), "earlier")
 
     gap = whole_seconds(F.col("viewed_at") - F.col("earlier"))
     values = F.percentile_approx(gap, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)

@@ -147,7 +147,7 @@ def find_bursts(views: DataFrame, window: timedelta = BURST_WINDOW, limit: int =
 
     def bursts(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            timeline.open_spans(rows.distinct(), interval(window), "recent")
+            timeline.open_spans(timeline.distinct(rows), interval(window), "recent")
             .where(F.col("recent") >= limit)
             .groupBy("user_id")
             .agg(

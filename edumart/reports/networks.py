@@ -134,5 +134,5 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moves(views: DataFrame, timeline: Timeline) -> DataFrame:
     """Each distinct view as its user's move from the lesson before, which is null for their first view."""
-    moves = timeline.previous(views.distinct(), "lesson_id", "from_lesson_id", ties=["lesson_id"])
+    moves = timeline.previous(timeline.distinct(views), "lesson_id", "from_lesson_id", ties=["lesson_id"])
     return moves.select("user_id", "from_lesson_id", F.col("lesson_id").alias("to_lesson_id"))

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from edumart.operators.joins import lookup_join, null_safe_join, salted_join, unseen
+from edumart.operators import joins
+from edumart.operators.joins import lookup_join, null_safe_join, reusable_join, salted_join, unseen
 from edumart.operators.skew import hot_keys, split_hot
 from tests.support import assert_rows, executed_plan, frame
 
@@ -90,3 +91,11 @@ def test_a_lookup_join_shuffles_little_more_than_a_plain_join(adverse_spark):
     rows = adverse_spark.range(ROWS).selectExpr("id AS key", "id * 7919 AS value")
     lookup = adverse_spark.range(ROWS // 2).toDF("key")
     assert 0 < shuffled(lookup_join(rows, lookup, "key")) < 1.5 * shuffled(rows.join(lookup, "key"))
+
+
+def test_a_stored_join_does_not_sort_its_large_side(adverse_spark, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda rows: rows)
+    rows, lookup = skewed(adverse_spark), adverse_spark.range(1_000).toDF("key")
+    joined = reusable_join(rows, lookup, "key")
+    assert "Sort" not in executed_plan(joined)
+    assert_rows(joined, rows.join(lookup, "key"))

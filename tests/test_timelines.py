@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edumart.functions.times import interval, time_block
+from edumart.operators import sizes
 from edumart.operators.sequences import BlockedTimeline, Timeline, along_timelines, as_of_join
 from edumart.operators.skew import hot_keys
 from tests.samples import at
@@ -115,3 +116,11 @@ def test_spans_that_only_touch_do_not_overlap(adverse_spark, timeline):
     rows = frame(adverse_spark, spans, "key bigint, time timestamp_ntz, length interval day to second")
     counts = timeline.open_spans(rows, F.col("length"), "open").drop("length")
     assert_rows(counts, [(key, time, open_at(key, time)) for key, time, _ in spans])
+
+
+def test_a_hot_key_loses_its_repeats_in_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "STORED_BYTES_PER_TASK", 800)
+    rows = spark.range(2_000).selectExpr("7 + id DIV 2000 AS key", "least(id DIV 2, 500) AS time")
+    distinct = BlockedTimeline(["key"], "time").distinct(rows)
+    assert_rows(distinct, [(7, time) for time in range(501)])
+    assert distinct.rdd.getNumPartitions() >= 20
