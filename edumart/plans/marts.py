@@ -4,13 +4,14 @@ Each is defined as a join of the star's tables followed by a grouping, and repea
 its counts. The plans here give the same rows, but shrink the facts first and carry repeats as factors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, rounded_ratio
-from edumart.operators.bitsets import id_sets, set_size, unite_sets
+from edumart.operators.bitsets import bit_of, set_size, unite_sets, word_of
 from edumart.operators.frames import counted, filled, union_all
 from edumart.operators.joins import lookup_join
+from edumart.operators.sizes import spread
 from edumart.operators.skew import in_small_tasks
 from edumart.plans.basics import ENROLLMENT
 
@@ -90,9 +91,20 @@ def course_completion(
 
     Courses that are unknown or have no lessons are left out. All unknown users of a course share one row
     with a null `user_id`, in which their views are pooled.
+
+    Large facts are shuffled once, by user. Their sets, enrollments and names are all matched in that task.
     """
-    viewed = id_sets(fact_lesson_views, ENROLLMENT, "lesson_id")
-    return course_completion_from_sets(dim_user, dim_course, dim_lesson, fact_enrollments, viewed)
+    lesson, views = F.col("lesson_id").cast("long"), filled(fact_lesson_views.select(*ENROLLMENT, "lesson_id"))
+    marks = union_all([views, filled(fact_enrollments, "course_id").select(ENROLLMENT)])
+    is_enrollment, together = F.col("word").isNull(), Window.partitionBy(ENROLLMENT)
+    # An enrollment's own row is needed only where it has no views.
+    counts = F.when(is_enrollment, F.count("word").over(together) == 0).otherwise(F.max(is_enrollment).over(together))
+
+    def owned(some: DataFrame) -> DataFrame:
+        sets = unite_sets(some.withColumns({"word": word_of(lesson), "bits": bit_of(lesson)}), ENROLLMENT)
+        return sets.withColumn("counts", counts).where("counts").join(_owners(dim_user), "user_id", "left")
+
+    return completion_rows(dim_course, dim_lesson, _pooled_progress(in_small_tasks(marks, ["user_id"], owned)))
 
 
 def course_completion_from_sets(
@@ -104,11 +116,31 @@ def course_completion_from_sets(
 ) -> DataFrame:
     """`course_completion` from the set of lessons that each user has viewed in each course."""
     enrolled = filled(fact_enrollments, "course_id").select(ENROLLMENT).distinct()
-    owners = user_names(dim_user).withColumn("owner_id", F.col("user_id"))
-    owned = lookup_join(enrolled.join(viewed, ENROLLMENT, "left"), owners, "user_id", "left")
-    row = ["user_id", "user_name", "course_id"]
-    sets = unite_sets(owned.withColumn("user_id", F.col("owner_id")), row)
-    return completion_rows(dim_course, dim_lesson, sets.groupBy(row).agg(set_size().alias("lessons_viewed")))
+    owned = lookup_join(enrolled.join(viewed, ENROLLMENT, "left"), _owners(dim_user), "user_id", "left")
+    return completion_rows(dim_course, dim_lesson, _pooled_progress(owned))
+
+
+def _owners(dim_user: DataFrame) -> DataFrame:
+    return user_names(dim_user).withColumn("owner_id", F.col("user_id"))
+
+
+def _pooled_progress(owned: DataFrame) -> DataFrame:
+    """The `lessons_viewed` per mart row, from sets whose `owner_id` is null for unknown users.
+
+    A known user's sets are disjoint, so only their sizes travel. They stay together, which lets the name compress.
+    """
+    is_pooled, row = F.col("owner_id").isNull(), ["user_id", "pool", "user_name", "course_id"]
+    sets = owned.select(
+        F.col("owner_id").alias("user_id"),
+        "user_name",
+        F.when(is_pooled, F.col("course_id")).alias("pool"),
+        *(F.when(is_pooled, F.col(name)).alias(name) for name in ("word", "bits")),
+        "course_id",
+        F.when(~is_pooled, F.bit_count("bits")).alias("size"),
+    )
+    words = spread(sets.repartition(*row[:2]), row[:2]).groupBy(*row, "word")
+    sizes = words.agg(F.coalesce(F.sum("size"), F.bit_count(F.bit_or("bits"))).alias("size"))
+    return sizes.groupBy(row).agg(or_zero(F.sum("size")).alias("lessons_viewed"))
 
 
 def user_names(dim_user: DataFrame) -> DataFrame:

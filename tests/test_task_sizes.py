@@ -1,6 +1,7 @@
 """A larger table gets more tasks rather than larger ones, and the same rows."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -8,9 +9,11 @@ from decimal import Decimal
 import pytest
 
 from edumart.jobs.core import loaded_warehouse, remove_duplicates
-from edumart.jobs.mart_runs import lesson_popularity_summary
+from edumart.jobs.mart_runs import course_completion_rate, lesson_popularity_summary
+from edumart.jobs.marts import COURSE_COMPLETION
 from edumart.models.recommendations import course_recommendations
 from edumart.operators import sizes
+from edumart.plain_sql import plain_sql
 from edumart.quality.audits import source_key_audit
 from edumart.reports.audience import peak_concurrent_views
 from edumart.reports.estimates import approx_view_gap_percentiles
@@ -20,7 +23,7 @@ from edumart.reports.networks import lesson_transitions, rank_lessons, related_c
 from edumart.sources.parquet import read_table
 from edumart.streaming.sessions import stream_study_sessions
 from tests.samples import at, write_tables
-from tests.support import tuples
+from tests.support import assert_matches_sql, executed_plan, tuples
 
 TASKS = 20
 
@@ -86,3 +89,12 @@ def test_a_large_table_gets_more_tasks_and_the_same_rows(spark, skewed_dir, monk
     assert expected and Counter(tuples(query(spark, skewed_dir))) == expected
     stages = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, range(first_stage, new_stage(spark))))
     assert max(stage.numTasks for stage in stages) >= TASKS
+
+
+def test_large_facts_reach_the_completion_mart_in_two_shuffles_by_user(adverse_spark, skewed_dir, monkeypatch):
+    core = loaded_warehouse(adverse_spark, skewed_dir).core
+    monkeypatch.setattr(sizes, "STORED_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(sizes, "MAX_TASKS", TASKS)
+    rows = COURSE_COMPLETION.rows(core)
+    assert len(re.findall(rf"hashpartitioning\(user_id.*, {TASKS}\), REPARTITION_BY_NUM", executed_plan(rows))) == 2
+    assert_matches_sql(rows, plain_sql(course_completion_rate), skewed_dir)
