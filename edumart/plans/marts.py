@@ -11,7 +11,7 @@ from edumart.functions.numbers import or_zero, rounded_ratio
 from edumart.operators.bitsets import bit_of, set_size, unite_sets, word_of
 from edumart.operators.frames import counted, filled, union_all
 from edumart.operators.joins import lookup_join
-from edumart.operators.sizes import spread
+from edumart.operators.sizes import fits_broadcast, spread
 from edumart.operators.skew import in_small_tasks
 from edumart.plans.basics import ENROLLMENT
 
@@ -143,6 +143,13 @@ def _pooled_progress(owned: DataFrame) -> DataFrame:
     return sizes.groupBy(row).agg(or_zero(F.sum("size")).alias("lessons_viewed"))
 
 
+def _course_join(rows: DataFrame, courses: DataFrame, dim_course: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `courses`, which have no more rows than `dim_course`. Spark would find that out only after a shuffle."""
+    if fits_broadcast(dim_course.select("course_id", "title")):
+        return rows.join(F.broadcast(courses), "course_id", how)
+    return lookup_join(rows, courses, "course_id", how)
+
+
 def user_names(dim_user: DataFrame) -> DataFrame:
     """Each `user_id` with every `user_name` that it has."""
     return filled(dim_user, "user_id").select("user_id", F.col("name").alias("user_name")).distinct()
@@ -152,7 +159,7 @@ def completion_rows(dim_course: DataFrame, dim_lesson: DataFrame, progress: Data
     """The completion mart's rows, from the `lessons_viewed` per `user_id`, `user_name` and `course_id`."""
     titles = dim_course.select("course_id", F.col("title").alias("course_title")).distinct()
     courses = titles.join(counted(dim_lesson, ["course_id"], "lessons_in_course"), "course_id")
-    return lookup_join(progress, courses, "course_id").select(
+    return _course_join(progress, courses, dim_course).select(
         "user_id",
         "user_name",
         "course_id",
@@ -174,7 +181,7 @@ def lesson_popularity_from_totals(
     """`lesson_popularity` from the view fact's `lesson_totals`. A lesson without any counts `unviewed`."""
     courses = counted(dim_course, ["course_id", F.col("title").alias("course_title")], "copies")
     lessons = (
-        lookup_join(dim_lesson, courses, "course_id", "left")
+        _course_join(dim_lesson, courses, dim_course, "left")
         .groupBy(
             "lesson_id",
             F.col("title").alias("lesson_title"),

@@ -9,8 +9,9 @@ from edumart import schemas
 from edumart.jobs.core import load_star
 from edumart.jobs.exports import sorted_page
 from edumart.jobs.mart_runs import course_completion_rate, inactive_users_summary, lesson_popularity_summary
-from edumart.jobs.marts import COURSE_COMPLETION
+from edumart.jobs.marts import COURSE_COMPLETION, LESSON_POPULARITY
 from edumart.jobs.tallies import ViewTally
+from edumart.operators.sizes import estimated_bytes
 from edumart.operators.skew import split_hot
 from edumart.plans.star import view_fact
 from edumart.reports.learners import lapsed_learners, study_sessions
@@ -115,3 +116,12 @@ def test_repeated_rows_are_counted_without_being_multiplied_out(spark, tmp_path)
     assert_rows(inactive_users_summary(spark, data_dir), [(2, "Bob", None, None, None, copies**2)])
     progress = course_completion_rate(spark, data_dir).select("user_id", "lessons_viewed")
     assert_rows(progress, [(1, 1), (2, 0)])
+
+
+@pytest.mark.parametrize("mart", [COURSE_COMPLETION, LESSON_POPULARITY])
+def test_mart_rows_are_not_shuffled_to_meet_a_small_course_table(verbose_spark, awkward, layer, mart):
+    load_star(awkward, layer)
+    core = Layer(verbose_spark, layer.folder.path)
+    limit = estimated_bytes(core.read("dim_course").select("course_id", "title"))
+    verbose_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"hashpartitioning\(course_id#\d+L, _lane", executed_plan(mart.rows(core)))
