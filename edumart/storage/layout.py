@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
         """Write `rows` to `folder` and return the folders that hold the files, relative to its parent."""
-        rows.write.parquet(folder.path)
+        _writer(rows).parquet(folder.path)
         return [folder.name]
 
     def read(self, root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -70,7 +70,7 @@ class ByPeriod(Layout):
         dated = rows.withColumn(_PERIOD, self._period_of(self.time))
         if self.period == "day":
             dated = _gathered_by_period(dated)
-        dated.write.partitionBy(_PERIOD).parquet(folder.path)
+        _writer(dated).partitionBy(_PERIOD).parquet(folder.path)
         return [f"{folder.name}/{name}" for name in folder.names()]
 
     def folders_near(
@@ -109,7 +109,7 @@ class ByHash(Layout):
     unique: bool = False
 
     def write(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        writer = self.placed(rows).write.bucketBy(self.buckets, *self.keys)
+        writer = _writer(self.placed(rows)).bucketBy(self.buckets, *self.keys)
         with _catalog_entry(rows.sparkSession) as name:
             writer.saveAsTable(name, format="parquet", path=folder.path)
         return [folder.name]
@@ -135,6 +135,11 @@ def stored_bucket() -> Column:
     return F.regexp_extract(F.input_file_name(), r"_([0-9]+)\.[^/]*$", 1).cast("int")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Tables are mostly ids and times, which Snappy hardly shrinks. A codec that the session names is kept."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def _gathered_by_period(rows: DataFrame) -> DataFrame:
     """Bring each period's rows together, or every task would write a small file for each of them.
 

@@ -201,3 +201,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, layout, codec):
+    session = spark.newSession()
+    if codec:
+        session.conf.set("spark.sql.parquet.compression.codec", codec)
+    table = Layer(session, str(tmp_path)).table("events", EVENTS, layout)
+    table.append(frame(session, ROWS, EVENTS))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {f".{codec or 'zstd'}"}
+    assert_rows(table.read(), ROWS)
