@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edumart import schemas
 from edumart.functions.casts import conform
+from edumart.functions.times import time_block
 from edumart.jobs.accounts import merge_user_updates
 from edumart.jobs.core import append_views
 from edumart.jobs.full_run import run_warehouse
@@ -13,11 +14,12 @@ from edumart.jobs.marts import mart_rows, refresh
 from edumart.jobs.snapshots import merge_snapshot
 from edumart.jobs.text_loads import count_if_valid
 from edumart.jobs.view_loads import new_views
-from edumart.operators.joins import unseen
+from edumart.operators.joins import null_safe_join, unseen
 from edumart.plans.star import VIEW_FACT
 from edumart.session import run_together
 from edumart.sources.base import Source
 from edumart.sources.parquet import ParquetFolder
+from edumart.storage.scratch import Scratch
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Warehouse
 
@@ -41,12 +43,15 @@ def advance_warehouse(source: Source, warehouse: Warehouse, load: Load, tables:
 
     core = warehouse.core
     updates, lessons, views = run_together(core.spark, checked, tables).values()
-    arrivals = unseen(new_views(core.table(VIEW_FACT), views), warehouse.staging.read("lesson_views"), views.columns)
+    missing, staged = new_views(core.table(VIEW_FACT), views), warehouse.staging.read("lesson_views")
     warehouse.check_reachable()
 
-    merge_user_updates(core.table("dim_user"), updates, load)
-    merge_snapshot(core.table("dim_lesson"), lessons, "lesson_id", load)
-    append_views(core, arrivals, load)
+    with Scratch(core.spark) as scratch:
+        # Stored, since loading them reads them more than once.
+        arrivals = scratch.keep(unseen(missing, _in_hours_of(staged, views, scratch), views.columns))
+        merge_user_updates(core.table("dim_user"), updates, load)
+        merge_snapshot(core.table("dim_lesson"), lessons, "lesson_id", load)
+        append_views(core, arrivals, load)
     refresh(core, warehouse.mart, only_stale=True)
 
 
@@ -56,3 +61,12 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_warehouse(source, warehouse, "first")
     advance_warehouse(source, warehouse, Load("next"))
     return mart_rows(warehouse.mart)
+
+
+def _in_hours_of(staged: DataFrame, views: DataFrame, scratch: Scratch) -> DataFrame:
+    """The staged views that can equal one of `views`. The hours are few, so the rest is dropped in the scan."""
+    if staged.select("viewed_at").schema[0].dataType != schemas.TIME:
+        return staged
+    hour = time_block("viewed_at").alias("_hour")
+    hours = scratch.keep(views.select(hour).distinct())
+    return null_safe_join(staged.select(*views.columns, hour), hours, ["_hour"], "left_semi").drop("_hour")

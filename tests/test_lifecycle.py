@@ -28,11 +28,13 @@ from edumart.jobs.view_loads import HeldViews, new_views
 from edumart.plain_sql import plain_sql
 from edumart.plans.star import VIEW_FACT
 from edumart.sources.base import Renamed
+from edumart.sources.parquet import ParquetFolder
 from edumart.storage.changes import removals
 from edumart.storage.sql_names import VERSIONS_KEPT
 from edumart.storage.versions import Load
+from edumart.storage.warehouse import Warehouse
 from tests.samples import at
-from tests.support import StoppingLayer, assert_matches_sql, assert_rows, frame, restart_until_done
+from tests.support import StoppingLayer, assert_matches_sql, assert_rows, frame, restart_until_done, shuffled_bytes
 
 USERS_TEXT = schemas.DELIVERIES["users_text"]
 
@@ -178,3 +180,24 @@ def test_an_export_leaves_no_scratch_copy(spark, small, tmp_path):
     before = set(shared.iterdir())
     export_pages(small.read("users"), str(tmp_path / "pages"))
     assert set(shared.iterdir()) == before
+
+
+def test_a_delivery_does_not_shuffle_the_staged_views_of_other_hours(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    source, warehouse = ParquetFolder(session, small_dir), Warehouse.at(session, str(tmp_path))
+    load_star(source, warehouse.core)
+    create_marts(warehouse.core, warehouse.mart, [INACTIVE_USERS])
+    stage_tables(source, warehouse.staging, {name: name for name in ("user_updates", "lessons_next")})
+
+    def views(count, time):
+        viewed_at = F.lit(time).cast("timestamp_ntz").alias("viewed_at")
+        return session.range(count).selectExpr("xxhash64(id) AS user_id", "102L AS lesson_id").select("*", viewed_at)
+
+    resent, history = views(5_000, "2026-01-01").union(views(1, None)), 300_000
+    warehouse.staging.table("lesson_views").replace(views(history, "2024-01-01").union(resent))
+    warehouse.staging.table("lesson_views_next").replace(resent)
+    fact, before = warehouse.core.read(VIEW_FACT), shuffled_bytes(session)
+    advance_warehouse(warehouse.staging, warehouse, Load("next"))
+    assert shuffled_bytes(session) - before < 4 * history
+    assert_rows(warehouse.core.read(VIEW_FACT), fact)
