@@ -21,7 +21,7 @@ from edumart.quality.reconciliation import count_copies
 from edumart.session import run_together, shuffle_partitions
 from edumart.sources.base import Source
 from edumart.sources.statements import run_sql, tables_named
-from edumart.storage.layout import ByHash, stored_bucket
+from edumart.storage.layout import ByHash, PlacedByHash, stored_bucket
 from edumart.storage.table import MissingTable, Table
 from edumart.storage.versions import Load
 from edumart.storage.warehouse import Layer
@@ -100,9 +100,26 @@ def store_mart(marts: Layer, mart: Mart, rows: DataFrame, load: Load | None = No
     Unless the definition fixes the buckets, a mart keeps the number that it has, and with it the marts that it
     joins without a shuffle.
     """
+    return _publish(marts, mart, rows, ByHash([mart.key], _buckets(marts, mart, [rows])), load, **notes)
+
+
+def _buckets(marts: Layer, mart: Mart, inputs: Iterable[DataFrame]) -> int:
     earlier = marts.table(mart.name).version().layout
-    buckets = mart.buckets or (earlier.buckets if isinstance(earlier, ByHash) else default_buckets(rows))
-    table = marts.table(mart.name, layout=ByHash([mart.key], buckets))
+    return mart.buckets or (earlier.buckets if isinstance(earlier, ByHash) else max(map(default_buckets, inputs)))
+
+
+def _planned(core: Layer, marts: Layer, mart: Mart) -> tuple[DataFrame, ByHash]:
+    """A mart's rows and the layout to write them with. The completion plan takes them to their buckets itself."""
+    if (mart.plan, mart.key) != (COURSE_COMPLETION.plan, COURSE_COMPLETION.key):
+        rows = mart.rows(core)
+        return rows, ByHash([mart.key], _buckets(marts, mart, [rows]))
+    inputs = [core.read(name) for name in mart.inputs()]
+    layout = [mart.key], _buckets(marts, mart, inputs)
+    return plans.course_completion(*inputs, place=ByHash(*layout).placed), PlacedByHash(*layout)
+
+
+def _publish(marts: Layer, mart: Mart, rows: DataFrame, layout: ByHash, load: Load | None, **notes) -> Table:
+    table = marts.table(mart.name, layout=layout)
     table.rebuild(rows, load, properties={"definition": dataclasses.asdict(mart), **notes})
     log.info("stored mart %s", mart.name)
     return table
@@ -118,11 +135,11 @@ def create_marts(
     pending = [mart for mart in definitions if not marts.table(mart.name).has_taken(load)]
     # Noted before the tables are read, so that a load in between leaves the mart marked as stale.
     versions = {mart: _input_versions(core, mart) for mart in pending}
-    rows = run_together(marts.spark, lambda mart: mart.rows(core), pending)
+    planned = run_together(marts.spark, lambda mart: _planned(core, marts, mart), pending)
     marts.check_reachable()
     run_together(
         marts.spark,
-        lambda mart: store_mart(marts, mart, rows[mart], load, core=core.folder.path, built_from=versions[mart]),
+        lambda mart: _publish(marts, mart, *planned[mart], load, core=core.folder.path, built_from=versions[mart]),
         pending,
     )
 

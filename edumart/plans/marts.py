@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumart.functions.numbers import or_zero, rounded_ratio
-from edumart.operators.bitsets import bit_of, set_size, unite_sets, word_of
+from edumart.operators.bitsets import bit_of, id_sets, set_size, unite_sets, word_of
 from edumart.operators.frames import counted, filled, union_all
 from edumart.operators.joins import lookup_join
 from edumart.operators.sizes import fits_broadcast, spread
-from edumart.operators.skew import in_small_tasks
+from edumart.operators.skew import Step, in_small_tasks
 from edumart.plans.basics import ENROLLMENT
 
 
@@ -54,9 +54,15 @@ def lesson_totals(views: DataFrame) -> DataFrame:
 def inactive_users(
     dim_user: DataFrame, fact_enrollments: DataFrame, fact_lesson_views: DataFrame
 ) -> DataFrame:
-    """Enrolled users without any row in the view fact, with the number of their enrollment rows."""
-    activity = user_activity(fact_enrollments, fact_lesson_views)
-    return inactive_users_from_activity(dim_user, activity)
+    """Enrolled users without any row in the view fact, with the number of their enrollment rows.
+
+    A task sees few views of each user, so counts per user would hardly shrink before the shuffle. Sets of users do.
+    """
+    user, viewers = F.col("user_id").cast("long"), id_sets(fact_lesson_views, [], "user_id")
+    enrolled = counted(filled(fact_enrollments, "user_id"), ["user_id"], "enrollments")
+    marked = lookup_join(enrolled.withColumn("word", word_of(user)), viewers, "word", "left")
+    has_views = F.bit_count(or_zero("bits").bitwiseAND(bit_of(user)))
+    return inactive_users_from_activity(dim_user, marked.select("user_id", "enrollments", has_views.alias("views")))
 
 
 def user_activity(enrollments: DataFrame, views: DataFrame) -> DataFrame:
@@ -86,6 +92,7 @@ def course_completion(
     dim_lesson: DataFrame,
     fact_enrollments: DataFrame,
     fact_lesson_views: DataFrame,
+    place: Step = lambda rows: rows,
 ) -> DataFrame:
     """The share of a course's lesson rows that each enrolled user has viewed, at any time.
 
@@ -93,6 +100,7 @@ def course_completion(
     with a null `user_id`, in which their views are pooled.
 
     Large facts are shuffled once, by user. Their sets, enrollments and names are all matched in that task.
+    `place` moves the rows to where they are stored, if possible before the courses' titles make them wide.
     """
     lesson, views = F.col("lesson_id").cast("long"), filled(fact_lesson_views.select(*ENROLLMENT, "lesson_id"))
     marks = union_all([views, filled(fact_enrollments, "course_id").select(ENROLLMENT)])
@@ -104,7 +112,10 @@ def course_completion(
         sets = unite_sets(some.withColumns({"word": word_of(lesson), "bits": bit_of(lesson)}), ENROLLMENT)
         return sets.withColumn("counts", counts).where("counts").join(_owners(dim_user), "user_id", "left")
 
-    return completion_rows(dim_course, dim_lesson, _pooled_progress(in_small_tasks(marks, ["user_id"], owned)))
+    progress = _pooled_progress(in_small_tasks(marks, ["user_id"], owned))
+    if _courses_are_few(dim_course):
+        return completion_rows(dim_course, dim_lesson, place(progress.drop("pool")))
+    return place(completion_rows(dim_course, dim_lesson, progress))
 
 
 def course_completion_from_sets(
@@ -143,9 +154,13 @@ def _pooled_progress(owned: DataFrame) -> DataFrame:
     return sizes.groupBy(row).agg(or_zero(F.sum("size")).alias("lessons_viewed"))
 
 
+def _courses_are_few(dim_course: DataFrame) -> bool:
+    return fits_broadcast(dim_course.select("course_id", "title"))
+
+
 def _course_join(rows: DataFrame, courses: DataFrame, dim_course: DataFrame, how: str = "inner") -> DataFrame:
     """Join `courses`, which have no more rows than `dim_course`. Spark would find that out only after a shuffle."""
-    if fits_broadcast(dim_course.select("course_id", "title")):
+    if _courses_are_few(dim_course):
         return rows.join(F.broadcast(courses), "course_id", how)
     return lookup_join(rows, courses, "course_id", how)
 

@@ -130,6 +130,16 @@ class ByHash(Layout):
         return f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS"
 
 
+class PlacedByHash(ByHash):
+    """`ByHash` for one write of rows that were `placed` already. The table keeps the ordinary layout."""
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def to_dict(self) -> dict:
+        return ByHash(**asdict(self)).to_dict()
+
+
 def stored_bucket() -> Column:
     """The bucket of the file that a row of a `ByHash` table was read from."""
     return F.regexp_extract(F.input_file_name(), r"_([0-9]+)\.[^/]*$", 1).cast("int")
